@@ -1,6 +1,7 @@
 """DuckDB statements of what the jobs compute, written independently of the Spark code and used to test it.
 
-Each lies in the `sql` folder beside its job. A first line such as `-- uses: a, b` names the statements it builds on.
+Each lies in the `sql` folder beside its job. A first line `-- uses: a, b` names the statements that it reads as
+tables, and a line `-- include: a` stands for the text of another.
 """
 
 import re
@@ -19,9 +20,12 @@ class SqlTwins:
     def statement(self, name: str) -> str:
         """One self-contained statement over the feeds, registered as views under their names."""
         parts = TopologicalSorter(self._uses(name)).static_order()
-        tables = ",\n".join(f"{part} AS MATERIALIZED (\n{self._texts[part]})" for part in parts)
+        tables = ",\n".join(f"{part} AS MATERIALIZED (\n{self._text(part)})" for part in parts)
         return f"WITH {tables}\nSELECT * FROM {name}"
 
+    def _text(self, name: str) -> str:
+        return re.sub(r"-- include: (\w+)", lambda line: self._text(line[1]), self._texts[name])
+
     def _uses(self, name: str) -> dict[str, list[str]]:
         header = re.match(r"-- uses: (.*)", self._texts[name])
         graph = {name: header[1].split(", ") if header else []}
