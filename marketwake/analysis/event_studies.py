@@ -1,8 +1,11 @@
 """What single tickers did around severe days."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketwake import config
 from marketwake.operators.calendar import per_day, with_sessions
 from marketwake.operators.conflict import on_trade_date, severe_days
 from marketwake.operators.ranking import top_per_group
@@ -10,9 +13,9 @@ from marketwake.operators.series import by_ticker, moving_moments, so_far, with_
 from marketwake.warehouse import Warehouse, open_warehouse
 
 
-def event_study_next_session(spark: SparkSession, input_dir: str) -> DataFrame:
+def event_study_next_session(spark: SparkSession, input_dir: str, *, today: date = config.DEFAULT_TODAY) -> DataFrame:
     """Returns after every severe day, rolling weekends and holidays, which the marts lose, to the next session."""
-    warehouse = open_warehouse(spark, input_dir)
+    warehouse = open_warehouse(spark, input_dir, today)
     calendar = with_sessions(warehouse.dim_date().select("full_date", "is_us_trading_day"))
     first_sessions = calendar.selectExpr(
         "full_date AS event_date", "if(is_us_trading_day, full_date, next_trading_day) AS trade_date"
@@ -41,14 +44,19 @@ def event_study_next_session(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def abnormal_returns(
-    spark: SparkSession, input_dir: str, *, estimation: tuple[int, int] = (130, 11), min_days: int = 60
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    estimation: tuple[int, int] = (130, 11),
+    min_days: int = 60,
+    today: date = config.DEFAULT_TODAY,
 ) -> DataFrame:
     """Each stock's return around severe days beyond what the benchmark explains.
 
     The market model is fitted on the `estimation` range of bars before the event, which ends early enough that the
     run-up does not leak into it.
     """
-    warehouse = open_warehouse(spark, input_dir)
+    warehouse = open_warehouse(spark, input_dir, today)
     returns = warehouse.panel(market=True).where("NOT is_benchmark").dropna(subset=["log_return", "market_return"])
     around = by_ticker().rowsBetween(-2, 2)
     totals = {
@@ -74,9 +82,11 @@ def abnormal_returns(
     )
 
 
-def risk_around_events(spark: SparkSession, input_dir: str, *, bars: int = 10) -> DataFrame:
+def risk_around_events(
+    spark: SparkSession, input_dir: str, *, bars: int = 10, today: date = config.DEFAULT_TODAY
+) -> DataFrame:
     """Each ticker's volatility and mean volume over the `bars` before a severe day and the `bars` from it on."""
-    warehouse = open_warehouse(spark, input_dir)
+    warehouse = open_warehouse(spark, input_dir, today)
     ahead = by_ticker().rowsBetween(0, bars - 1)
     after = F.struct(
         F.count("*").over(ahead).alias("bars"),
@@ -98,9 +108,9 @@ def risk_around_events(spark: SparkSession, input_dir: str, *, bars: int = 10) -
     )
 
 
-def escalation_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
+def escalation_episodes(spark: SparkSession, input_dir: str, *, today: date = config.DEFAULT_TODAY) -> DataFrame:
     """Each ticker's return over every run of consecutive severe days."""
-    warehouse = open_warehouse(spark, input_dir)
+    warehouse = open_warehouse(spark, input_dir, today)
     episode = Window.partitionBy("episode_start")
     described = {
         "episode_end": F.max("event_date").over(episode),
@@ -120,9 +130,11 @@ def escalation_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def top_movers_per_event(spark: SparkSession, input_dir: str, *, count: int = 10) -> DataFrame:
+def top_movers_per_event(
+    spark: SparkSession, input_dir: str, *, count: int = 10, today: date = config.DEFAULT_TODAY
+) -> DataFrame:
     """The biggest gainers and losers among the stocks on each severe day."""
-    warehouse = open_warehouse(spark, input_dir)
+    warehouse = open_warehouse(spark, input_dir, today)
     moves = (
         warehouse.panel()
         .where("NOT is_benchmark AND log_return != 0")
@@ -133,13 +145,13 @@ def top_movers_per_event(spark: SparkSession, input_dir: str, *, count: int = 10
     return top.selectExpr("trade_date AS event_date", "side", "place", "ticker", "subsector", "log_return")
 
 
-def event_recovery_time(spark: SparkSession, input_dir: str) -> DataFrame:
+def event_recovery_time(spark: SparkSession, input_dir: str, *, today: date = config.DEFAULT_TODAY) -> DataFrame:
     """For each fall on a severe day, how deep the ticker sinks and how many bars it needs to make the fall up.
 
     The search runs along one array per ticker, which the calendar bounds, rather than over a self-join of the bars.
     """
-    warehouse = open_warehouse(spark, input_dir)
-    level = F.sum("log_return").over(so_far(by_ticker())).cast("decimal(18,8)")
+    warehouse = open_warehouse(spark, input_dir, today)
+    level = F.sum(F.expr("bigint(log_return * 1e8bd)")).over(so_far(by_ticker()))
     is_fall = F.col("max_severity").isNotNull() & (F.col("log_return") < 0)
     paths = (
         warehouse.panel()
@@ -153,19 +165,24 @@ def event_recovery_time(spark: SparkSession, input_dir: str) -> DataFrame:
         )
         .selectExpr("ticker", "path.trade_date AS dates", "path.level AS levels", "falls")
     )
+
+    def first_hit(levels: str) -> str:
+        return f"array_position(transform({levels}, it -> it >= target), true)"
+
     return (
         paths.select("ticker", "dates", "levels", F.inline("falls"))
-        .withColumns({"ahead": F.expr("slice(levels, bar, size(levels))"), "target": F.expr("level - log_return")})
-        .withColumn("reached", F.expr("array_position(transform(ahead, it -> it >= target), true)"))
-        .withColumn("bars_to_recover", F.expr("int(if(reached > 0, reached - 1, NULL))"))
+        .selectExpr("*", "slice(levels, bar, size(levels)) AS ahead", "level - bigint(log_return * 1e8bd) AS target")
+        .withColumn("reached", F.expr(f"if(array_max(ahead) >= target, {first_hit('slice(ahead, 1, 20)')}, NULL)"))
+        # Most falls are made up within a month, and only the others need the search over the whole series.
+        .withColumn("bars_to_recover", F.expr(f"int(if(reached = 0, {first_hit('ahead')}, reached) - 1)"))
         .selectExpr(
             "trade_date AS event_date",
             "ticker",
             "log_return AS event_return",
             "element_at(dates, bar + bars_to_recover) AS recovery_date",
             "bars_to_recover",
-            """CAST(array_min(slice(ahead, 1, coalesce(bars_to_recover, size(ahead)))) - target AS decimal(18,8))
-               AS trough_return""",
+            """CAST((array_min(slice(ahead, 1, coalesce(bars_to_recover, size(ahead)))) - target) * 1e-8bd
+                    AS decimal(18,8)) AS trough_return""",
         )
     )
 

@@ -1,17 +1,20 @@
 """How returns are distributed on different kinds of day."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketwake import config
 from marketwake.operators.conflict import on_trade_date
 from marketwake.warehouse import open_warehouse
 
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
-def subsector_event_impact(spark: SparkSession, input_dir: str) -> DataFrame:
+def subsector_event_impact(spark: SparkSession, input_dir: str, *, today: date = config.DEFAULT_TODAY) -> DataFrame:
     """Returns by the day's leading kind of event, for each subsector, each sector and all tickers together."""
-    warehouse = open_warehouse(spark, input_dir)
+    warehouse = open_warehouse(spark, input_dir, today)
     days = warehouse.conflict_days().withColumn("category", F.expr("if(has_conflict, top_event_category, 'quiet')"))
     # A ticker lies in one subsector, so counting its first bar of a category saves a second distinct aggregate.
     is_first = F.row_number().over(Window.partitionBy("ticker", "category").orderBy("trade_date")) == 1
@@ -36,9 +39,9 @@ def subsector_event_impact(spark: SparkSession, input_dir: str) -> DataFrame:
     return groups.select("category", "level", *groups.drop("category", "level").columns).fillna("")
 
 
-def chokepoint_day_test(spark: SparkSession, input_dir: str) -> DataFrame:
+def chokepoint_day_test(spark: SparkSession, input_dir: str, *, today: date = config.DEFAULT_TODAY) -> DataFrame:
     """Welch's test, per ticker, of returns on chokepoint days against those on other conflict days."""
-    warehouse = open_warehouse(spark, input_dir)
+    warehouse = open_warehouse(spark, input_dir, today)
 
     def sample(chosen: Column) -> Column:
         value = F.when(chosen, F.col("log_return").cast("double"))
@@ -63,9 +66,11 @@ def chokepoint_day_test(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def approx_return_quantiles(spark: SparkSession, input_dir: str, *, accuracy: int = 5_000) -> DataFrame:
+def approx_return_quantiles(
+    spark: SparkSession, input_dir: str, *, accuracy: int = 5_000, today: date = config.DEFAULT_TODAY
+) -> DataFrame:
     """The tails and median of daily returns by subsector and severity, each within 1/`accuracy` of its rank."""
-    warehouse = open_warehouse(spark, input_dir)
+    warehouse = open_warehouse(spark, input_dir, today)
     return (
         warehouse.panel()
         .dropna(subset="log_return")

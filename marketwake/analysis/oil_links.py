@@ -18,15 +18,11 @@ from marketwake.workspace import materialize
 TRADING_DAYS_PER_YEAR = 252
 
 
-def paired_returns(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The panel rows on which both the ticker and Brent have a return."""
-    return open_warehouse(spark, input_dir).panel(brent=True).dropna(subset=["log_return", "brent_return"])
-
-
 def stock_oil_divergence(spark: SparkSession, input_dir: str) -> DataFrame:
     """How far each ticker moved apart from Brent in each month, ranked among the month's tickers."""
     months = (
-        paired_returns(spark, input_dir)
+        open_warehouse(spark, input_dir)
+        .returns_with_brent()
         .groupBy("ticker", F.trunc("trade_date", "month").alias("month_start"))
         .agg(
             F.count("*").cast("int").alias("paired_days"),
@@ -42,7 +38,8 @@ def stock_oil_divergence(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def rolling_oil_beta(spark: SparkSession, input_dir: str, *, bars: int = 60) -> DataFrame:
     """Each ticker's slope on Brent, its correlation with it and its annual volatility over the last `bars` bars."""
-    moments = moving_moments(paired_returns(spark, input_dir), "brent_return", "log_return", first=bars - 1, last=0)
+    returns = open_warehouse(spark, input_dir).returns_with_brent()
+    moments = moving_moments(returns, "brent_return", "log_return", first=bars - 1, last=0)
     return moments.where(F.col("n") == bars).selectExpr(
         "ticker",
         "trade_date",

@@ -12,6 +12,7 @@ WITH paths AS (
 SELECT ticker, month_start, CAST(count(*) AS INTEGER) AS bar_count,
        first(open ORDER BY trade_date) FILTER (open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
        last(close ORDER BY trade_date) FILTER (close IS NOT NULL) AS close, try_cast(sum(volume) AS BIGINT) AS volume,
-       CAST(sum(log_return) AS DECIMAL(18, 8)) AS month_return, CAST(max(max_drawdown) AS DECIMAL(18, 8)) AS max_drawdown
+       CAST(sum(log_return) AS DECIMAL(18, 8)) AS month_return,
+       CAST(max(max_drawdown) AS DECIMAL(18, 8)) AS max_drawdown
 FROM paths JOIN falls USING (ticker, month_start)
 GROUP BY ticker, month_start

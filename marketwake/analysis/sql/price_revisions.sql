@@ -5,5 +5,6 @@ SELECT n.symbol, n.trade_date, n.ingest_date, o.ingest_date AS previous_ingest_d
        o.close AS old_close, n.close AS new_close, o.adj_close AS old_adj_close, n.adj_close AS new_adj_close,
        o.volume AS old_volume, n.volume AS new_volume
 FROM snapshot_log_returns n
-ASOF JOIN snapshot_log_returns o ON n.symbol = o.symbol AND n.trade_date = o.trade_date AND n.ingest_date > o.ingest_date
+ASOF JOIN snapshot_log_returns o
+  ON n.symbol = o.symbol AND n.trade_date = o.trade_date AND n.ingest_date > o.ingest_date
 WHERE kind = 'restatement' OR o.adj_close IS DISTINCT FROM n.adj_close

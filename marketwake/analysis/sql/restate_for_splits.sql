@@ -6,5 +6,6 @@ WITH factors AS (
                  AND s.trade_date > b.ingest_date AND s.trade_date > b.trade_date) AS split_factor
     FROM refresh_silver_prices b
 )
-SELECT symbol, trade_date, split_factor, close / split_factor AS restated_close, volume * split_factor AS restated_volume
+SELECT symbol, trade_date, split_factor,
+       close / split_factor AS restated_close, volume * split_factor AS restated_volume
 FROM factors

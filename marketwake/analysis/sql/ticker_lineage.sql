@@ -13,7 +13,8 @@ WITH RECURSIVE endings AS (
 SELECT path[1] AS ticker,
        if(revisits, NULL, path[-1]) AS final_ticker,
        if(revisits, NULL, CAST(len(path) - 1 AS INTEGER)) AS hops,
-       CASE WHEN revisits THEN 'cycle' WHEN path[-1] IN (SELECT e.ticker FROM endings e) THEN 'delisted' ELSE 'active' END
-           AS outcome
+       CASE WHEN revisits THEN 'cycle'
+            WHEN path[-1] IN (SELECT e.ticker FROM endings e) THEN 'delisted'
+            ELSE 'active' END AS outcome
 FROM walks
 QUALIFY len(path) = max(len(path)) OVER (PARTITION BY path[1])

@@ -6,7 +6,8 @@ WITH distinct_events AS (
                                ORDER BY severity DESC, file_date, event_id) = 1
 )
 SELECT week_start,
-       CAST(row_number() OVER (PARTITION BY week_start ORDER BY severity DESC, file_date, event_id) AS INTEGER) AS place,
+       CAST(row_number() OVER (PARTITION BY week_start ORDER BY severity DESC, file_date, event_id) AS INTEGER)
+           AS place,
        event_id, file_date, severity, event_category, event_summary
 FROM distinct_events
 QUALIFY place <= 15

@@ -16,9 +16,9 @@ def iso_or_compact_date(text: Column) -> Column:
     return iso_date(F.regexp_replace(text, r"\A(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3"))
 
 
-def date_key(day: Column | str) -> Column:
+def date_key(day: str) -> Column:
     """The day as the integer yyyyMMdd."""
-    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
 
 
 def date_from_key(key: Column) -> Column:

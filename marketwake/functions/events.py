@@ -47,8 +47,8 @@ def mentions_keyword(
     columns: Sequence[str] = ("location", "event_summary"), keywords: Sequence[str] = config.CHOKEPOINT_KEYWORDS
 ) -> Column:
     """Whether one of the columns, lower-cased, contains one of the keywords. Never null."""
-    hits = [F.lower(column).contains(keyword) for column in columns for keyword in keywords]
-    return F.coalesce(reduce(operator.or_, hits), F.lit(False))
+    text = F.lower(F.concat_ws("\n", *columns))
+    return reduce(operator.or_, map(text.contains, keywords))
 
 
 def fingerprint_text(event_date: Column, summary: Column) -> Column:

@@ -9,23 +9,17 @@ def fixed_point(column: str, scale: int) -> Column:
 
     Going through the text is slow and matters only next to a tie, so other values are rounded in floating point.
     """
-    scaled = f"`{column}` * 1e{scale}"
+    scaled, digits = f"`{column}` * 1e{scale}", 17 - scale
     return F.expr(f"""
-        CASE WHEN abs({scaled}) < 1e12 AND abs({scaled} - rint({scaled})) < 0.499d
-             THEN CAST(CAST(bigint(rint({scaled})) AS decimal(13, 0)) * 1e-{scale}bd AS decimal(18, {scale}))
-             ELSE try_cast(bround(`{column}`, {scale}) AS decimal(18, {scale}))
-        END""")
+        if(abs(`{column}`) < 9e{digits - scale - 1} AND abs({scaled} - rint({scaled})) < 0.499d,
+           try_cast(bigint(rint({scaled})) AS decimal({digits}, 0)) * 1e-{scale}bd,
+           try_cast(bround(`{column}`, {scale}) AS decimal(18, {scale})))""")
 
 
-def is_finite_positive(value: Column) -> Column:
-    """Spark orders NaN above infinity, so the upper bound rules out both."""
-    return (value > 0) & (value < float("inf"))
-
-
-def log_ratio(current: Column, previous: Column) -> Column:
-    """ln(current / previous); null unless the ratio is finite and positive."""
-    ratio = F.try_divide(current.cast("double"), previous.cast("double"))
-    return F.when(is_finite_positive(ratio), F.log(ratio))
+def log_ratio(current: str, previous: str) -> Column:
+    """ln(current / previous); null unless the ratio is finite and positive. Spark orders NaN above infinity."""
+    ratio = f"try_divide(double({current}), double({previous}))"
+    return F.expr(f"if({ratio} < double('inf'), ln({ratio}), NULL)")
 
 
 def percent_change(old: Column, new: Column) -> Column:

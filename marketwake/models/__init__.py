@@ -3,3 +3,10 @@
 Spark partitions and aggregates the data. NumPy sees only one ticker's or subsector's series, which the calendar
 bounds, or a block of fixed size.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# The NumPy helpers are the only Python that executors run. Sending them along spares executors an installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,5 +1,7 @@
 """Which bars are unusual, and whether the vendor or the world is to blame."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,71 +12,80 @@ from marketwake.operators.series import by_ticker
 from marketwake.warehouse import open_warehouse
 
 # Each measure of a bar, with the smallest spread assumed for it, so that a ticker that never moves has a scale too.
-MIN_SPREADS = {"return": 0.002, "range": 0.002, "volume": 0.1}
+MIN_SPREADS = {"return_z": 0.002, "range_z": 0.002, "volume_z": 0.1}
 MAD_TO_DEVIATION = 1.4826
-# The share of a jump that may be left after the next bar for the jump to count as undone.
-UNDONE_SHARE = 0.25
+# Another move is negligible beside a jump if it is less than this share of it.
+SMALL_SHARE = 0.25
 PRICE_SLACK = 0.001
 IMPOSSIBLE_SCORE = 100.0
 
 
-def bar_anomaly_scores(spark: SparkSession, input_dir: str, *, threshold: float = 5.0) -> DataFrame:
+def bar_anomaly_scores(
+    spark: SparkSession, input_dir: str, *, threshold: float = 5.0, today: date = config.DEFAULT_TODAY
+) -> DataFrame:
     """Score every bar against its ticker's usual return, range and volume, and say what an outlier most likely is."""
-    warehouse = open_warehouse(spark, input_dir)
+    warehouse = open_warehouse(spark, input_dir, today)
     return score_bars(warehouse.panel(market=True), warehouse.conflict_days(), threshold)
 
 
 def score_bars(panel: DataFrame, conflict_days: DataFrame, threshold: float) -> DataFrame:
     """Robust z-scores of each bar, their largest size as `anomaly_score`, and a `verdict` with its `evidence`.
 
-    Medians learn what is usual, so the errors being looked for do not distort it. A real move stays and widens the
-    day's range; a vendor error breaks the bar's own logic or is undone by the next bar.
+    A real move shows in the traded close and stays. A vendor error breaks the bar's own logic, shows only in the
+    adjusted close, or is undone by the next bar, whose own return is then not held against it.
     """
-    ticker, series = Window.partitionBy("ticker"), by_ticker()
-    measures = {
-        "return": F.col("log_return").cast("double"),
-        "range": log_ratio(F.col("high"), F.col("low")),
-        "volume": F.when(F.col("volume") > 0, F.log("volume")),
-    }
-    spreads = {
-        name: F.greatest(F.median(F.abs(f"{name}_z")).over(ticker) * MAD_TO_DEVIATION, F.lit(least))
-        for name, least in MIN_SPREADS.items()
-    }
-    is_jump = F.abs("return_z") >= threshold
-    is_undone = F.abs(F.col("log_return") + F.lead("log_return").over(series)) < UNDONE_SHARE * F.abs("log_return")
+    series = by_ticker()
+    size, small = F.abs("return_z"), SMALL_SHARE * F.abs("log_return")
     near_event = F.col("recent_severity") >= config.SEVERE
-    # Prices do swing back in a crisis, so near an event only a jump far beyond the threshold counts as a spike.
-    is_spike = is_jump & is_undone & (~near_event | (F.abs("return_z") >= 4 * threshold))
-    is_outlier = F.col("anomaly_score") >= threshold
-    with_market = F.try_divide("market_return", "log_return") >= UNDONE_SHARE
-    finding = (
-        F.when(F.col("flaw").isNotNull(), _finding("vendor_error", F.col("flaw")))
-        .when(F.col("is_rebound") & ~is_outlier, _finding("normal", "follows_spike"))
-        .when(F.col("is_spike") & ~F.col("is_rebound"), _finding("vendor_error", "spike_undone"))
-        .when(~is_outlier, _finding("normal", None))
-        .when(near_event, _finding("event_move", "severe_event"))
-        .when(with_market, _finding("market_move", "benchmark_moved_too"))
-        .otherwise(_finding("unexplained", None))
+    is_undone = F.abs(F.col("log_return") + F.col("next_return")) < small
+    # Prices do swing back in a crisis, so near an event only a jump far beyond the threshold counts as undone.
+    false_jump = (
+        F.when(size.isNull() | (size < threshold), None)
+        .when(F.abs(log_ratio("close", "previous_close")) < small, "jump_not_in_close")
+        .when(is_undone & (~near_event | (size >= 4 * threshold)), "jump_undone")
     )
     score = F.greatest(
-        F.when(~F.col("is_rebound"), F.abs("return_z")),
+        F.when(~F.col("is_rebound"), size),
         F.abs("range_z"),
         F.abs("volume_z"),
         F.when(F.col("flaw").isNotNull(), IMPOSSIBLE_SCORE).otherwise(0.0),
     )
+    error = F.coalesce("flaw", F.when(~F.col("is_rebound"), F.col("false_jump")))
+    finding = (
+        F.when(error.isNotNull(), _finding("vendor_error", error))
+        .when(F.col("anomaly_score") < threshold, _finding("normal", None))
+        .when(near_event, _finding("event_move", "severe_event"))
+        .when(F.try_divide("market_return", "log_return") >= SMALL_SHARE, _finding("market_move", "benchmark_moved"))
+        .otherwise(_finding("unexplained", None))
+    )
     return (
-        panel.join(recent_severity(conflict_days, first=3, last=0), "trade_date", "left")
+        _with_z_scores(panel.join(recent_severity(conflict_days, first=3, last=0), "trade_date", "left"))
         .fillna({"recent_severity": 0})
-        .withColumns({f"{name}_z": value - F.median(value).over(ticker) for name, value in measures.items()})
-        .withColumns({f"{name}_z": F.col(f"{name}_z") / spread for name, spread in spreads.items()})
-        .withColumns({"flaw": _flaw(), "is_spike": is_spike.eqNullSafe(True)})
-        .withColumn("is_rebound", F.lag("is_spike", 1, False).over(series))
+        .withColumns({"previous_close": F.lag("close").over(series), "next_return": F.lead("log_return").over(series)})
+        .withColumns({"flaw": _flaw(), "false_jump": false_jump})
+        .withColumn("is_rebound", F.lag(F.col("false_jump").isNotNull() & is_undone).over(series).eqNullSafe(True))
         .withColumn("anomaly_score", score)
         .withColumn("finding", finding)
         .select("ticker", "trade_date", "log_return", "return_z", "range_z", "volume_z", "anomaly_score", "finding.*")
     )
 
 
+def _with_z_scores(bars: DataFrame) -> DataFrame:
+    """Medians learn what is usual for a ticker, so the errors being looked for do not distort it."""
+    ticker = Window.partitionBy("ticker")
+    measures = {
+        "return_z": F.col("log_return").cast("double"),
+        "range_z": log_ratio("high", "low"),
+        "volume_z": F.log("volume"),
+    }
+    spreads = {
+        name: F.greatest(F.median(F.abs(name)).over(ticker) * MAD_TO_DEVIATION, F.lit(least))
+        for name, least in MIN_SPREADS.items()
+    }
+    centred = bars.withColumns({name: value - F.median(value).over(ticker) for name, value in measures.items()})
+    return centred.withColumns({name: F.col(name) / spread for name, spread in spreads.items()})
+
+
 def _flaw() -> Column:
     """Why the bar cannot be real whatever happened that day; null if it can."""
     prices = F.array("open", "high", "low", "close")

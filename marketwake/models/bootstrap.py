@@ -1,10 +1,13 @@
 """How sure the category impact mart can be of its means."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketwake import config
 from marketwake.operators.marts import category_returns
 from marketwake.warehouse import open_warehouse
 
@@ -12,7 +15,9 @@ MIN_RETURNS = 20
 INTERVAL = (0.025, 0.975)
 
 
-def bootstrap_category_impact(spark: SparkSession, input_dir: str, *, resamples: int = 1_000) -> DataFrame:
+def bootstrap_category_impact(
+    spark: SparkSession, input_dir: str, *, resamples: int = 1_000, today: date = config.DEFAULT_TODAY
+) -> DataFrame:
     """A 95% percentile bootstrap interval for each ticker's mean return on the days led by each category.
 
     A group's returns are sorted and its draws are seeded by its key, so reruns and retries give the same bounds.
@@ -23,7 +28,7 @@ def bootstrap_category_impact(spark: SparkSession, input_dir: str, *, resamples:
         bounds = [_interval(sample, seed, resamples) for seed, sample in zip(seeds, samples)]
         return pd.DataFrame(bounds, columns=["lower_pct", "upper_pct"])
 
-    warehouse = open_warehouse(spark, input_dir)
+    warehouse = open_warehouse(spark, input_dir, today)
     keys = ["top_event_category", "ticker"]
     return (
         category_returns(warehouse.panel().dropna(subset="log_return"), warehouse.conflict_days())

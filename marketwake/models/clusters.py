@@ -1,5 +1,8 @@
 """Groups of tickers that react alike to the five kinds of event."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +12,17 @@ from marketwake import config
 from marketwake.operators.marts import as_percent, category_returns
 from marketwake.operators.ranking import number_rows
 from marketwake.warehouse import open_warehouse
-from marketwake.workspace import materialize
+from marketwake.workspace import concurrently, materialize
 
 STARTS = 3
-MAX_STARTS = 20
+MAX_STARTS = 21
 
 
-def ticker_reaction_clusters(spark: SparkSession, input_dir: str, *, clusters: int = 6) -> DataFrame:
+def ticker_reaction_clusters(
+    spark: SparkSession, input_dir: str, *, clusters: int = 6, today: date = config.DEFAULT_TODAY
+) -> DataFrame:
     """Cluster tickers by their `profile`: the mean return, in percent, on the days led by each category."""
-    warehouse = open_warehouse(spark, input_dir)
+    warehouse = open_warehouse(spark, input_dir, today)
     means = [
         F.coalesce(as_percent(F.avg(F.when(F.col("top_event_category") == category, F.col("log_return")))), F.lit(0))
         for category in config.EVENT_CATEGORIES
@@ -46,13 +51,12 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
 
 def _best_k_means(points: DataFrame, clusters: int) -> DataFrame:
     """The tightest of a few seeded starts that leave no cluster empty."""
-    usable = []
-    for seed in range(MAX_STARTS):
-        model = KMeans(k=clusters, seed=seed, maxIter=300, tol=1e-3, predictionCol="cluster").fit(points)
-        if all(model.summary.clusterSizes):
-            usable.append(model)
-        if len(usable) == STARTS:
-            break
-    if not usable:
-        raise RuntimeError(f"k-means left a cluster empty in each of {MAX_STARTS} starts")
-    return min(usable, key=lambda model: model.summary.trainingCost).transform(points)
+    for first_seed in range(0, MAX_STARTS, STARTS):
+        starts = [
+            partial(KMeans(k=clusters, seed=seed, maxIter=300, tol=1e-3, predictionCol="cluster").fit, points)
+            for seed in range(first_seed, first_seed + STARTS)
+        ]
+        usable = [model for model in concurrently(points.sparkSession, *starts) if all(model.summary.clusterSizes)]
+        if usable:
+            return min(usable, key=lambda model: model.summary.trainingCost).transform(points)
+    raise RuntimeError(f"k-means left a cluster empty in each of {MAX_STARTS} starts")

@@ -12,32 +12,45 @@ from pyspark.sql import functions as F
 
 from marketwake import config
 from marketwake.functions.events import category_key, is_known_category, is_known_severity
-from marketwake.models.registry import DEFAULT_HOLDOUT_START, save_model
+from marketwake.models.registry import DEFAULT_HOLDOUT_START, load_model, save_model
 from marketwake.sources.feeds import read_feed
 from marketwake.storage.lake import Lake
-from marketwake.workspace import materialize
+from marketwake.workspace import cached, materialize
 
 HASHED_WORDS = 2**16
 
 
 def event_category_classifier(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, holdout_start: date = DEFAULT_HOLDOUT_START
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    holdout_start: date = DEFAULT_HOLDOUT_START,
+    retrain: bool = True,
 ) -> DataFrame:
-    """Learn categories from the earlier events and predict those of the later ones, validly labelled or not."""
+    """Learn categories from the earlier events and predict those of the later ones, validly labelled or not.
+
+    Without `retrain` the lake's saved model does the predicting.
+    """
+    lake = Lake(spark, output_dir)
     earlier, later = _split(spark, input_dir, holdout_start)
-    training = earlier.withColumn("category_index", category_key(F.col("event_category")) - 1)
-    training = training.dropna(subset="category_index").select("category_index", _words().alias("words"))
-    # One wordless example per category smooths the priors and keeps a category that training lacks in its place.
-    priors = spark.range(len(config.EVENT_CATEGORIES)).select("id", F.array().cast("array<string>"))
-    model = Pipeline(stages=[_word_presence(), NaiveBayes(labelCol="category_index")]).fit(training.union(priors))
+    if not retrain:
+        return score_categories(load_model(lake, "event_category"), later)
 
+    model = fit_categories(earlier)
     scored = materialize(score_categories(model, later))
-    is_right = (F.col("label") == F.col("predicted_category")).cast("double")
-    quality = scored.agg(F.count("label").alias("held_out"), F.avg(is_right).alias("accuracy")).first()
-    save_model(Lake(spark, output_dir), "event_category", model, **quality.asDict())
+    quality = scored.selectExpr("count(label) AS held_out", "avg(int(label = predicted_category)) AS accuracy")
+    save_model(lake, "event_category", model, **quality.first().asDict())
     return scored
 
 
+def fit_categories(events: DataFrame) -> PipelineModel:
+    indexed = events.withColumn("category_index", category_key(F.col("event_category")) - 1)
+    labelled = indexed.dropna(subset="category_index").select("category_index", _words().alias("words"))
+    training = labelled.union(_priors(events.sparkSession, range(len(config.EVENT_CATEGORIES))))
+    return Pipeline(stages=[_word_presence(), NaiveBayes(labelCol="category_index")]).fit(training)
+
+
 def score_categories(model: PipelineModel, events: DataFrame) -> DataFrame:
     category = F.col("event_category")
     return model.transform(events.withColumn("words", _words())).select(
@@ -49,21 +62,36 @@ def score_categories(model: PipelineModel, events: DataFrame) -> DataFrame:
 
 
 def event_severity_model(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, holdout_start: date = DEFAULT_HOLDOUT_START
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    holdout_start: date = DEFAULT_HOLDOUT_START,
+    retrain: bool = True,
 ) -> DataFrame:
-    """Learn severities from the earlier events and score the later ones, to find those rated too high or too low."""
+    """Learn severities from the earlier events and score the later ones, to find those rated too high or too low.
+
+    Without `retrain` the lake's saved model does the scoring.
+    """
+    lake = Lake(spark, output_dir)
     earlier, later = _split(spark, input_dir, holdout_start)
-    training = earlier.where(is_known_severity(F.col("severity"))).withColumn("words", _severity_cues())
-    ridge = LinearRegression(labelCol="severity", regParam=0.002, standardization=False, solver="l-bfgs", maxIter=25)
-    model = Pipeline(stages=[_word_presence(), ridge]).fit(training)
+    if not retrain:
+        return score_severities(load_model(lake, "event_severity"), later)
 
+    model = fit_severities(earlier)
     scored = materialize(score_severities(model, later))
-    squared_error = F.pow(F.col("label") - F.col("predicted_severity"), 2)
-    quality = scored.agg(F.count("label").alias("held_out"), F.avg(squared_error).alias("mean_squared_error")).first()
-    save_model(Lake(spark, output_dir), "event_severity", model, **quality.asDict())
+    quality = scored.selectExpr("count(label) AS held_out", "avg(pow(label - predicted_severity, 2)) AS squared_error")
+    save_model(lake, "event_severity", model, **quality.first().asDict())
     return scored
 
 
+def fit_severities(events: DataFrame) -> PipelineModel:
+    labelled = events.where(is_known_severity(F.col("severity"))).select("severity", _severity_cues().alias("words"))
+    ridge = LinearRegression(labelCol="severity", regParam=0.002, standardization=False, solver="l-bfgs", maxIter=25)
+    with cached(labelled.union(_priors(events.sparkSession, range(config.ROUTINE, config.EXTREME + 1)))) as training:
+        return Pipeline(stages=[_word_presence(), ridge]).fit(training)
+
+
 def score_severities(model: PipelineModel, events: DataFrame) -> DataFrame:
     severity = F.col("severity")
     return model.transform(events.withColumn("words", _severity_cues())).select(
@@ -78,10 +106,15 @@ def _split(spark: SparkSession, input_dir: str, holdout_start: date) -> tuple[Da
     return events.where(F.col("file_date") < holdout_start), events.where(F.col("file_date") >= holdout_start)
 
 
+def _priors(spark: SparkSession, labels: range) -> DataFrame:
+    """Add-one smoothing of the labels, which keeps a model defined when training lacks some or all of them."""
+    return spark.range(labels.start, labels.stop, numPartitions=1).select("id", F.array().cast("array<string>"))
+
+
 def _words() -> Column:
-    """The distinct words of the whole summary and description."""
+    """The words of the whole summary and description."""
     text = F.lower(F.concat_ws(" ", "event_summary", "description"))
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def _severity_cues() -> Column:

@@ -9,7 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketwake.models.return_matrix import ReturnGrid
+from marketwake.models.return_matrix import benchmark_dates, dense_block, series_on_grid
 from marketwake.warehouse import open_warehouse
 
 FACTOR_SCHEMA = "factor int, trade_date date, score double, singular_value double, explained_share double"
@@ -22,8 +22,8 @@ def return_factors(spark: SparkSession, input_dir: str, *, count: int = 3) -> Da
     the only thing collected and decomposed.
     """
     panel = open_warehouse(spark, input_dir).panel()
-    grid = ReturnGrid.of(panel)
-    gram = _gram_matrix(grid, grid.series(panel))
+    grid = benchmark_dates(panel)
+    gram = _gram_matrix(grid, series_on_grid(panel, grid))
     energies, vectors = np.linalg.eigh(gram)
     total = np.trace(gram)
     rows = []
@@ -32,15 +32,15 @@ def return_factors(spark: SparkSession, input_dir: str, *, count: int = 3) -> Da
             break
         signed = scores * np.sign(scores[np.abs(scores).argmax()])
         strength = float(np.sqrt(energy)), float(energy / total)
-        rows += [(factor, day, score, *strength) for day, score in zip(grid.dates, signed.tolist())]
+        rows += [(factor, day, score, *strength) for day, score in zip(grid.tolist(), signed.tolist())]
     return spark.createDataFrame(rows, FACTOR_SCHEMA)
 
 
-def _gram_matrix(grid: ReturnGrid, series: DataFrame) -> np.ndarray:
-    size = len(grid.dates)
+def _gram_matrix(grid: np.ndarray, series: DataFrame) -> np.ndarray:
+    size = len(grid)
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        blocks = map(grid.dense, batches)
+        blocks = (dense_block(batch, grid) for batch in batches)
         partial = sum((block.T @ block for block in blocks), np.zeros((size, size)))
         if partial.any():
             yield pd.DataFrame({"position": range(size), "products": list(partial)})

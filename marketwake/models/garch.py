@@ -51,12 +51,15 @@ def fit_garch(returns: np.ndarray) -> tuple[float, float, float, float, float]:
         betas = np.minimum(1 - (1 - MAX_PERSISTENCE) ** (beta_axis**2), MAX_PERSISTENCE)
         shares = alpha_axis**2 / (alpha_axis**2 + (1 - alpha_axis) ** 2)
         alphas = np.outer(MAX_PERSISTENCE - betas, shares) * (1 - 1e-12)
-        variances = target + alphas[:, :, None] * _discounted_sums(squares - target, betas)[:, None, :]
-        observed = variances[:, :, :-1]
-        likelihoods = -0.5 * (np.log(2 * np.pi * observed) + squares / observed).sum(axis=2)
+        memories = _discounted_sums(squares - target, betas)
+        likelihoods = np.array([_likelihoods(squares, target + np.outer(a, m[:-1])) for a, m in zip(alphas, memories)])
         i, j = np.unravel_index(likelihoods.argmax(), likelihoods.shape)
         centre, reach, points = np.array([beta_axis[i], alpha_axis[j]]), 3 * reach / (points - 1), FINE_POINTS
-    return target, alphas[i, j], betas[i], likelihoods[i, j], np.sqrt(variances[i, j, -1])
+    return target, alphas[i, j], betas[i], likelihoods[i, j], np.sqrt(target + alphas[i, j] * memories[i, -1])
+
+
+def _likelihoods(squares: np.ndarray, variances: np.ndarray) -> np.ndarray:
+    return -0.5 * (np.log(2 * np.pi * variances) + squares / variances).sum(axis=1)
 
 
 def _discounted_sums(shocks: np.ndarray, betas: np.ndarray) -> np.ndarray:

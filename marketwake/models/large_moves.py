@@ -7,12 +7,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketwake.models.registry import DEFAULT_HOLDOUT_START, save_model
+from marketwake import config
+from marketwake.models.registry import DEFAULT_HOLDOUT_START, load_model, save_model
 from marketwake.operators.conflict import recent_severity
-from marketwake.operators.series import by_ticker, so_far
+from marketwake.operators.series import by_ticker
 from marketwake.storage.lake import Lake
 from marketwake.warehouse import open_warehouse
 from marketwake.workspace import materialize
@@ -26,18 +27,25 @@ FEATURES = ["week_size", "month_size", "usual_size", "recent_severity"]
 
 
 def large_move_forecast(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, holdout_start: date = DEFAULT_HOLDOUT_START
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    holdout_start: date = DEFAULT_HOLDOUT_START,
+    retrain: bool = True,
+    today: date = config.DEFAULT_TODAY,
 ) -> DataFrame:
-    """Fit a logistic model on the bars before `holdout_start`, and give each later bar its forecast."""
-    warehouse = open_warehouse(spark, input_dir)
+    """Forecast each bar from `holdout_start` on, with a logistic model of the earlier bars or the lake's saved one."""
+    lake, warehouse = Lake(spark, output_dir), open_warehouse(spark, input_dir, today)
     examples = materialize(move_examples(warehouse.panel(), warehouse.conflict_days()))
     is_held_out = F.col("trade_date") >= holdout_start
-    stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LogisticRegression(regParam=1e-4, tol=1e-4)]
-    model = Pipeline(stages=stages).fit(_labelled(examples.where(~is_held_out)))
+    if not retrain:
+        return score_moves(load_model(lake, "large_move"), examples.where(is_held_out))
 
+    model = fit_moves(examples.where(~is_held_out))
     scored = score_moves(model, examples.where(is_held_out))
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(_labelled(scored))
-    save_model(Lake(spark, output_dir), "large_move", model, area_under_roc=area)
+    save_model(lake, "large_move", model, area_under_roc=area)
     return scored
 
 
@@ -45,15 +53,16 @@ def move_examples(panel: DataFrame, conflict_days: DataFrame) -> DataFrame:
     """Each bar with enough history, whether it is a `large_move`, and features known before its day began."""
     series = by_ticker()
     size = F.least(F.abs("log_return").cast("double"), F.lit(SIZE_LIMIT))
-
-    def log_mean_size(bars: int | None) -> Column:
-        frame = so_far(series) if bars is None else series.rowsBetween(1 - bars, 0)
-        return F.log(F.avg("previous_size").over(frame) + SIZE_FLOOR)
-
+    total = F.sum(size).over(series.rowsBetween(Window.unboundedPreceding, -1))
+    means = {
+        "week_size": (F.col("total") - F.lag("total", 5).over(series)) / 5,
+        "month_size": (F.col("total") - F.lag("total", MIN_HISTORY).over(series)) / MIN_HISTORY,
+        "usual_size": F.try_divide("total", "history"),
+    }
     return (
         panel.dropna(subset="log_return")
-        .withColumns({"previous_size": F.lag(size).over(series), "history": F.row_number().over(series) - 1})
-        .withColumns({"week_size": log_mean_size(5), "month_size": log_mean_size(20), "usual_size": log_mean_size(None)})
+        .withColumns({"total": F.coalesce(total, F.lit(0.0)), "history": F.row_number().over(series) - 1})
+        .withColumns({name: F.log(mean + SIZE_FLOOR) for name, mean in means.items()})
         .where(F.col("history") >= MIN_HISTORY)
         .join(recent_severity(conflict_days, first=3, last=1), "trade_date", "left")
         .fillna({"recent_severity": 0})
@@ -61,6 +70,13 @@ def move_examples(panel: DataFrame, conflict_days: DataFrame) -> DataFrame:
     )
 
 
+def fit_moves(examples: DataFrame) -> PipelineModel:
+    # Add-one smoothing of the two outcomes keeps the fit finite when history shows only one of them, or none.
+    priors = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id)", *[f"ln({LARGE_MOVE})"] * 3, "0")
+    stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LogisticRegression(regParam=1e-4, tol=1e-4)]
+    return Pipeline(stages=stages).fit(_labelled(examples).select("label", *FEATURES).union(priors))
+
+
 def score_moves(model: PipelineModel, examples: DataFrame) -> DataFrame:
     chance = vector_to_array("probability")[1].alias("probability")
     return model.transform(examples).select("ticker", "trade_date", "large_move", chance)

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketwake.models.return_matrix import ReturnGrid
+from marketwake.models.return_matrix import benchmark_dates, dense_block, series_on_grid
 from marketwake.warehouse import open_warehouse
 from marketwake.workspace import cached, materialize
 
@@ -17,7 +17,7 @@ TILE_SIZE = 2_048
 MIN_BITS = 4
 # How often a hyperplane fails to part two unrelated shares; above a half, since all shares follow the market a little.
 BACKGROUND_AGREEMENT = 0.62
-PAIR_COLUMNS = ["ticker_a", "ticker_b", "correlation"]
+PAIR_SCHEMA = "ticker_a string, ticker_b string, correlation double"
 
 
 def approx_correlated_tickers(
@@ -28,12 +28,12 @@ def approx_correlated_tickers(
     A pair right at the threshold is missed with probability `miss_rate`, and a closer pair less often.
     """
     panel = open_warehouse(spark, input_dir).panel()
-    grid = ReturnGrid.of(panel)
-    return correlated_pairs(grid, grid.series(panel), threshold, miss_rate)
+    grid = benchmark_dates(panel)
+    return correlated_pairs(grid, series_on_grid(panel, grid), threshold, miss_rate)
 
 
 def correlated_pairs(
-    grid: ReturnGrid, series: DataFrame, threshold: float, miss_rate: float, tile_size: int = TILE_SIZE
+    grid: np.ndarray, series: DataFrame, threshold: float, miss_rate: float, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Compare only the series that share a bucket in some band of hash bits.
 
@@ -56,19 +56,17 @@ def correlated_pairs(
         .withColumn("partner", F.expr("explode(sequence(0, tiles - 1))"))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
         .groupBy("band", "bucket", "low", "high")
-        .applyInPandas(
-            lambda key, tiles: _close_pairs(key, tiles, threshold), "ticker_a string, ticker_b string, correlation double"
-        )
+        .applyInPandas(lambda key, tiles: _close_pairs(key, tiles, threshold), PAIR_SCHEMA)
     )
 
 
 def _hashed_directions(
-    batches: Iterator[pd.DataFrame], grid: ReturnGrid, bands: int, bits: int
+    batches: Iterator[pd.DataFrame], grid: np.ndarray, bands: int, bits: int
 ) -> Iterator[pd.DataFrame]:
     """Centre and scale each varying series, so that a dot product is a correlation, and hash it once per band."""
-    planes = np.random.default_rng(0).standard_normal((len(grid.dates), bands * bits))
+    planes = np.random.default_rng(0).standard_normal((len(grid), bands * bits))
     for batch in batches:
-        matrix = grid.dense(batch)
+        matrix = dense_block(batch, grid)
         varies = matrix.min(axis=1) < matrix.max(axis=1)
         if not varies.any():
             continue
@@ -90,5 +88,5 @@ def _close_pairs(key: tuple, tiles: pd.DataFrame, threshold: float) -> pd.DataFr
     earlier = np.stack(tiles["buckets"])[:, :band]
     is_new = (earlier[left[rows]] != earlier[right[columns]]).all(axis=1)
     rows, columns = rows[is_new], columns[is_new]
-    names = np.sort(tiles["ticker"].to_numpy()[np.stack([left[rows], right[columns]])], axis=0)
-    return pd.DataFrame(dict(zip(PAIR_COLUMNS, [*names, np.minimum(correlations[rows, columns], 1.0)])))
+    first, second = np.sort(tiles["ticker"].to_numpy()[np.stack([left[rows], right[columns]])], axis=0)
+    return pd.DataFrame({"ticker_a": first, "ticker_b": second, "correlation": correlations[rows, columns].clip(max=1)})

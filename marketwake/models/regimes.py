@@ -1,5 +1,7 @@
 """Calm and crisis regimes, as the states of a hidden Markov model."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +24,12 @@ TRANSITION_PRIOR = np.array([[19.0, 1.0], [2.0, 8.0]])
 MAX_PASSES, TOLERANCE = 100, 1e-4
 
 
-def market_regimes(spark: SparkSession, input_dir: str) -> DataFrame:
+def market_regimes(spark: SparkSession, input_dir: str, *, today: date = config.DEFAULT_TODAY) -> DataFrame:
     """Label each subsector's days 'calm' or 'crisis' from the size of its moves, of oil's, and from event severity.
 
     Spark reduces the bars to one row per subsector and day. Each subsector's short series then gets its own model.
     """
-    warehouse = open_warehouse(spark, input_dir)
+    warehouse = open_warehouse(spark, input_dir, today)
     limited = F.greatest(F.least(F.col("log_return").cast("double"), F.lit(RETURN_LIMIT)), F.lit(-RETURN_LIMIT))
     return (
         warehouse.panel(brent=True)
@@ -41,6 +43,7 @@ def market_regimes(spark: SparkSession, input_dir: str) -> DataFrame:
         )
         .join(on_trade_date(warehouse.conflict_days(), "max_severity"), "trade_date", "left")
         .fillna({"max_severity": 0})
+        .withColumn("severity", F.least("max_severity", F.lit(config.EXTREME)))
         .groupBy("subsector")
         .applyInPandas(_label_days, REGIME_SCHEMA)
         .withColumn("regime", F.expr("if(crisis_probability > 0.5, 'crisis', 'calm')"))
@@ -77,9 +80,9 @@ def _label_days(days: pd.DataFrame) -> pd.DataFrame:
     stress = [
         np.log(days["mean_move"] + MOVE_FLOOR),
         np.sqrt(oil_move.fillna(oil_move.mean()).fillna(0.0)),
-        days["max_severity"].clip(0, config.EXTREME),
+        days["severity"],
     ]
-    return days.assign(crisis_probability=crisis_probabilities(np.column_stack(stress)))
+    return days.drop(columns="severity").assign(crisis_probability=crisis_probabilities(np.column_stack(stress)))
 
 
 def _forward_backward(likelihoods: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

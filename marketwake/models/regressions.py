@@ -1,9 +1,11 @@
 """Regressions of daily returns on event signals, oil and the market."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketwake.analysis.oil_links import paired_returns
+from marketwake import config
 from marketwake.operators.conflict import CATEGORY_SEVERITIES, on_trade_date
 from marketwake.operators.least_squares import cell, huber_lines, sweep, upper_triangle
 from marketwake.warehouse import open_warehouse
@@ -20,12 +22,12 @@ SIGNALS = {
 }
 
 
-def signal_regression(spark: SparkSession, input_dir: str) -> DataFrame:
+def signal_regression(spark: SparkSession, input_dir: str, *, today: date = config.DEFAULT_TODAY) -> DataFrame:
     """Regress each stock's return on the day's severity and chokepoint flag, on Brent and on the market.
 
     The figures are null where the regressors are linearly dependent or the return never varies.
     """
-    warehouse = open_warehouse(spark, input_dir)
+    warehouse = open_warehouse(spark, input_dir, today)
     variables = [*SIGNALS, "log_return"]
     y = len(SIGNALS)
     moments = (
@@ -58,13 +60,13 @@ def signal_regression(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def panel_event_regression(spark: SparkSession, input_dir: str) -> DataFrame:
+def panel_event_regression(spark: SparkSession, input_dir: str, *, today: date = config.DEFAULT_TODAY) -> DataFrame:
     """Per subsector, the effect of each category's severity, with ticker fixed effects and errors clustered by day.
 
     The bars are reduced once to cross products per subsector and day. Those give both the fit and each day's score,
     so the residuals never need a second pass over the bars.
     """
-    warehouse = open_warehouse(spark, input_dir)
+    warehouse = open_warehouse(spark, input_dir, today)
     variables = [*CATEGORY_SEVERITIES, "log_return"]
     y = len(CATEGORY_SEVERITIES)
     terms, cells = range(y), upper_triangle(y + 1)
@@ -108,7 +110,7 @@ def panel_event_regression(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def robust_oil_beta(spark: SparkSession, input_dir: str, *, threshold: float = 0.02) -> DataFrame:
     """Each subsector's slope on Brent under Huber's loss, so that extreme days and bad bars do not dominate."""
-    pairs = paired_returns(spark, input_dir)
+    pairs = open_warehouse(spark, input_dir).returns_with_brent()
     points = materialize(pairs.selectExpr("subsector", "double(brent_return) AS x", "double(log_return) AS y"))
     subsectors = (
         points.groupBy("subsector")

@@ -1,7 +1,5 @@
 """Every ticker's returns as one vector over the benchmark's trading dates."""
 
-from dataclasses import dataclass
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -13,33 +11,29 @@ from marketwake.periods import DateList
 MIN_RETURNS = 60
 
 
-@dataclass(frozen=True)
-class ReturnGrid:
-    """The dates on which the benchmark has a return. The calendar bounds their number."""
-
-    dates: DateList
-
-    @classmethod
-    def of(cls, panel: DataFrame) -> "ReturnGrid":
-        benchmark = panel.where(F.col("ticker") == config.MARKET_BENCHMARK).dropna(subset="log_return")
-        return cls(DateList(row.trade_date for row in benchmark.select("trade_date").collect()))
-
-    def series(self, panel: DataFrame) -> DataFrame:
-        """One row per ticker with enough returns on the grid: its `days` since 1970 and the `returns` on them."""
-        bar = F.struct(F.unix_date("trade_date").alias("day"), F.col("log_return").cast("double").alias("value"))
-        return (
-            panel.where(self.dates.covers("trade_date"))
-            .dropna(subset="log_return")
-            .groupBy("ticker")
-            .agg(F.collect_list(bar).alias("bars"))
-            .where(F.size("bars") >= MIN_RETURNS)
-            .selectExpr("ticker", "bars.day AS days", "bars.value AS returns")
-        )
-
-    def dense(self, series: pd.DataFrame) -> np.ndarray:
-        """A batch of `series` as a matrix of tickers by dates, with 0 for a missing return."""
-        grid_days = np.array(self.dates, dtype="datetime64[D]").astype(np.int64)
-        matrix = np.zeros((len(series), len(grid_days)))
-        for row, (days, returns) in enumerate(zip(series["days"], series["returns"])):
-            matrix[row, np.searchsorted(grid_days, days)] = returns
-        return matrix
+def benchmark_dates(panel: DataFrame) -> np.ndarray:
+    """The grid: the dates on which the benchmark has a return, in order. The calendar bounds their number."""
+    benchmark = panel.where(F.col("ticker") == config.MARKET_BENCHMARK).dropna(subset="log_return")
+    return np.array(sorted(row.trade_date for row in benchmark.select("trade_date").collect()), "datetime64[D]")
+
+
+def series_on_grid(panel: DataFrame, grid: np.ndarray) -> DataFrame:
+    """One row per ticker with enough returns on the grid: its `days` since 1970 and the `returns` on them."""
+    bar = F.struct(F.unix_date("trade_date").alias("day"), F.col("log_return").cast("double").alias("value"))
+    return (
+        panel.where(DateList(grid.tolist()).covers("trade_date"))
+        .dropna(subset="log_return")
+        .groupBy("ticker")
+        .agg(F.collect_list(bar).alias("bars"))
+        .where(F.size("bars") >= MIN_RETURNS)
+        .selectExpr("ticker", "bars.day AS days", "bars.value AS returns")
+    )
+
+
+def dense_block(series: pd.DataFrame, grid: np.ndarray) -> np.ndarray:
+    """A batch of `series_on_grid` as a matrix of tickers by dates, with 0 for a missing return."""
+    grid_days = grid.astype(np.int64)
+    matrix = np.zeros((len(series), len(grid)))
+    for row, (days, returns) in enumerate(zip(series["days"], series["returns"])):
+        matrix[row, np.searchsorted(grid_days, days)] = returns
+    return matrix

@@ -1,9 +1,6 @@
 """Day, week and month generators, the exchange calendar and the date dimension."""
 
-import operator
-from calendar import FRIDAY, MONDAY, THURSDAY
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,12 +8,11 @@ from pyspark.sql import functions as F
 from marketwake.functions.dates import date_key, days_between, months_touched
 from marketwake.periods import CALENDAR, DateRange
 
-# US holidays on a fixed date, as (month, day), and on a weekday, as (month, weekday, earliest day of the month).
-NEW_YEAR = (1, 1)
-SHARED_FIXED_HOLIDAYS = (NEW_YEAR, (6, 19), (7, 4), (12, 25))
-SHARED_WEEKDAY_HOLIDAYS = ((1, MONDAY, 15), (2, MONDAY, 15), (5, MONDAY, 25), (9, MONDAY, 1), (11, THURSDAY, 22))
-FEDERAL_ONLY_FIXED_HOLIDAYS = ((11, 11),)
-FEDERAL_ONLY_WEEKDAY_HOLIDAYS = ((10, MONDAY, 8),)
+# US holidays on a fixed date, as MMdd, and on a weekday, with the earliest MMdd on which each can fall.
+SHARED_FIXED_HOLIDAYS = ("0101", "0619", "0704", "1225")
+SHARED_WEEKDAY_HOLIDAYS = (("Mon", "0115"), ("Mon", "0215"), ("Mon", "0525"), ("Mon", "0901"), ("Thu", "1122"))
+FEDERAL_ONLY_FIXED_HOLIDAYS = ("1111",)
+FEDERAL_ONLY_WEEKDAY_HOLIDAYS = (("Mon", "1008"),)
 
 
 def per_day(rows: DataFrame) -> DataFrame:
@@ -65,21 +61,28 @@ def trading_days(spark: SparkSession, closures: DataFrame | None, days: DateRang
 
     A federal holiday on which the exchange opens has both flags.
     """
-    day = F.col("full_date")
     spine = date_spine(spark, days)
     if closures is None:
         spine = spine.withColumn("one_off", F.lit(False))
     else:
         one_off = closures.where(days.covers("closure_date")).selectExpr("closure_date AS full_date", "true AS one_off")
         spine = spine.join(per_day(one_off.distinct()), "full_date", "left")
-
+    rules = {
+        "shared": _is_holiday("full_date", SHARED_FIXED_HOLIDAYS, SHARED_WEEKDAY_HOLIDAYS),
+        "federal_only": _is_holiday("full_date", FEDERAL_ONLY_FIXED_HOLIDAYS, FEDERAL_ONLY_WEEKDAY_HOLIDAYS),
+        "easter": _easter_sunday("year(full_date)"),
+        "is_weekday": F.weekday("full_date") < 5,
+    }
     # The exchange does not give up the last session of a year for a New Year that falls on a Saturday.
-    shared = _holiday(day, SHARED_FIXED_HOLIDAYS, SHARED_WEEKDAY_HOLIDAYS)
-    closed = (shared & (_month_day(day) != 1231)) | _is_good_friday(day) | F.col("one_off").eqNullSafe(True)
-    federal = shared | _holiday(day, FEDERAL_ONLY_FIXED_HOLIDAYS, FEDERAL_ONLY_WEEKDAY_HOLIDAYS)
-    flags = spine.withColumns({"closed": closed, "federal": federal, "weekday": F.weekday(day) <= FRIDAY.value})
-    return flags.selectExpr(
-        "full_date", "federal OR (weekday AND closed) AS is_us_holiday", "weekday AND NOT closed AS is_us_trading_day"
+    closed = F.expr("(shared AND dayofyear(full_date + 1) != 1) OR full_date = easter - 2 OR one_off IS TRUE")
+    return (
+        spine.withColumns(rules)
+        .withColumn("closed", closed)
+        .selectExpr(
+            "full_date",
+            "shared OR federal_only OR (is_weekday AND closed) AS is_us_holiday",
+            "is_weekday AND NOT closed AS is_us_trading_day",
+        )
     )
 
 
@@ -125,27 +128,22 @@ def _period(unit: str, first: Column, last: Column) -> Column:
     return F.struct(F.lit(unit).alias("unit"), first.alias("unit_start"), last.alias("unit_end"))
 
 
-def _month_day(day: Column) -> Column:
-    return F.month(day) * 100 + F.dayofmonth(day)
+def _is_holiday(day: str, fixed: Iterable[str], by_weekday: Iterable[tuple[str, str]]) -> Column:
+    """Whether `day` is one of the holidays, or the Friday or Monday on which a weekend one is observed."""
 
+    def month_day(shift: int) -> str:
+        return f"month({day} + {shift}) * 100 + day({day} + {shift})"
 
-def _holiday(day: Column, fixed: Iterable[tuple[int, int]], by_weekday: Iterable[tuple[int, int, int]]) -> Column:
-    """Whether `day` is one of the holidays, or the Friday or Monday on which a weekend one is observed."""
-    dates = [month * 100 + day_of_month for month, day_of_month in fixed]
-    weekday, month_day = F.weekday(day), _month_day(day)
-    weekend_neighbour = F.when(weekday == FRIDAY.value, day + 1).when(weekday == MONDAY.value, day - 1)
-    tests = [month_day.isin(dates), _month_day(weekend_neighbour).isin(dates).eqNullSafe(True)]
-    for month, wanted, earliest in by_weekday:
-        tests.append((weekday == int(wanted)) & (month_day - (month * 100 + earliest)).between(0, 6))
-    return reduce(operator.or_, tests)
+    dates = ", ".join(fixed)
+    on_weekday = [("Fri", f"{month_day(1)} IN ({dates})"), ("Mon", f"{month_day(-1)} IN ({dates})")]
+    on_weekday += [(weekday, f"{month_day(0)} - {earliest} BETWEEN 0 AND 6") for weekday, earliest in by_weekday]
+    tests = [f"{month_day(0)} IN ({dates})", *(f"dayname({day}) = '{name}' AND {test}" for name, test in on_weekday)]
+    return F.expr(" OR ".join(tests))
 
 
-def _is_good_friday(day: Column) -> Column:
+def _easter_sunday(year: str) -> Column:
     """Western Easter is the Sunday after the paschal full moon, which Gauss's rule counts from March 21."""
-    year = F.year(day)
-    century, cycle = F.floor(year / 100), year % 19
-    lunar_shift = 15 + century - F.floor(century / 4) - F.floor((8 * century + 13) / 25)
-    offset = (19 * cycle + lunar_shift) % 30
-    correction = ((offset == 29) | ((offset == 28) & (cycle > 10))).cast("int")
-    full_moon = F.date_add(F.make_date(year, F.lit(3), F.lit(21)), (offset - correction).cast("int"))
-    return day == F.next_day(full_moon, "Sunday") - 2
+    century, cycle = f"({year} div 100)", f"({year} % 19)"
+    offset = f"(19 * {cycle} + 15 + {century} - {century} div 4 - (8 * {century} + 13) div 25) % 30"
+    correction = f"({offset} + {cycle} div 11) div 29"
+    return F.expr(f"next_day(make_date({year}, 3, 21) + int({offset} - {correction}), 'Sunday')")

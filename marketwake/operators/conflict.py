@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from marketwake import config
 from marketwake.functions.dates import days_between
-from marketwake.functions.events import (
-    category_key,
-    category_prefix,
-    highest_severity,
-    is_approximate,
-    is_significant,
-    mentions_keyword,
-)
+from marketwake.functions.events import category_key, category_prefix, is_significant, mentions_keyword
 from marketwake.operators.calendar import date_spine, per_day
 from marketwake.periods import DateRange
 
@@ -37,39 +30,39 @@ def eventful_days(events: DataFrame, position: Sequence[str] = ("event_id",)) ->
 
     Every measure is a mergeable aggregate, so a crisis day is reduced where it is read and `events` may be a stream.
     """
-    in_category = {category_prefix(name): F.col("event_category") == name for name in config.EVENT_CATEGORIES}
-    top_event = F.min_by(F.struct("event_summary", "event_category"), F.struct(-F.col("severity"), *position))
-    mean_severity = F.sum("severity").cast("decimal(20,0)") / F.count("*")
-    days = (
+    measures = [
+        "count(*) AS event_count",
+        "max(severity) AS max_severity",
+        "CAST(bround(CAST(sum(severity) AS decimal(20,0)) / count(*), 2) AS decimal(5,2)) AS avg_severity",
+        f"min_by(struct(event_summary, event_category), struct(-severity, {', '.join(position)})) AS top",
+        "bool_or(at_chokepoint) AS hormuz_flag",
+    ]
+    for category in config.EVENT_CATEGORIES:
+        prefix, matches = category_prefix(category), f"event_category = '{category}'"
+        measures += [f"count_if({matches}) AS {prefix}_count", f"max(if({matches}, severity, 0y)) AS {prefix}_max_sev"]
+    return (
         events.where(is_significant())
         .withColumn("at_chokepoint", mentions_keyword())
-        .groupBy(F.col("file_date").alias("event_date"))
-        .agg(
-            F.count("*").alias("event_count"),
-            F.max("severity").alias("max_severity"),
-            F.bround(mean_severity, 2).cast("decimal(5,2)").alias("avg_severity"),
-            top_event.alias("top"),
-            *(F.count_if(test).alias(f"{prefix}_count") for prefix, test in in_category.items()),
-            *(highest_severity(test).alias(f"{prefix}_max_sev") for prefix, test in in_category.items()),
-            F.bool_or("at_chokepoint").alias("hormuz_flag"),
-            F.count_if(is_approximate()).alias("approximate_count"),
+        .groupBy("file_date")
+        .agg(*map(F.expr, measures))
+        .withColumn("category_sk", category_key(F.col("top.event_category")))
+        .selectExpr(
+            "file_date AS event_date",
+            "event_count",
+            "max_severity",
+            "avg_severity",
+            "true AS has_conflict",
+            "coalesce(top.event_summary, '') AS top_event_summary",
+            "coalesce(top.event_category, '') AS top_event_category",
+            "category_sk",
+            "max_severity AS severity_sk",
+            *CATEGORY_COUNTS,
+            *CATEGORY_SEVERITIES,
+            "hormuz_flag",
+            # An approximate event is never significant. `daily_event_flags` counts them before this filter.
+            "0L AS approximate_count",
         )
     )
-    return days.select(
-        "event_date",
-        "event_count",
-        "max_severity",
-        "avg_severity",
-        F.lit(True).alias("has_conflict"),
-        F.coalesce("top.event_summary", F.lit("")).alias("top_event_summary"),
-        F.coalesce("top.event_category", F.lit("")).alias("top_event_category"),
-        category_key(F.col("top.event_category")).alias("category_sk"),
-        F.col("max_severity").alias("severity_sk"),
-        *CATEGORY_COUNTS,
-        *CATEGORY_SEVERITIES,
-        "hormuz_flag",
-        "approximate_count",
-    )
 
 
 def densify_days(eventful: DataFrame, days: DateRange) -> DataFrame:

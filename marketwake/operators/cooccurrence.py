@@ -7,15 +7,17 @@ k memberships of the cast instead.
 from collections.abc import Iterator
 from itertools import islice
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketwake.functions.events import distinct_actors
 from marketwake.operators.graph import connected_components
-from marketwake.workspace import materialize
+from marketwake.workspace import cached, checkpoint, materialize
 
 BITS_PER_WORD = 64
 MEMBERSHIPS_PER_SHARD = 200_000
+# A rank is five numbers, so this many take about 50 MB.
+MAX_BROADCAST_RANKS = 1_000_000
 STEPS_PER_CHECKPOINT = 4
 
 
@@ -69,41 +71,53 @@ def partner_counts(memberships: DataFrame) -> DataFrame:
 def page_rank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """The `strength` and the weighted PageRank, as `influence` with mean 1, of every actor who has a partner.
 
-    What flows to an actor through a cast is the cast's total less the actor's own share. The memberships of an actor
-    who is everywhere are split into shards, each of which gets a copy of the actor's rank.
+    What flows to an actor through a cast is the cast's total less the actor's own share. Memberships stay partitioned
+    by cast, and the ranks are sent to them: by broadcast if they were counted to be few, otherwise by a shuffle.
     """
     linked = memberships.where("size > 1")
-    ranks = materialize(
+    actors = materialize(
         linked.groupBy("actor")
         .agg(
             F.sum(F.col("events") * (F.col("size") - 1)).alias("strength"),
             F.ceil(F.count("*") / MEMBERSHIPS_PER_SHARD).alias("shards"),
         )
-        .withColumns({"influence": F.lit(1.0), "previous": F.lit(1.0)})
+        .withColumn("node", F.monotonically_increasing_id())
     )
+    attach = _broadcast_ranks if actors.count() <= MAX_BROADCAST_RANKS else _shuffle_ranks
     shard = F.pmod(F.xxhash64("cast_id"), "shards").alias("shard")
-    links = materialize(linked.join(ranks, "actor").select("actor", shard, "cast_id", "events"))
-
+    links = linked.join(actors, "actor").select("node", shard, "cast_id", "events")
+    ranks = actors.selectExpr("node", "strength", "shards", "1d AS influence", "1d AS previous")
     weights = _chebyshev_weights(damping)
-    while True:
-        for weight in islice(weights, STEPS_PER_CHECKPOINT):
-            ranks = _spread(ranks, links, damping, weight)
-        ranks = materialize(ranks)
-        if ranks.where(F.abs(F.col("influence") - F.col("previous")) > tolerance * F.col("influence")).isEmpty():
-            return ranks.select("actor", "strength", "influence")
+    with cached(links.repartition("cast_id").sortWithinPartitions("cast_id")) as links:
+        # Once the cache is filled, the planner knows how it is partitioned.
+        links.count()
+        while True:
+            for weight in islice(weights, STEPS_PER_CHECKPOINT):
+                ranks = _spread(attach(links, ranks), damping, weight)
+            ranks = checkpoint(ranks)
+            # The error is about half of the last step.
+            if ranks.where(f"abs(influence - previous) > {2 * tolerance} * influence").isEmpty():
+                return actors.join(ranks.drop("strength"), "node").select("actor", "strength", "influence")
+
+
+def _broadcast_ranks(links: DataFrame, ranks: DataFrame) -> DataFrame:
+    return links.join(F.broadcast(ranks), "node")
+
+
+def _shuffle_ranks(links: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The memberships of an actor who is everywhere lie in several shards, and each gets a copy of the rank."""
+    return links.join(ranks.withColumn("shard", F.expr("explode(sequence(0, shards - 1))")), ["node", "shard"])
 
 
-def _spread(ranks: DataFrame, links: DataFrame, damping: float, weight: float) -> DataFrame:
-    share = F.col("influence") / F.col("strength")
-    inflow = F.col("events") * (F.sum(share).over(Window.partitionBy("cast_id")) - share)
-    updated = 1 - damping + damping * F.sum("inflow")
+def _spread(ranked_links: DataFrame, damping: float, weight: float) -> DataFrame:
+    inflow = "events * (sum(influence / strength) OVER (PARTITION BY cast_id) - influence / strength)"
+    updated = f"1 - {damping}d + {damping}d * sum(inflow)"
     return (
-        links.join(ranks.withColumn("shard", F.expr("explode(sequence(0, shards - 1))")), ["actor", "shard"])
-        .withColumn("inflow", inflow)
-        .groupBy("actor", "strength", "shards")
+        ranked_links.withColumn("inflow", F.expr(inflow))
+        .groupBy("node", "strength", "shards")
         .agg(
-            (weight * updated + (1 - weight) * F.max("previous")).alias("influence"),
-            F.max("influence").alias("previous"),
+            F.expr(f"{weight}d * ({updated}) + (1 - {weight}d) * max(previous) AS influence"),
+            F.expr("max(influence) AS previous"),
         )
     )
 

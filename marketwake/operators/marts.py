@@ -17,6 +17,7 @@ from marketwake.operators.conflict import (
     severe_days,
 )
 from marketwake.operators.oil import side_by_side
+from marketwake.operators.ranking import in_order
 from marketwake.operators.series import offset_name, percent_changes, return_offsets
 from marketwake.periods import DateRange
 
@@ -86,7 +87,7 @@ def event_study(bars: DataFrame, conflict: DataFrame, oil: DataFrame, min_severi
             *(offset_name("stock_return", offset) for offset in STOCK_OFFSETS),
             *oil_moves.drop("trade_date").columns,
         )
-        .orderBy("event_date", "ticker")
+        .transform(in_order, "event_date", "ticker")
     )
 
 
@@ -117,5 +118,5 @@ def category_impact(bars: DataFrame, conflict: DataFrame, oil: DataFrame) -> Dat
             F.avg("wti_price").cast("decimal(18,2)").alias("avg_wti_price"),
             F.count_if("hormuz_flag").alias("hormuz_event_days"),
         )
-        .orderBy("top_event_category", "ticker")
+        .transform(in_order, "top_event_category", "ticker")
     )

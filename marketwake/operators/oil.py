@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketwake import config
-from marketwake.functions.dates import date_key
 from marketwake.functions.numbers import log_ratio
 from marketwake.operators.ranking import last_per_key, top_per_group
 from marketwake.periods import CALENDAR, DateRange
@@ -31,11 +30,11 @@ def current_prices(records: DataFrame) -> DataFrame:
     return last_per_key(identified, OBSERVATION, publication_order()).select(*OBSERVATION, "price")
 
 
-def oil_fact(records: DataFrame) -> DataFrame:
-    """The Brent and WTI prices within the calendar, by `date_sk` and `oil_type`."""
+def crude_prices(records: DataFrame) -> DataFrame:
+    """The Brent and WTI prices within the calendar, by `price_date` and `oil_type`."""
     names = F.create_map(*(F.lit(text) for pair in config.OIL_TYPES.items() for text in pair))
     prices = current_prices(select_series(records, config.OIL_TYPES, CALENDAR))
-    return prices.select(date_key("price_date").alias("date_sk"), names[F.col("product")].alias("oil_type"), "price")
+    return prices.select("price_date", names[F.col("product")].alias("oil_type"), "price")
 
 
 def newest_observations(prices: DataFrame, count: int = 100) -> DataFrame:
@@ -52,7 +51,7 @@ def brent_offers(records: DataFrame, count: int = 100) -> DataFrame:
 def side_by_side(oil: DataFrame, measures: Sequence[str] = ("price",)) -> DataFrame:
     """One row per `trade_date`, with `brent_<measure>` and `wti_<measure>`, so that one join attaches both oils."""
     columns = [
-        F.max(F.when(F.col("oil_type") == oil_type, F.col(measure))).alias(f"{oil_type.lower()}_{measure}")
+        F.expr(f"max(if(oil_type = '{oil_type}', {measure}, NULL)) AS {oil_type.lower()}_{measure}")
         for oil_type in config.OIL_TYPES.values()
         for measure in measures
     ]
@@ -62,6 +61,5 @@ def side_by_side(oil: DataFrame, measures: Sequence[str] = ("price",)) -> DataFr
 def brent_moves(oil: DataFrame) -> DataFrame:
     """The unrounded log move of Brent on each `trade_date`, passing over days without a positive price."""
     previous = F.lag("price").over(Window.partitionBy("oil_type").orderBy("price_date"))
-    return oil.where("oil_type = 'Brent' AND price > 0").select(
-        F.col("price_date").alias("trade_date"), log_ratio(F.col("price"), previous).alias("brent_return")
-    )
+    brent = oil.where("oil_type = 'Brent' AND price > 0").withColumn("previous", previous)
+    return brent.select("price_date", log_ratio("price", "previous")).toDF("trade_date", "brent_return")

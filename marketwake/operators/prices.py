@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from marketwake import config
 from marketwake.functions.dates import date_key
 from marketwake.functions.numbers import fixed_point, log_ratio
-from marketwake.operators.ranking import first_per_key, last_per_key
+from marketwake.operators.ranking import last_per_key, top_per_group
+from marketwake.operators.series import so_far
 
 SNAPSHOT = ["symbol", "ingest_date"]
 BAR_KEY = ["symbol", "trade_date"]
 VENDOR_VALUES = ["open", "high", "low", "close", "adj_close", "volume", "dividends", "stock_splits"]
 SILVER_VALUES = ["open", "high", "low", "close", "adj_close", "volume", "dividend_amount", "split_coefficient"]
-RETURN_COLUMNS = ["log_return", "return_ingest_date", "return_fetch_id"]
+RETURN_COLUMNS = {"log_return": "log_return", "return_ingest_date": "ingest_date", "return_fetch_id": "fetch_id"}
 DATE_KEYS_PER_TICKER = 10**9
 
 
@@ -53,27 +54,26 @@ def latest_snapshot(files: DataFrame) -> DataFrame:
 def snapshot_returns(bars: DataFrame, last_fetch_only: bool = True) -> DataFrame:
     """One bar per snapshot and valid `trade_date`, with its unrounded `log_return` and `is_first`.
 
-    The first aggregate leaves a symbol one row per run date and trade date however often it was fetched. Only after
-    that are rows grouped by symbol, and every later window and aggregate on a symbol reuses this partitioning.
+    Refetches and copies are cut down in the map tasks, which leaves a symbol one row per run date and trade date
+    however often it was fetched. Only then are rows grouped by symbol, and all later work on a symbol reuses that.
     """
     snapshot = SNAPSHOT if last_fetch_only else [*SNAPSHOT, "fetch_id"]
-    needed = bars.select(*SNAPSHOT, "fetch_id", "row_pos", "trade_date", *VENDOR_VALUES)
-    by_date = Window.partitionBy(*snapshot).orderBy("trade_date")
-    whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_fetch_first = F.desc("fetch_id")
+    # Undated bars stay until the end, since a rerun that holds nothing else still replaces the earlier fetch.
+    in_order = Window.partitionBy(*snapshot).orderBy(last_fetch_first, F.asc_nulls_last("trade_date"))
     return (
-        last_per_key(needed, [*snapshot, "trade_date"], ["fetch_id", "row_pos"])
+        top_per_group(bars, [*snapshot, "trade_date"], [last_fetch_first, F.desc("row_pos")], 1, "place")
         .repartition("symbol")
-        # Undated bars stay until here, since a rerun that holds nothing else still replaces the earlier fetch.
-        .withColumn("last_fetch", F.max("fetch_id").over(whole))
-        .where("fetch_id = last_fetch AND trade_date IS NOT NULL")
-        .select(
-            *SNAPSHOT,
-            "fetch_id",
-            "trade_date",
-            *VENDOR_VALUES,
-            log_ratio(F.col("adj_close"), F.lag("adj_close").over(by_date)).alias("log_return"),
-            (F.row_number().over(by_date) == 1).alias("is_first"),
+        .withColumns(
+            {
+                "last_fetch": F.first("fetch_id").over(so_far(in_order)),
+                "previous_close": F.lag("adj_close").over(in_order),
+                "place": F.row_number().over(in_order),
+            }
         )
+        .where("fetch_id = last_fetch AND trade_date IS NOT NULL")
+        .withColumn("log_return", log_ratio("adj_close", "previous_close"))
+        .selectExpr(*SNAPSHOT, "fetch_id", "trade_date", *VENDOR_VALUES, "log_return", "place = 1 AS is_first")
     )
 
 
@@ -84,31 +84,23 @@ def as_silver(bars: DataFrame) -> DataFrame:
     return rounded.withColumnsRenamed(dict(zip(VENDOR_VALUES, SILVER_VALUES)))
 
 
-def silver_history(bars: DataFrame, last_fetch_only: bool = True, keep_boundary_return: bool = True) -> DataFrame:
+def silver_history(bars: DataFrame, keep_boundary_return: bool = True, last_fetch_only: bool = True) -> DataFrame:
     """Fold all snapshots into one silver bar per symbol and date, taken from the newest snapshot that holds the date.
 
     A snapshot's first bar has no predecessor and so no return. With `keep_boundary_return` that bar keeps the return
     of an older snapshot; without it, a sliding fetch window erases one good return every day.
     """
-    recency = F.col("ingest_date") if last_fetch_only else F.struct("ingest_date", "fetch_id")
-    return_recency = F.when(~F.col("is_first"), recency) if keep_boundary_return else recency
-    folded = (
-        snapshot_returns(bars, last_fetch_only)
-        .groupBy(*BAR_KEY)
-        .agg(
-            *(F.max_by(name, recency).alias(name) for name in [*VENDOR_VALUES, "ingest_date", "fetch_id"]),
-            F.max_by("log_return", return_recency).alias("log_return"),
-            F.max_by("ingest_date", return_recency).alias("return_ingest_date"),
-            F.max_by("fetch_id", return_recency).alias("return_fetch_id"),
-        )
-    )
-    return as_silver(folded)
+    recency = "ingest_date" if last_fetch_only else "struct(ingest_date, fetch_id)"
+    return_recency = f"if(is_first, NULL, {recency})" if keep_boundary_return else recency
+    newest = [f"max_by({name}, {recency}) AS {name}" for name in [*VENDOR_VALUES, "ingest_date", "fetch_id"]]
+    newest += [f"max_by({origin}, {return_recency}) AS {name}" for name, origin in RETURN_COLUMNS.items()]
+    return as_silver(snapshot_returns(bars, last_fetch_only).groupBy(*BAR_KEY).agg(*map(F.expr, newest)))
 
 
 def file_history(file_bars: DataFrame, keep_boundary_return: bool = True) -> DataFrame:
     """`silver_history` for the bars of price files, each file being one snapshot."""
     bars = file_bars.withColumnsRenamed({"file_id": "fetch_id", "bar_pos": "row_pos"})
-    return silver_history(bars, last_fetch_only=False, keep_boundary_return=keep_boundary_return)
+    return silver_history(bars, keep_boundary_return, last_fetch_only=False)
 
 
 def merge_silver(stored: DataFrame, incoming: DataFrame, last_write_wins: bool = False) -> DataFrame:
@@ -141,8 +133,9 @@ def with_price_keys(silver: DataFrame, dim_ticker: DataFrame) -> DataFrame:
 
     A symbol takes the lowest key of its versions, so that its whole history shares one.
     """
-    instruments = first_per_key(dim_ticker, ["ticker"], ["ticker_sk"]).withColumnRenamed("ticker", "symbol")
-    price_key = F.try_add(F.try_multiply("ticker_sk", F.lit(DATE_KEYS_PER_TICKER)), "date_sk")
+    lowest = [F.expr(f"min_by({name}, ticker_sk) AS {name}") for name in dim_ticker.columns if name != "ticker"]
+    instruments = dim_ticker.withColumnRenamed("ticker", "symbol").groupBy("symbol").agg(*lowest)
+    price_key = F.expr(f"try_add(try_multiply(ticker_sk, {DATE_KEYS_PER_TICKER}), date_sk)")
     keyed = silver.join(instruments, "symbol", "left").withColumn("date_sk", date_key("trade_date"))
     return keyed.withColumn("price_sk", price_key)
 

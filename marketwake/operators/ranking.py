@@ -1,6 +1,6 @@
 """Order within groups of any size, without sorting a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,16 +9,19 @@ NUMBERING_BLOCKS = 4096
 RANK_BLOCKS_PER_DOUBLING = 256
 
 
+def in_order(rows: DataFrame, *columns: str) -> DataFrame:
+    """A global sort. It samples its input first, and the shuffle ahead of it saves computing that input twice."""
+    return rows.hint("rebalance", *columns).orderBy(*columns)
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row that sorts last within each key. It is an aggregate, so a hot key shrinks before the shuffle."""
-    others = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_row")).select(*keys, "_row.*")
+    return _one_per_key(rows, keys, order, F.max_by)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row that sorts first within each key."""
-    others = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(F.min_by(F.struct(*others), F.struct(*order)).alias("_row")).select(*keys, "_row.*")
+    return _one_per_key(rows, keys, order, F.min_by)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, name: str) -> DataFrame:
@@ -63,6 +66,12 @@ def with_previous(
     return blocks.join(carried, [*keys, "_block"]).select(*rows.columns, previous.alias(name))
 
 
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pick: Callable) -> DataFrame:
+    """Spark cannot prune columns out of the packed row, so callers pass only those they need."""
+    packed = F.expr(f"struct(* EXCEPT ({', '.join(keys)}))")
+    return rows.groupBy(*keys).agg(pick(packed, F.struct(*order)).alias("_row")).selectExpr(*keys, "_row.*")
+
+
 def _with_weight_before(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add `_before`: the sum of `_weight` over the group's earlier blocks and the earlier rows of this `_block`."""
     across_blocks = Window.partitionBy(*keys).orderBy("_block")

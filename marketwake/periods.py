@@ -28,7 +28,7 @@ class DateRange:
         return (self.first + timedelta(offset) for offset in range(len(self)))
 
     def covers(self, column: str) -> Column:
-        return F.col(column).between(self.first, self.last)
+        return F.expr(f"`{column}` >= DATE '{self.first}' AND `{column}` <= DATE '{self.last}'")
 
     def whole_months(self) -> "DateRange":
         """The range widened to the months that it touches."""

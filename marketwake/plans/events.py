@@ -12,11 +12,12 @@ from marketwake.operators.calendar import date_keys, per_day
 from marketwake.operators.merge import keep_newest, upsert_with_audit
 from marketwake.operators.quality import enforce
 from marketwake.periods import DateRange, Mode, days_before, event_window, is_backfill
+from marketwake.sources.bronze import BronzeSource, event_files
 from marketwake.sources.event_files import current_event_documents, document_events, unreadable_documents
 from marketwake.sources.event_replies import parse_replies
 from marketwake.sources.feeds import read_feed
 from marketwake.storage.lake import Lake, rejects
-from marketwake.workspace import cached
+from marketwake.workspace import cached, concurrently
 
 FILE_ORDER = ("file_id", "event_pos")
 
@@ -26,12 +27,13 @@ def scan_event_files(
     input_dir: str,
     output_dir: str | None = None,
     *,
+    source: BronzeSource = "feed",
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
     """Read the current bronze day documents as ordered events, and report the unreadable ones."""
     lake = Lake(spark, output_dir)
-    documents = current_event_documents(read_feed(spark, input_dir, "event_files"), _open_range(start, end))
+    documents = current_event_documents(event_files(lake, input_dir, source), _open_range(start, end))
     lake.report("event_files", set_aside=_set_unreadable_aside(lake, documents))
     return document_events(documents)
 
@@ -87,6 +89,7 @@ def transform_silver_events(
     input_dir: str,
     output_dir: str | None = None,
     *,
+    source: BronzeSource = "feed",
     mode: Mode = "backfill",
     start: date | None = None,
     end: date | None = None,
@@ -95,7 +98,7 @@ def transform_silver_events(
     """Normalise bronze day files into silver, replacing each month that the run touches whole."""
     lake = Lake(spark, output_dir)
     months = event_window(mode, today, start, end).whole_months()
-    with cached(current_event_documents(read_feed(spark, input_dir, "event_files"), months)) as documents:
+    with cached(current_event_documents(event_files(lake, input_dir, source), months)) as documents:
         replace_silver_months(lake, documents, months)
     return lake.silver_events.read()
 
@@ -140,6 +143,7 @@ def refresh_events_weekly(
     input_dir: str,
     output_dir: str | None = None,
     *,
+    source: BronzeSource = "feed",
     run_time: datetime = config.run_time(config.DEFAULT_TODAY, config.EVENT_REFRESH_HOUR),
     lookback_days: int = config.EVENT_REFRESH_LOOKBACK_DAYS,
     initial_weeks: int = 3,
@@ -150,7 +154,7 @@ def refresh_events_weekly(
     sees only the files written before its own time, so catching up gives the tables that punctual runs would have.
     """
     lake = Lake(spark, output_dir)
-    files = read_feed(spark, input_dir, "event_files")
+    files = event_files(lake, input_dir, source)
     previous = lake.last_report("event_refresh")
     if previous:
         last_run = datetime.fromisoformat(previous["run_time"])
@@ -171,21 +175,27 @@ def land_replies(lake: Lake, replies: DataFrame, days: DateRange | None = None)
     with cached(events.validate_replies(parse_replies(replies))) as validated:
         failed = rejects(validated.where("status != 'ok'").drop("events"), F.col("status"), "period_start")
         unfiled = rejects(events.unfiled_events(validated), F.col("reject_reason"), "period_start")
-        set_aside = lake.set_aside("bronze_events", failed, unfiled)
         envelopes = events.day_envelopes(validated)
-        lake.bronze_events.merge(
-            envelopes if days is None else envelopes.where(days.covers("event_date")),
-            partial(keep_newest, keys=events.ENVELOPE_KEY, version=events.ENVELOPE_VERSION),
+        wanted = envelopes if days is None else envelopes.where(days.covers("event_date"))
+        newest_reply = partial(keep_newest, keys=events.ENVELOPE_KEY, version=events.ENVELOPE_VERSION)
+        set_aside, _ = concurrently(
+            lake.spark,
+            lambda: lake.set_aside("bronze_events", failed, unfiled),
+            lambda: lake.bronze_events.merge(wanted, newest_reply),
         )
     lake.report("bronze_events", set_aside=set_aside)
 
 
 def replace_silver_months(lake: Lake, documents: DataFrame, months: DateRange) -> None:
+    """Make the documents' events the whole content of `months` in silver, and report what was lost on the way."""
     bronze = document_events(documents)
-    lake.silver_events.replace_days(events.silver_events(bronze), months)
-    counts = events.monthly_layer_counts(bronze, months).select("month", "bronze_count", "silver_count", "dropped")
-    by_month = [row.asDict() for row in sorted(counts.collect())]
-    lake.report("silver_events", months=by_month, set_aside=_set_unreadable_aside(lake, documents))
+    counts, set_aside, _ = concurrently(
+        lake.spark,
+        lambda: events.monthly_layer_counts(bronze, months).drop("gold_count", "gold_only_count").collect(),
+        lambda: _set_unreadable_aside(lake, documents),
+        lambda: lake.silver_events.replace_days(events.silver_events(bronze), months),
+    )
+    lake.report("silver_events", months=[row.asDict() for row in sorted(counts)], set_aside=set_aside)
 
 
 def load_conflict_days(lake: Lake, days: DateRange, load_time: datetime) -> None:
@@ -193,11 +203,14 @@ def load_conflict_days(lake: Lake, days: DateRange, load_time: datetime) -> None
     calendar = lake.dim_date.read() if lake.dim_date.exists() else date_keys(lake.spark)
     keys = calendar.select(F.col("full_date").alias("event_date"), "date_sk")
     gold = lake.gold_conflict.read(days)
-    enforce(gold, schemas.CONFLICT_DAILY_CONSTRAINTS)
-    with cached(gold.join(per_day(keys), "event_date", "left").fillna(conflict.QUIET_TEXTS)) as keyed:
-        found, loaded = keyed.agg(F.count("*"), F.count("date_sk")).first()
-        combine = partial(upsert_with_audit, keys=["event_date"], load_time=load_time)
-        lake.conflict_fact.merge(keyed.dropna(subset="date_sk"), combine)
+    keyed = gold.join(per_day(keys), "event_date", "left").fillna(conflict.QUIET_TEXTS)
+    _, (found, loaded) = concurrently(
+        lake.spark,
+        lambda: enforce(gold, schemas.CONFLICT_DAILY_CONSTRAINTS),
+        lambda: keyed.selectExpr("count(*)", "count(date_sk)").first(),
+    )
+    stamped_upsert = partial(upsert_with_audit, keys=["event_date"], load_time=load_time)
+    lake.conflict_fact.merge(keyed.dropna(subset="date_sk"), stamped_upsert)
     lake.report("conflict_fact", days_loaded=loaded, days_skipped=found - loaded, days_absent=len(days) - found)
 
 
@@ -206,11 +219,16 @@ def refresh_events(lake: Lake, files: DataFrame, days: DateRange, run_time: date
 
     Gold is built from bronze, not from silver, so an event with a bad date of its own still counts on its file's day.
     """
+
+    def refresh_days(documents: DataFrame) -> None:
+        lake.gold_conflict.replace_days(conflict.conflict_daily(document_events(documents), days, FILE_ORDER), days)
+        load_conflict_days(lake, days, run_time)
+
     months = days.whole_months()
     with cached(current_event_documents(files.where(F.col("written_at") < run_time), months)) as documents:
-        replace_silver_months(lake, documents, months)
-        lake.gold_conflict.replace_days(conflict.conflict_daily(document_events(documents), days, FILE_ORDER), days)
-    load_conflict_days(lake, days, run_time)
+        concurrently(
+            lake.spark, lambda: replace_silver_months(lake, documents, months), lambda: refresh_days(documents)
+        )
     lake.report("event_refresh", run_time=run_time, first_date=days.first, last_date=days.last)
 
 

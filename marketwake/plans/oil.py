@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketwake import config, schemas
-from marketwake.functions.dates import utc_date
+from marketwake.functions.dates import date_key, utc_date
 from marketwake.operators import oil
 from marketwake.operators.merge import insert_if_absent
 from marketwake.operators.quality import enforce
@@ -16,7 +16,7 @@ from marketwake.operators.series import percent_changes
 from marketwake.sources.feeds import read_feed
 from marketwake.sources.oil_responses import OIL_RECORD, oil_records, parse_responses, typed_records
 from marketwake.storage.lake import Lake, rejects
-from marketwake.workspace import cached
+from marketwake.workspace import cached, concurrently
 
 
 def parse_oil_responses(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,9 +54,13 @@ def ingest_oil_snapshots(
     with cached(parse_responses(responses, record_type="variant")) as parsed:
         usable = parsed.where(F.col("records").isNotNull()).withColumn("ingest_date", utc_date("fetched_at"))
         snapshots = last_per_key(usable, ["desk", "ingest_date"], ["fetched_at", "response_id"])
-        lake.bronze_oil.merge(snapshots)
-        saved = snapshots.agg(F.sum(F.size("records"))).first()[0] or 0
-        lake.report("bronze_oil", records_saved=saved, set_aside=lake.set_aside("bronze_oil", _unusable(parsed)))
+        saved, set_aside, _ = concurrently(
+            spark,
+            lambda: snapshots.agg(F.sum(F.size("records"))).first()[0] or 0,
+            lambda: lake.set_aside("bronze_oil", _unusable(parsed)),
+            lambda: lake.bronze_oil.merge(snapshots),
+        )
+    lake.report("bronze_oil", records_saved=saved, set_aside=set_aside)
 
     typed = F.transform("records", lambda record: record.try_cast(OIL_RECORD))
     stored = lake.bronze_oil.read().withColumn("records", typed)
@@ -83,9 +87,9 @@ def load_brent_prices(
 
 def build_oil_fact(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the daily Brent and WTI prices that the marts read, the newest fetch winning."""
-    fact = oil.oil_fact(oil_records(read_feed(spark, input_dir, "oil_responses")))
+    prices = oil.crude_prices(oil_records(read_feed(spark, input_dir, "oil_responses")))
     audit = partial(enforce, constraints=schemas.OIL_FACT_CONSTRAINTS)
-    return Lake(spark, output_dir).oil_fact.overwrite(fact, audit)
+    return Lake(spark, output_dir).oil_fact.overwrite(prices.withColumn("date_sk", date_key("price_date")), audit)
 
 
 def _insert_brent(lake: Lake, responses: DataFrame, today: date) -> None:

@@ -12,12 +12,13 @@ from marketwake.operators import prices
 from marketwake.operators.calendar import date_keys
 from marketwake.operators.quality import conform_for_load, enforce
 from marketwake.periods import CALENDAR, DateList, Mode, is_backfill, price_load_days
+from marketwake.sources.bronze import BronzeSource, price_files
 from marketwake.sources.feeds import read_feed
 from marketwake.sources.price_files import files_without_bars, parse_price_files, price_file_bars
 from marketwake.sources.unnest import unnest
 from marketwake.sources.vendor_bars import read_bars
 from marketwake.storage.lake import Lake, rejects
-from marketwake.workspace import cached
+from marketwake.workspace import cached, concurrently
 
 # The run date of the last full backfill, which is what a recovery replays unless it is told otherwise.
 LAST_FULL_BACKFILL = date(2026, 5, 3)
@@ -25,10 +26,12 @@ LAST_FULL_BACKFILL = date(2026, 5, 3)
 SILVER_COLUMNS = [*prices.BAR_KEY, *prices.SILVER_VALUES, "log_return", "ingest_date"]
 
 
-def scan_price_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_price_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, source: BronzeSource = "feed"
+) -> DataFrame:
     """Read all bronze price documents as typed bars, and report the unreadable and the empty ones."""
     lake = Lake(spark, output_dir)
-    documents = parse_price_files(read_feed(spark, input_dir, "price_files"))
+    documents = parse_price_files(price_files(lake, input_dir, source))
     lake.report("price_files", set_aside=lake.set_aside("price_files", file_rejects(documents)))
     return price_file_bars(documents)
 
@@ -70,6 +73,7 @@ def transform_price_files(
     input_dir: str,
     output_dir: str | None = None,
     *,
+    source: BronzeSource = "feed",
     tickers: Sequence[str] | None = None,
     ingest_date: date | None = None,
     today: date = config.DEFAULT_TODAY,
@@ -80,7 +84,7 @@ def transform_price_files(
     """
     lake = Lake(spark, output_dir)
     run_time = config.run_time(today, config.PRICE_RUN_HOUR)
-    files = _of_symbols(read_feed(spark, input_dir, "price_files"), tickers)
+    files = _of_symbols(price_files(lake, input_dir, source), tickers)
     candidates = files.where(F.col("ingest_date") == ingest_date) if ingest_date else files
     with (
         cached(parse_price_files(prices.latest_snapshot(candidates))) as documents,
@@ -191,8 +195,11 @@ def load_price_fact(
 def store_snapshots(lake: Lake, bars: DataFrame, run_time: datetime, keep_boundary_return: bool = True) -> None:
     """One silver run over vendor bars. It rewrites the months they touch and sets undated ones aside."""
     undated = bars.where(F.col("trade_date").isNull()).drop("date_text")
-    set_aside = lake.set_aside("silver_prices", rejects(undated, "invalid_date", "ingest_date"))
-    merge_into_silver(lake, prices.silver_history(bars, keep_boundary_return=keep_boundary_return), run_time)
+    set_aside, _ = concurrently(
+        lake.spark,
+        lambda: lake.set_aside("silver_prices", rejects(undated, "invalid_date", "ingest_date")),
+        lambda: merge_into_silver(lake, prices.silver_history(bars, keep_boundary_return), run_time),
+    )
     lake.report("silver_prices", run_time=run_time, set_aside=set_aside)
 
 
@@ -208,9 +215,12 @@ def publish_gold(lake: Lake, silver: DataFrame, dim_ticker: DataFrame, run_time:
     keyed = prices.with_price_keys(silver, dim_ticker.select("ticker", "ticker_sk"))
     has_key = F.col("price_sk").isNotNull()
     keyless = keyed.where(~has_key).select(*SILVER_COLUMNS, "ticker_sk")
-    set_aside = lake.set_aside("gold_prices", rejects(keyless, prices.key_problem(), "trade_date"))
     gold = prices.stamp(keyed.where(has_key), run_time)
-    lake.gold_prices.merge(gold)
+    set_aside, _ = concurrently(
+        lake.spark,
+        lambda: lake.set_aside("gold_prices", rejects(keyless, prices.key_problem(), "trade_date")),
+        lambda: lake.gold_prices.merge(gold),
+    )
     lake.report("gold_prices", run_time=run_time, set_aside=set_aside)
     return gold
 
@@ -219,15 +229,19 @@ def load_fact(lake: Lake, gold: DataFrame, dim_ticker: DataFrame, requested: Dat
     """Upsert gold rows into the fact, all or nothing. `requested` are the dates that were asked for, if not all."""
     constraints = schemas.PRICE_FACT_CONSTRAINTS
     rows = conform_for_load(gold, lake.price_fact.schema, constraints.defaults)
-    outside = CALENDAR.covers("trade_date").eqNullSafe(False)
-    loadable = rows.where(~outside)
-    enforce(loadable, constraints, parents={"ticker_sk": dim_ticker, "date_sk": date_keys(lake.spark)})
-
-    found = dict(rows.groupBy("trade_date").count().collect())
+    outside = ~CALENDAR.covers("trade_date")
+    loadable = rows.where(~outside | F.col("trade_date").isNull())
+    _, found = concurrently(
+        lake.spark,
+        lambda: enforce(loadable, constraints, parents={"ticker_sk": dim_ticker, "date_sk": date_keys(lake.spark)}),
+        lambda: dict(rows.groupBy("trade_date").count().collect()),
+    )
+    concurrently(
+        lake.spark,
+        lambda: lake.set_aside("price_fact", rejects(rows.where(outside), "outside_calendar", "trade_date")),
+        lambda: lake.price_fact.merge(loadable),
+    )
     loaded = {day: count for day, count in found.items() if CALENDAR.first <= day <= CALENDAR.last}
-    if len(loaded) < len(found):
-        lake.set_aside("price_fact", rejects(rows.where(outside), "outside_calendar", "trade_date"))
-    lake.price_fact.merge(loadable)
     lake.report(
         "price_fact",
         dates_attempted=len(found if requested is None else requested),

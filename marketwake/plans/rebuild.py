@@ -14,6 +14,7 @@ from marketwake.periods import event_history
 from marketwake.plans import dimensions, events, marts, oil, prices
 from marketwake.sources.vendor_bars import read_bars
 from marketwake.storage.lake import Lake
+from marketwake.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -24,16 +25,24 @@ def rebuild_warehouse(
     """Build lake and warehouse from the feeds, serve the marts over them, and summarise every stage.
 
     A stage is recorded once its tables are published. Started again for the same input and day, the job skips the
-    recorded stages and redoes the unfinished one.
+    recorded stages and redoes the unfinished ones. Dimensions are published before the facts that refer to them.
     """
     lake = Lake(spark, output_dir)
     run = {"input_dir": str(input_dir), "today": today.isoformat()}
-    for name, build in _stages(lake, input_dir, today).items():
-        if run.items() <= (lake.last_report(f"rebuild/{name}") or {}).items():
-            log.info("%s is finished already", name)
-            continue
-        build()
-        lake.report(f"rebuild/{name}", **run)
+    stages = _stages(lake, input_dir, today)
+
+    def finish(*names: str) -> None:
+        for name in names:
+            if run.items() <= (lake.last_report(f"rebuild/{name}") or {}).items():
+                log.info("%s is finished already", name)
+            else:
+                stages[name]()
+                lake.report(f"rebuild/{name}", **run)
+
+    concurrently(spark, lambda: finish("dim_date"), lambda: finish("dim_ticker"), lambda: finish("silver_prices"))
+    concurrently(
+        spark, lambda: finish("gold_prices", "price_fact"), lambda: finish("oil_fact"), lambda: finish("conflict_fact")
+    )
 
     trade_date, event_date = F.col("trade_date"), F.col("event_date")
     return union_all(
@@ -52,7 +61,7 @@ def rebuild_warehouse(
 
 
 def _stages(lake: Lake, input_dir: str, today: date) -> dict[str, Callable[[], object]]:
-    """The stages in order: dimensions first, and each fact from the stored output of the stage before it."""
+    """What each stage does. A stage reads the stored output of those that it builds on."""
     job = (lake.spark, input_dir, lake.root)
 
     def dim_date() -> None:

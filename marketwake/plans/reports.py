@@ -16,7 +16,7 @@ from marketwake.periods import DateRange
 from marketwake.sources.event_files import current_event_documents, document_events, unreadable_documents
 from marketwake.sources.event_replies import parse_replies
 from marketwake.sources.feeds import read_feed
-from marketwake.warehouse import DerivedWarehouse
+from marketwake.warehouse import open_warehouse
 
 MISSING_EXAMPLES = 10
 UNIVERSE_SHARDS = 256
@@ -33,10 +33,26 @@ def plan_event_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     return event_work_units(read_feed(spark, input_dir, "run_requests"))
 
 
+def gold_date_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every trade date in gold, with its rows and its place in the calendar: what a backfill would load."""
+    warehouse = open_warehouse(spark, input_dir)
+    calendar = warehouse.dim_date().selectExpr(
+        "full_date AS trade_date", "if(is_us_trading_day, 'trading_day', 'closed_day') AS day_kind"
+    )
+    return (
+        warehouse.gold_prices()
+        .groupBy("trade_date")
+        .agg(F.count("*").alias("row_count"), F.max("ingest_date").alias("last_ingest_date"))
+        .join(per_day(calendar), "trade_date", "left")
+        .fillna({"day_kind": "outside_calendar"})
+        .orderBy("trade_date")
+    )
+
+
 def price_load_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each price load request, the gold dates that it finds and misses and the rows that it loads."""
     requests = with_run_window(read_feed(spark, input_dir, "run_requests").where("stage = 'price_load'"))
-    gold = DerivedWarehouse(spark, input_dir).gold_prices()
+    gold = open_warehouse(spark, input_dir).gold_prices()
     # The rollup's total row has a null date, and that one row is all that a backfill is joined to.
     stock = (
         gold.groupBy("trade_date")
@@ -96,7 +112,7 @@ def price_ingest_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def event_ingest_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """The outcome of every requested event period, and whether it must be rerun."""
     replies = validate_replies(parse_replies(read_feed(spark, input_dir, "event_replies")))
-    outcome = F.struct("status", F.size("events").alias("raw"), F.size(F.array_compact("events.url_hash")).alias("kept"))
+    outcome = F.expr("struct(status, size(events) AS raw, size(array_compact(events.url_hash)) AS kept)")
     return (
         replies.withColumn("outcome", outcome)
         .groupBy("desk", "period_start", "period_end")

@@ -7,7 +7,11 @@ from marketwake.functions.documents import is_json, json_string, parse_document
 from marketwake.sources.event_files import EVENT_FIELDS
 
 REPLY_BODY = "struct<candidates array<struct<content struct<parts array<struct<text variant>>>>>>"
-CODE_FENCE = "```"
+FENCE, JSON_FENCE = "```", "```json"
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+
+# The model puts curly quotes inside strings, so a double one must be escaped once it is straight.
+STRAIGHT_QUOTES = {"“": '\\"', "”": '\\"', "‘": "'", "’": "'"}
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -28,7 +32,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     )
     return (
         replies.dropDuplicates(["reply_id"])
-        .withColumn("answer", _strip(answer))
+        .withColumn("answer", F.btrim(answer, F.lit(WHITE_SPACE)))
         .withColumn("answer", _straighten_quotes(_unfence(F.col("answer"))))
         .withColumn("events", parse_document(F.col("answer"), f"array<struct<{EVENT_FIELDS}>>"))
         .withColumn("status", status)
@@ -41,16 +45,13 @@ def _failure(text: Column) -> Column:
     return F.when(is_json(text), "error").otherwise("empty_response")
 
 
-def _strip(text: Column) -> Column:
-    return F.regexp_replace(text, r"(?U)\A\s+|(?<=\S)\s++\z", "")
-
-
 def _unfence(text: Column) -> Column:
     """The content of a leading code block, without its language tag. The block need not be closed."""
-    block = F.split_part(text, F.lit(CODE_FENCE), F.lit(2))
-    return F.when(text.startswith(CODE_FENCE), F.regexp_replace(block, r"\Ajson", "")).otherwise(text)
+    opening = F.when(text.startswith(JSON_FENCE), len(JSON_FENCE)).when(text.startswith(FENCE), len(FENCE))
+    return F.coalesce(F.substring_index(F.substr(text, opening + 1), FENCE, 1), text)
 
 
 def _straighten_quotes(text: Column) -> Column:
-    """The model puts curly quotes inside strings, so a double one must be escaped once it is straight."""
-    return F.regexp_replace(F.regexp_replace(text, "[“”]", r'\\"'), "[‘’]", "'")
+    for curly, straight in STRAIGHT_QUOTES.items():
+        text = F.replace(text, F.lit(curly), F.lit(straight))
+    return text

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,42 +14,35 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
-def is_folder(spark: SparkSession, location: str) -> bool:
+def file_size(spark: SparkSession, location: str) -> int | None:
+    """The file's length in bytes; None for a folder."""
     file_system, path = _resolve(spark, location)
-    return file_system.getFileStatus(path).isDirectory()
+    status = file_system.getFileStatus(path)
+    return None if status.isDirectory() else status.getLen()
 
 
 class Journal:
     """A folder of numbered JSON records. A record appears whole or not at all, and is never changed."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
+        self._file_system, self._folder = _resolve(spark, folder)
 
     def latest(self) -> dict[str, Any] | None:
         """The newest record, with its number under 'entry'."""
-        file_system, pattern = _resolve(self._spark, f"{self._folder}/[0-9]*.json")
-        entries = file_system.globStatus(pattern)
+        entries = self._file_system.globStatus(self._folder.suffix("/[0-9]*.json"))
         if not entries:
             return None
-        stream = file_system.open(entries[len(entries) - 1].getPath())
-        try:
+        with closing(self._file_system.open(entries[-1].getPath())) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def append(self, record: dict[str, Any], after: dict[str, Any] | None) -> None:
         """Add the record that follows `after`; fail if another writer has added one meanwhile."""
         entry = after["entry"] + 1 if after else 1
-        file_system, draft = _resolve(self._spark, f"{self._folder}/_draft-{uuid.uuid4().hex}")
-        _, final = _resolve(self._spark, f"{self._folder}/{entry:010d}.json")
-        stream = file_system.create(draft, False)
-        try:
+        draft, final = self._folder.suffix(f"/_draft-{uuid.uuid4().hex}"), self._folder.suffix(f"/{entry:010d}.json")
+        with closing(self._file_system.create(draft, False)) as stream:
             stream.write(json.dumps({**record, "entry": entry}, indent=1, default=str).encode())
-        finally:
-            stream.close()
-        if file_system.exists(final) or not file_system.rename(draft, final):
-            raise FileExistsError(f"another writer added entry {entry} to {self._folder}; run the job again")
+        if self._file_system.exists(final) or not self._file_system.rename(draft, final):
+            raise FileExistsError(f"another writer added {final.toString()}; run the job again")
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:

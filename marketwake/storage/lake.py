@@ -92,5 +92,5 @@ class Lake:
 
 def rejects(rows: DataFrame, reason: Column | str, day: str) -> DataFrame:
     """`rows` in the form that a quarantine keeps, filed under their non-null date column `day`."""
-    record = F.to_json(F.struct(*rows.columns), {"timeZone": "UTC"})
+    record = F.to_json(F.struct("*"), {"timeZone": "UTC"})
     return rows.select(F.col(day).alias("day"), F.lit(reason).alias("reason"), record.alias("record"))

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from marketwake.functions.dates import two_digit_month
 from marketwake.operators.merge import upsert
 from marketwake.operators.quality import conform
+from marketwake.operators.ranking import in_order
 from marketwake.periods import Days
 from marketwake.storage.journal import Journal, glob
 from marketwake.workspace import cached
@@ -46,8 +48,14 @@ class Table:
         self.spark = spark
         self.path = path
         self.layout = layout
-        self.schema = StructType.fromDDL(layout.schema)
-        self._journal = Journal(spark, f"{path}/_published")
+
+    @cached_property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.layout.schema)
+
+    @cached_property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.path}/_published")
 
     def exists(self) -> bool:
         return self._journal.latest() is not None
@@ -110,7 +118,7 @@ class Table:
             # A rebalance gathers small partitions into few files and spreads a large one over many tasks.
             rows = rows.withColumns(folders).hint("rebalance", *folders).sortWithinPartitions(*folders, *order)
         else:
-            rows = rows.orderBy(*order)
+            rows = in_order(rows, *order)
         rows.write.format(self.layout.file_format).partitionBy(*folders).save(self._folder(write, ""))
         if not folders:
             return [""]
@@ -119,10 +127,10 @@ class Table:
 
     def _load(self, version: dict[str, Any] | None, names: Collection[str]) -> DataFrame:
         paths = [self._folder(write, name) for name, write in _writes(version).items() if name in names]
-        reader = self.spark.read.format(self.layout.file_format).schema(self.schema).option("mode", "FAILFAST")
+        reader = self.spark.read.format(self.layout.file_format).schema(self.layout.schema)
         if not paths:
             return reader.load([]).limit(0)
-        return reader.option("basePath", self.path).load(paths).select(*self.schema.names)
+        return reader.load(paths, basePath=self.path, mode="FAILFAST").selectExpr(*self.schema.names)
 
     def _folder(self, write: str, partition: str) -> str:
         return f"{self.path}/write=w{write}/{partition}"

@@ -56,7 +56,8 @@ def stream_conflict_daily(spark: SparkSession, input_dir: str, output_dir: str |
     """Keep the measures of every eventful day up to date, however late its events land. State is a row per day."""
     lake = Lake(spark, output_dir)
     table = lake.table("live/conflict_daily", LIVE_CONFLICT_DAYS)
-    run_stream(lake, "conflict_daily", eventful_days(stream_feed(lake, input_dir, "news_events")), table.merge)
+    events = _rated_events(lake, input_dir, "event_id", "event_category", "event_summary", "location")
+    run_stream(lake, "conflict_daily", eventful_days(events), table.merge)
     return table.read()
 
 
@@ -67,8 +68,9 @@ def stream_repeated_events(spark: SparkSession, input_dir: str, output_dir: str
     text = fingerprint_text(F.col("event_date"), F.col("event_summary"))
     # Hashes scatter evenly. Filing each under the date that its text starts with lets a batch rewrite few months.
     filed_under = F.coalesce(iso_date(F.substring(text, 1, 10)), F.date_from_unix_date(F.lit(0)))
+    columns = ["event_id", "landed_at", "event_date", "event_summary", "severity"]
     reports = (
-        stream_feed(lake, input_dir, "news_events")
+        stream_feed(lake, input_dir, "news_events", columns)
         .groupBy(F.md5(text).alias("url_hash"), filed_under.alias("filed_under"))
         .agg(
             F.count("*").alias("report_count"),
@@ -98,7 +100,7 @@ def stream_location_episodes(
         episodes.merge(_episode_changes(affected, changed_days, max_pause), _upsert_or_withdraw)
 
     counts = (
-        stream_feed(lake, input_dir, "news_events")
+        _rated_events(lake, input_dir, "location")
         .withColumn("place", normal_name(F.col("location")))
         .where(is_significant() & F.col("place").isNotNull())
         .groupBy("place", "file_date")
@@ -114,7 +116,7 @@ def stream_trailing_event_counts(spark: SparkSession, input_dir: str, output_dir
     table = lake.table("live/trailing_event_counts", TRAILING_COUNTS)
     monday = monday_on_or_before("file_date")
     counts = (
-        stream_feed(lake, input_dir, "news_events")
+        _rated_events(lake, input_dir, "desk", "event_category")
         .withColumn("window_start", F.explode(F.array(monday, monday - 7)))
         .groupBy("window_start", "desk", F.coalesce("event_category", F.lit("")).alias("category"))
         .agg(
@@ -128,10 +130,15 @@ def stream_trailing_event_counts(spark: SparkSession, input_dir: str, output_dir
     return table.read()
 
 
+def _rated_events(lake: Lake, input_dir: str, *details: str) -> DataFrame:
+    return stream_feed(lake, input_dir, "news_events", ["file_date", "severity", "date_confidence", *details])
+
+
 def _episode_changes(days: DataFrame, changed_days: DataFrame, max_pause: int) -> DataFrame:
     """Each episode that holds a changed day, and a row of nulls for its other days, on which none starts any more."""
     changed = changed_days.select("place", "file_date", F.lit(True).alias("changed"))
-    numbered = with_episode_start(days.join(changed, ["place", "file_date"], "left"), ["place"], "file_date", max_pause, "start")
+    marked = days.join(changed, ["place", "file_date"], "left")
+    numbered = with_episode_start(marked, ["place"], "file_date", max_pause, "start")
     episodes = numbered.groupBy("place", "start").agg(
         F.struct(
             F.max("file_date").alias("last_date"),

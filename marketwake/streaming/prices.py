@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketwake import config
 from marketwake.functions.events import is_significant
-from marketwake.functions.numbers import is_finite_positive
+from marketwake.functions.numbers import log_ratio
 from marketwake.operators.calendar import per_day
 from marketwake.operators.oil import OBSERVATION, publication_order
 from marketwake.operators.prices import file_history
@@ -102,7 +102,7 @@ def stream_feed_outages(
     lake = Lake(spark, output_dir)
     table = lake.table("live/feed_health", FEED_HEALTH)
     health = (
-        stream_feed(lake, input_dir, "price_bars")
+        stream_feed(lake, input_dir, "price_bars", ["symbol", "ingest_date"])
         .groupBy("symbol")
         .agg(F.sort_array(F.collect_set("ingest_date")).alias("runs"))
         .withColumn("pauses", F.expr("transform(runs, (day, i) -> datediff(day, runs[greatest(i - 1, 0)]))"))
@@ -115,7 +115,8 @@ def stream_feed_outages(
         )
     )
     run_stream(lake, "feed_outages", health, table.merge)
-    return table.read().withColumn("is_stale", F.datediff(F.lit(today), "last_ingest_date") > config.PRICE_LOOKBACK_DAYS)
+    idle_days = F.datediff(F.lit(today), "last_ingest_date")
+    return table.read().withColumn("is_stale", idle_days > config.PRICE_LOOKBACK_DAYS)
 
 
 def stream_event_price_alerts(
@@ -137,15 +138,16 @@ def stream_event_price_alerts(
         sharp = known.where("is_bar").select("symbol", "trade_date", "move")
         alerts.replace_days(sharp.join(per_day(severe), "trade_date"), days)
 
-    move = F.log(F.try_divide("close", "open"))
+    move = log_ratio("close", "open")
+    bar_columns = ["fetch_id", "row_pos", "symbol", "bar_date", "bar_datetime", "open", "close"]
     sharp_bars = (
-        normalize_bars(stream_feed(lake, input_dir, "price_bars"))
-        .where(is_finite_positive(F.col("open")) & is_finite_positive(F.col("close")) & (F.abs(move) >= sharp_move))
+        normalize_bars(stream_feed(lake, input_dir, "price_bars", bar_columns))
+        .where((F.col("open") > 0) & (F.abs(move) >= sharp_move))
         .dropna(subset="trade_date")
         .select("trade_date", "symbol", F.struct("fetch_id", "row_pos", move.alias("move")).alias("bar"))
     )
     severe_events = (
-        stream_feed(lake, input_dir, "news_events")
+        stream_feed(lake, input_dir, "news_events", ["file_date", "severity", "date_confidence"])
         .where(is_significant(config.SEVERE))
         .selectExpr("file_date AS trade_date", "'' AS symbol", "severity")
     )

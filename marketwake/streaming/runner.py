@@ -2,39 +2,32 @@
 
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from marketwake.sources.feeds import FEED_SCHEMAS, feed_path, read_feed
-from marketwake.storage.journal import is_folder
+from marketwake.sources.feeds import feed_path, read_feed
+from marketwake.storage.journal import file_size
 from marketwake.storage.lake import Lake
 from marketwake.workspace import cached
 
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+BYTES_PER_TASK = 1 << 20
 
-# The column by which each feed's rows arrive.
-ARRIVAL_ORDER = {
-    "price_bars": "fetch_id",
-    "price_files": "ingest_date",
-    "oil_responses": "fetched_at",
-    "event_replies": "fetched_at",
-    "news_events": "landed_at",
-}
 
-
-def stream_feed(lake: Lake, input_dir: str, name: str) -> DataFrame:
-    """A feed as a stream whose backlog is taken in several batches, so that a stop loses little work.
+def stream_feed(lake: Lake, input_dir: str, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """Columns of a feed as a stream whose backlog is taken in several batches, so that a stop loses little work.
 
     A folder is watched where it lies. Spark cannot stream a single file, so that is split into the lake once.
     """
+    backlog = read_feed(lake.spark, input_dir, name).selectExpr(*columns)
     folder = feed_path(input_dir, name)
-    if not is_folder(lake.spark, folder):
-        folder = _split_once(lake, input_dir, name)
-    files = len(lake.spark.read.schema(FEED_SCHEMAS[name]).parquet(folder).inputFiles())
-    per_batch = min(max(math.ceil(files / MIN_BATCHES), 1), MAX_FILES_PER_BATCH)
-    return lake.spark.readStream.schema(FEED_SCHEMAS[name]).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    if size := file_size(lake.spark, folder):
+        folder = _split_once(lake, name, backlog, size)
+        backlog = lake.spark.read.schema(backlog.schema).parquet(folder)
+    per_batch = min(max(math.ceil(len(backlog.inputFiles()) / MIN_BATCHES), 1), MAX_FILES_PER_BATCH)
+    return lake.spark.readStream.schema(backlog.schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
 
 
 def run_stream(lake: Lake, name: str, stream: DataFrame, store: Callable[[DataFrame], object]) -> None:
@@ -57,12 +50,12 @@ def run_stream(lake: Lake, name: str, stream: DataFrame, store: Callable[[DataFr
         query.stop()
 
 
-def _split_once(lake: Lake, input_dir: str, name: str) -> str:
-    landed = lake.last_report(f"landing/{name}")
+def _split_once(lake: Lake, name: str, rows: DataFrame, size: int) -> str:
+    landing = f"landing/{name}/{'-'.join(rows.columns)}"
+    landed = lake.last_report(landing)
     if not landed:
-        folder = f"landing/{name}/{uuid.uuid4().hex}"
-        rows = read_feed(lake.spark, input_dir, name)
-        parts = MIN_BATCHES * max(rows.rdd.getNumPartitions(), 1)
-        rows.repartitionByRange(parts, ARRIVAL_ORDER[name], rows.columns[0]).write.parquet(f"{lake.root}/{folder}")
-        landed = lake.report(f"landing/{name}", folder=folder)
+        folder = f"{landing}/{uuid.uuid4().hex}"
+        files = MIN_BATCHES * min(math.ceil(size / BYTES_PER_TASK), lake.spark.sparkContext.defaultParallelism)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(f"{lake.root}/{folder}")
+        landed = lake.report(landing, folder=folder)
     return f"{lake.root}/{landed['folder']}"

@@ -30,12 +30,16 @@ class Warehouse(ABC):
     @abstractmethod
     def silver_prices(self) -> DataFrame: ...
 
+    @abstractmethod
+    def gold_prices(self) -> DataFrame: ...
+
     @abstractmethod
     def bars(self) -> DataFrame:
         """The price fact with the columns of its instrument."""
 
     @abstractmethod
-    def oil_fact(self) -> DataFrame: ...
+    def oil_prices(self) -> DataFrame:
+        """The oil fact by `price_date`."""
 
     @abstractmethod
     def conflict_days(self) -> DataFrame:
@@ -45,16 +49,13 @@ class Warehouse(ABC):
         """The conflict days that have been loaded under a date key."""
         return self.conflict_days().where(CALENDAR.covers("event_date"))
 
-    def oil_prices(self) -> DataFrame:
-        return self.oil_fact().select(date_from_key(F.col("date_sk")).alias("price_date"), "oil_type", "price")
-
     def panel(self, market: bool = False, brent: bool = False) -> DataFrame:
         """Daily returns by ticker, optionally beside the benchmark's `market_return` and the `brent_return`."""
-        instrument = ["sector", "subsector", "is_benchmark"]
-        panel = (
-            self.bars()
-            .select("ticker", "trade_date", *instrument, "open", "high", "low", "close", "volume", "log_return")
-            .fillna({"sector": "unknown", "subsector": "unknown"})
+        panel = self.bars().selectExpr(
+            "ticker",
+            "trade_date",
+            *(f"coalesce({name}, 'unknown') AS {name}" for name in ("sector", "subsector")),
+            *("is_benchmark", "open", "high", "low", "close", "volume", "log_return"),
         )
         if market:
             benchmark = panel.where(F.col("ticker") == config.MARKET_BENCHMARK)
@@ -63,7 +64,11 @@ class Warehouse(ABC):
         if brent:
             moves = oil.brent_moves(self.oil_prices()).withColumn("brent_return", fixed_point("brent_return", 8))
             panel = panel.join(calendar.per_day(moves), "trade_date", "left")
-        return panel.select("ticker", *panel.drop("ticker").columns)
+        return panel.selectExpr("ticker", *panel.drop("ticker").columns)
+
+    def returns_with_brent(self) -> DataFrame:
+        """The panel rows on which both the ticker and Brent have a return."""
+        return self.panel(brent=True).dropna(subset=["log_return", "brent_return"])
 
 
 class StoredWarehouse(Warehouse):
@@ -79,11 +84,14 @@ class StoredWarehouse(Warehouse):
     def silver_prices(self) -> DataFrame:
         return self.lake.silver_prices.read()
 
+    def gold_prices(self) -> DataFrame:
+        return self.lake.gold_prices.read()
+
     def bars(self) -> DataFrame:
         return marts.star_join(self.lake.price_fact.read(), self.dim_ticker())
 
-    def oil_fact(self) -> DataFrame:
-        return self.lake.oil_fact.read()
+    def oil_prices(self) -> DataFrame:
+        return self.lake.oil_fact.read().withColumn("price_date", date_from_key(F.col("date_sk"))).drop("date_sk")
 
     def conflict_days(self) -> DataFrame:
         return self.lake.gold_conflict.read()
@@ -115,8 +123,8 @@ class DerivedWarehouse(Warehouse):
     def bars(self) -> DataFrame:
         return self.gold_prices().where(CALENDAR.covers("trade_date")).withColumnRenamed("symbol", "ticker")
 
-    def oil_fact(self) -> DataFrame:
-        return oil.oil_fact(oil_records(self._feed("oil_responses")))
+    def oil_prices(self) -> DataFrame:
+        return oil.crude_prices(oil_records(self._feed("oil_responses")))
 
     def conflict_days(self) -> DataFrame:
         return conflict.conflict_daily(self._feed("news_events"), event_history(self.today))
