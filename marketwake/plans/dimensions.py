@@ -15,6 +15,7 @@ from marketwake.operators.quality import conform, conform_for_load, duplicate_ke
 from marketwake.plans.prices import instruments
 from marketwake.sources.feeds import read_feed
 from marketwake.storage.lake import Lake, rejects
+from marketwake.storage.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +62,7 @@ def load_dim_date(
     enforce(source, schemas.DIM_DATE_CONSTRAINTS)
 
     actions = upsert_actions(lake.dim_date.read(), source, ["date_sk"])
-    stored = lake.dim_date.merge(source)
+    stored = lake.dim_date.merge(source, cache=False)
     report = lake.report("dim_date", source_rows=source.count(), stored_rows=stored.count())
     if report["source_rows"] != report["stored_rows"]:
         log.warning("dim_date holds %(stored_rows)d rows after loading %(source_rows)d", report)
@@ -118,10 +119,7 @@ def export_dim_ticker(
     """
     lake = Lake(spark, output_dir)
     dimension = instruments(lake, input_dir)
-    expected = dimension.count() if expected_rows is None else expected_rows
-    snapshot = lake.gold_dim_ticker.overwrite(
-        dimension, audit=lambda copy: require_count("instrument rows", copy.count(), expected, expected)
-    )
+    snapshot = export_dimension(dimension, lake.gold_dim_ticker, expected_rows)
     return (
         snapshot.fillna({"sector": "unknown", "subsector": "unknown"})
         .groupBy("sector", "subsector")
@@ -136,5 +134,11 @@ def export_dim_ticker(
     )
 
 
+def export_dimension(dimension: DataFrame, target: Table, expected_rows: int | None = None) -> DataFrame:
+    """Overwrite `target` with a key-ordered copy of a dimension from any source, a database included."""
+    expected = dimension.count() if expected_rows is None else expected_rows
+    return target.overwrite(dimension, audit=lambda copy: require_count("rows", copy.count(), expected, expected))
+
+
 def _require_trading_days(dim_date: DataFrame, bounds: tuple[int, int]) -> None:
     require_count("trading days", dim_date.where("is_us_trading_day").count(), *bounds)

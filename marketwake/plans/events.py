@@ -210,7 +210,7 @@ def load_conflict_days(lake: Lake, days: DateRange, load_time: datetime) -> None
         lambda: keyed.selectExpr("count(*)", "count(date_sk)").first(),
     )
     stamped_upsert = partial(upsert_with_audit, keys=["event_date"], load_time=load_time)
-    lake.conflict_fact.merge(keyed.dropna(subset="date_sk"), stamped_upsert)
+    lake.conflict_fact.merge(keyed.dropna(subset="date_sk"), stamped_upsert, cache=False)
     lake.report("conflict_fact", days_loaded=loaded, days_skipped=found - loaded, days_absent=len(days) - found)
 
 

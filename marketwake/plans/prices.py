@@ -18,7 +18,7 @@ from marketwake.sources.price_files import files_without_bars, parse_price_files
 from marketwake.sources.unnest import unnest
 from marketwake.sources.vendor_bars import read_bars
 from marketwake.storage.lake import Lake, rejects
-from marketwake.workspace import cached, concurrently
+from marketwake.workspace import cached, checkpoint, concurrently
 
 # The run date of the last full backfill, which is what a recovery replays unless it is told otherwise.
 LAST_FULL_BACKFILL = date(2026, 5, 3)
@@ -32,7 +32,7 @@ def scan_price_files(
     """Read all bronze price documents as typed bars, and report the unreadable and the empty ones."""
     lake = Lake(spark, output_dir)
     documents = parse_price_files(price_files(lake, input_dir, source))
-    lake.report("price_files", set_aside=lake.set_aside("price_files", file_rejects(documents)))
+    lake.report("price_files", set_aside=lake.set_aside("price_files", _file_rejects(documents)))
     return price_file_bars(documents)
 
 
@@ -86,14 +86,12 @@ def transform_price_files(
     run_time = config.run_time(today, config.PRICE_RUN_HOUR)
     files = _of_symbols(price_files(lake, input_dir, source), tickers)
     candidates = files.where(F.col("ingest_date") == ingest_date) if ingest_date else files
-    with (
-        cached(parse_price_files(prices.latest_snapshot(candidates))) as documents,
-        cached(prices.file_history(price_file_bars(documents))) as history,
-    ):
-        merged = merge_into_silver(lake, history, run_time, last_write_wins=ingest_date is not None)
-        publish_gold(lake, merged, instruments(lake, input_dir), run_time)
-        missing = _symbols_without_snapshot(files, documents, tickers, ingest_date or today)
-        failed = lake.set_aside("silver_prices", file_rejects(documents), missing)
+    with cached(parse_price_files(prices.latest_snapshot(candidates))) as documents:
+        silver, failed = store_documents(lake, documents, run_time, last_write_wins=ingest_date is not None)
+    publish_gold(lake, silver, instruments(lake, input_dir), run_time)
+    if tickers or ingest_date:
+        missing = _symbols_without_snapshot(files, candidates, tickers, ingest_date or today)
+        failed |= lake.set_aside("silver_prices", missing)
     lake.report("silver_prices", run_time=run_time, set_aside=failed)
     return lake.gold_prices.read().drop("ingest_date", "ingest_timestamp", "source")
 
@@ -152,17 +150,27 @@ def build_gold_prices(
     input_dir: str,
     output_dir: str | None = None,
     *,
+    mode: Mode = "backfill",
     tickers: Sequence[str] | None = None,
     today: date = config.DEFAULT_TODAY,
 ) -> DataFrame:
-    """Give silver prices their surrogate keys and publish them as gold. Without stored silver it folds the feed."""
+    """Give silver prices their surrogate keys and publish them as gold.
+
+    A routine run takes only the silver rows written since the last run for all symbols. Without stored silver, the
+    job folds the feed itself.
+    """
     lake = Lake(spark, output_dir)
     run_time = config.run_time(today, config.PRICE_RUN_HOUR)
     if lake.silver_prices.exists():
-        publish_gold(lake, _of_symbols(lake.silver_prices.read(), tickers), instruments(lake, input_dir), run_time)
+        silver = _of_symbols(lake.silver_prices.read(), tickers)
+        if not is_backfill(mode) and (previous := lake.last_report("gold_price_refresh")):
+            silver = silver.where(F.col("ingest_timestamp") >= datetime.fromisoformat(previous["run_time"]))
+        publish_gold(lake, silver, instruments(lake, input_dir), run_time)
     else:
         with cached(prices.silver_history(_of_symbols(read_bars(spark, input_dir), tickers))) as silver:
             publish_gold(lake, silver, instruments(lake, input_dir), run_time)
+    if not tickers:
+        lake.report("gold_price_refresh", run_time=run_time)
     return lake.gold_prices.read().drop("ingest_date")
 
 
@@ -203,11 +211,28 @@ def store_snapshots(lake: Lake, bars: DataFrame, run_time: datetime, keep_bounda
     lake.report("silver_prices", run_time=run_time, set_aside=set_aside)
 
 
+def store_documents(
+    lake: Lake,
+    documents: DataFrame,
+    run_time: datetime,
+    last_write_wins: bool = False,
+    keep_boundary_return: bool = True,
+) -> tuple[DataFrame, dict[str, int]]:
+    """One silver run over parsed price files. Returns what silver now holds for their bars, and the failed counts."""
+
+    def merge() -> DataFrame:
+        history = checkpoint(prices.file_history(price_file_bars(documents), keep_boundary_return))
+        rewritten = merge_into_silver(lake, history, run_time, last_write_wins)
+        return checkpoint(rewritten.join(history, prices.BAR_KEY, "left_semi"))
+
+    silver, failed = concurrently(lake.spark, merge, lambda: lake.set_aside("silver_prices", _file_rejects(documents)))
+    return silver, failed
+
+
 def merge_into_silver(lake: Lake, history: DataFrame, run_time: datetime, last_write_wins: bool = False) -> DataFrame:
-    """Merge folded bars into silver, and return what is now stored for their symbols and dates."""
+    """Merge folded bars into silver, and return the rewritten months."""
     combine = partial(prices.merge_silver, last_write_wins=last_write_wins)
-    rewritten = lake.silver_prices.merge(prices.stamp(history, run_time), combine)
-    return rewritten.join(history, prices.BAR_KEY, "left_semi")
+    return lake.silver_prices.merge(prices.stamp(history, run_time), combine)
 
 
 def publish_gold(lake: Lake, silver: DataFrame, dim_ticker: DataFrame, run_time: datetime) -> DataFrame:
@@ -219,7 +244,7 @@ def publish_gold(lake: Lake, silver: DataFrame, dim_ticker: DataFrame, run_time:
     set_aside, _ = concurrently(
         lake.spark,
         lambda: lake.set_aside("gold_prices", rejects(keyless, prices.key_problem(), "trade_date")),
-        lambda: lake.gold_prices.merge(gold),
+        lambda: lake.gold_prices.merge(gold, cache=False),
     )
     lake.report("gold_prices", run_time=run_time, set_aside=set_aside)
     return gold
@@ -239,7 +264,7 @@ def load_fact(lake: Lake, gold: DataFrame, dim_ticker: DataFrame, requested: Dat
     concurrently(
         lake.spark,
         lambda: lake.set_aside("price_fact", rejects(rows.where(outside), "outside_calendar", "trade_date")),
-        lambda: lake.price_fact.merge(loadable),
+        lambda: lake.price_fact.merge(loadable, cache=False),
     )
     loaded = {day: count for day, count in found.items() if CALENDAR.first <= day <= CALENDAR.last}
     lake.report(
@@ -257,7 +282,7 @@ def instruments(lake: Lake, input_dir: str) -> DataFrame:
     return lake.dim_ticker.read() if lake.dim_ticker.exists() else read_feed(lake.spark, input_dir, "dim_ticker")
 
 
-def file_rejects(documents: DataFrame) -> DataFrame:
+def _file_rejects(documents: DataFrame) -> DataFrame:
     return rejects(files_without_bars(documents), F.col("problem"), "ingest_date")
 
 

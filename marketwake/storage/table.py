@@ -7,6 +7,7 @@ which folder holds each partition. Until that record exists, readers see the tab
 
 import uuid
 from collections.abc import Callable, Collection
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -84,13 +85,18 @@ class Table:
         kept = self._load(version, touched).where(~covered)
         return self._publish(version, kept.unionByName(conform(rows, self.schema).where(covered)), touched, audit)
 
-    def merge(self, source: DataFrame, combine: Combine | None = None, audit: Audit | None = None) -> DataFrame:
-        """Rewrite the partitions that `source` touches as `combine(stored, source)`, by default an upsert."""
+    def merge(
+        self, source: DataFrame, combine: Combine | None = None, audit: Audit | None = None, cache: bool = True
+    ) -> DataFrame:
+        """Rewrite the partitions that `source` touches as `combine(stored, source)`, by default an upsert.
+
+        That reads `source` several times. Turn `cache` off if it comes straight from files.
+        """
         combine = combine or self._upsert
         version = self._journal.latest()
-        if not _writes(version) or not self.layout.date_column:
-            return self._publish(version, combine(self._load(version, [""]), source), [""], audit)
-        with cached(source):
+        if not _writes(version):
+            return self._publish(version, combine(self._load(version, ()), source), (), audit)
+        with cached(source) if cache else nullcontext():
             touched = self._partitions_of_rows(version, source)
             return self._publish(version, combine(self._load(version, touched), source), touched, audit)
 
@@ -149,6 +155,8 @@ class Table:
 
     def _partitions_of_rows(self, version: dict[str, Any] | None, rows: DataFrame) -> set[str]:
         folders = self._folder_columns(self._grain(version))
+        if not folders:
+            return {""}
         found = rows.withColumns(folders).select(*folders).distinct().collect()
         return {"/".join(f"{name}={row[name]}" for name in folders) for row in found}
 

@@ -13,6 +13,7 @@ from marketwake.plans.events import land_replies
 from marketwake.storage.lake import Lake
 from marketwake.storage.table import Layout
 from marketwake.streaming.runner import run_stream, stream_feed
+from marketwake.workspace import checkpoint
 
 LIVE_CONFLICT_DAYS = Layout(schemas.CONFLICT_DAILY, ("event_date",), "event_date", "year")
 
@@ -94,8 +95,9 @@ def stream_location_episodes(
     lake = Lake(spark, output_dir)
     days, episodes = lake.table("live/place_days", PLACE_DAYS), lake.table("live/place_episodes", EPISODES)
 
-    def store(changed_days: DataFrame) -> None:
-        days.merge(changed_days)
+    def store(batch: DataFrame) -> None:
+        changed_days = checkpoint(batch)
+        days.merge(changed_days, cache=False)
         affected = days.read().join(changed_days.select("place").distinct(), "place", "left_semi")
         episodes.merge(_episode_changes(affected, changed_days, max_pause), _upsert_or_withdraw)
 

@@ -10,16 +10,15 @@ from marketwake.functions.events import is_significant
 from marketwake.functions.numbers import log_ratio
 from marketwake.operators.calendar import per_day
 from marketwake.operators.oil import OBSERVATION, publication_order
-from marketwake.operators.prices import file_history
 from marketwake.periods import DateList
-from marketwake.plans.prices import file_rejects, instruments, load_fact, merge_into_silver, publish_gold
+from marketwake.plans.prices import instruments, load_fact, publish_gold, store_documents
 from marketwake.sources.oil_responses import oil_records
-from marketwake.sources.price_files import parse_price_files, price_file_bars
+from marketwake.sources.price_files import parse_price_files
 from marketwake.sources.vendor_bars import normalize_bars
 from marketwake.storage.lake import Lake
 from marketwake.storage.table import Layout
 from marketwake.streaming.runner import run_stream, stream_feed
-from marketwake.workspace import cached
+from marketwake.workspace import cached, checkpoint
 
 OIL_QUOTES = Layout(
     """product string, price_date date, first_price decimal(18,6), first_seen timestamp, latest_price decimal(18,6),
@@ -60,13 +59,9 @@ def stream_price_refresh(
     dim_ticker = instruments(lake, input_dir)
 
     def store(files: DataFrame) -> None:
-        with (
-            cached(parse_price_files(files)) as documents,
-            cached(file_history(price_file_bars(documents), keep_boundary_return)) as history,
-            cached(merge_into_silver(lake, history, run_time)) as silver,
-        ):
-            lake.set_aside("silver_prices", file_rejects(documents))
-            load_fact(lake, publish_gold(lake, silver, dim_ticker, run_time), dim_ticker)
+        with cached(parse_price_files(files)) as documents:
+            silver, _ = store_documents(lake, documents, run_time, keep_boundary_return=keep_boundary_return)
+        load_fact(lake, publish_gold(lake, silver, dim_ticker, run_time), dim_ticker)
 
     run_stream(lake, "price_refresh", stream_feed(lake, input_dir, "price_files"), store)
     return lake.price_fact.read().drop("ingest_timestamp", "source")
@@ -130,8 +125,9 @@ def stream_event_price_alerts(
     lake = Lake(spark, output_dir)
     signals, alerts = lake.table("live/alert_signals", SIGNALS), lake.table("live/alerts", ALERTS)
 
-    def store(changed: DataFrame) -> None:
-        signals.merge(changed)
+    def store(batch: DataFrame) -> None:
+        changed = checkpoint(batch)
+        signals.merge(changed, cache=False)
         days = DateList(row.trade_date for row in changed.select("trade_date").distinct().collect())
         known = signals.read(days)
         severe = known.where("NOT is_bar").select("trade_date", "severe_events", "max_severity")

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from marketwake.sources.feeds import feed_path, read_feed
 from marketwake.storage.journal import file_size
 from marketwake.storage.lake import Lake
-from marketwake.workspace import cached
 
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
@@ -32,16 +31,11 @@ def stream_feed(lake: Lake, input_dir: str, name: str, columns: Sequence[str] =
 
 def run_stream(lake: Lake, name: str, stream: DataFrame, store: Callable[[DataFrame], object]) -> None:
     """Pass the new or changed rows of every available batch to `store`, which must be idempotent."""
-
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch):
-            store(batch)
-
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{lake.root}/checkpoints/{name}")
         .trigger(availableNow=True)
-        .foreachBatch(on_batch)
+        .foreachBatch(lambda batch, _: store(batch))
         .start()
     )
     try:

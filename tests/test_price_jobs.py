@@ -7,7 +7,7 @@ from marketwake.operators import prices as operators
 from marketwake.operators.quality import QualityError
 from marketwake.plans import prices
 from marketwake.sources.vendor_bars import normalize_bars
-from tests.builders import day, fetch, frame, instrument, price_file, tuples
+from tests.builders import at, day, fetch, frame, instrument, price_file, tuples
 
 OLDER = fetch(1, "AAA", "2025-01-16", {"2025-01-14": 102.0, "2025-01-15": 101.0, "2025-01-16": 104.0})
 NEWER = fetch(2, "AAA", "2025-01-17", {"2025-01-15": 50.0, "2025-01-16": 50.0, "2025-01-17": None})
@@ -91,6 +91,15 @@ def test_bad_symbols_do_not_stop_the_transform_and_a_rerun_keeps_the_others(spar
     assert tuples(gold, "price_sk", "close") == [(2020250115, 10), (15020250115, 10)]
 
 
+def test_a_routine_gold_run_rewrites_only_what_silver_has_changed(spark, feeds, lake):
+    feeds.deliver("dim_ticker", [instrument(1, "AAA")])
+    prices.merge_into_silver(lake, history(spark, OLDER), at("2025-01-15 12:00"))
+    prices.build_gold_prices(spark, feeds.dir, lake.root, mode="routine", today=day("2025-01-16"))
+    prices.merge_into_silver(lake, history(spark, NEWER), at("2025-01-17 12:00"))
+    gold = prices.build_gold_prices(spark, feeds.dir, lake.root, mode="routine", today=day("2025-01-17"))
+    assert tuples(gold, "day(trade_date)", "day(ingest_timestamp)") == [(14, 16), (15, 17), (16, 17), (17, 17)]
+
+
 def test_a_load_takes_only_its_dates_and_stops_before_writing_on_a_violation(spark, feeds, lake):
     feeds.deliver("dim_ticker", [instrument(1, "AAA")])
     feeds.deliver("price_bars", OLDER + fetch(2, "AAA", "2025-01-17", {"2031-01-02": 1.0}))
