@@ -81,7 +81,7 @@ def stream_repeated_events(spark: SparkSession, input_dir: str, output_dir: str
             F.max("severity").alias("max_severity"),
         )
     )
-    run_stream(lake, "repeated_events", reports, table.merge)
+    run_stream(lake, "repeated_events", reports, table.merge, large_state=True)
     return table.read().drop("filed_under")
 
 
@@ -108,7 +108,7 @@ def stream_location_episodes(
         .groupBy("place", "file_date")
         .agg(F.count("*").alias("event_count"), F.max("severity").alias("max_severity"))
     )
-    run_stream(lake, "location_episodes", counts, store)
+    run_stream(lake, "location_episodes", counts, store, large_state=True)
     return episodes.read()
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from marketwake import config
 from marketwake.functions.events import is_significant
-from marketwake.functions.numbers import log_ratio
 from marketwake.operators.calendar import per_day
 from marketwake.operators.oil import OBSERVATION, publication_order
 from marketwake.periods import DateList
@@ -134,12 +133,12 @@ def stream_event_price_alerts(
         sharp = known.where("is_bar").select("symbol", "trade_date", "move")
         alerts.replace_days(sharp.join(per_day(severe), "trade_date"), days)
 
-    move = log_ratio("close", "open")
+    move = F.log(F.try_divide("close", "open"))
     bar_columns = ["fetch_id", "row_pos", "symbol", "bar_date", "bar_datetime", "open", "close"]
     sharp_bars = (
         normalize_bars(stream_feed(lake, input_dir, "price_bars", bar_columns))
-        .where((F.col("open") > 0) & (F.abs(move) >= sharp_move))
-        .dropna(subset="trade_date")
+        .where("trade_date IS NOT NULL AND least(open, close) > 0 AND greatest(open, close) < double('inf')")
+        .where(F.abs(move) >= sharp_move)
         .select("trade_date", "symbol", F.struct("fetch_id", "row_pos", move.alias("move")).alias("bar"))
     )
     severe_events = (
@@ -156,5 +155,5 @@ def stream_event_price_alerts(
             F.max("severity").alias("max_severity"),
         )
     )
-    run_stream(lake, "event_price_alerts", merged, store)
+    run_stream(lake, "event_price_alerts", merged, store, large_state=True)
     return alerts.read()

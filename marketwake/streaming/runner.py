@@ -2,9 +2,10 @@
 
 import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marketwake.sources.feeds import feed_path, read_feed
 from marketwake.storage.journal import file_size
@@ -14,6 +15,12 @@ MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 BYTES_PER_TASK = 1 << 20
 
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKS_DB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_feed(lake: Lake, input_dir: str, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
     """Columns of a feed as a stream whose backlog is taken in several batches, so that a stop loses little work.
@@ -29,21 +36,40 @@ def stream_feed(lake: Lake, input_dir: str, name: str, columns: Sequence[str] =
     return lake.spark.readStream.schema(backlog.schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
 
 
-def run_stream(lake: Lake, name: str, stream: DataFrame, store: Callable[[DataFrame], object]) -> None:
-    """Pass the new or changed rows of every available batch to `store`, which must be idempotent."""
-    query = (
+def run_stream(
+    lake: Lake, name: str, stream: DataFrame, store: Callable[[DataFrame], object], large_state: bool = False
+) -> None:
+    """Pass the new or changed rows of every available batch to `store`, which must be idempotent.
+
+    Set `large_state` if the stream's keys grow with its rows, to keep their state off the heap.
+    """
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{lake.root}/checkpoints/{name}")
         .trigger(availableNow=True)
         .foreachBatch(lambda batch, _: store(batch))
-        .start()
     )
+    with _defaults(lake.spark, STATE_ON_DISK if large_state else {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of `settings` that the user has not made. A stream copies them when it starts."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def _split_once(lake: Lake, name: str, rows: DataFrame, size: int) -> str:
     landing = f"landing/{name}/{'-'.join(rows.columns)}"
     landed = lake.last_report(landing)
