@@ -85,8 +85,8 @@ def _close_pairs(key: tuple, tiles: pd.DataFrame, threshold: float) -> pd.DataFr
     correlations = directions[left] @ directions[right].T
     close = correlations >= threshold
     rows, columns = np.nonzero(np.triu(close, 1) if low == high else close)
-    earlier = np.stack(tiles["buckets"])[:, :band]
-    is_new = (earlier[left[rows]] != earlier[right[columns]]).all(axis=1)
-    rows, columns = rows[is_new], columns[is_new]
+    for earlier in np.stack(tiles["buckets"]).T[:band]:
+        apart = earlier[left[rows]] != earlier[right[columns]]
+        rows, columns = rows[apart], columns[apart]
     first, second = np.sort(tiles["ticker"].to_numpy()[np.stack([left[rows], right[columns]])], axis=0)
     return pd.DataFrame({"ticker_a": first, "ticker_b": second, "correlation": correlations[rows, columns].clip(max=1)})

@@ -18,7 +18,8 @@ REGIME_SCHEMA = """
 # A return counts with at most this size, so that one bad bar does not make a crisis.
 RETURN_LIMIT = 0.15
 MOVE_FLOOR = 0.002
-VARIANCE_FLOOR = 0.05
+# A state leaves at least this share of a signal's variance, so that the few severity levels cannot define it alone.
+VARIANCE_FLOOR = 0.5
 # Imagined day-to-day transitions, added to the observed ones: regimes are expected to last.
 TRANSITION_PRIOR = np.array([[19.0, 1.0], [2.0, 8.0]])
 MAX_PASSES, TOLERANCE = 100, 1e-4
@@ -51,10 +52,14 @@ def market_regimes(spark: SparkSession, input_dir: str, *, today: date = config.
 
 
 def crisis_probabilities(stress: np.ndarray) -> np.ndarray:
-    """Fit two Gaussian states to a matrix of days by stress signals with Baum-Welch; higher values mean crisis."""
+    """Fit two Gaussian states to a matrix of days by stress signals with Baum-Welch; higher values mean crisis.
+
+    Two states can split any series, so all days are calm unless the split beats one state by Schwarz's criterion.
+    """
     signals = stress[:, np.ptp(stress, axis=0) > 1e-9]
-    if not signals.size:
-        return np.zeros(len(stress))
+    days, dimensions = signals.shape
+    if not dimensions:
+        return np.zeros(days)
     signals = (signals - signals.mean(axis=0)) / signals.std(axis=0)
     level = signals.mean(axis=1)
     crisis = np.where(level > np.quantile(level, 0.8), 0.9, 0.1)
@@ -63,14 +68,16 @@ def crisis_probabilities(stress: np.ndarray) -> np.ndarray:
         means = weights.T @ signals / (weights.sum(axis=0)[:, None] + 1e-9)
         squares = (signals[:, None, :] - means) ** 2
         variances = np.maximum((weights[:, :, None] * squares).sum(axis=1).mean(axis=0), VARIANCE_FLOOR)
-        misfit = 0.5 * (squares / variances).sum(axis=2)
         counts = transitions + TRANSITION_PRIOR
         before = weights
-        weights, transitions = _forward_backward(
-            np.exp(misfit.min(axis=1, keepdims=True) - misfit), counts / counts.sum(axis=1, keepdims=True)
+        weights, transitions, fit = _forward_backward(
+            -0.5 * (squares / variances + np.log(variances)).sum(axis=2), counts / counts.sum(axis=1, keepdims=True)
         )
         if np.abs(weights - before).max() < TOLERANCE:
             break
+    one_state_fit, extra_parameters = -0.5 * signals.size, dimensions + 2
+    if fit - one_state_fit <= extra_parameters / 2 * np.log(days):
+        return np.zeros(days)
     return weights[:, means.sum(axis=1).argmax()]
 
 
@@ -85,16 +92,18 @@ def _label_days(days: pd.DataFrame) -> pd.DataFrame:
     return days.drop(columns="severity").assign(crisis_probability=crisis_probabilities(np.column_stack(stress)))
 
 
-def _forward_backward(likelihoods: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each day's state probabilities given the whole series, and the expected number of each transition."""
-    forward, backward = np.empty_like(likelihoods), np.ones_like(likelihoods)
+def _forward_backward(log_densities: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Each day's state probabilities given the whole series, the expected transitions, and the log likelihood."""
+    peaks = log_densities.max(axis=1, keepdims=True)
+    densities = np.exp(log_densities - peaks)
+    forward, backward, scales = np.empty_like(densities), np.ones_like(densities), np.empty(len(densities))
     belief = np.full(2, 0.5)
-    for day, likelihood in enumerate(likelihoods):
-        belief = belief @ transition * likelihood
-        forward[day] = belief = belief / belief.sum()
-    for day in range(len(likelihoods) - 2, -1, -1):
-        message = transition @ (likelihoods[day + 1] * backward[day + 1])
-        backward[day] = message / message.sum()
-    states = forward * backward
-    steps = forward[:-1, :, None] * transition * (likelihoods * backward)[1:, None, :]
-    return states / states.sum(axis=1, keepdims=True), (steps / steps.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+    for day, density in enumerate(densities):
+        belief = belief @ transition * density
+        scales[day] = belief.sum()
+        forward[day] = belief = belief / scales[day]
+    evidence = densities / scales[:, None]
+    for day in range(len(densities) - 2, -1, -1):
+        backward[day] = transition @ (evidence[day + 1] * backward[day + 1])
+    transitions = transition * (forward[:-1].T @ (evidence * backward)[1:])
+    return (forward * backward).clip(0, 1), transitions, np.log(scales).sum() + peaks.sum()

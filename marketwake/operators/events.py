@@ -58,10 +58,13 @@ def day_envelopes(validated: DataFrame) -> DataFrame:
     """One bronze document per desk and day asked about, quiet days included, from the newest reply that is 'ok'."""
     days = F.when(F.col("status") == "ok", days_between(F.col("period_start"), F.col("period_end")))
 
+    def as_stored(event: Column) -> Column:
+        other_fields = F.get("other_fields", event["event_pos"])
+        return event.withField("other_fields", other_fields).dropFields("reject_reason", "file_date")
+
     def envelope(day: Column) -> Column:
         filed = F.filter("events", lambda event: event["reject_reason"].isNull() & (event["file_date"] == day))
-        events = F.transform(filed, lambda event: event.dropFields("reject_reason", "file_date"))
-        return F.struct(day.alias("event_date"), events.alias("events"))
+        return F.struct(day.alias("event_date"), F.transform(filed, as_stored).alias("events"))
 
     offered = validated.select(
         "desk", "reply_id", F.unix_micros("fetched_at").alias("fetched_micros"), F.inline(F.transform(days, envelope))
@@ -93,14 +96,19 @@ def silver_events(events: DataFrame) -> DataFrame:
 
 
 def monthly_layer_counts(events: DataFrame, days: DateRange) -> DataFrame:
-    """For each `month` of the range, how many of its bronze events reach silver and gold."""
-    in_silver, in_gold = iso_or_compact_date(F.col("event_date")).isNotNull(), is_significant()
+    """For each `month` of the range, how many of its bronze events reach silver and gold.
+
+    A row without an `event_pos` stands for an unreadable file.
+    """
+    is_event, in_gold = F.col("event_pos").isNotNull(), is_significant()
+    in_silver = iso_or_compact_date(F.col("event_date")).isNotNull()
     counts = events.groupBy(month_label("file_date").alias("month")).agg(
-        F.count("*").alias("bronze_count"),
+        F.count_if(is_event).alias("bronze_count"),
         F.count_if(in_silver).alias("silver_count"),
-        F.count_if(~in_silver).alias("dropped"),
+        F.count_if(is_event & ~in_silver).alias("dropped"),
         F.count_if(in_gold).alias("gold_count"),
         F.count_if(in_gold & ~in_silver).alias("gold_only_count"),
+        F.count_if(~is_event).alias("unreadable_files"),
     )
     months = month_spine(events.sparkSession, days).select(month_label("month_start").alias("month"))
     return months.join(per_day(counts), "month", "left").fillna(0)

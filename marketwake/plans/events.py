@@ -188,7 +188,7 @@ def land_replies(lake: Lake, replies: DataFrame, days: DateRange | None = None)
 
 def replace_silver_months(lake: Lake, documents: DataFrame, months: DateRange) -> None:
     """Make the documents' events the whole content of `months` in silver, and report what was lost on the way."""
-    bronze = document_events(documents)
+    bronze = document_events(documents, mark_unreadable=True)
     counts, set_aside, _ = concurrently(
         lake.spark,
         lambda: events.monthly_layer_counts(bronze, months).drop("gold_count", "gold_only_count").collect(),

@@ -111,15 +111,13 @@ def refresh_silver_prices(
     refreshed first gets a backfill of the older ones.
     """
     lake = Lake(spark, output_dir)
-    run_time = config.run_time(today, config.PRICE_RUN_HOUR)
     bars = read_bars(spark, input_dir)
-    previous = lake.last_report("silver_price_refresh")
+    previous = lake.last_report("silver_refresh")
     refreshed_on = date.fromisoformat(previous["today"]) if previous else today
     recent = F.col("ingest_date") >= (since or refreshed_on - timedelta(config.PRICE_LOOKBACK_DAYS))
     if not previous:
-        store_snapshots(lake, bars.where(~recent), run_time, keep_boundary_return=keep_boundary_return)
-    store_snapshots(lake, bars.where(recent), run_time, keep_boundary_return=keep_boundary_return)
-    lake.report("silver_price_refresh", today=today)
+        store_snapshots(lake, bars.where(~recent), today, keep_boundary_return)
+    store_snapshots(lake, bars.where(recent), today, keep_boundary_return)
     return lake.silver_prices.read().select(*SILVER_COLUMNS)
 
 
@@ -137,7 +135,7 @@ def replay_pinned_snapshot(
     run_time = config.run_time(today, config.PRICE_RUN_HOUR)
     bars = read_bars(spark, input_dir)
     if not lake.silver_prices.exists():
-        store_snapshots(lake, bars, run_time)
+        store_snapshots(lake, bars, today)
     pinned = _of_symbols(bars, tickers).where(F.col("ingest_date") == ingest_date)
     merge_into_silver(lake, prices.silver_history(pinned), run_time, last_write_wins=True)
     missing = _symbols_without_snapshot(bars, pinned, tickers, ingest_date)
@@ -163,14 +161,14 @@ def build_gold_prices(
     run_time = config.run_time(today, config.PRICE_RUN_HOUR)
     if lake.silver_prices.exists():
         silver = _of_symbols(lake.silver_prices.read(), tickers)
-        if not is_backfill(mode) and (previous := lake.last_report("gold_price_refresh")):
+        if not is_backfill(mode) and (previous := lake.last_report("gold_refresh")):
             silver = silver.where(F.col("ingest_timestamp") >= datetime.fromisoformat(previous["run_time"]))
         publish_gold(lake, silver, instruments(lake, input_dir), run_time)
     else:
         with cached(prices.silver_history(_of_symbols(read_bars(spark, input_dir), tickers))) as silver:
             publish_gold(lake, silver, instruments(lake, input_dir), run_time)
     if not tickers:
-        lake.report("gold_price_refresh", run_time=run_time)
+        lake.report("gold_refresh", run_time=run_time)
     return lake.gold_prices.read().drop("ingest_date")
 
 
@@ -200,15 +198,16 @@ def load_price_fact(
     return load_price_dates(spark, input_dir, output_dir, backfill=True, today=today)
 
 
-def store_snapshots(lake: Lake, bars: DataFrame, run_time: datetime, keep_boundary_return: bool = True) -> None:
+def store_snapshots(lake: Lake, bars: DataFrame, today: date, keep_boundary_return: bool = True) -> None:
     """One silver run over vendor bars. It rewrites the months they touch and sets undated ones aside."""
+    run_time = config.run_time(today, config.PRICE_RUN_HOUR)
     undated = bars.where(F.col("trade_date").isNull()).drop("date_text")
     set_aside, _ = concurrently(
         lake.spark,
         lambda: lake.set_aside("silver_prices", rejects(undated, "invalid_date", "ingest_date")),
         lambda: merge_into_silver(lake, prices.silver_history(bars, keep_boundary_return), run_time),
     )
-    lake.report("silver_prices", run_time=run_time, set_aside=set_aside)
+    lake.report("silver_refresh", today=today, set_aside=set_aside)
 
 
 def store_documents(

@@ -71,9 +71,6 @@ def _stages(lake: Lake, input_dir: str, today: date) -> dict[str, Callable[[], o
     def dim_ticker() -> None:
         lake.dim_ticker.overwrite(prices.instruments(lake, input_dir), dimensions.audit_dim_ticker)
 
-    def silver_prices() -> None:
-        prices.store_snapshots(lake, read_bars(lake.spark, input_dir), config.run_time(today, config.PRICE_RUN_HOUR))
-
     def conflict_fact() -> None:
         events.build_conflict_daily(*job, today=today)
         events.load_conflict_days(lake, event_history(today), config.run_time(today, config.EVENT_LOAD_HOUR))
@@ -81,7 +78,7 @@ def _stages(lake: Lake, input_dir: str, today: date) -> dict[str, Callable[[], o
     return {
         "dim_date": dim_date,
         "dim_ticker": dim_ticker,
-        "silver_prices": silver_prices,
+        "silver_prices": lambda: prices.store_snapshots(lake, read_bars(lake.spark, input_dir), today),
         "gold_prices": lambda: prices.build_gold_prices(*job, today=today),
         "price_fact": lambda: prices.load_price_fact(*job, today=today),
         "oil_fact": lambda: oil.build_oil_fact(*job),

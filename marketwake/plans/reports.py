@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketwake import config
-from marketwake.functions.dates import monday_on_or_before, month_label, utc_instant
+from marketwake.functions.dates import monday_on_or_before, utc_instant
 from marketwake.functions.events import highest_severity, is_approximate, is_significant, mentions_keyword
 from marketwake.operators.calendar import per_day
 from marketwake.operators.events import monthly_layer_counts, validate_replies
 from marketwake.operators.prices import SNAPSHOT
 from marketwake.operators.run_windows import event_work_units, with_run_window
 from marketwake.periods import DateRange
-from marketwake.sources.event_files import current_event_documents, document_events, unreadable_documents
+from marketwake.sources.event_files import current_event_documents, document_events
 from marketwake.sources.event_replies import parse_replies
 from marketwake.sources.feeds import read_feed
 from marketwake.warehouse import open_warehouse
@@ -135,13 +135,7 @@ def layer_reconciliation(spark: SparkSession, input_dir: str, *, today: date = c
     """Event counts of bronze, silver and gold, month by month, with the files that could not be read."""
     months = DateRange(config.BACKFILL_START, today).whole_months()
     documents = current_event_documents(read_feed(spark, input_dir, "event_files"), months)
-    unreadable = (
-        unreadable_documents(documents)
-        .groupBy(month_label("file_date").alias("month"))
-        .agg(F.count("*").alias("unreadable_files"))
-    )
-    counts = monthly_layer_counts(document_events(documents), months)
-    return counts.join(per_day(unreadable), "month", "left").fillna({"unreadable_files": 0})
+    return monthly_layer_counts(document_events(documents, mark_unreadable=True), months)
 
 
 def daily_event_flags(spark: SparkSession, input_dir: str) -> DataFrame:

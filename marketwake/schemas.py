@@ -15,7 +15,8 @@ BRONZE_EVENTS = """
     desk string, event_date date, reply_id bigint, fetched_micros bigint, event_count bigint,
     events array<struct<event_pos int, event_date string, event_category string, event_summary string,
                         severity tinyint, date_confidence string, actors array<string>, location string,
-                        description string, source_hint string, url_hash string, ingest_period string>>"""
+                        description string, source_hint string, url_hash string, ingest_period string,
+                        other_fields map<string, string>>>"""
 
 # ingest_date and fetch_id name the snapshot that the bar came from. Its return may stem from another one.
 SILVER_PRICES = """

@@ -8,9 +8,18 @@ from marketwake.operators.ranking import last_per_key
 from marketwake.periods import DateRange
 from marketwake.sources.unnest import unnest
 
-EVENT_FIELDS = """
-    event_date string, event_category string, event_summary string, severity variant, date_confidence string,
-    actors variant, location string, description string, source_hint string"""
+EVENT_FIELD_TYPES = {
+    "event_date": "string",
+    "event_category": "string",
+    "event_summary": "string",
+    "severity": "variant",
+    "date_confidence": "string",
+    "actors": "variant",
+    "location": "string",
+    "description": "string",
+    "source_hint": "string",
+}
+EVENT_FIELDS = ", ".join(map(" ".join, EVENT_FIELD_TYPES.items()))
 
 EVENT_DOCUMENT = f"""struct<
     event_count variant, events array<struct<{EVENT_FIELDS}, url_hash string, ingest_period string>>>"""
@@ -41,9 +50,12 @@ def current_event_documents(files: DataFrame, days: DateRange | None = None) ->
     return parse_event_files(last_per_key(wanted, ["desk", "file_date"], ["written_at", "file_id"]))
 
 
-def document_events(documents: DataFrame) -> DataFrame:
-    """One typed row per event of the parsed documents, with its place in the day's list."""
-    events = unnest(documents, "events", "event_pos", ["file_id", "desk", "file_date"])
+def document_events(documents: DataFrame, mark_unreadable: bool = False) -> DataFrame:
+    """One typed row per event of the parsed documents, with its place in the day's list.
+
+    With `mark_unreadable`, an unreadable document leaves one row whose `event_pos` is null.
+    """
+    events = unnest(documents, "events", "event_pos", ["file_id", "desk", "file_date"], keep_null=mark_unreadable)
     typed = {"severity": json_integer(F.col("severity"), "tinyint"), "actors": json_strings(F.col("actors"))}
     leading = ["file_id", "event_pos"]
     return events.withColumns(typed).select(*leading, *(name for name in events.columns if name not in leading))

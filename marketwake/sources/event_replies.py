@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketwake.functions.documents import is_json, json_string, parse_document
-from marketwake.sources.event_files import EVENT_FIELDS
+from marketwake.sources.event_files import EVENT_FIELD_TYPES, EVENT_FIELDS
 
 REPLY_BODY = "struct<candidates array<struct<content struct<parts array<struct<text variant>>>>>>"
 FENCE, JSON_FENCE = "```", "```json"
@@ -18,7 +18,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     """One row per reply, with `body` replaced by a `status` and, if that is 'ok', the `events`.
 
     The other statuses are 'http_error' for a refused call, 'empty_response' for text that is not JSON, and 'error'
-    for no answer at all or JSON of the wrong shape.
+    for no answer at all or JSON of the wrong shape. `other_fields` holds what else the model said of each event.
     """
     candidates = parse_document(F.col("body"), REPLY_BODY)["candidates"]
     answer = json_string(F.get(F.get(candidates, 0)["content"]["parts"], 0)["text"])
@@ -37,10 +37,15 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         .withColumn("events", parse_document(F.col("answer"), f"array<struct<{EVENT_FIELDS}>>"))
         .withColumn("status", status)
         .withColumn("events", F.when(F.col("status") == "ok", F.col("events")).otherwise(F.array()))
+        .withColumn("other_fields", F.transform(F.from_json("answer", "array<map<string, string>>"), _unknown_fields))
         .drop("body", "answer")
     )
 
 
+def _unknown_fields(fields: Column) -> Column:
+    return F.map_filter(fields, lambda name, _: ~name.isin(*EVENT_FIELD_TYPES))
+
+
 def _failure(text: Column) -> Column:
     return F.when(is_json(text), "error").otherwise("empty_response")
 

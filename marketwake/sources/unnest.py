@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def unnest(documents: DataFrame, array: str, position: str, carry: Sequence[str]) -> DataFrame:
-    """The `carry` columns, the element's `position` from 0, and the element's fields.
+def unnest(documents: DataFrame, array: str, position: str, carry: Sequence[str], keep_null: bool = False) -> DataFrame:
+    """The `carry` columns, each element's `position` from 0 and its fields. `keep_null` gives a null array one row.
 
     A plain posexplode makes Spark infer an emptiness filter, which would parse every document a second time.
     """
-    exploded = documents.select(*carry, F.posexplode_outer(array).alias(position, "_element"))
-    return exploded.where(F.col(position).isNotNull()).select(*carry, position, "_element.*")
+    marked = documents.withColumn("_kept", F.col(array).isNull() & keep_null)
+    exploded = marked.selectExpr(*carry, "_kept", f"posexplode_outer({array}) AS ({position}, _element)")
+    return exploded.where(f"{position} IS NOT NULL OR _kept").selectExpr(*carry, position, "_element.*")

@@ -1,18 +1,39 @@
 """Comparing a job's result with that of its SQL twin."""
 
+from functools import cached_property
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 
 from marketwake.sources.feeds import FEED_SCHEMAS, feed_path
+from marketwake.sql_twins import SqlTwins
+
+
+class Dataset:
+    """A folder of feeds, and what DuckDB makes of them."""
+
+    def __init__(self, input_dir: str):
+        self.dir = input_dir
+        self._database = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""})
+        self._database.execute("SET TimeZone = 'UTC'")
+        for name in FEED_SCHEMAS:
+            path = Path(feed_path(input_dir, name))
+            if files := [str(file) for file in (path.iterdir() if path.is_dir() else [path])]:
+                self._database.read_parquet(files).create_view(name)
+
+    def query(self, statement: str):
+        return self._database.sql(statement)
 
+    def twin(self, name: str):
+        return self.query(SqlTwins().statement(name))
 
-def feed_database(input_dir) -> duckdb.DuckDBPyConnection:
-    database = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""})
-    database.execute("SET TimeZone = 'UTC'")
-    for name in FEED_SCHEMAS:
-        database.read_parquet(feed_path(input_dir, name)).create_view(name)
-    return database
+    @cached_property
+    def returns(self):
+        """The daily returns beside the conflict measures of their days, in pandas."""
+        panel = self.twin("daily_return_panel").df().dropna(subset="log_return")
+        return panel.merge(self.twin("build_conflict_daily").df(), "left", left_on="trade_date", right_on="event_date")
 
 
 def differences(actual: pa.Table, expected: pa.Table) -> str:

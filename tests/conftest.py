@@ -4,36 +4,34 @@ from pathlib import Path
 import pytest
 
 from marketwake.session import build_session
-from marketwake.sql_twins import SqlTwins
 from marketwake.storage.lake import Lake
 from tests.builders import Feeds
-from tests.comparison import feed_database
+from tests.comparison import Dataset
+from tests.made_up_market import deliver_market
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"})
+    session = build_session("local[4]", {"spark.sql.shuffle.partitions": "3", "spark.driver.memory": "3g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample():
+    return Dataset(str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"))
 
 
 @pytest.fixture(scope="session")
-def sample(sample_dir):
-    """The result of a named SQL twin, or of a statement, over the sample feeds."""
-    database, twins = feed_database(sample_dir), SqlTwins()
-    return lambda text: database.sql(twins.statement(text) if text in twins else text)
+def made_up(spark, tmp_path_factory):
+    feeds = Feeds(tmp_path_factory.mktemp("market"))
+    deliver_market(feeds)
+    return Dataset(feeds.dir)
 
 
-@pytest.fixture(scope="session")
-def returns(sample):
-    """The sample's daily returns beside the conflict measures of their days, in pandas."""
-    panel = sample("daily_return_panel").df().dropna(subset="log_return")
-    return panel.merge(sample("build_conflict_daily").df(), "left", left_on="trade_date", right_on="event_date")
+@pytest.fixture(params=["made_up", "sample"])
+def market(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

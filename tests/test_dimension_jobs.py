@@ -1,5 +1,7 @@
+import random
 from collections import defaultdict
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 
@@ -35,15 +37,35 @@ def apply_one_by_one(versions, changes):
     return [version for rows in history.values() for version in rows]
 
 
-def test_corporate_actions_give_the_history_of_applying_them_in_turn(spark, sample_dir, sample, lake):
-    versions, changes = (sample(f"FROM {it}").to_arrow_table().to_pylist() for it in ("dim_ticker", "ticker_changes"))
+def made_up_changes():
+    """Shuffled messages that repeat states and instants, predate stored versions, lack values and come twice."""
+    draw = random.Random(12)
+    options = {
+        "ticker": ["AAA", "AAA", "AAA", "TWICE", "ENDED", "NEW", None],
+        "change_kind": ["set", "set", "set", "end", "SET", None],
+        "changed_at": [None, *(at("2025-01-01") + timedelta(seconds=20 * n) for n in range(-3, 60))],
+        "company_name": ["AAA Corp", "AAA Corp", None],
+        "is_benchmark": [False, None],
+    }
+    drawn = ({name: draw.choice(values) for name, values in options.items()} for _ in range(300))
+    changes = [{**dict.fromkeys(ATTRIBUTES), "subsector": "major", "change_id": n, **it} for n, it in enumerate(drawn)]
+    return changes + changes[:40]
+
+
+def test_corporate_actions_give_the_history_of_applying_them_in_turn(spark, feeds, lake):
+    later = at("2025-01-01 00:05")
+    stored = [instrument(1, "AAA"), instrument(2, "TWICE"), instrument(9, "TWICE", valid_from=later)]
+    stored += [instrument(4, "ENDED", valid_to=later), instrument(5, "QUIET")]
+    versions, changes = [{**dict.fromkeys([*ATTRIBUTES, "valid_to"]), **it} for it in stored], made_up_changes()
+    feeds.deliver("dim_ticker", versions)
+    feeds.deliver("ticker_changes", changes)
     columns = ["ticker", "valid_from", "valid_to", *ATTRIBUTES, "is_new"]
     expected = sorted(tuple(version[name] for name in columns) for version in apply_one_by_one(versions, changes))
-    applied = dimensions.apply_ticker_changes(spark, sample_dir, lake.root)
+    applied = dimensions.apply_ticker_changes(spark, feeds.dir, lake.root)
     assert tuples(applied, *columns) == expected
     assert tuples(applied.where("NOT is_new"), "ticker_sk") == sorted((it["ticker_sk"],) for it in versions)
 
-    again = dimensions.apply_ticker_changes(spark, sample_dir, lake.root)
+    again = dimensions.apply_ticker_changes(spark, feeds.dir, lake.root)
     assert tuples(again.drop("is_new")) == tuples(applied.drop("is_new"))
 
 

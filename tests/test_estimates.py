@@ -12,9 +12,9 @@ from marketwake.models.bootstrap import bootstrap_category_impact
 from tests.builders import news, tuples
 
 
-def test_quantiles_are_values_of_nearly_the_right_rank(spark, sample_dir, returns):
-    groups = returns.fillna({"max_severity": 0}).groupby(["subsector", "max_severity"])["log_return"]
-    rows = approx_return_quantiles(spark, sample_dir).collect()
+def test_quantiles_are_values_of_nearly_the_right_rank(spark, market):
+    groups = market.returns.fillna({"max_severity": 0}).groupby(["subsector", "max_severity"])["log_return"]
+    rows = approx_return_quantiles(spark, market.dir).collect()
     assert len(rows) == groups.ngroups
     for row in rows:
         values = np.sort(groups.get_group((row.subsector, row.max_severity)))
@@ -51,12 +51,12 @@ def test_frequent_actors_stand_out_from_more_actors_than_the_sketch_tracks(spark
         assert row.total_mentions == total
 
 
-def test_bootstrap_bounds_are_repeatable_and_lie_in_the_tails(spark, sample_dir, returns):
-    led = returns[returns["top_event_category"].fillna("") != ""]
+def test_bootstrap_bounds_are_repeatable_and_lie_in_the_tails(spark, market):
+    led = market.returns[market.returns["top_event_category"].fillna("") != ""]
     groups = led.groupby(["top_event_category", "ticker"])["log_return"]
-    intervals = bootstrap_category_impact(spark, sample_dir)
+    intervals = bootstrap_category_impact(spark, market.dir)
     rows = tuples(intervals)
-    assert rows == tuples(intervals.repartition(3)) and len(rows) == (groups.size() >= 20).sum()
+    assert rows == tuples(intervals.repartition(3)) and len(rows) == (groups.size() >= 20).sum() > 0
 
     draw, misplaced = np.random.default_rng(4), 0
     for category, ticker, observations, mean, lower, upper in rows:

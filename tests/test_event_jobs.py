@@ -13,10 +13,13 @@ def test_the_mean_severity_rounds_half_to_even_and_repeats_count(spark):
 
 
 def test_every_day_asked_about_gets_an_envelope_that_a_failure_leaves_alone(spark, feeds, lake):
-    sent = [event("2025-01-07", 4), event(None, 2), event("2025-01-09"), event("20250107"), event("2025-01-07", 9)]
+    sent = [event("2025-01-07", 4, notes={"checked": True}), event(None, 2)]
+    sent += [event("2025-01-09"), event("20250107"), event("2025-01-07", 9)]
     feeds.deliver("event_replies", [reply(1, sent), reply(2, "Sorry.", fetched_at="2025-01-14")])
     envelopes = events.ingest_event_days(spark, feeds.dir, lake.root)
     assert tuples(envelopes, "day(file_date)", "severities") == [(6, [2]), (7, [4]), (8, [])]
+    [stored] = lake.bronze_events.read().where("day(event_date) = 7").first().events
+    assert stored.other_fields == {"notes": '{"checked":true}'}
     assert lake.last_report("bronze_events")["set_aside"] == {"outside_period": 2, "severity": 1, "empty_response": 1}
 
     feeds.deliver("event_replies", [reply(3, [], fetched_at="2025-01-14")])
@@ -32,7 +35,7 @@ def test_a_touched_month_is_replaced_whole_even_by_nothing(spark, feeds, lake):
     feeds.deliver("event_files", [event_file(2, "2025-02-01", "2025-02-02", [event("2025-02-01")])])
     assert events.transform_silver_events(spark, feeds.dir, lake.root, today=day("2025-02-03")).count() == 2
     counts = lake.last_report("silver_events")["months"][0]
-    assert counts == {"month": "2025-01", "bronze_count": 2, "silver_count": 1, "dropped": 1}
+    assert counts == {"month": "2025-01", "bronze_count": 2, "silver_count": 1, "dropped": 1, "unreadable_files": 0}
 
     feeds.deliver("event_files", [event_file(3, "2025-02-01", "2025-02-20", [])])
     silver = events.transform_silver_events(spark, feeds.dir, lake.root, mode="routine", today=day("2025-02-24"))

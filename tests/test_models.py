@@ -30,9 +30,8 @@ def close_pairs(matrix):
     return {pair: value for pair, value in correlations.items() if pair[0] < pair[1] and value >= 0.9}
 
 
-@pytest.fixture(scope="module")
-def return_matrix(returns):
-    wide = returns.pivot(index="ticker", columns="trade_date", values="log_return")
+def return_matrix(market):
+    wide = market.returns.pivot(index="ticker", columns="trade_date", values="log_return")
     on_grid = wide.loc[:, wide.loc[config.MARKET_BENCHMARK].notna()]
     return on_grid[on_grid.count(axis=1) >= 60].fillna(0)
 
@@ -43,8 +42,8 @@ def test_executor_code_loads_where_the_library_is_not_installed():
     subprocess.run([sys.executable, "-c", worker], input=cloudpickle.dumps(helpers), check=True, timeout=120)
 
 
-def test_categories_beat_the_most_frequent_one_and_a_saved_model_scores_alike(spark, sample_dir, lake):
-    scored = event_text.event_category_classifier(spark, sample_dir, lake.root).toPandas()
+def test_categories_beat_the_most_frequent_one_and_a_saved_model_scores_alike(spark, market, lake):
+    scored = event_text.event_category_classifier(spark, market.dir, lake.root).toPandas()
     labelled = scored.dropna(subset="label")
     accuracy = (labelled["label"] == labelled["predicted_category"]).mean()
     assert accuracy >= labelled["label"].value_counts(normalize=True).max() + 0.25
@@ -58,21 +57,21 @@ def test_categories_beat_the_most_frequent_one_and_a_saved_model_scores_alike(sp
     assert upper[1:] == lower[1:] and blank[2] in config.EVENT_CATEGORIES
 
 
-def test_severities_halve_the_error_of_the_mean(spark, sample_dir, lake):
-    scored = event_text.event_severity_model(spark, sample_dir, lake.root).toPandas()
+def test_severities_halve_the_error_of_the_mean(spark, market, lake):
+    scored = event_text.event_severity_model(spark, market.dir, lake.root).toPandas()
     error = ((scored["label"] - scored["predicted_severity"]) ** 2).mean()
     assert scored["predicted_severity"].between(1, 5).all() and error <= scored["label"].var(ddof=0) / 2
     assert lake.last_report("models/event_severity")["squared_error"] == pytest.approx(error)
-    again = event_text.event_severity_model(spark, sample_dir, lake.root, retrain=False).toPandas()
+    again = event_text.event_severity_model(spark, market.dir, lake.root, retrain=False).toPandas()
     assert again.set_index("event_id").sort_index().equals(scored.set_index("event_id").sort_index())
 
 
-def test_large_moves_are_ranked_as_well_as_by_recent_volatility(spark, sample_dir, lake, returns):
-    bars = returns.sort_values("trade_date")
+def test_large_moves_are_ranked_as_well_as_by_recent_volatility(spark, market, lake):
+    bars = market.returns.sort_values("trade_date")
     recent = bars["log_return"].abs().groupby(bars["ticker"]).transform(lambda size: size.rolling(20).mean().shift())
     held_out = bars.assign(recent=recent).query("trade_date >= '2026-03-01' and recent == recent")
     held_out = held_out.sort_values(["ticker", "trade_date"], ignore_index=True)
-    scored = large_moves.large_move_forecast(spark, sample_dir, lake.root).orderBy("ticker", "trade_date").toPandas()
+    scored = large_moves.large_move_forecast(spark, market.dir, lake.root).orderBy("ticker", "trade_date").toPandas()
     labels = held_out["log_return"].abs() >= 0.03
     assert scored["large_move"].equals(labels) and scored["probability"].between(0, 1).all()
     assert area_under_roc(scored["probability"], labels) >= area_under_roc(held_out["recent"], labels) - 0.02
@@ -89,9 +88,9 @@ def test_move_features_ignore_the_bars_own_day(spark):
     assert last_features(0.0, 0) == last_features(0.5, 5) != []
 
 
-def test_correlated_tickers_are_true_pairs_and_nearly_all_of_them(spark, sample_dir, return_matrix):
-    exact = close_pairs(return_matrix)
-    found = tuples(peers.approx_correlated_tickers(spark, sample_dir))
+def test_correlated_tickers_are_true_pairs_and_nearly_all_of_them(spark, market):
+    exact = close_pairs(return_matrix(market))
+    found = tuples(peers.approx_correlated_tickers(spark, market.dir))
     assert len({row[:2] for row in found}) == len(found) >= 0.9 * len(exact) > 0
     assert [value for *_, value in found] == pytest.approx([exact[a, b] for a, b, _ in found])
 
@@ -107,9 +106,9 @@ def test_a_crowded_bucket_is_tiled_without_losing_or_repeating_a_pair(spark):
     assert tuples(found, "ticker_a", "ticker_b") == sorted(close_pairs(matrix))
 
 
-def test_factors_are_the_leading_singular_vectors(spark, sample_dir, return_matrix):
-    _, values, vectors = np.linalg.svd(return_matrix)
-    found = factors.return_factors(spark, sample_dir).toPandas().sort_values("trade_date").groupby("factor")
+def test_factors_are_the_leading_singular_vectors(spark, market):
+    _, values, vectors = np.linalg.svd(return_matrix(market))
+    found = factors.return_factors(spark, market.dir).toPandas().sort_values("trade_date").groupby("factor")
     assert list(found.groups) == [1, 2, 3]
     for (_, rows), value, vector in zip(found, values, vectors):
         np.testing.assert_allclose(rows["score"], vector * np.sign(vector[np.abs(vector).argmax()]), atol=1e-8)
@@ -117,10 +116,10 @@ def test_factors_are_the_leading_singular_vectors(spark, sample_dir, return_matr
         np.testing.assert_allclose(rows["explained_share"], value**2 / (values**2).sum())
 
 
-def test_clusters_are_tight_and_every_ticker_is_with_its_nearest_centre(spark, sample_dir, sample):
-    impact = sample("mart_category_impact").df()
+def test_clusters_are_tight_and_every_ticker_is_with_its_nearest_centre(spark, market):
+    impact = market.twin("mart_category_impact").df()
     means = impact.pivot(index="ticker", columns="top_event_category", values="avg_stock_return_pct")
-    found = tuples(clusters.ticker_reaction_clusters(spark, sample_dir))
+    found = tuples(clusters.ticker_reaction_clusters(spark, market.dir))
     tickers, profiles, labels, distances = map(np.array, zip(*found))
     points = profiles.astype(float)
     assert tickers.tolist() == means.index.tolist() and set(labels) == set(range(6))
@@ -136,19 +135,23 @@ def test_few_distinct_profiles_each_get_a_cluster(spark):
     assert a[2:] == b[2:] and {a[2:], c[2:]} == {(0, 0.0), (1, 0.0)}
 
 
-def test_planted_crises_are_recovered_and_flat_series_are_calm():
+def test_planted_crises_are_recovered_and_none_is_found_where_there_is_none():
     crisis = np.repeat([False, True, False, True, False], [100, 25, 120, 15, 60])
     stress = np.random.default_rng(8).normal(size=(len(crisis), 3)) + 1.5 * crisis[:, None]
     assert ((regimes.crisis_probabilities(stress) > 0.5) == crisis).mean() >= 0.97
+    assert not regimes.crisis_probabilities(stress[~crisis]).any()
     assert not regimes.crisis_probabilities(np.ones((5, 3))).any()
     assert not regimes.crisis_probabilities(np.ones((1, 3))).any()
 
 
-def test_crisis_days_are_the_rougher_and_more_severe_ones(spark, sample_dir, returns):
-    days = regimes.market_regimes(spark, sample_dir).toPandas()
-    assert len(days) == returns.groupby(["subsector", "trade_date"]).ngroups
+def test_crisis_days_are_the_rougher_and_more_severe_ones(spark, market):
+    days = regimes.market_regimes(spark, market.dir).toPandas()
+    assert len(days) == market.returns.groupby(["subsector", "trade_date"]).ngroups
     assert days["crisis_probability"].between(0, 1).all() and 0.05 < (days["regime"] == "crisis").mean() < 0.5
-    typical = days.groupby(["regime", "subsector"])[["mean_move", "max_severity"]].mean()
+    peaks = days.groupby("subsector")[["mean_move", "max_severity"]].transform("max")
+    saw_crisis, moves = peaks["max_severity"] >= config.SEVERE, peaks["mean_move"] > 0
+    assert (days[~saw_crisis]["regime"] == "calm").all()
+    typical = days[saw_crisis & moves].groupby(["regime", "subsector"])[["mean_move", "max_severity"]].mean()
     assert (typical.loc["crisis"] > typical.loc["calm"]).all(axis=None)
 
 

@@ -10,13 +10,13 @@ JOBS = jobs()
 
 
 @pytest.fixture
-def plan_at_scale(spark, sample_dir, capsys):
+def plan_at_scale(spark, sample, capsys):
     """A job's plan when no input is small enough to be broadcast unasked."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def explain(name):
-        JOBS[name](session, sample_dir).explain("formatted")
+        JOBS[name](session, sample.dir).explain("formatted")
         return capsys.readouterr().out
 
     return explain

@@ -50,12 +50,15 @@ def test_a_constant_stretch_has_exactly_no_variance_after_a_huge_return(spark):
     assert tuples(moments.where("trade_date >= 3"), "n", "sxx", "sxy") == [(3, 0.0, 0.0)] * 2
 
 
-def test_signal_regression_is_ordinary_least_squares(spark, sample_dir, returns):
-    usable = returns[~returns["is_benchmark"]].dropna(subset=["market_return", "brent_return"]).groupby("ticker")
-    rows = tuples(regressions.signal_regression(spark, sample_dir))
+def test_signal_regression_is_ordinary_least_squares(spark, market):
+    usable = market.returns.query("not is_benchmark").dropna(subset=["market_return", "brent_return"]).groupby("ticker")
+    rows = tuples(regressions.signal_regression(spark, market.dir))
     assert len(rows) == (usable.size() >= 60).sum()
     for ticker, observations, *figures in rows:
         bars = usable.get_group(ticker)
+        if bars["log_return"].nunique() == 1:
+            assert figures == [None] * 7
+            continue
         x = np.column_stack([np.ones(len(bars)), bars[list(regressions.SIGNALS)].astype(float).fillna(0)])
         coefficients, [residual], *_ = np.linalg.lstsq(x, bars["log_return"])
         error = np.sqrt(residual / (len(bars) - 5) * np.linalg.inv(x.T @ x)[1, 1])
@@ -63,12 +66,14 @@ def test_signal_regression_is_ordinary_least_squares(spark, sample_dir, returns)
         assert [observations, *figures] == pytest.approx([len(bars), *coefficients, r_squared, error], rel=1e-7)
 
 
-def test_panel_regression_has_fixed_effects_and_errors_clustered_by_day(spark, sample_dir, returns):
-    bars = returns.dropna(subset="max_severity")
+def test_panel_regression_has_fixed_effects_and_errors_clustered_by_day(spark, market):
+    bars = market.returns.dropna(subset="max_severity")
     values = bars[[*CATEGORY_SEVERITIES, "log_return"]].astype(float)
     centred = values - values.groupby(bars["ticker"]).transform("mean")
-    found = {row[:2]: row[2:] for row in tuples(regressions.panel_event_regression(spark, sample_dir))}
+    found = {row[:2]: row[2:] for row in tuples(regressions.panel_event_regression(spark, market.dir))}
     for subsector, rows in centred.groupby(bars["subsector"]):
+        if len(rows) < 60:
+            continue
         x, y = rows[CATEGORY_SEVERITIES], rows["log_return"]
         bread = np.linalg.inv(x.T @ x)
         coefficients = bread @ (x.T @ y)
@@ -79,10 +84,10 @@ def test_panel_regression_has_fixed_effects_and_errors_clustered_by_day(spark, s
     assert not found
 
 
-def test_robust_oil_beta_reaches_the_least_loss(spark, sample_dir, returns):
-    subsectors = returns.dropna(subset="brent_return").groupby("subsector")
-    rows = tuples(regressions.robust_oil_beta(spark, sample_dir))
-    assert len(rows) == subsectors.ngroups
+def test_robust_oil_beta_reaches_the_least_loss(spark, market):
+    subsectors = market.returns.dropna(subset="brent_return").groupby("subsector")
+    rows = tuples(regressions.robust_oil_beta(spark, market.dir))
+    assert len(rows) == (subsectors.size() >= 60).sum()
     for subsector, observations, intercept, slope, loss in rows:
         x, y = subsectors.get_group(subsector)[["brent_return", "log_return"]].to_numpy().T
         assert observations == len(x)
@@ -98,11 +103,11 @@ def test_the_robust_fit_converges_when_every_point_starts_as_an_outlier(spark):
         assert loss <= least_huber_loss(x, lines[name]) * (1 + 1e-9) + 1e-20
 
 
-def test_garch_comes_close_to_the_best_of_a_dense_grid(spark, sample_dir, returns):
-    series = returns.sort_values("trade_date").groupby("ticker")["log_return"]
+def test_garch_comes_close_to_the_best_of_a_dense_grid(spark, market):
+    series = market.returns.sort_values("trade_date").groupby("ticker")["log_return"]
     persistence, share = np.meshgrid(1 - np.geomspace(0.001, 1, 50), [0, *np.geomspace(0.001, 1, 50)])
-    rows = garch.garch_volatility(spark, sample_dir).collect()
-    assert len(rows) == (series.size() >= 120).sum()
+    rows = garch.garch_volatility(spark, market.dir).collect()
+    assert len(rows) == ((series.size() >= 120) & series.any()).sum()
     for row in rows:
         values = series.get_group(row.ticker).to_numpy()
         assert min(row.alpha, row.beta) >= 0 and row.alpha + row.beta <= 0.999

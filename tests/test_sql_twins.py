@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives the rows of its SQL twin on the sample feeds."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from marketwake.catalog import jobs
@@ -9,6 +11,21 @@ from tests.comparison import differences
 JOBS, TWINS = jobs(), SqlTwins()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, sample):
+    """The selected jobs, running a few at a time. Each has its own session, in a time zone that must not matter."""
+
+    def run(name):
+        session = spark.newSession()
+        session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        return JOBS[name](session, sample.dir).toArrow()
+
+    selected = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    threads = ThreadPoolExecutor(5)
+    yield {name: threads.submit(run, name) for name in selected}
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name in TWINS])
-def test_job_matches_its_twin(spark, sample_dir, sample, name):
-    assert not differences(JOBS[name](spark, sample_dir).toArrow(), sample(name).to_arrow_table())
+def test_job_matches_its_twin(results, sample, name):
+    assert not differences(results[name].result(), sample.twin(name).to_arrow_table())

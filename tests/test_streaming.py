@@ -11,12 +11,13 @@ from marketwake.streaming.runner import run_stream, stream_feed
 from tests.builders import day, event, fetch, instrument, news, oil_response, price_file, reply, tuples
 
 
-def test_a_feed_in_one_file_arrives_whole_in_several_batches_and_only_once(sample_dir, sample, lake):
+def test_a_feed_in_one_file_arrives_whole_in_several_batches_and_only_once(sample, lake):
     sizes = []
     for _ in range(2):
-        stream = stream_feed(lake, sample_dir, "news_events")
+        stream = stream_feed(lake, sample.dir, "news_events")
         run_stream(lake, "sizes", stream, lambda batch: sizes.append(batch.count()))
-    assert len(sizes) == 3 and [(sum(sizes),)] == sample("SELECT count(*) FROM news_events").fetchall()
+    assert len(sizes) == 3
+    assert [(sum(sizes),)] == sample.query("SELECT count(*) FROM news_events").fetchall()
 
 
 def test_a_batch_that_dies_after_its_write_is_not_counted_twice(spark, feeds, lake, monkeypatch):
