@@ -9,7 +9,7 @@ from marketwake.operators.calendar import date_keys
 from marketwake.operators.quality import duplicate_keys, orphan_keys, rule_violations, union_all
 from marketwake.operators.tickers import REQUIRED_IN_LISTING, current_versions
 from marketwake.sources.event_files import parse_event_files
-from marketwake.sources.feeds import read_feed
+from marketwake.sources.feeds import read_documents, read_feed
 from marketwake.sources.price_files import parse_price_files
 from marketwake.sources.vendor_bars import read_bars
 
@@ -64,8 +64,8 @@ def check_row_rules(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def check_bronze_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each bronze document is readable and holds as many rows as it declares."""
-    prices = _audit("prices", parse_price_files(read_feed(spark, input_dir, "price_files")), F.col("rows"))
-    events = _audit("events", parse_event_files(read_feed(spark, input_dir, "event_files")), F.col("events"))
+    prices = _audit("prices", parse_price_files(read_documents(spark, input_dir, "price_files")), F.col("rows"))
+    events = _audit("events", parse_event_files(read_documents(spark, input_dir, "event_files")), F.col("events"))
     return prices.unionByName(events)
 
 

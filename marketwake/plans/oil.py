@@ -13,8 +13,8 @@ from marketwake.operators.merge import insert_if_absent
 from marketwake.operators.quality import enforce
 from marketwake.operators.ranking import last_per_key
 from marketwake.operators.series import percent_changes
-from marketwake.sources.feeds import read_feed
-from marketwake.sources.oil_responses import OIL_RECORD, oil_records, parse_responses, typed_records
+from marketwake.sources.feeds import read_documents, read_feed
+from marketwake.sources.oil_responses import OIL_RECORD, oil_records, parse_responses, read_oil_records, typed_records
 from marketwake.storage.lake import Lake, rejects
 from marketwake.workspace import cached, concurrently
 
@@ -31,12 +31,12 @@ def parse_oil_responses(spark: SparkSession, input_dir: str, output_dir: str | N
 
 def oil_price_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Trailing and forward percentage changes along every product's price series."""
-    return percent_changes(oil.current_prices(oil_records(read_feed(spark, input_dir, "oil_responses"))), "product")
+    return percent_changes(oil.current_prices(read_oil_records(spark, input_dir)), "product")
 
 
 def latest_oil_observations(spark: SparkSession, input_dir: str, *, count: int = 100) -> DataFrame:
     """The newest observations of every product, numbered by recency."""
-    prices = oil.current_prices(oil_records(read_feed(spark, input_dir, "oil_responses")))
+    prices = oil.current_prices(read_oil_records(spark, input_dir))
     return oil.newest_observations(prices, count).select("product", "price_date", "recency", "price")
 
 
@@ -48,7 +48,7 @@ def ingest_oil_snapshots(
     Returns bronze, one row per record.
     """
     lake = Lake(spark, output_dir)
-    responses = read_feed(spark, input_dir, "oil_responses")
+    responses = read_documents(spark, input_dir, "oil_responses")
     if since:
         responses = responses.where(F.col("fetched_at") >= config.run_time(since, 0))
     with cached(parse_responses(responses, record_type="variant")) as parsed:
@@ -87,7 +87,7 @@ def load_brent_prices(
 
 def build_oil_fact(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the daily Brent and WTI prices that the marts read, the newest fetch winning."""
-    prices = oil.crude_prices(oil_records(read_feed(spark, input_dir, "oil_responses")))
+    prices = oil.crude_prices(read_oil_records(spark, input_dir))
     audit = partial(enforce, constraints=schemas.OIL_FACT_CONSTRAINTS)
     return Lake(spark, output_dir).oil_fact.overwrite(prices.withColumn("date_sk", date_key("price_date")), audit)
 

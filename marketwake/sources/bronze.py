@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from marketwake.sources.event_files import read_event_folder
-from marketwake.sources.feeds import read_feed
+from marketwake.sources.feeds import read_documents, read_feed
 from marketwake.sources.price_files import read_price_folder
 from marketwake.storage.lake import Lake
 
@@ -15,7 +15,7 @@ BronzeSource = Literal["feed", "folder", "lake"]
 
 def price_files(lake: Lake, input_dir: str, source: BronzeSource) -> DataFrame:
     readers = {
-        "feed": lambda: read_feed(lake.spark, input_dir, "price_files"),
+        "feed": lambda: read_documents(lake.spark, input_dir, "price_files"),
         "folder": lambda: read_price_folder(lake.spark, f"{input_dir}/price_files"),
         "lake": lambda: lake.bronze_prices.read().selectExpr(
             "fetch_id AS file_id", "symbol", "ingest_date", "to_json(struct(meta, rows)) AS body"

@@ -38,3 +38,12 @@ def feed_path(input_dir: str, name: str) -> str:
 
 def read_feed(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(input_dir, name))
+
+
+def read_documents(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """A feed of JSON bodies that are about to be parsed.
+
+    Parsing costs far more than the compressed bytes suggest, so a feed with fewer files than cores is dealt out first.
+    """
+    rows, cores = read_feed(spark, input_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketwake.functions.dates import iso_date
 from marketwake.functions.documents import json_number, json_string, parse_document
+from marketwake.sources.feeds import read_documents
 from marketwake.sources.unnest import unnest
 
 OIL_RECORD = "struct<period string, product string, value variant>"
@@ -33,6 +34,10 @@ def oil_records(responses: DataFrame) -> DataFrame:
     return typed_records(parse_responses(responses))
 
 
+def read_oil_records(spark: SparkSession, input_dir: str) -> DataFrame:
+    return oil_records(read_documents(spark, input_dir, "oil_responses"))
+
+
 def _price(value: Column) -> Column:
     text = json_string(value)
     from_text = F.when(text.rlike(r"\A-?\d+(\.\d+)?\z"), text.try_cast("decimal(18,6)"))

@@ -1,5 +1,6 @@
 """The tables under one output folder, with a quarantine and a report journal for every stage."""
 
+import json
 import logging
 from dataclasses import replace
 from typing import Any, get_args
@@ -78,7 +79,7 @@ class Lake:
 
     def report(self, stage: str, **figures: Any) -> dict[str, Any]:
         """Log and store the outcome of one run of a stage."""
-        log.info("%s: %s", stage, figures)
+        log.info("%s: %s", stage, json.dumps(figures, default=str))
         journal = self._reports(stage)
         journal.append(figures, after=journal.latest())
         return figures

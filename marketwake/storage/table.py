@@ -107,12 +107,12 @@ class Table:
         self, version: dict[str, Any] | None, rows: DataFrame, replaced: Collection[str], audit: Audit | None
     ) -> DataFrame:
         grain = self._grain(version)
-        write = uuid.uuid4().hex
+        write = f"w{uuid.uuid4().hex}"
         fresh = dict.fromkeys(self._write(conform(rows, self.schema), write, grain), write)
         written = self._load({"grain": grain, "partitions": fresh}, fresh)
         if audit:
             audit(written)
-        untouched = {name: write for name, write in _writes(version).items() if name not in replaced}
+        untouched = {name: older for name, older in _writes(version).items() if name not in replaced}
         self._journal.append({"grain": grain, "partitions": untouched | fresh}, after=version)
         return written
 
@@ -133,13 +133,13 @@ class Table:
 
     def _load(self, version: dict[str, Any] | None, names: Collection[str]) -> DataFrame:
         paths = [self._folder(write, name) for name, write in _writes(version).items() if name in names]
-        reader = self.spark.read.format(self.layout.file_format).schema(self.layout.schema)
         if not paths:
-            return reader.load([]).limit(0)
+            return self.spark.sql(f"SELECT it.* FROM (SELECT CAST(NULL AS struct<{self.layout.schema}>) AS it) LIMIT 0")
+        reader = self.spark.read.format(self.layout.file_format).schema(self.layout.schema)
         return reader.load(paths, basePath=self.path, mode="FAILFAST").selectExpr(*self.schema.names)
 
     def _folder(self, write: str, partition: str) -> str:
-        return f"{self.path}/write=w{write}/{partition}"
+        return f"{self.path}/write={write}/{partition}"
 
     def _grain(self, version: dict[str, Any] | None) -> Grain:
         """A table keeps the grain with which it was first written."""

@@ -12,7 +12,7 @@ from marketwake.functions.numbers import fixed_point
 from marketwake.operators import calendar, conflict, marts, oil, prices
 from marketwake.periods import CALENDAR, event_history
 from marketwake.sources.feeds import read_feed
-from marketwake.sources.oil_responses import oil_records
+from marketwake.sources.oil_responses import read_oil_records
 from marketwake.sources.vendor_bars import read_bars
 from marketwake.storage.journal import glob
 from marketwake.storage.lake import Lake
@@ -124,7 +124,7 @@ class DerivedWarehouse(Warehouse):
         return self.gold_prices().where(CALENDAR.covers("trade_date")).withColumnRenamed("symbol", "ticker")
 
     def oil_prices(self) -> DataFrame:
-        return oil.crude_prices(oil_records(self._feed("oil_responses")))
+        return oil.crude_prices(read_oil_records(self.spark, self.input_dir))
 
     def conflict_days(self) -> DataFrame:
         return conflict.conflict_daily(self._feed("news_events"), event_history(self.today))
