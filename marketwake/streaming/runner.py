@@ -11,7 +11,7 @@ from marketwake.sources.feeds import feed_path, read_feed
 from marketwake.storage.journal import file_size
 from marketwake.storage.lake import Lake
 
-MIN_BATCHES = 3
+BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 BYTES_PER_TASK = 1 << 20
 
@@ -32,7 +32,7 @@ def stream_feed(lake: Lake, input_dir: str, name: str, columns: Sequence[str] =
     if size := file_size(lake.spark, folder):
         folder = _split_once(lake, name, backlog, size)
         backlog = lake.spark.read.schema(backlog.schema).parquet(folder)
-    per_batch = min(max(math.ceil(len(backlog.inputFiles()) / MIN_BATCHES), 1), MAX_FILES_PER_BATCH)
+    per_batch = min(max(math.ceil(len(backlog.inputFiles()) / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
     return lake.spark.readStream.schema(backlog.schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
 
 
@@ -75,7 +75,7 @@ def _split_once(lake: Lake, name: str, rows: DataFrame, size: int) -> str:
     landed = lake.last_report(landing)
     if not landed:
         folder = f"{landing}/{uuid.uuid4().hex}"
-        files = MIN_BATCHES * min(math.ceil(size / BYTES_PER_TASK), lake.spark.sparkContext.defaultParallelism)
+        files = BACKLOG_BATCHES * min(math.ceil(size / BYTES_PER_TASK), lake.spark.sparkContext.defaultParallelism)
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(f"{lake.root}/{folder}")
         landed = lake.report(landing, folder=folder)
     return f"{lake.root}/{landed['folder']}"
