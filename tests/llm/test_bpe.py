@@ -36,7 +36,9 @@ def expected_ids(tokenizer_dir):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25), st.text("ab", min_size=1, max_size=40))
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25), st.text("ab", min_size=1, max_size=40)
+)
 def test_backtracking_gives_the_merges_of_any_rank_table(tokens, piece):
     ranks = SINGLE_BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
     assert BytePairCodec(ranks).encode_piece(piece.encode()) == library_encoding(ranks).encode_ordinary(piece)

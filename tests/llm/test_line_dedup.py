@@ -46,7 +46,8 @@ def outcome(deduplicated):
 
 @pytest.mark.parametrize("batches", [1, 5])
 def test_any_number_of_batches_matches_brute_force(spark, batches):
-    assert outcome(deduplicate_lines(spark.createDataFrame(ROWS, SCHEMA), batches=batches)) == Counter(brute_force(ROWS))
+    deduplicated = deduplicate_lines(spark.createDataFrame(ROWS, SCHEMA), batches=batches)
+    assert outcome(deduplicated) == Counter(brute_force(ROWS))
 
 
 def test_an_index_compacts_survives_reopening_and_replays_a_batch(spark, tmp_path):

@@ -39,7 +39,8 @@ def test_clustered_neighbours_need_only_a_few_leaves():
 
 def test_recall_on_the_sample(spark, sample):
     vectors = np.stack(sample_table(sample, "embeddings").sort_values("vec_id").embedding).astype(float)
-    assert recall_of(jobs.embedding_neighbours(spark, sample.dir).toPandas(), vectors, range(0, len(vectors), 20)) >= 0.9
+    found = jobs.embedding_neighbours(spark, sample.dir).toPandas()
+    assert recall_of(found, vectors, range(0, len(vectors), 20)) >= 0.9
 
 
 def test_recall_with_unequal_lengths_a_third_of_copies_and_small_blocks(spark):

@@ -57,7 +57,10 @@ def gapless_fills(places):
 def test_the_plan_fills_bins_like_placing_items_one_by_one(case):
     capacity, lengths = case
     items = [(step, nth) for step in plan_best_fit(Counter(lengths), capacity) for nth in range(step.count)]
-    places = [(s.first_bin + nth // s.per_bin, s.first_offset + nth % s.per_bin * s.length, s.length) for s, nth in items]
+    places = [
+        (step.first_bin + nth // step.per_bin, step.first_offset + nth % step.per_bin * step.length, step.length)
+        for step, nth in items
+    ]
     assert gapless_fills(places) == plain_fills(lengths, capacity)
     numbered = sorted((length, nth) for length, count in Counter(lengths).items() for nth in range(count))
     assert sorted((step.length, step.first_item + nth) for step, nth in items) == numbered
@@ -81,7 +84,8 @@ def test_odd_documents_come_back_whole_from_their_sequences(spark, tokenizer, pl
 
 
 def test_a_very_common_length_over_many_tasks(spark):
-    pieces = spark.range(0, 900, 1, 9).selectExpr("if(id % 3 = 0, 7, id % 50 + 1) AS length", "0 AS offset", "id AS task")
+    columns = ["if(id % 3 = 0, 7, id % 50 + 1) AS length", "0 AS offset", "id AS task"]
+    pieces = spark.range(900, numPartitions=9).selectExpr(*columns)
     placed = place_pieces(pieces, capacity=50).select("sequence_id", "offset", "length").collect()
     assert gapless_fills(placed) == plain_fills([row.length for row in pieces.collect()], 50)
 

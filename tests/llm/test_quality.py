@@ -19,7 +19,7 @@ def classifier(spark, sample):
 def undecided_scores(spark, sites):
     """The score of one document without evidence on each site, a site being a host, a path, a size and a good rate."""
     draw = random.Random(0)
-    rows = [(None, host, path, 6.0 if draw.random() < rate else -6.0) for host, path, n, rate in sites for _ in range(n)]
+    rows = [(None, *site, 6.0 if draw.random() < rate else -6.0) for *site, size, rate in sites for _ in range(size)]
     rows += [(number, host, path, 0.0) for number, (host, path, _, _) in enumerate(sites)]
     found = quality_posteriors(spark.createDataFrame(rows, SCHEMA), 0.5).where("doc_id IS NOT NULL")
     return [row.score for row in sorted(found.collect())]
@@ -32,7 +32,8 @@ def test_held_out_documents_are_classified(spark, sample, classifier):
 
 
 def test_odd_texts_give_finite_evidence(spark, classifier):
-    assert all(math.isfinite(row[0]) for row in documents(spark, ODD_TEXTS).select(classifier.evidence("text")).collect())
+    evidence = documents(spark, ODD_TEXTS).select(classifier.evidence("text"))
+    assert all(math.isfinite(row[0]) for row in evidence.collect())
 
 
 def test_large_sites_speak_for_themselves_and_sparse_ones_shrink(spark):

@@ -29,7 +29,7 @@ def test_words_are_the_lower_cased_runs_of_letters_and_digits(texts):
 def test_equal_ngrams_and_only_those_share_a_key(texts, size):
     words = Words.of(pa.array(texts))
     padded = [f" {word} " if size > 1 else word for word in spelled(words)]
-    expected = [(number, word[at : at + size]) for number, word in enumerate(padded) for at in range(len(word) - size + 1)]
+    expected = [(n, word[at : at + size]) for n, word in enumerate(padded) for at in range(len(word) - size + 1)]
     owners, keys = words.ngrams(size)
     grams = [gram for _, gram in expected]
     assert owners.tolist() == [number for number, _ in expected]
@@ -43,13 +43,15 @@ def test_slices_cover_every_row_once_and_never_cut_a_text():
 
 
 def test_a_sample_is_bounded_per_class_and_independent_of_partitioning(spark):
-    rows = spark.range(1000).selectExpr("id AS doc_id", "CASE WHEN id < 5 THEN 'rare' WHEN id > 9 THEN 'common' END lang")
+    lang = "CASE WHEN id < 5 THEN 'rare' WHEN id > 9 THEN 'common' END AS lang"
+    rows = spark.range(1000).selectExpr("id AS doc_id", lang)
     drawn = [sorted(sample_per_class(it, "lang", 50).collect()) for it in (rows, rows.repartition(7))]
     assert Counter(row.lang for row in drawn[0]) == {"rare": 5, "common": 50}
     assert drawn[0] == drawn[1]
 
 
 def test_training_texts_ignore_copies_and_unusable_labels(spark):
-    texts = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (3, "b"), (4, "c"), (None, "d")], "doc_id long, text string")
+    rows = [(1, "a"), (1, "a"), (2, "a"), (3, "b"), (4, "c"), (None, "d")]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0), (1, 1), (2, 1), (3, None), (4, 7), (None, 0)], "doc_id long, label int")
     assert [tuple(row) for row in labelled_texts(texts, labels, 10).collect()] == [(1, "a")]
