@@ -4,9 +4,14 @@ Feeds send numbers as strings, lists as scalars and documents that stop halfway.
 typed fields as `variant`, and the functions below decide what each value is worth.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A key that no document can guess.
+SEAL = f"seal_{uuid.uuid4().hex}"
+
 
 def parse_document(text: Column, schema: str, allow_nan: bool = False) -> Column:
     """`text` as the type `schema`; null unless it is exactly one JSON value of that kind.
@@ -14,7 +19,7 @@ def parse_document(text: Column, schema: str, allow_nan: bool = False) -> Column
     A part of the wrong shape becomes null and spoils nothing else. Only such documents, and broken ones, pay for the
     second, untyped parse.
     """
-    typed, untyped = (_frame(text, kind, allow_nan)["documents"][0] for kind in (schema, "variant"))
+    typed, untyped = (_frame(text, kind, allow_nan)[0] for kind in (schema, "variant"))
     return F.coalesce(typed, untyped.try_cast(schema))
 
 
@@ -44,15 +49,24 @@ def json_strings(value: Column) -> Column:
 
 
 def _frame(text: Column, schema: str, allow_nan: bool) -> Column:
-    """Parse `text` inside a frame, which closes properly only if nothing trails the first value; else null."""
+    """A list of the one value that `text` holds; null if it is broken or anything trails that value.
+
+    Spark ignores trailing text, so `text` is parsed inside a frame. A text that breaks out of its place either adds a
+    key to the frame or leaves the seal outside it.
+    """
     framed = F.from_json(
-        F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}')),
-        f"documents array<{schema}>, closed boolean, damage string",
+        F.concat(F.lit(f'{{"{SEAL}":{{"values":['), text, F.lit(f'],"{SEAL}":[]}}}}')),
+        f"{SEAL} map<string, array<{schema}>>, damage string",
         {
             "columnNameOfCorruptRecord": "damage",
             "allowSingleQuotes": "false",
             "allowNonNumericNumbers": str(allow_nan).lower(),
         },
     )
-    sound = F.filter(F.array(framed), lambda it: it["closed"] & it["damage"].isNull() & (F.size(it["documents"]) == 1))
-    return F.get(sound, 0)
+
+    def values_if_sound(parsed: Column) -> Column:
+        frame = parsed[SEAL]
+        is_sealed = parsed["damage"].isNull() & (F.size(frame) == 2) & frame[SEAL].isNotNull()
+        return F.when(is_sealed & (F.size(frame["values"]) == 1), frame["values"])
+
+    return F.transform(F.array(framed), values_if_sound)[0]

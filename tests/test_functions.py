@@ -80,6 +80,15 @@ def test_json_must_be_exactly_one_strict_value(spark):
     assert evaluate(spark, "string", valid + broken, documents.is_json(F.col("x"))) == [True] * 6 + [False] * 9
 
 
+def test_a_text_cannot_close_the_frame_around_it(spark):
+    # Deliberately broken for the test.
+    tails = ['],"x":[1', '],"values":[{}', '],"closed":true}', '],"x":[]}}']
+    tails += [']},"y":{"values":[{}', '],"x":[]},"y":{"z":[1']
+    texts = ['{"rows": []}' + tail for tail in tails]
+    assert not any(evaluate(spark, "string", texts, documents.is_json(F.col("x"))))
+    assert not any(evaluate(spark, "string", texts, documents.parse_document(F.col("x"), "struct<rows array<string>>")))
+
+
 def test_a_misshapen_part_spoils_nothing_else(spark):
     parsed = documents.parse_document(F.col("x"), "struct<head struct<n string>, items array<struct<name string>>>")
     texts = ['{"head": "odd", "items": [{"name": "a"}, 7, null, [], {"name": true}]}', "[1]"]
