@@ -9,6 +9,7 @@ from types import NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin
 
 from marketwake.catalog import jobs
+from marketwake.operators.quality import FailedSymbols, QualityError
 from marketwake.session import build_session
 
 
@@ -17,7 +18,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("marketwake").setLevel(logging.INFO)
     options = vars(build_parser().parse_args(argv))
     job, master, save = (options.pop(name) for name in ("job", "master", "save"))
-    result = job(build_session(master), **options)
+    try:
+        result = job(build_session(master), **options)
+    except (FailedSymbols, QualityError) as failure:
+        raise SystemExit(f"{job.__name__}: {failure}") from failure
     if save:
         result.write.parquet(save)
     else:

@@ -23,6 +23,7 @@ EVENT_REFRESH_LOOKBACK_DAYS = 14
 EVENT_REFRESH_HOUR = 8
 EVENT_LOAD_HOUR = 10
 PRICE_RUN_HOUR = 12
+ADMISSION_HOUR = 18
 
 PRICE_SOURCE = "yfinance"
 MARKET_BENCHMARK = "ZMKT"

@@ -24,17 +24,17 @@ def select_series(records: DataFrame, products: Iterable[str], days: DateRange |
     return records.where(F.col("product").isin(*products) & dated)
 
 
-def current_prices(records: DataFrame) -> DataFrame:
-    """The price in force for each product and day, even if it is null."""
+def current_prices(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The price in force for each product and day, even if it is null, with the `carry` columns of its record."""
     identified = records.dropna(subset=OBSERVATION).drop("period")
-    return last_per_key(identified, OBSERVATION, publication_order()).select(*OBSERVATION, "price")
+    return last_per_key(identified, OBSERVATION, publication_order()).select(*OBSERVATION, "price", *carry)
 
 
-def crude_prices(records: DataFrame) -> DataFrame:
+def crude_prices(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The Brent and WTI prices within the calendar, by `price_date` and `oil_type`."""
     names = F.create_map(*(F.lit(text) for pair in config.OIL_TYPES.items() for text in pair))
-    prices = current_prices(select_series(records, config.OIL_TYPES, CALENDAR))
-    return prices.select("price_date", names[F.col("product")].alias("oil_type"), "price")
+    prices = current_prices(select_series(records, config.OIL_TYPES, CALENDAR), carry)
+    return prices.select("price_date", names[F.col("product")].alias("oil_type"), "price", *carry)
 
 
 def newest_observations(prices: DataFrame, count: int = 100) -> DataFrame:

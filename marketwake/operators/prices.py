@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketwake import config
-from marketwake.functions.dates import date_key
+from marketwake.functions.dates import date_key, iso_date
 from marketwake.functions.numbers import fixed_point, log_ratio
 from marketwake.operators.ranking import last_per_key, top_per_group
 from marketwake.operators.series import so_far
+from marketwake.sources.unnest import unnest
 
 SNAPSHOT = ["symbol", "ingest_date"]
 BAR_KEY = ["symbol", "trade_date"]
@@ -46,6 +47,29 @@ def snapshot_envelopes(bars: DataFrame, source: str = config.PRICE_SOURCE) -> Da
     )
 
 
+def envelope_bars(envelopes: DataFrame) -> DataFrame:
+    """The bars of bronze documents, in the shape in which they were fetched."""
+    bars = unnest(envelopes, "rows", "row_pos", [*SNAPSHOT, "fetch_id"])
+    return bars.withColumn("trade_date", iso_date(F.col("date"))).withColumnRenamed("date", "date_text")
+
+
+def delivered_snapshots(bars: DataFrame) -> DataFrame:
+    """Each snapshot with its last `fetch_id` and its `rows_delivered`. Any further delivery changes one of them."""
+    return bars.groupBy(*SNAPSHOT).agg(F.max("fetch_id").alias("fetch_id"), F.count("*").alias("rows_delivered"))
+
+
+def superseded_bars(silver: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The keys of the silver rows that owe their values or their return to a fetch that `snapshots` replace."""
+    origins = "array(struct(ingest_date, fetch_id), struct(return_ingest_date ingest_date, return_fetch_id fetch_id))"
+    return (
+        silver.selectExpr(*BAR_KEY, f"inline({origins})")
+        .join(snapshots.select(*SNAPSHOT, F.col("fetch_id").alias("rerun_id")), SNAPSHOT)
+        .where("fetch_id < rerun_id")
+        .select(*BAR_KEY)
+        .distinct()
+    )
+
+
 def latest_snapshot(files: DataFrame) -> DataFrame:
     """Each symbol's newest price file, whole. This is not the newest bar of each date."""
     return last_per_key(files, ["symbol"], ["ingest_date", "file_id"])
@@ -106,7 +130,8 @@ def file_history(file_bars: DataFrame, keep_boundary_return: bool = True) -> Dat
 def merge_silver(stored: DataFrame, incoming: DataFrame, last_write_wins: bool = False) -> DataFrame:
     """Merge folded bars into stored ones, choosing a bar's values and its return separately.
 
-    Normally the newer snapshot wins, so arrival order does not matter. A replay sets `last_write_wins`.
+    Normally the newer snapshot wins, so arrival order does not matter. A replay sets `last_write_wins`. Stored bars
+    without a rival pass by the outer join, so a small delivery is broadcast and the stored months are not shuffled.
     """
 
     def chosen(*version: str) -> Column:
@@ -115,12 +140,19 @@ def merge_silver(stored: DataFrame, incoming: DataFrame, last_write_wins: bool =
         wins = F.col("old").isNull() | (F.col(f"new.{version[0]}").isNotNull() & displaces)
         return F.when(wins, F.col("new")).otherwise(F.col("old"))
 
+    def merged(name: str) -> Column:
+        if name == "ingest_timestamp":
+            return F.greatest(f"bar.{name}", f"ret.{name}").alias(name)
+        return F.col(f"ret.{name}" if name in RETURN_COLUMNS else f"bar.{name}")
+
     values = [name for name in stored.columns if name not in BAR_KEY]
+    rivals = stored.join(incoming, BAR_KEY, "left_semi").select(*BAR_KEY, F.struct(*values).alias("old"))
     return (
-        stored.select(*BAR_KEY, F.struct(*values).alias("old"))
-        .join(incoming.select(*BAR_KEY, F.struct(*values).alias("new")), BAR_KEY, "full")
+        incoming.select(*BAR_KEY, F.struct(*values).alias("new"))
+        .join(rivals, BAR_KEY, "left")
         .withColumns({"bar": chosen("ingest_date", "fetch_id"), "ret": chosen("return_ingest_date", "return_fetch_id")})
-        .select(*BAR_KEY, *(f"ret.{name}" if name in RETURN_COLUMNS else f"bar.{name}" for name in values))
+        .select(*BAR_KEY, *map(merged, values))
+        .unionByName(stored.join(incoming, BAR_KEY, "left_anti"))
     )
 
 

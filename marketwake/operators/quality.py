@@ -1,18 +1,25 @@
 """Keys, required values and ranges as queries, since Parquet tables cannot enforce them."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+NAMED_IN_AN_ERROR = 20
+
 
 class QualityError(ValueError):
     """Rows failed a check, so nothing was published."""
 
 
+class FailedSymbols(RuntimeError):
+    """A run published its good symbols and stored its report, but others failed."""
+
+
 @dataclass(frozen=True)
 class Constraints:
     """What the rows of a table promise. `checks` are SQL predicates."""
@@ -22,6 +29,10 @@ class Constraints:
     checks: Sequence[str] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
 
+    @property
+    def row_rules(self) -> list[str]:
+        return [*(f"{name} IS NOT NULL" for name in self.required), *self.checks]
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Put `rows` into the order and types of `schema`; fail if one of its columns is missing."""
@@ -64,18 +75,46 @@ def rule_violations(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 
 def enforce(rows: DataFrame, constraints: Constraints, parents: Mapping[str, DataFrame] | None = None) -> None:
     """Raise QualityError if `rows` break `constraints`, or hold a key that its table in `parents` lacks."""
+    offenders = {f"UNIQUE ({', '.join(keys)})": duplicate_keys(rows, keys) for keys in constraints.unique}
+    offenders |= {f"FOREIGN KEY ({key})": orphan_keys(rows, key, parent) for key, parent in (parents or {}).items()}
+    violations = F.sum("row_count").alias("violations")
+    findings = [keys.agg(F.lit(rule).alias("rule"), violations) for rule, keys in offenders.items()]
+    if rules := constraints.row_rules:
+        findings.append(rule_violations(rows, {rule: F.expr(rule) for rule in rules}).select("rule", "violations"))
+
+    def describe(rule: str, count: int) -> str:
+        culprits = f": {name_some(offenders[rule].drop('row_count'))}" if rule in offenders else ""
+        return f"{count} rows break {rule}{culprits}"
+
+    if broken := union_all(findings).where(F.col("violations") > 0).collect():
+        raise QualityError("; ".join(describe(*finding) for finding in broken))
+
+
+def checked_counts(rows: DataFrame, rules: Sequence[str], day: str) -> dict[date, int]:
+    """The number of rows on each `day`. The same scan raises QualityError if a row breaks one of the SQL `rules`."""
+    days = rows.groupBy(day).agg(F.count("*"), *(F.count_if(F.expr(rule)) for rule in rules)).collect()
+    broken = {rule: sum(count - kept[number] for _, count, *kept in days) for number, rule in enumerate(rules)}
+    if any(broken.values()):
+        raise QualityError("; ".join(f"{count} rows break {rule}" for rule, count in broken.items() if count))
+    return {row[0]: row[1] for row in days}
+
+
+def count_gate(source_rows: int, stored_rows: int = 0) -> Callable[[DataFrame], None]:
+    """An audit that the written rows are no fewer than the source's, and no more than those and the stored together."""
+    return lambda written: require_count("written rows", written.count(), source_rows, source_rows + stored_rows)
+
+
+def fail_for_symbols(failed: DataFrame) -> None:
+    """Raise FailedSymbols if there is any row, so that a scheduler does not take the run for a success."""
+    if names := name_some(failed.select("symbol").distinct()):
+        raise FailedSymbols(f"these symbols failed: {names}")
+
 
-    def total(rule: str, offenders: DataFrame) -> DataFrame:
-        return offenders.agg(F.lit(rule).alias("rule"), F.sum("row_count").alias("violations"))
-
-    predicates = [*(f"{name} IS NOT NULL" for name in constraints.required), *constraints.checks]
-    findings = [total(f"UNIQUE ({', '.join(keys)})", duplicate_keys(rows, keys)) for keys in constraints.unique]
-    findings += [total(f"FOREIGN KEY ({key})", orphan_keys(rows, key, it)) for key, it in (parents or {}).items()]
-    if predicates:
-        findings.append(rule_violations(rows, {it: F.expr(it) for it in predicates}).select("rule", "violations"))
-    broken = union_all(findings).where(F.col("violations") > 0).collect()
-    if broken:
-        raise QualityError("; ".join(f"{row.violations} rows break {row.rule}" for row in broken))
+def name_some(keys: DataFrame) -> str:
+    """The first keys as text for a message, with the number of further ones; empty if there is none."""
+    first = keys.orderBy(*keys.columns).select(F.concat_ws(" ", *keys.columns)).take(NAMED_IN_AN_ERROR + 1)
+    names = ", ".join(row[0] for row in first[:NAMED_IN_AN_ERROR])
+    return names if len(first) <= NAMED_IN_AN_ERROR else f"{names} and {keys.count() - NAMED_IN_AN_ERROR} more"
 
 
 def require_count(what: str, count: int, lowest: int, highest: int) -> None:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Literal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketwake import config
@@ -54,6 +54,11 @@ Days = DateRange | DateList
 CALENDAR = DateRange(config.CALENDAR_START, config.CALENDAR_END)
 
 
+def days_of(rows: DataFrame, column: str) -> DateList:
+    """The days that occur in a date column. The calendar bounds their number."""
+    return DateList(row[0] for row in rows.select(column).distinct().collect())
+
+
 def is_backfill(mode: Mode) -> bool:
     if mode not in ("routine", "backfill"):
         raise ValueError(f"mode must be 'routine' or 'backfill', not {mode!r}")

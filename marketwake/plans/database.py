@@ -8,13 +8,17 @@ from marketwake.storage.lake import Lake
 def mirror_warehouse(lake: Lake, database: JdbcWarehouse, days: Days | None = None, prefix: str = "") -> list[str]:
     """Upsert each stored warehouse table into the database's table of the same name and columns; return the names.
 
-    Dimensions go first, so that the database's foreign keys hold. `days` restricts the price and conflict facts.
+    Dimensions go first, so that the database's foreign keys hold. `days` restricts the price, conflict and event
+    facts. The columns that say which record gave an oil price serve only the lake's own refresh and stay behind.
     """
-    facts = (lake.price_fact, lake.conflict_fact, lake.oil_fact, lake.brent_prices)
+    facts = (lake.price_fact, lake.conflict_fact, lake.event_fact, lake.oil_fact, lake.brent_prices)
     mirrored = []
     for table in (lake.dim_date, lake.dim_ticker, *facts):
         if table.exists():
             name = prefix + table.path.rpartition("/")[2]
-            database.upsert(table.read(days if table.layout.date_column else None), name, table.layout.keys)
+            rows = table.read(days if table.layout.date_column else None)
+            if table is lake.oil_fact:
+                rows = rows.select(*table.layout.keys, "price")
+            database.upsert(rows, name, table.layout.keys)
             mirrored.append(name)
     return mirrored

@@ -10,12 +10,23 @@ from pyspark.sql import functions as F
 from marketwake import config, schemas
 from marketwake.functions.dates import utc_date
 from marketwake.operators import calendar, tickers
-from marketwake.operators.merge import upsert_actions, upsert_attributes
-from marketwake.operators.quality import conform, conform_for_load, duplicate_keys, enforce, require_count
+from marketwake.operators.merge import upsert, upsert_actions, upsert_attributes
+from marketwake.operators.quality import (
+    Constraints,
+    QualityError,
+    conform,
+    conform_for_load,
+    count_gate,
+    duplicate_keys,
+    enforce,
+    name_some,
+    require_count,
+)
 from marketwake.plans.prices import instruments
 from marketwake.sources.feeds import read_feed
 from marketwake.storage.lake import Lake, rejects
 from marketwake.storage.table import Table
+from marketwake.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +100,7 @@ def upsert_dim_ticker(
     refreshed = upsert_attributes(instruments(lake, input_dir), lines, ["ticker_sk"], preserve=tickers.VALIDITY)
     stored = lake.dim_ticker.overwrite(refreshed, audit_dim_ticker)
 
-    findings = {"incomplete_line": incomplete, "repeated_version": duplicate_keys(stored, ["ticker", "valid_from"])}
+    findings = {"incomplete_line": incomplete, "repeated_version": duplicate_keys(stored, schemas.TICKER_VERSION)}
     dated = [rejects(rows.withColumn("seen_on", F.lit(today)), reason, "seen_on") for reason, rows in findings.items()]
     lake.report("ticker_listings", set_aside=lake.set_aside("ticker_listings", *dated))
     return stored
@@ -97,17 +108,7 @@ def upsert_dim_ticker(
 
 def apply_ticker_changes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply corporate actions as type 2 history: close the current version and add one. `is_new` marks the added."""
-    lake = Lake(spark, output_dir)
-    dimension = instruments(lake, input_dir)
-    changes = tickers.screen_changes(dimension, read_feed(spark, input_dir, "ticker_changes"))
-    refused = changes.dropna(subset="problem").withColumn("received_on", utc_date("received_at"))
-    set_aside = lake.set_aside("ticker_changes", rejects(refused, F.col("problem"), "received_on"))
-
-    last_key = dimension.agg(F.max("ticker_sk")).first()[0] or 0
-    history = tickers.apply_changes(dimension, changes.where(F.col("problem").isNull()), last_key + 1)
-    stored = lake.dim_ticker.overwrite(history, audit_dim_ticker)
-    lake.report("ticker_changes", first_new_key=last_key + 1, set_aside=set_aside)
-    return stored.withColumn("is_new", F.col("ticker_sk") > last_key)
+    return publish_ticker_changes(Lake(spark, output_dir), input_dir, schemas.DIM_TICKER_CONSTRAINTS)
 
 
 def export_dim_ticker(
@@ -134,6 +135,42 @@ def export_dim_ticker(
     )
 
 
+def publish_ticker_changes(lake: Lake, input_dir: str, constraints: Constraints) -> DataFrame:
+    """Extend the lake's dimension by the corporate actions, unless the result breaks `constraints`."""
+    dimension = instruments(lake, input_dir)
+    changes = tickers.screen_changes(dimension, read_feed(lake.spark, input_dir, "ticker_changes"))
+    refused = changes.dropna(subset="problem").withColumn("received_on", utc_date("received_at"))
+    set_aside = lake.set_aside("ticker_changes", rejects(refused, F.col("problem"), "received_on"))
+
+    last_key = dimension.agg(F.max("ticker_sk")).first()[0] or 0
+    history = tickers.apply_changes(dimension, changes.where(F.col("problem").isNull()), last_key + 1)
+    stored = lake.dim_ticker.overwrite(history, partial(enforce, constraints=constraints))
+    lake.report("ticker_changes", first_new_key=last_key + 1, set_aside=set_aside)
+    return stored.withColumn("is_new", F.col("ticker_sk") > last_key)
+
+
+def follow_ticker_feed(lake: Lake, input_dir: str) -> None:
+    """Carry into the lake's dimension what is new or changed in the landed one since this last ran.
+
+    Versions and edits made in the lake stay. A new key of the feed that the lake has given to another version is
+    refused, and so is a dimension that repeats a version.
+    """
+    feed, stored = read_feed(lake.spark, input_dir, "dim_ticker"), lake.dim_ticker.read()
+    followed = lake.ledger("dim_ticker", lake.dim_ticker.layout)
+    if followed.exists():
+        changed, identity = feed.exceptAll(followed.read()), schemas.TICKER_VERSION
+    else:
+        # Any difference may then be an edit in the lake, a renaming included.
+        changed, identity = feed.join(stored, "ticker_sk", "left_anti"), ["valid_from"]
+    taken = feed.join(followed.read(), "ticker_sk", "left_anti").join(stored, "ticker_sk", "left_semi")
+    if keys := name_some(taken.join(stored, ["ticker_sk", *identity], "left_anti").select("ticker_sk")):
+        raise QualityError(f"the lake has other versions under these keys of the feed: {keys}")
+    with cached(upsert(stored, changed, ["ticker_sk"])) as merged:
+        enforce(merged, schemas.VERSIONED_TICKER_CONSTRAINTS)
+        lake.dim_ticker.overwrite(merged, count_gate(merged.count()))
+    followed.overwrite(feed)
+
+
 def export_dimension(dimension: DataFrame, target: Table, expected_rows: int | None = None) -> DataFrame:
     """Overwrite `target` with a key-ordered copy of a dimension from any source, a database included."""
     expected = dimension.count() if expected_rows is None else expected_rows

@@ -10,14 +10,14 @@ from marketwake import config, schemas
 from marketwake.operators import conflict, events
 from marketwake.operators.calendar import date_keys, per_day
 from marketwake.operators.merge import keep_newest, upsert_with_audit
-from marketwake.operators.quality import enforce
+from marketwake.operators.quality import count_gate, enforce
 from marketwake.periods import DateRange, Mode, days_before, event_window, is_backfill
 from marketwake.sources.bronze import BronzeSource, event_files
 from marketwake.sources.event_files import current_event_documents, document_events, unreadable_documents
 from marketwake.sources.event_replies import parse_replies
 from marketwake.sources.feeds import read_feed
 from marketwake.storage.lake import Lake, rejects
-from marketwake.workspace import cached, concurrently
+from marketwake.workspace import cached, concurrently, materialize
 
 FILE_ORDER = ("file_id", "event_pos")
 
@@ -34,8 +34,9 @@ def scan_event_files(
     """Read the current bronze day documents as ordered events, and report the unreadable ones."""
     lake = Lake(spark, output_dir)
     documents = current_event_documents(event_files(lake, input_dir, source), _open_range(start, end))
-    lake.report("event_files", set_aside=_set_unreadable_aside(lake, documents))
-    return document_events(documents)
+    parsed = materialize(documents)
+    lake.report("event_files", set_aside=_set_unreadable_aside(lake, parsed))
+    return document_events(parsed)
 
 
 def parse_event_replies(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -200,17 +201,17 @@ def replace_silver_months(lake: Lake, documents: DataFrame, months: DateRange) -
 
 def load_conflict_days(lake: Lake, days: DateRange, load_time: datetime) -> None:
     """Upsert the gold rows of `days` into the fact in one commit. Days that the calendar lacks are skipped."""
-    calendar = lake.dim_date.read() if lake.dim_date.exists() else date_keys(lake.spark)
-    keys = calendar.select(F.col("full_date").alias("event_date"), "date_sk")
+    keys = known_dates(lake).select(F.col("full_date").alias("event_date"), "date_sk")
     gold = lake.gold_conflict.read(days)
     keyed = gold.join(per_day(keys), "event_date", "left").fillna(conflict.QUIET_TEXTS)
-    _, (found, loaded) = concurrently(
+    _, (found, loaded), stored = concurrently(
         lake.spark,
         lambda: enforce(gold, schemas.CONFLICT_DAILY_CONSTRAINTS),
         lambda: keyed.selectExpr("count(*)", "count(date_sk)").first(),
+        lambda: lake.conflict_fact.read().count(),
     )
     stamped_upsert = partial(upsert_with_audit, keys=["event_date"], load_time=load_time)
-    lake.conflict_fact.merge(keyed.dropna(subset="date_sk"), stamped_upsert, cache=False)
+    lake.conflict_fact.merge(keyed.dropna(subset="date_sk"), stamped_upsert, count_gate(loaded, stored), cache=False)
     lake.report("conflict_fact", days_loaded=loaded, days_skipped=found - loaded, days_absent=len(days) - found)
 
 
@@ -232,6 +233,11 @@ def refresh_events(lake: Lake, files: DataFrame, days: DateRange, run_time: date
     lake.report("event_refresh", run_time=run_time, first_date=days.first, last_date=days.last)
 
 
+def known_dates(lake: Lake) -> DataFrame:
+    """The `full_date` and `date_sk` of the lake's date dimension, or of the calendar if it has none."""
+    return lake.dim_date.read() if lake.dim_date.exists() else date_keys(lake.spark)
+
+
 def _set_unreadable_aside(lake: Lake, documents: DataFrame) -> dict[str, int]:
     return lake.set_aside("event_files", rejects(unreadable_documents(documents), "unreadable_file", "file_date"))
 

@@ -1,5 +1,7 @@
 """The oil jobs: land raw records, keep first Brent prints, and build the fact that the marts read."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 from functools import partial
 
@@ -8,21 +10,38 @@ from pyspark.sql import functions as F
 
 from marketwake import config, schemas
 from marketwake.functions.dates import date_key, utc_date
+from marketwake.functions.documents import parse_document
 from marketwake.operators import oil
-from marketwake.operators.merge import insert_if_absent
-from marketwake.operators.quality import enforce
+from marketwake.operators.merge import insert_if_absent, keep_newest
+from marketwake.operators.quality import count_gate, enforce, union_all
 from marketwake.operators.ranking import last_per_key
 from marketwake.operators.series import percent_changes
+from marketwake.periods import DateList
 from marketwake.sources.feeds import read_documents, read_feed
-from marketwake.sources.oil_responses import OIL_RECORD, oil_records, parse_responses, read_oil_records, typed_records
+from marketwake.sources.oil_responses import (
+    OIL_RECORDS,
+    oil_records,
+    parse_responses,
+    read_oil_records,
+    response_data,
+    typed_records,
+)
+from marketwake.storage.journal import Journal
 from marketwake.storage.lake import Lake, rejects
-from marketwake.workspace import cached, concurrently
+from marketwake.storage.table import Layout, Table
+from marketwake.workspace import cached, concurrently, materialize
+
+HANDLED_RESPONSES = Layout("response_id bigint, ingest_date date", ("response_id",), "ingest_date", "year")
+SNAPSHOT = ["desk", "ingest_date"]
+SNAPSHOT_VERSION = ["fetched_micros", "response_id"]
+FACT_KEY = ["date_sk", "oil_type"]
+RESPONSE_ORIGIN = ["desk", "fetched_at", "response_id"]
 
 
 def parse_oil_responses(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unnest the landed responses into typed records, and report the unusable responses."""
     lake = Lake(spark, output_dir)
-    parsed = parse_responses(_distinct_responses(spark, input_dir))
+    parsed = materialize(parse_responses(read_feed(spark, input_dir, "oil_responses").dropDuplicates(["response_id"])))
     lake.report("oil_responses", set_aside=lake.set_aside("oil_responses", _unusable(parsed)))
     return typed_records(parsed).select(
         "response_id", "record_pos", "fetched_at", "period", "product", "price_date", "price"
@@ -40,31 +59,14 @@ def latest_oil_observations(spark: SparkSession, input_dir: str, *, count: int =
     return oil.newest_observations(prices, count).select("product", "price_date", "recency", "price")
 
 
-def ingest_oil_snapshots(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, since: date | None = None
-) -> DataFrame:
+def ingest_oil_snapshots(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land each desk's last usable answer of a UTC day in bronze, with its records as they came.
 
-    Returns bronze, one row per record.
+    Only responses that no earlier run has handled are parsed. Returns bronze, one row per record.
     """
     lake = Lake(spark, output_dir)
-    responses = read_documents(spark, input_dir, "oil_responses")
-    if since:
-        responses = responses.where(F.col("fetched_at") >= config.run_time(since, 0))
-    with cached(parse_responses(responses, record_type="variant")) as parsed:
-        usable = parsed.where(F.col("records").isNotNull()).withColumn("ingest_date", utc_date("fetched_at"))
-        snapshots = last_per_key(usable, ["desk", "ingest_date"], ["fetched_at", "response_id"])
-        saved, set_aside, _ = concurrently(
-            spark,
-            lambda: snapshots.agg(F.sum(F.size("records"))).first()[0] or 0,
-            lambda: lake.set_aside("bronze_oil", _unusable(parsed)),
-            lambda: lake.bronze_oil.merge(snapshots),
-        )
-    lake.report("bronze_oil", records_saved=saved, set_aside=set_aside)
-
-    typed = F.transform("records", lambda record: record.try_cast(OIL_RECORD))
-    stored = lake.bronze_oil.read().withColumn("records", typed)
-    return typed_records(stored, ["desk", "ingest_date"]).drop("price_date")
+    land_responses(lake, read_feed(spark, input_dir, "oil_responses"))
+    return _bronze_records(lake.bronze_oil.read(), SNAPSHOT).drop("price_date")
 
 
 def load_brent_prices(
@@ -72,36 +74,133 @@ def load_brent_prices(
 ) -> DataFrame:
     """Keep the first Brent price that any run offered for each date; revisions are ignored.
 
-    It loads the responses from a lookback before the last load. An empty table first gets the older ones.
+    It loads every response that is not loaded yet, whatever its age. A late one adds its dates and changes no other.
     """
     lake = Lake(spark, output_dir)
-    responses = _distinct_responses(spark, input_dir)
-    previous = lake.last_report("brent_prices")
-    loaded_on = date.fromisoformat(previous["today"]) if previous else today
-    recent = F.col("fetched_at") >= config.run_time(loaded_on - timedelta(config.PRICE_LOOKBACK_DAYS), 0)
-    if not previous:
-        _insert_brent(lake, responses.where(~recent), today)
-    _insert_brent(lake, responses.where(recent), today)
+    for responses in _runs(read_feed(spark, input_dir, "oil_responses"), lake.brent_prices, today):
+        _insert_brent(lake, responses, today)
     return lake.brent_prices.read()
 
 
 def build_oil_fact(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the daily Brent and WTI prices that the marts read, the newest fetch winning."""
-    prices = oil.crude_prices(read_oil_records(spark, input_dir))
-    audit = partial(enforce, constraints=schemas.OIL_FACT_CONSTRAINTS)
-    return Lake(spark, output_dir).oil_fact.overwrite(prices.withColumn("date_sk", date_key("price_date")), audit)
+    """Rebuild the daily Brent and WTI prices that the marts read from all responses, the newest fetch winning."""
+    records = typed_records(parse_responses(read_documents(spark, input_dir, "oil_responses")), RESPONSE_ORIGIN)
+    with cached(_fact_rows(records)) as prices:
+        return _publish_fact(Lake(spark, output_dir), prices).select(*FACT_KEY, "price")
+
+
+def refresh_oil_fact(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, today: date = config.DEFAULT_TODAY
+) -> DataFrame:
+    """The daily oil chain: land new responses in bronze, and update the fact from the snapshots that changed.
+
+    Unlike in `build_oil_fact`, a response that a same-day rerun replaced counts for nothing. Returns the fact with the
+    snapshot that each price came from.
+    """
+    lake = Lake(spark, output_dir)
+    for responses in _runs(read_feed(spark, input_dir, "oil_responses"), lake.bronze_oil, today):
+        land_responses(lake, responses)
+        update_fact_from_bronze(lake)
+    return lake.oil_fact.read().select(*FACT_KEY, "price", "desk", utc_date("fetched_at").alias("ingest_date"))
+
+
+def land_responses(lake: Lake, responses: DataFrame) -> None:
+    """Merge the new responses into bronze. The later of two answers wins, in whichever order they arrive."""
+    with (
+        _new_responses(lake, "bronze_oil", responses) as new,
+        cached(parse_responses(new.withColumn("text", response_data("string")))) as parsed,
+    ):
+        usable = parsed.where(F.col("records").isNotNull()).select(
+            "desk",
+            utc_date("fetched_at").alias("ingest_date"),
+            "response_id",
+            F.unix_micros("fetched_at").alias("fetched_micros"),
+            F.size("records").alias("record_count"),
+            F.col("text").alias("records"),
+        )
+        snapshots = last_per_key(usable, SNAPSHOT, SNAPSHOT_VERSION)
+        newest = partial(keep_newest, keys=SNAPSHOT, version=SNAPSHOT_VERSION)
+        saved, set_aside, _ = concurrently(
+            lake.spark,
+            lambda: snapshots.agg(F.sum("record_count")).first()[0] or 0,
+            lambda: lake.set_aside("bronze_oil", _unusable(parsed.drop("text"))),
+            lambda: lake.bronze_oil.merge(snapshots.drop("record_count"), newest),
+        )
+        lake.report("bronze_oil", records_saved=saved, set_aside=set_aside)
+
+
+def update_fact_from_bronze(lake: Lake) -> None:
+    """Apply the bronze days that were rewritten since the last update.
+
+    The other days are read only if a replaced snapshot leaves a price that no later record takes over.
+    """
+    folders = lake.bronze_oil.partitions()
+    progress = Journal(lake.spark, f"{lake.root}/ledgers/oil_fact")
+    previous = progress.latest()
+    rewritten = folders.items() - (previous["bronze_folders"] if previous else {}).items()
+    days = DateList(date.fromisoformat(name.partition("=")[2]) for name, _ in rewritten)
+    stored, snapshots = lake.oil_fact.read(), lake.bronze_oil.read(days)
+
+    def best(*offers: DataFrame) -> DataFrame:
+        order = [*oil.publication_order(), "is_current"]
+        return materialize(last_per_key(union_all(offers), FACT_KEY, order))
+
+    def offers_of(bronze: DataFrame) -> DataFrame:
+        return _fact_rows(_bronze_records(bronze, RESPONSE_ORIGIN)).withColumn("is_current", F.lit(True))
+
+    # A stored price from a rewritten day is outdated unless bronze offers it again.
+    dated = stored.withColumn("ingest_date", utc_date("fetched_at"))
+    prices = best(dated.withColumn("is_current", ~days.covers("ingest_date")).drop("ingest_date"), offers_of(snapshots))
+    if not prices.where("NOT is_current").isEmpty():
+        prices = best(offers_of(lake.bronze_oil.read()))
+    _publish_fact(lake, prices)
+    progress.append({"bronze_folders": folders}, after=previous)
+    lake.report("oil_refresh", days_applied=len(days))
+
+
+def _runs(responses: DataFrame, target: Table, today: date) -> list[DataFrame]:
+    """A new table gets a backfill of the history before its first routine run, so that a stop loses less."""
+    history = F.col("fetched_at") < config.run_time(today - timedelta(config.PRICE_LOOKBACK_DAYS), 0)
+    return [responses] if target.exists() else [responses.where(history), responses]
+
+
+@contextmanager
+def _new_responses(lake: Lake, stage: str, responses: DataFrame) -> Iterator[DataFrame]:
+    """Each response that the stage has not handled, once. They count as handled when the block has ended well."""
+    ledger = lake.ledger(stage, HANDLED_RESPONSES)
+    delivered = responses.select("response_id", utc_date("fetched_at").alias("ingest_date")).distinct()
+    new = materialize(delivered.join(ledger.read(), "response_id", "left_anti"))
+    # The bound lets the scan skip the files that hold only older responses.
+    first_day = new.agg(F.min("ingest_date")).first()[0] or date.max
+    recent = responses.where(F.col("fetched_at") >= config.run_time(first_day, 0))
+    yield recent.join(new, "response_id", "left_semi").dropDuplicates(["response_id"])
+    ledger.merge(new, cache=False)
 
 
 def _insert_brent(lake: Lake, responses: DataFrame, today: date) -> None:
     first_wins = partial(insert_if_absent, keys=["price_date"], order=["fetched_at", "response_id", "record_pos"])
     stored = lake.brent_prices.read().count()
-    with cached(oil.brent_offers(oil_records(responses)).drop("period", "product")) as offers:
+    with (
+        _new_responses(lake, "brent_prices", responses) as new,
+        cached(oil.brent_offers(oil_records(new)).drop("period", "product")) as offers,
+    ):
         inserted = lake.brent_prices.merge(offers, first_wins).count() - stored
         lake.report("brent_prices", today=today, rows_offered=offers.count(), rows_inserted=inserted)
 
 
-def _distinct_responses(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_feed(spark, input_dir, "oil_responses").dropDuplicates(["response_id"])
+def _bronze_records(snapshots: DataFrame, carry: list[str]) -> DataFrame:
+    records, fetched_at = parse_document(F.col("records"), OIL_RECORDS), F.timestamp_micros("fetched_micros")
+    return typed_records(snapshots.withColumns({"records": records, "fetched_at": fetched_at}), carry)
+
+
+def _fact_rows(records: DataFrame) -> DataFrame:
+    prices = oil.crude_prices(records, [*RESPONSE_ORIGIN, "record_pos"])
+    return prices.withColumn("date_sk", date_key("price_date")).drop("price_date")
+
+
+def _publish_fact(lake: Lake, prices: DataFrame) -> DataFrame:
+    enforce(prices, schemas.OIL_FACT_CONSTRAINTS)
+    return lake.oil_fact.overwrite(prices, count_gate(prices.count()))
 
 
 def _unusable(parsed: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The price jobs: land snapshots, merge them into silver, key them as gold and load the fact."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -9,29 +9,42 @@ from pyspark.sql import functions as F
 
 from marketwake import config, schemas
 from marketwake.operators import prices
-from marketwake.operators.calendar import date_keys
-from marketwake.operators.quality import conform_for_load, enforce
-from marketwake.periods import CALENDAR, DateList, Mode, is_backfill, price_load_days
+from marketwake.operators.merge import keep_newest
+from marketwake.operators.quality import (
+    Constraints,
+    checked_counts,
+    conform_for_load,
+    count_gate,
+    enforce,
+    fail_for_symbols,
+)
+from marketwake.periods import CALENDAR, DateList, Mode, days_of, is_backfill, price_load_days
 from marketwake.sources.bronze import BronzeSource, price_files
 from marketwake.sources.feeds import read_feed
 from marketwake.sources.price_files import files_without_bars, parse_price_files, price_file_bars
 from marketwake.sources.unnest import unnest
 from marketwake.sources.vendor_bars import read_bars
 from marketwake.storage.lake import Lake, rejects
-from marketwake.workspace import cached, checkpoint, concurrently
+from marketwake.storage.table import Layout, Table
+from marketwake.workspace import cached, checkpoint, concurrently, materialize
 
 # The run date of the last full backfill, which is what a recovery replays unless it is told otherwise.
 LAST_FULL_BACKFILL = date(2026, 5, 3)
 
 SILVER_COLUMNS = [*prices.BAR_KEY, *prices.SILVER_VALUES, "log_return", "ingest_date"]
 
+NEWEST_SNAPSHOTS = Layout("symbol string, ingest_date date, fetch_id bigint", ("symbol",))
+MERGED_SNAPSHOTS = Layout(
+    "symbol string, ingest_date date, fetch_id bigint, rows_delivered bigint", ("ingest_date", "symbol"), "ingest_date"
+)
+
 
 def scan_price_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, source: BronzeSource = "feed"
 ) -> DataFrame:
     """Read all bronze price documents as typed bars, and report the unreadable and the empty ones."""
     lake = Lake(spark, output_dir)
-    documents = parse_price_files(price_files(lake, input_dir, source))
+    documents = materialize(parse_price_files(price_files(lake, input_dir, source)))
     lake.report("price_files", set_aside=lake.set_aside("price_files", _file_rejects(documents)))
     return price_file_bars(documents)
 
@@ -49,23 +62,23 @@ def ingest_price_snapshots(
     mode: Mode = "backfill",
     tickers: Sequence[str] | None = None,
     today: date = config.DEFAULT_TODAY,
+    strict: bool = False,
 ) -> DataFrame:
     """Land the vendor's bars as one bronze JSON document per symbol and run date.
 
     A routine run lands the fetches of the last seven days, a backfill all of them. Returns bronze, one row per bar.
+    A `strict` run ends with an error, after landing the rest, if one of `tickers` or else of the dimension has no bars.
     """
     lake = Lake(spark, output_dir)
     bars = _of_symbols(read_bars(spark, input_dir), tickers)
     if not is_backfill(mode):
         bars = bars.where(F.col("ingest_date") >= today - timedelta(config.PRICE_LOOKBACK_DAYS))
-    lake.bronze_prices.merge(prices.snapshot_envelopes(bars))
+    land_snapshots(lake, bars)
     landed = {row.symbol for row in bars.select("symbol").distinct().collect()} if tickers else set()
     lake.report("bronze_prices", mode=mode, symbols_without_bars=sorted(set(tickers or ()) - landed))
-
-    documents = lake.bronze_prices.read().select(*prices.SNAPSHOT, "meta.start_date", "meta.row_count", "rows")
-    return unnest(documents, "rows", "bar_pos", [*prices.SNAPSHOT, "start_date", "row_count"]).select(
-        *prices.SNAPSHOT, "bar_pos", "start_date", "row_count", F.col("date").alias("date_text"), *prices.VENDOR_VALUES
-    )
+    if strict:
+        fail_for_symbols(universe(lake, input_dir, tickers).subtract(bars.select("symbol").distinct()))
+    return bronze_rows(lake)
 
 
 def transform_price_files(
@@ -77,10 +90,12 @@ def transform_price_files(
     tickers: Sequence[str] | None = None,
     ingest_date: date | None = None,
     today: date = config.DEFAULT_TODAY,
+    strict: bool = False,
 ) -> DataFrame:
     """Turn each symbol's newest bronze file, or that of a pinned `ingest_date`, into silver and gold rows.
 
-    A symbol whose file is missing or broken is set aside and does not stop the others. Returns gold.
+    A symbol whose file is missing or broken is set aside and does not stop the others. A `strict` run then ends with
+    an error if any symbol did not reach gold. Returns gold.
     """
     lake = Lake(spark, output_dir)
     run_time = config.run_time(today, config.PRICE_RUN_HOUR)
@@ -88,11 +103,14 @@ def transform_price_files(
     candidates = files.where(F.col("ingest_date") == ingest_date) if ingest_date else files
     with cached(parse_price_files(prices.latest_snapshot(candidates))) as documents:
         silver, failed = store_documents(lake, documents, run_time, last_write_wins=ingest_date is not None)
-    publish_gold(lake, silver, instruments(lake, input_dir), run_time)
+    gold = publish_gold(lake, silver, instruments(lake, input_dir), run_time)
     if tickers or ingest_date:
         missing = _symbols_without_snapshot(files, candidates, tickers, ingest_date or today)
         failed |= lake.set_aside("silver_prices", missing)
     lake.report("silver_prices", run_time=run_time, set_aside=failed)
+    if strict:
+        asked = universe(lake, input_dir, tickers) if tickers else files.select("symbol")
+        fail_for_symbols(asked.subtract(gold.select("symbol")))
     return lake.gold_prices.read().drop("ingest_date", "ingest_timestamp", "source")
 
 
@@ -102,22 +120,19 @@ def refresh_silver_prices(
     output_dir: str | None = None,
     *,
     today: date = config.DEFAULT_TODAY,
-    since: date | None = None,
     keep_boundary_return: bool = True,
 ) -> DataFrame:
     """Bring silver up to date with the overlapping snapshots, revised bars replacing stored ones.
 
-    It merges the snapshots from a lookback before the last refresh, or from `since`. A lake that has never been
-    refreshed first gets a backfill of the older ones.
+    It merges every snapshot that is new or has changed since the last refresh, whatever its date, so the result does
+    not depend on how deliveries fall into runs. A lake without silver first gets a backfill of the older snapshots.
     """
     lake = Lake(spark, output_dir)
     bars = read_bars(spark, input_dir)
-    previous = lake.last_report("silver_refresh")
-    refreshed_on = date.fromisoformat(previous["today"]) if previous else today
-    recent = F.col("ingest_date") >= (since or refreshed_on - timedelta(config.PRICE_LOOKBACK_DAYS))
-    if not previous:
-        store_snapshots(lake, bars.where(~recent), today, keep_boundary_return)
-    store_snapshots(lake, bars.where(recent), today, keep_boundary_return)
+    if not lake.silver_prices.exists():
+        history = bars.where(F.col("ingest_date") < today - timedelta(config.PRICE_LOOKBACK_DAYS))
+        store_snapshots(lake, input_dir, history, today, keep_boundary_return)
+    store_snapshots(lake, input_dir, bars, today, keep_boundary_return)
     return lake.silver_prices.read().select(*SILVER_COLUMNS)
 
 
@@ -135,7 +150,7 @@ def replay_pinned_snapshot(
     run_time = config.run_time(today, config.PRICE_RUN_HOUR)
     bars = read_bars(spark, input_dir)
     if not lake.silver_prices.exists():
-        store_snapshots(lake, bars, today)
+        store_snapshots(lake, input_dir, bars, today)
     pinned = _of_symbols(bars, tickers).where(F.col("ingest_date") == ingest_date)
     merge_into_silver(lake, prices.silver_history(pinned), run_time, last_write_wins=True)
     missing = _symbols_without_snapshot(bars, pinned, tickers, ingest_date)
@@ -198,15 +213,67 @@ def load_price_fact(
     return load_price_dates(spark, input_dir, output_dir, backfill=True, today=today)
 
 
-def store_snapshots(lake: Lake, bars: DataFrame, today: date, keep_boundary_return: bool = True) -> None:
-    """One silver run over vendor bars. It rewrites the months they touch and sets undated ones aside."""
-    run_time = config.run_time(today, config.PRICE_RUN_HOUR)
-    undated = bars.where(F.col("trade_date").isNull()).drop("date_text")
-    set_aside, _ = concurrently(
-        lake.spark,
-        lambda: lake.set_aside("silver_prices", rejects(undated, "invalid_date", "ingest_date")),
-        lambda: merge_into_silver(lake, prices.silver_history(bars, keep_boundary_return), run_time),
+def land_snapshots(lake: Lake, bars: DataFrame) -> None:
+    """Write the bars' snapshots to bronze, and note each symbol's newest, so that finding it needs no scan."""
+    lake.bronze_prices.merge(prices.snapshot_envelopes(bars))
+    newest = partial(keep_newest, keys=["symbol"], version=["ingest_date", "fetch_id"])
+    newest_snapshots(lake).merge(prices.delivered_snapshots(bars).drop("rows_delivered"), newest, cache=False)
+
+
+def newest_snapshots(lake: Lake) -> Table:
+    return lake.ledger("bronze_prices", NEWEST_SNAPSHOTS)
+
+
+def bronze_rows(lake: Lake) -> DataFrame:
+    """The bronze documents, one row per bar."""
+    documents = lake.bronze_prices.read().select(*prices.SNAPSHOT, "meta.start_date", "meta.row_count", "rows")
+    return unnest(documents, "rows", "bar_pos", [*prices.SNAPSHOT, "start_date", "row_count"]).select(
+        *prices.SNAPSHOT, "bar_pos", "start_date", "row_count", F.col("date").alias("date_text"), *prices.VENDOR_VALUES
     )
+
+
+def store_snapshots(
+    lake: Lake, input_dir: str, bars: DataFrame, today: date, keep_boundary_return: bool = True
+) -> None:
+    """One silver run over those snapshots of `bars` that are not merged yet as they now stand."""
+    ledger = lake.ledger("silver_prices", MERGED_SNAPSHOTS)
+    delivered = prices.delivered_snapshots(bars)
+    changed = materialize(delivered.join(ledger.read(), delivered.columns, "left_anti"))
+    new_bars = bars
+    if ledger.exists():
+        new_bars = bars.where(days_of(changed, "ingest_date").covers("ingest_date"))
+        new_bars = new_bars.join(changed, prices.SNAPSHOT, "left_semi").select(*bars.columns)
+    merge_snapshots(lake, input_dir, changed, new_bars, lambda: bars, today, keep_boundary_return)
+    ledger.merge(changed, cache=False)
+
+
+def merge_snapshots(
+    lake: Lake,
+    input_dir: str,
+    snapshots: DataFrame,
+    bars: DataFrame,
+    all_bars: Callable[[], DataFrame],
+    today: date,
+    keep_boundary_return: bool = True,
+) -> None:
+    """Merge the `bars` of some `snapshots` into the silver months they touch, and set the undated ones aside.
+
+    A rerun replaces the earlier fetch whole. So what silver holds from such a fetch is first folded anew from
+    `all_bars`, and a bar that only that fetch had is removed from every layer.
+    """
+    run_time = config.run_time(today, config.PRICE_RUN_HOUR)
+
+    def merge() -> None:
+        superseded = prices.superseded_bars(lake.silver_prices.read(), snapshots)
+        if not superseded.isEmpty():
+            keys = materialize(superseded)
+            of_symbols = all_bars().join(keys.select("symbol").distinct(), "symbol", "left_semi")
+            refolded = prices.silver_history(of_symbols, keep_boundary_return).join(keys, prices.BAR_KEY, "left_semi")
+            _replace_bars(lake, input_dir, keys, materialize(prices.stamp(refolded, run_time)))
+        merge_into_silver(lake, prices.silver_history(bars, keep_boundary_return), run_time)
+
+    undated = rejects(bars.where(F.col("trade_date").isNull()).drop("date_text"), "invalid_date", "ingest_date")
+    set_aside, _ = concurrently(lake.spark, lambda: lake.set_aside("silver_prices", undated), merge)
     lake.report("silver_refresh", today=today, set_aside=set_aside)
 
 
@@ -255,17 +322,19 @@ def load_fact(lake: Lake, gold: DataFrame, dim_ticker: DataFrame, requested: Dat
     rows = conform_for_load(gold, lake.price_fact.schema, constraints.defaults)
     outside = ~CALENDAR.covers("trade_date")
     loadable = rows.where(~outside | F.col("trade_date").isNull())
-    _, found = concurrently(
+    # A row rule ties date_sk to trade_date, so every row inside the calendar has a valid date key.
+    _, found, stored = concurrently(
         lake.spark,
-        lambda: enforce(loadable, constraints, parents={"ticker_sk": dim_ticker, "date_sk": date_keys(lake.spark)}),
-        lambda: dict(rows.groupBy("trade_date").count().collect()),
+        lambda: enforce(loadable, Constraints(unique=constraints.unique), parents={"ticker_sk": dim_ticker}),
+        lambda: checked_counts(rows, constraints.row_rules, "trade_date"),
+        lambda: lake.price_fact.read().count(),
     )
+    loaded = {day: count for day, count in found.items() if CALENDAR.first <= day <= CALENDAR.last}
     concurrently(
         lake.spark,
         lambda: lake.set_aside("price_fact", rejects(rows.where(outside), "outside_calendar", "trade_date")),
-        lambda: lake.price_fact.merge(loadable, cache=False),
+        lambda: lake.price_fact.merge(loadable, audit=count_gate(sum(loaded.values()), stored), cache=False),
     )
-    loaded = {day: count for day, count in found.items() if CALENDAR.first <= day <= CALENDAR.last}
     lake.report(
         "price_fact",
         dates_attempted=len(found if requested is None else requested),
@@ -281,6 +350,25 @@ def instruments(lake: Lake, input_dir: str) -> DataFrame:
     return lake.dim_ticker.read() if lake.dim_ticker.exists() else read_feed(lake.spark, input_dir, "dim_ticker")
 
 
+def universe(lake: Lake, input_dir: str, tickers: Sequence[str] | None) -> DataFrame:
+    """Each `symbol` of the list once; without a list, each of the dimension."""
+    if tickers:
+        return lake.spark.range(1).select(F.explode(F.lit(sorted(set(tickers)))).alias("symbol"))
+    return instruments(lake, input_dir).select(F.col("ticker").alias("symbol")).distinct()
+
+
+def _replace_bars(lake: Lake, input_dir: str, keys: DataFrame, replacements: DataFrame) -> None:
+    """Silver comes last, so that a run that is stopped halfway finds the same work again."""
+    if lake.gold_prices.exists():
+        vanished = keys.join(replacements, prices.BAR_KEY, "left_anti")
+        keyed = prices.with_price_keys(vanished, instruments(lake, input_dir).select("ticker", "ticker_sk"))
+        for table in filter(Table.exists, (lake.price_fact, lake.gold_prices)):
+            table.merge(keyed, lambda stored, gone: stored.join(gone, "price_sk", "left_anti"))
+    lake.silver_prices.merge(
+        keys, lambda stored, _: stored.join(keys, prices.BAR_KEY, "left_anti").unionByName(replacements), cache=False
+    )
+
+
 def _file_rejects(documents: DataFrame) -> DataFrame:
     return rejects(files_without_bars(documents), F.col("problem"), "ingest_date")
 

@@ -68,17 +68,14 @@ def _stages(lake: Lake, input_dir: str, today: date) -> dict[str, Callable[[], o
         dimensions.build_dim_date(*job)
         dimensions.load_dim_date(*job)
 
-    def dim_ticker() -> None:
-        lake.dim_ticker.overwrite(prices.instruments(lake, input_dir), dimensions.audit_dim_ticker)
-
     def conflict_fact() -> None:
         events.build_conflict_daily(*job, today=today)
         events.load_conflict_days(lake, event_history(today), config.run_time(today, config.EVENT_LOAD_HOUR))
 
     return {
         "dim_date": dim_date,
-        "dim_ticker": dim_ticker,
-        "silver_prices": lambda: prices.store_snapshots(lake, read_bars(lake.spark, input_dir), today),
+        "dim_ticker": lambda: dimensions.follow_ticker_feed(lake, input_dir),
+        "silver_prices": lambda: prices.store_snapshots(lake, input_dir, read_bars(lake.spark, input_dir), today),
         "gold_prices": lambda: prices.build_gold_prices(*job, today=today),
         "price_fact": lambda: prices.load_price_fact(*job, today=today),
         "oil_fact": lambda: oil.build_oil_fact(*job),

@@ -1,5 +1,7 @@
 """Columns and constraints of the bronze, silver, gold and warehouse tables."""
 
+from dataclasses import replace
+
 from marketwake import config
 from marketwake.operators.quality import Constraints
 
@@ -9,7 +11,8 @@ BRONZE_PRICES = """
     rows array<struct<date string, open double, high double, low double, close double, adj_close double,
                       volume bigint, dividends double, stock_splits double>>"""
 
-BRONZE_OIL = "desk string, ingest_date date, response_id bigint, records array<variant>"
+# `records` is the JSON text of the response's list.
+BRONZE_OIL = "desk string, ingest_date date, response_id bigint, fetched_micros bigint, records string"
 
 BRONZE_EVENTS = """
     desk string, event_date date, reply_id bigint, fetched_micros bigint, event_count bigint,
@@ -44,7 +47,14 @@ CONFLICT_DAILY = """
 
 CONFLICT_FACT = f"date_sk int, {CONFLICT_DAILY}, ingest_timestamp timestamp"
 
-OIL_FACT = "date_sk int, oil_type string, price decimal(18,6)"
+EVENT_FACT = """
+    event_sk bigint, date_sk int, event_date date, event_summary string, event_category string, category_sk tinyint,
+    severity tinyint, date_confidence string, location string, report_count bigint, desk_count bigint"""
+
+# The columns after the price name the record that gave it.
+OIL_FACT = """
+    date_sk int, oil_type string, price decimal(18,6), desk string, fetched_at timestamp, response_id bigint,
+    record_pos int"""
 
 BRENT_PRICES = "price_date date, price decimal(18,6), response_id bigint"
 
@@ -75,6 +85,11 @@ CONFLICT_DAILY_CONSTRAINTS = Constraints(
     unique=[["event_date"]], required=["event_date", "event_count", "max_severity", "has_conflict", "hormuz_flag"]
 )
 
+EVENT_FACT_CONSTRAINTS = Constraints(
+    unique=[["event_sk"], ["event_date", "event_summary"]],
+    required=["event_sk", "date_sk", "event_date", "event_summary"],
+)
+
 OIL_FACT_CONSTRAINTS = Constraints(unique=[["date_sk", "oil_type"]], required=["date_sk", "oil_type"])
 
 DIM_DATE_CONSTRAINTS = Constraints(
@@ -94,3 +109,7 @@ DIM_TICKER_CONSTRAINTS = Constraints(
     required=["ticker_sk", "ticker", "is_benchmark", "valid_from"],
     defaults={"is_benchmark": False},
 )
+
+# The hand-kept list may repeat a version, which is only reported. No fact is built on a dimension that does.
+TICKER_VERSION = ["ticker", "valid_from"]
+VERSIONED_TICKER_CONSTRAINTS = replace(DIM_TICKER_CONSTRAINTS, unique=[["ticker_sk"], TICKER_VERSION])

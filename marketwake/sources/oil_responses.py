@@ -10,19 +10,20 @@ from marketwake.functions.documents import json_number, json_string, parse_docum
 from marketwake.sources.feeds import read_documents
 from marketwake.sources.unnest import unnest
 
-OIL_RECORD = "struct<period string, product string, value variant>"
+OIL_RECORDS = "array<struct<period string, product string, value variant>>"
 
 
-def parse_responses(responses: DataFrame, record_type: str = OIL_RECORD) -> DataFrame:
-    """Replace `body` by its `records`; null if the call failed or the body holds no list of them.
-
-    With `record_type` 'variant' the records keep all their fields.
-    """
-    document = parse_document(F.col("body"), f"struct<response struct<data array<{record_type}>>>")
-    records = F.when(F.col("http_status") == 200, document["response"]["data"])
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Replace `body` by its `records`; null if the call failed or the body holds no list of them."""
+    records = F.when(F.col("http_status") == 200, response_data(OIL_RECORDS))
     return responses.withColumn("records", records).drop("body")
 
 
+def response_data(data_type: str) -> Column:
+    """The list in a response's `body` as the given type. As a string, it is the JSON text with all its fields."""
+    return parse_document(F.col("body"), f"struct<response struct<data {data_type}>>")["response"]["data"]
+
+
 def typed_records(parsed: DataFrame, carry: Sequence[str] = ("response_id", "fetched_at")) -> DataFrame:
     """One row per element of `records`, with its `price_date` and `price` where they are valid."""
     records = unnest(parsed, "records", "record_pos", carry)

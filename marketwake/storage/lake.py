@@ -60,12 +60,19 @@ class Lake:
         self.dim_ticker = self.table("warehouse/dim_ticker", tickers)
         self.price_fact = self.table("warehouse/price_fact", keyed_prices)
         self.conflict_fact = self.table("warehouse/conflict_fact", replace(conflict_days, schema=schemas.CONFLICT_FACT))
+        self.event_fact = self.table(
+            "warehouse/event_fact", Layout(schemas.EVENT_FACT, ("event_date", "event_summary"), "event_date")
+        )
         self.oil_fact = self.table("warehouse/oil_fact", Layout(schemas.OIL_FACT, ("date_sk", "oil_type")))
         self.brent_prices = self.table("warehouse/brent_prices", Layout(schemas.BRENT_PRICES, ("price_date",)))
 
     def table(self, name: str, layout: Layout) -> Table:
         return Table(self.spark, f"{self.root}/{name}", layout)
 
+    def ledger(self, stage: str, layout: Layout) -> Table:
+        """The units of input that a stage has finished. It takes all others next time, however late they came."""
+        return self.table(f"ledgers/{stage}", layout)
+
     def quarantine(self, stage: str) -> Table:
         return self.table(f"quarantine/{stage}", Layout(schemas.QUARANTINE, ("day", "reason", "record"), "day", "year"))
 

@@ -16,6 +16,7 @@ from marketwake.sources.oil_responses import read_oil_records
 from marketwake.sources.vendor_bars import read_bars
 from marketwake.storage.journal import glob
 from marketwake.storage.lake import Lake
+from marketwake.storage.table import Table
 
 
 class Warehouse(ABC):
@@ -72,32 +73,41 @@ class Warehouse(ABC):
 
 
 class StoredWarehouse(Warehouse):
+    """Reading a table that was never built is an error, since joining it as empty would give a wrong answer."""
+
     def __init__(self, lake: Lake):
         self.lake = lake
 
     def dim_date(self) -> DataFrame:
-        return self.lake.dim_date.read()
+        return self._read(self.lake.dim_date)
 
     def dim_ticker(self) -> DataFrame:
-        return self.lake.dim_ticker.read()
+        return self._read(self.lake.dim_ticker)
 
     def silver_prices(self) -> DataFrame:
-        return self.lake.silver_prices.read()
+        return self._read(self.lake.silver_prices)
 
     def gold_prices(self) -> DataFrame:
-        return self.lake.gold_prices.read()
+        return self._read(self.lake.gold_prices)
 
     def bars(self) -> DataFrame:
-        return marts.star_join(self.lake.price_fact.read(), self.dim_ticker())
+        return marts.star_join(self._read(self.lake.price_fact), self.dim_ticker())
 
     def oil_prices(self) -> DataFrame:
-        return self.lake.oil_fact.read().withColumn("price_date", date_from_key(F.col("date_sk"))).drop("date_sk")
+        price_date = date_from_key(F.col("date_sk")).alias("price_date")
+        return self._read(self.lake.oil_fact).select(price_date, "oil_type", "price")
 
     def conflict_days(self) -> DataFrame:
-        return self.lake.gold_conflict.read()
+        return self._read(self.lake.gold_conflict)
 
     def conflict_fact(self) -> DataFrame:
-        return self.lake.conflict_fact.read()
+        return self._read(self.lake.conflict_fact)
+
+    @staticmethod
+    def _read(table: Table) -> DataFrame:
+        if not table.exists():
+            raise FileNotFoundError(f"{table.path} has not been built; run rebuild_warehouse on this lake")
+        return table.read()
 
 
 class DerivedWarehouse(Warehouse):

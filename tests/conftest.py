@@ -19,7 +19,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample():
-    return Dataset(str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"))
+    folder = os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01")
+    return Dataset(str(Path(folder) / "sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -1,8 +1,10 @@
 from datetime import UTC, datetime
 
+import pytest
+
 from marketwake.cli import build_parser, main
 from marketwake.plans import prices
-from tests.builders import at, day, news, tuples
+from tests.builders import at, day, instrument, news, price_file, tuples
 
 
 def test_options_follow_the_jobs_signature():
@@ -22,3 +24,12 @@ def test_a_job_runs_into_its_lake_and_saves_its_result(spark, feeds, lake, tmp_p
     main(["build_conflict_daily", feeds.dir, *options])
     assert tuples(spark.read.parquet(result), "count(*)", "sum(event_count)") == [(14, 1)]
     assert lake.gold_conflict.exists()
+
+
+def test_a_strict_run_publishes_the_good_symbols_and_then_exits_with_an_error(spark, feeds, lake):
+    feeds.deliver("dim_ticker", [instrument(1, "AAA"), instrument(2, "BBB")])
+    good, empty = price_file(1, "AAA", "2025-01-16", {"2025-01-15": 10.0}), price_file(2, "BBB", "2025-01-16", {})
+    feeds.deliver("price_files", [good, empty])
+    with pytest.raises(SystemExit, match="failed: BBB$"):
+        main(["transform_price_files", feeds.dir, "--output-dir", lake.root, "--strict"])
+    assert tuples(lake.gold_prices.read(), "ticker_sk") == [(1,)]

@@ -12,14 +12,15 @@ def test_a_rerun_replaces_only_its_desk_and_a_failed_call_nothing(spark, feeds,
     morning = [oil_response(n, "2025-01-03 08:00", brent((2, "NA")), desk) for n, desk in enumerate("ab")]
     feeds.deliver("oil_responses", morning)
     oil.ingest_oil_snapshots(spark, feeds.dir, lake.root)
+    assert lake.last_report("bronze_oil")["records_saved"] == 2
     feeds.deliver("oil_responses", [oil_response(3, "2025-01-03 23:59", [], "a")])
     feeds.deliver("oil_responses", [oil_response(4, "2025-01-03 23:59", [], "b", http_status=500)])
     assert tuples(oil.ingest_oil_snapshots(spark, feeds.dir, lake.root), "desk", "price") == [("b", None)]
 
-    [(stored,)] = tuples(lake.bronze_oil.read().where("desk = 'b'"), "to_json(records[0])")
-    assert json.loads(stored) == {"period": "2025-01-02", "product": "EPCBRENT", "units": "$/BBL", "value": "NA"}
+    [(stored,)] = tuples(lake.bronze_oil.read().where("desk = 'b'"), "records")
+    assert json.loads(stored) == [{"period": "2025-01-02", "product": "EPCBRENT", "units": "$/BBL", "value": "NA"}]
     report = lake.last_report("bronze_oil")
-    assert (report["records_saved"], report["set_aside"]) == (1, {"failed_call": 1})
+    assert (report["records_saved"], report["set_aside"]) == (0, {"failed_call": 1})
 
 
 def test_a_stored_brent_price_is_never_revised(spark, feeds, lake):
@@ -30,3 +31,34 @@ def test_a_stored_brent_price_is_never_revised(spark, feeds, lake):
     assert tuples(stored, "day(price_date)", "price", "response_id") == [(2, 71, 1), (3, None, 1), (6, 75, 2)]
     report = lake.last_report("brent_prices")
     assert (report["rows_offered"], report["rows_inserted"]) == (3, 1)
+
+
+def test_a_response_that_comes_weeks_late_is_loaded_once(spark, feeds, lake):
+    feeds.deliver("oil_responses", [oil_response(2, "2025-01-31", brent((30, "75")))])
+    oil.load_brent_prices(spark, feeds.dir, lake.root, today=day("2025-02-01"))
+    feeds.deliver("oil_responses", [oil_response(1, "2025-01-10", brent((9, "70")))] * 2)
+    for offered in (1, 0):
+        stored = oil.load_brent_prices(spark, feeds.dir, lake.root, today=day("2025-02-02"))
+        assert tuples(stored, "day(price_date)", "price") == [(9, 70), (30, 75)]
+        assert lake.last_report("brent_prices")["rows_offered"] == offered
+
+
+def test_a_repeated_json_key_does_not_cost_the_response(spark, feeds, lake):
+    *head, body = oil_response(1, "2025-01-03", brent((2, "71")))
+    feeds.deliver("oil_responses", [(*head, body.replace('"units"', '"units": "x", "units"'))])
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    assert tuples(oil.ingest_oil_snapshots(spark, feeds.dir, lake.root), "price") == [(71,)]
+
+
+def test_the_fact_follows_bronze_through_reruns_and_late_responses(spark, feeds, lake):
+    def fact_after(*responses):
+        feeds.deliver("oil_responses", responses)
+        return tuples(oil.refresh_oil_fact(spark, feeds.dir, lake.root), "date_sk % 100", "price", "day(ingest_date)")
+
+    first = oil_response(1, "2025-01-04", brent((2, 70), (3, 71)))
+    morning = oil_response(3, "2025-01-07 08:00", brent((2, 80), (3, 81), (6, 82)))
+    assert fact_after(first, morning) == [(2, 80, 7), (3, 81, 7), (6, 82, 7)]
+    assert fact_after(oil_response(4, "2025-01-07 20:00", brent((3, None)))) == [(2, 70, 4), (3, None, 7)]
+    late = [oil_response(2, "2025-01-07 06:00", brent((6, 1))), oil_response(0, "2025-01-02", brent((1, 69), (2, 1)))]
+    assert fact_after(morning, *late) == [(1, 69, 2), (2, 70, 4), (3, None, 7)]
+    assert lake.last_report("bronze_oil")["records_saved"] == 3

@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from marketwake.operators import prices as operators
-from marketwake.operators.quality import QualityError
+from marketwake.operators.quality import FailedSymbols, QualityError
 from marketwake.plans import prices
 from marketwake.sources.vendor_bars import normalize_bars
 from tests.builders import at, day, fetch, frame, instrument, price_file, tuples
@@ -112,3 +112,59 @@ def test_a_load_takes_only_its_dates_and_stops_before_writing_on_a_violation(spa
     with pytest.raises(QualityError, match="FOREIGN KEY"):
         prices.load_fact(lake, lake.gold_prices.read(), frame(spark, "dim_ticker", [instrument(2, "BBB")]))
     assert tuples(lake.price_fact.read(), "date_sk") == [(20250115,)]
+
+
+def test_a_load_overwrites_a_stale_fact_row_nulls_included(spark, feeds, lake):
+    feeds.deliver("dim_ticker", [instrument(1, "AAA")])
+    feeds.deliver("price_bars", OLDER)
+    prices.load_price_fact(spark, feeds.dir, lake.root)
+    feeds.deliver("price_bars", fetch(2, "AAA", "2025-01-17", {"2025-01-14": 1.0, "2025-01-15": None}))
+    prices.build_gold_prices(spark, feeds.dir, lake.root)
+    fact = prices.load_price_dates(spark, feeds.dir, lake.root, trade_date=day("2025-01-15"))
+    assert closes_and_returns(fact) == [(14, 102, None), (15, None, None), (16, 104, Decimal("0.02927038"))]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 2, 1, 0)])
+def test_any_split_of_late_snapshots_and_reruns_gives_the_silver_of_one_run(spark, feeds, lake, order):
+    rerun = fetch(7, "AAA", "2025-01-17", {"2025-01-16": 60.0, "2025-01-17": 61.0})
+    deliveries = [NEWER, OLDER + rerun[1:], fetch(3, "BBB", "2024-12-31", {"2024-12-30": 5.0}), rerun[:1] + NEWER]
+    for number in order:
+        feeds.deliver("price_bars", deliveries[number])
+        silver = prices.refresh_silver_prices(spark, feeds.dir, lake.root, today=day("2025-03-01"))
+    assert tuples(silver) == tuples(history(spark, sum(deliveries, [])), *silver.columns)
+    assert [close for _, close, _ in closes_and_returns(silver)] == [102, 101, 60, 61, 5]
+
+
+def test_a_rerun_in_a_later_refresh_withdraws_its_lost_bar_from_every_layer(spark, feeds, lake):
+    feeds.deliver("dim_ticker", [instrument(1, "AAA")])
+    feeds.deliver("price_bars", fetch(1, "AAA", "2025-02-16", {"2025-02-14": 999.0, "2025-02-15": 100.0}) + OLDER[:1])
+    for job in (prices.refresh_silver_prices, prices.load_price_fact):
+        job(spark, feeds.dir, lake.root)
+    january = lake.silver_prices.partitions()["year=2025/month=01"]
+    feeds.deliver("price_bars", fetch(2, "AAA", "2025-02-16", {"2025-02-15": 101.0}))
+    silver = prices.refresh_silver_prices(spark, feeds.dir, lake.root)
+    assert closes_and_returns(silver) == [(14, 102, None), (15, 101, None)]
+    assert lake.silver_prices.partitions()["year=2025/month=01"] == january
+    for table in (lake.gold_prices, lake.price_fact):
+        assert tuples(table.read(), "date_sk") == [(20250114,), (20250215,)]
+
+    settled = lake.silver_prices.partitions()
+    prices.refresh_silver_prices(spark, feeds.dir, lake.root)
+    assert lake.silver_prices.partitions() == settled
+
+
+def test_a_strict_ingest_fails_after_landing_the_rest(spark, feeds, lake):
+    feeds.deliver("dim_ticker", [instrument(n, "AAA" if n == 0 else f"T{n:02d}") for n in range(24)])
+    feeds.deliver("price_bars", OLDER)
+    with pytest.raises(FailedSymbols, match="T01, .*T20 and 3 more"):
+        prices.ingest_price_snapshots(spark, feeds.dir, lake.root, strict=True)
+    assert lake.bronze_prices.read().count() == 1
+
+
+def test_a_late_snapshot_that_brings_only_a_return_reaches_a_routine_gold_run(spark, feeds, lake):
+    feeds.deliver("dim_ticker", [instrument(1, "AAA")])
+    for bars, run_date in ((NEWER, 17), (OLDER, 20)):
+        prices.merge_into_silver(lake, history(spark, bars), at(f"2025-01-{run_date} 12:00"))
+        today = day(f"2025-01-{run_date + 1}")
+        gold = prices.build_gold_prices(spark, feeds.dir, lake.root, mode="routine", today=today)
+    assert closes_and_returns(gold)[1] == (15, 50, RETURN_ON_15TH)

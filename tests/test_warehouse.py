@@ -5,9 +5,11 @@ from decimal import Decimal
 import pytest
 
 from marketwake.analysis.price_history import monthly_bars
-from marketwake.plans import marts, prices, rebuild
+from marketwake.operators.quality import QualityError
+from marketwake.plans import dimensions, marts, prices, rebuild
 from marketwake.storage.lake import Lake
-from tests.builders import Feeds, day, fetch, instrument, news, oil_response, tuples
+from marketwake.storage.table import Table
+from tests.builders import Feeds, at, day, fetch, instrument, news, oil_response, tuples
 
 TODAY = day("2025-01-20")
 WEEK = [f"2025-01-{n}" for n in range(13, 18)]
@@ -109,3 +111,43 @@ def test_category_impact_counts_a_day_toward_its_top_category(spark, source):
 def test_analyses_read_either_source(spark, source):
     found = tuples(monthly_bars(spark, source), "open", "close", "month_return", "max_drawdown")
     assert found == [decimals("5 5 0 0"), decimals("100 103 0.0295588 0.0098523")]
+
+
+def test_a_new_ticker_reaches_the_marts_with_the_next_rebuild(spark, feeds, lake):
+    for key, (ticker, today) in enumerate([("AAA", "2025-01-20"), ("BBB", "2025-01-21")], 1):
+        feeds.deliver("dim_ticker", [instrument(key, ticker)])
+        feeds.deliver("price_bars", fetch(key, ticker, "2025-01-18", {WEEK[0]: 1.0}))
+        rebuild.rebuild_warehouse(spark, feeds.dir, lake.root, today=day(today))
+    assert tuples(spark.table("mart_daily_signals"), "ticker") == [("AAA",), ("BBB",)]
+
+
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [(instrument(2, "CCC"), "under these keys of the feed: 2"), (instrument(8, "AAA"), "valid_from.: AAA")],
+)
+def test_the_feed_keeps_the_lakes_versions_and_may_not_clash_with_them(spark, feeds, lake, line, complaint):
+    feeds.deliver("dim_ticker", [instrument(1, "AAA")])
+    change = {"change_id": 1, "ticker": "AAA", "change_kind": "set", "company_name": "Renamed"}
+    feeds.deliver("ticker_changes", [{**change, "changed_at": at("2025-02-01"), "received_at": at("2025-02-01")}])
+    dimensions.apply_ticker_changes(spark, feeds.dir, lake.root)
+    feeds.deliver("dim_ticker", [instrument(7, "BBB")])
+    dimensions.follow_ticker_feed(lake, feeds.dir)
+    feeds.deliver("dim_ticker", [line])
+    with pytest.raises(QualityError, match=complaint):
+        dimensions.follow_ticker_feed(lake, feeds.dir)
+    assert tuples(lake.dim_ticker.read(), "ticker_sk", "valid_to") == [(1, at("2025-02-01")), (2, None), (7, None)]
+
+
+def test_a_write_that_loses_rows_is_not_published(spark, week, lake, monkeypatch):
+    prices.build_gold_prices(spark, week, lake.root)
+    write = Table._write
+    monkeypatch.setattr(Table, "_write", lambda table, rows, *where: write(table, rows.limit(3), *where))
+    with pytest.raises(QualityError, match="found 3 written rows, expected 7"):
+        prices.load_price_fact(spark, week, lake.root)
+    assert not lake.price_fact.exists()
+
+
+def test_a_mart_names_the_table_that_a_partly_built_lake_lacks(spark, week, lake):
+    prices.load_price_fact(spark, week, lake.root)
+    with pytest.raises(FileNotFoundError, match="dim_ticker"):
+        marts.mart_daily_signals(spark, lake.root)
