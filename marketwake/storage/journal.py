@@ -14,11 +14,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
-def file_size(spark: SparkSession, location: str) -> int | None:
-    """The file's length in bytes; None for a folder."""
+def file_version(spark: SparkSession, location: str) -> dict[str, int] | None:
+    """The file's `size` in bytes and the time at which it was last `modified`; None for a folder."""
     file_system, path = _resolve(spark, location)
     status = file_system.getFileStatus(path)
-    return None if status.isDirectory() else status.getLen()
+    return None if status.isDirectory() else {"size": status.getLen(), "modified": status.getModificationTime()}
 
 
 class Journal:

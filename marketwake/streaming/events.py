@@ -1,28 +1,24 @@
 """Streams over the event feeds."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketwake import config, schemas
-from marketwake.functions.dates import iso_date, monday_on_or_before
-from marketwake.functions.events import fingerprint_text, highest_severity, is_significant, normal_name
+from marketwake.functions.dates import monday_on_or_before
+from marketwake.functions.events import fingerprint, highest_severity, is_significant, normal_name
 from marketwake.operators.conflict import eventful_days
-from marketwake.operators.merge import upsert
-from marketwake.operators.series import with_episode_start
+from marketwake.operators.series import so_far
 from marketwake.plans.events import land_replies
+from marketwake.storage.change_log import ChangeLog
 from marketwake.storage.lake import Lake
 from marketwake.storage.table import Layout
 from marketwake.streaming.runner import run_stream, stream_feed
-from marketwake.workspace import checkpoint
 
 LIVE_CONFLICT_DAYS = Layout(schemas.CONFLICT_DAILY, ("event_date",), "event_date", "year")
 
-FINGERPRINTS = Layout(
-    """url_hash string, report_count bigint, first_event_id bigint, first_landed_at timestamp,
-       last_landed_at timestamp, max_severity tinyint, filed_under date""",
-    ("url_hash",),
-    "filed_under",
-)
+FINGERPRINTS = """
+    url_hash string, report_count bigint, first_event_id bigint, first_landed_at timestamp, last_landed_at timestamp,
+    max_severity tinyint"""
 
 PLACE_DAYS = Layout(
     "place string, file_date date, event_count bigint, max_severity tinyint", ("place", "file_date"), "file_date"
@@ -63,16 +59,16 @@ def stream_conflict_daily(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def stream_repeated_events(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count the reports of each event by its fingerprint, so that double counting shows."""
+    """Count the reports of each event by its fingerprint, so that double counting shows.
+
+    Fingerprints scatter over the whole table, so a batch appends its changes instead of rewriting partitions.
+    """
     lake = Lake(spark, output_dir)
-    table = lake.table("live/fingerprints", FINGERPRINTS)
-    text = fingerprint_text(F.col("event_date"), F.col("event_summary"))
-    # Hashes scatter evenly. Filing each under the date that its text starts with lets a batch rewrite few months.
-    filed_under = F.coalesce(iso_date(F.substring(text, 1, 10)), F.date_from_unix_date(F.lit(0)))
+    table = ChangeLog(spark, f"{lake.root}/live/repeated_events", FINGERPRINTS, ["url_hash"], version="report_count")
     columns = ["event_id", "landed_at", "event_date", "event_summary", "severity"]
     reports = (
         stream_feed(lake, input_dir, "news_events", columns)
-        .groupBy(F.md5(text).alias("url_hash"), filed_under.alias("filed_under"))
+        .groupBy(fingerprint(F.col("event_date"), F.col("event_summary")).alias("url_hash"))
         .agg(
             F.count("*").alias("report_count"),
             F.min(F.struct("landed_at", "event_id"))["event_id"].alias("first_event_id"),
@@ -81,8 +77,8 @@ def stream_repeated_events(spark: SparkSession, input_dir: str, output_dir: str
             F.max("severity").alias("max_severity"),
         )
     )
-    run_stream(lake, "repeated_events", reports, table.merge, large_state=True)
-    return table.read().drop("filed_under")
+    run_stream(lake, "event_fingerprints", reports, table.append, large_state=True)
+    return table.read()
 
 
 def stream_location_episodes(
@@ -90,16 +86,15 @@ def stream_location_episodes(
 ) -> DataFrame:
     """Group each place's significant events into flare-ups, merging two when a late event bridges their pause.
 
-    The stream keeps counts per place and day, so even the busiest place is regrouped from a calendar's worth of rows.
+    The stream keeps counts per place and day. Episodes are stored cut at month ends and joined again on reading, so a
+    batch reads and rewrites only the months of its own events, however long an episode has lasted.
     """
     lake = Lake(spark, output_dir)
-    days, episodes = lake.table("live/place_days", PLACE_DAYS), lake.table("live/place_episodes", EPISODES)
+    days, episodes = lake.table("live/place_days", PLACE_DAYS), lake.table("live/monthly_episodes", EPISODES)
 
-    def store(batch: DataFrame) -> None:
-        changed_days = checkpoint(batch)
-        days.merge(changed_days, cache=False)
-        affected = days.read().join(changed_days.select("place").distinct(), "place", "left_semi")
-        episodes.merge(_episode_changes(affected, changed_days, max_pause), _upsert_or_withdraw)
+    def store(changed_days: DataFrame) -> None:
+        months = days.merge(changed_days).withColumns(dict.fromkeys(["first_date", "last_date"], F.col("file_date")))
+        episodes.merge(_join_spans(months, max_pause, F.trunc("first_date", "month")), lambda _, regrouped: regrouped)
 
     counts = (
         _rated_events(lake, input_dir, "location")
@@ -108,8 +103,8 @@ def stream_location_episodes(
         .groupBy("place", "file_date")
         .agg(F.count("*").alias("event_count"), F.max("severity").alias("max_severity"))
     )
-    run_stream(lake, "location_episodes", counts, store, large_state=True)
-    return episodes.read()
+    run_stream(lake, "monthly_episodes", counts, store, large_state=True)
+    return _join_spans(episodes.read(), max_pause)
 
 
 def stream_trailing_event_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -128,7 +123,7 @@ def stream_trailing_event_counts(spark: SparkSession, input_dir: str, output_dir
         )
         .withColumn("window_end", F.date_add("window_start", config.EVENT_REFRESH_LOOKBACK_DAYS - 1))
     )
-    run_stream(lake, "trailing_event_counts", counts, table.merge)
+    run_stream(lake, "trailing_event_counts", counts, table.merge, large_state=True)
     return table.read()
 
 
@@ -136,27 +131,17 @@ def _rated_events(lake: Lake, input_dir: str, *details: str) -> DataFrame:
     return stream_feed(lake, input_dir, "news_events", ["file_date", "severity", "date_confidence", *details])
 
 
-def _episode_changes(days: DataFrame, changed_days: DataFrame, max_pause: int) -> DataFrame:
-    """Each episode that holds a changed day, and a row of nulls for its other days, on which none starts any more."""
-    changed = changed_days.select("place", "file_date", F.lit(True).alias("changed"))
-    marked = days.join(changed, ["place", "file_date"], "left")
-    numbered = with_episode_start(marked, ["place"], "file_date", max_pause, "start")
-    episodes = numbered.groupBy("place", "start").agg(
-        F.struct(
-            F.max("file_date").alias("last_date"),
+def _join_spans(spans: DataFrame, max_pause: int, *within: Column) -> DataFrame:
+    """Join a place's spans of days, which must not overlap, wherever no more than `max_pause` days part two."""
+    in_order = Window.partitionBy("place", *within).orderBy("first_date")
+    continues = F.datediff("first_date", F.lag("last_date").over(in_order)) <= max_pause
+    return (
+        spans.withColumn("start", F.when(continues, None).otherwise(F.col("first_date")))
+        .withColumn("start", F.max("start").over(so_far(in_order)))
+        .groupBy("place", F.col("start").alias("first_date"))
+        .agg(
+            F.max("last_date").alias("last_date"),
             F.sum("event_count").alias("event_count"),
             F.max("max_severity").alias("max_severity"),
-        ).alias("episode"),
-        F.collect_list("file_date").alias("days"),
-        F.bool_or("changed").alias("changed"),
-    )
-    return (
-        episodes.where("changed")
-        .withColumn("first_date", F.explode("days"))
-        .withColumn("episode", F.when(F.col("first_date") == F.col("start"), F.col("episode")))
-        .select("place", "first_date", "episode.*")
+        )
     )
-
-
-def _upsert_or_withdraw(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return upsert(stored, changes, EPISODES.keys).dropna(subset="last_date")

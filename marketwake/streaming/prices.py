@@ -9,7 +9,7 @@ from marketwake import config
 from marketwake.functions.events import is_significant
 from marketwake.operators.calendar import per_day
 from marketwake.operators.oil import OBSERVATION, publication_order
-from marketwake.periods import DateList
+from marketwake.periods import days_of
 from marketwake.plans.prices import instruments, load_fact, publish_gold, store_documents
 from marketwake.sources.oil_responses import oil_records
 from marketwake.sources.price_files import parse_price_files
@@ -82,7 +82,7 @@ def stream_oil_quotes(spark: SparkSession, input_dir: str, output_dir: str | Non
         )
         .withColumn("revised", F.expr("NOT first_price <=> latest_price"))
     )
-    run_stream(lake, "oil_quotes", quotes, table.merge)
+    run_stream(lake, "oil_quotes", quotes, table.merge, large_state=True)
     return table.read()
 
 
@@ -108,7 +108,7 @@ def stream_feed_outages(
             f"size(filter(pauses, pause -> pause > {config.PRICE_LOOKBACK_DAYS})) AS outage_count",
         )
     )
-    run_stream(lake, "feed_outages", health, table.merge)
+    run_stream(lake, "feed_outages", health, table.merge, large_state=True)
     idle_days = F.datediff(F.lit(today), "last_ingest_date")
     return table.read().withColumn("is_stale", idle_days > config.PRICE_LOOKBACK_DAYS)
 
@@ -127,7 +127,7 @@ def stream_event_price_alerts(
     def store(batch: DataFrame) -> None:
         changed = checkpoint(batch)
         signals.merge(changed, cache=False)
-        days = DateList(row.trade_date for row in changed.select("trade_date").distinct().collect())
+        days = days_of(changed, "trade_date")
         known = signals.read(days)
         severe = known.where("NOT is_bar").select("trade_date", "severe_events", "max_severity")
         sharp = known.where("is_bar").select("symbol", "trade_date", "move")

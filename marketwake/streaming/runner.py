@@ -7,8 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketwake.operators.quality import QualityError
 from marketwake.sources.feeds import feed_path, read_feed
-from marketwake.storage.journal import file_size
+from marketwake.storage.journal import file_version
 from marketwake.storage.lake import Lake
 
 BACKLOG_BATCHES = 3
@@ -25,12 +26,13 @@ STATE_ON_DISK = {
 def stream_feed(lake: Lake, input_dir: str, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
     """Columns of a feed as a stream whose backlog is taken in several batches, so that a stop loses little work.
 
-    A folder is watched where it lies. Spark cannot stream a single file, so that is split into the lake once.
+    A folder is watched where it lies. Spark cannot stream a single file, so its rows are landed in the lake in
+    several files, and so are those that it has gained whenever it is found rewritten.
     """
     backlog = read_feed(lake.spark, input_dir, name).selectExpr(*columns)
     folder = feed_path(input_dir, name)
-    if size := file_size(lake.spark, folder):
-        folder = _split_once(lake, name, backlog, size)
+    if version := file_version(lake.spark, folder):
+        folder = _land_new_rows(lake, name, backlog, version)
         backlog = lake.spark.read.schema(backlog.schema).parquet(folder)
     per_batch = min(max(math.ceil(len(backlog.inputFiles()) / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
     return lake.spark.readStream.schema(backlog.schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
@@ -70,12 +72,21 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(key)
 
 
-def _split_once(lake: Lake, name: str, rows: DataFrame, size: int) -> str:
+def _land_new_rows(lake: Lake, name: str, rows: DataFrame, version: dict[str, int]) -> str:
+    """What is new is judged by the landed files themselves, so a landing that was stopped halfway can be repeated."""
     landing = f"landing/{name}/{'-'.join(rows.columns)}"
-    landed = lake.last_report(landing)
-    if not landed:
-        folder = f"{landing}/{uuid.uuid4().hex}"
-        files = BACKLOG_BATCHES * min(math.ceil(size / BYTES_PER_TASK), lake.spark.sparkContext.defaultParallelism)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(f"{lake.root}/{folder}")
-        landed = lake.report(landing, folder=folder)
-    return f"{lake.root}/{landed['folder']}"
+    previous = lake.last_report(landing)
+    folder = previous["folder"] if previous else f"{landing}/{uuid.uuid4().hex}"
+    path = f"{lake.root}/{folder}"
+    if previous and version.items() <= previous.items():
+        return path
+    if previous:
+        landed = lake.spark.read.schema(rows.schema).parquet(path)
+        if not landed.exceptAll(rows).isEmpty():
+            raise QualityError(f"{name} has lost or changed rows that were streamed already; start a new lake")
+        rows = rows.exceptAll(landed)
+    tasks = min(math.ceil(version["size"] / BYTES_PER_TASK), lake.spark.sparkContext.defaultParallelism)
+    per_file = math.ceil(rows.count() / (BACKLOG_BATCHES * tasks))
+    rows.write.option("maxRecordsPerFile", per_file).parquet(path, mode="append")
+    lake.report(landing, folder=folder, **version)
+    return path

@@ -2,13 +2,17 @@
 
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marketwake.operators.quality import QualityError
+from marketwake.sources.feeds import FEED_SCHEMAS
+from marketwake.storage.change_log import ChangeLog
 from marketwake.storage.table import Table
 from marketwake.streaming import events, prices
 from marketwake.streaming.runner import run_stream, stream_feed
-from tests.builders import day, event, fetch, instrument, news, oil_response, price_file, reply, tuples
+from tests.builders import arrow_table, at, day, event, fetch, instrument, news, oil_response, price_file, reply, tuples
 
 
 def test_a_feed_in_one_file_arrives_whole_in_several_batches_and_only_once(sample, lake):
@@ -88,3 +92,60 @@ def test_an_alert_is_raised_whichever_feed_comes_first(spark, feeds, lake):
 
     assert alerts_after(1, "2025-01-14", "2025-01-15") == []
     assert alerts_after(2, "2025-01-15", "2025-01-14") == [(14, 1), (15, 1)]
+
+
+def test_a_rewritten_feed_file_streams_its_new_rows_and_may_lose_none(spark, lake, tmp_path):
+    def count_after_writing(*numbers):
+        rows = arrow_table(FEED_SCHEMAS["news_events"], [news(number, "2025-03-10") for number in numbers])
+        pq.write_table(rows, tmp_path / "news_events.parquet")
+        return tuples(events.stream_trailing_event_counts(spark, str(tmp_path), lake.root), "max(event_count)")[0][0]
+
+    assert [count_after_writing(*numbers) for numbers in ([1, 2], [3, 2, 1], [1, 2, 3])] == [2, 3, 3]
+    with pytest.raises(QualityError, match="lost or changed"):
+        count_after_writing(1)
+
+
+def test_a_batch_of_a_long_episode_leaves_other_months_unread(spark, feeds, lake, monkeypatch):
+    run = [f"2025-{text}" for text in ("01-30", "02-02", *(f"02-{n:02d}" for n in range(4, 29, 3)), "03-02")]
+    feeds.deliver("news_events", [news(number, text, location="Gulf") for number, text in enumerate(run)])
+    events.stream_location_episodes(spark, feeds.dir, lake.root)
+
+    load, months = Table._load, set()
+
+    def load_and_note(table, version, names):
+        months.update(names if table.path.endswith("place_days") else ())
+        return load(table, version, names)
+
+    monkeypatch.setattr(Table, "_load", load_and_note)
+    feeds.deliver("news_events", [news(99, "2025-03-04", location="Gulf")])
+    episodes = events.stream_location_episodes(spark, feeds.dir, lake.root)
+    assert tuples(episodes) == [("gulf", day("2025-01-30"), day("2025-03-04"), len(run) + 1, 3)]
+    assert months == {"year=2025/month=03"}
+
+
+def test_small_changes_leave_a_large_segment_alone_and_may_be_repeated(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), "id bigint, version int", ["id"], "version")
+    assert log.read().isEmpty()
+    log.append(spark.range(1000).selectExpr("id", "0 AS version"))
+    [large] = log.segments()
+    for version in (1, 2, 2, 3, 4, 1):
+        log.append(spark.range(version, 5).selectExpr("id", f"{version} AS version"))
+    assert log.segments()[0] == large and len(log.segments()) <= 3
+    assert tuples(log.read()) == [(n, n if n < 5 else 0) for n in range(1000)]
+
+
+def test_a_repeated_event_is_recognised_across_runs(spark, feeds, lake):
+    feeds.deliver("news_events", [news(5, "2025-01-10", None), news(6, "2025-01-10", 2, "port strike")])
+    events.stream_repeated_events(spark, feeds.dir, lake.root)
+    late = {**news(1, "2025-01-10", 2), "landed_at": at("2025-06-01")}
+    feeds.deliver("news_events", [news(3, "2025-01-10", 4), late])
+    repeated = events.stream_repeated_events(spark, feeds.dir, lake.root)
+    found = tuples(repeated, "report_count", "first_event_id", "last_landed_at", "max_severity")
+    assert found == [(1, 6, at("2025-01-10"), 2), (3, 3, at("2025-06-01"), 4)]
+
+
+def test_an_event_counts_in_the_two_fortnights_that_hold_it(spark, feeds, lake):
+    feeds.deliver("news_events", [news(1, "2025-01-12", 1), news(2, "2025-01-13", 4)])
+    counts = events.stream_trailing_event_counts(spark, feeds.dir, lake.root)
+    found = tuples(counts, "day(window_end)", "day(window_start)", "event_count", "significant_count", "max_severity")
+    assert found == [(12, 30, 1, 0, 0), (19, 6, 2, 1, 4), (26, 13, 1, 1, 4)]
