@@ -10,6 +10,8 @@ from marketwake.workspace import materialize
 
 DEPENDENCE_TOLERANCE = 1e-11
 HUBER_TOLERANCE = 1e-12
+BROADCAST_GROUPS = 100_000
+SALTS = 64
 HUBER_MAX_PASSES = 200
 
 
@@ -66,9 +68,14 @@ def huber_lines(points: DataFrame, groups: DataFrame, key: str, threshold: float
 
     start = {"intercept": F.lit(0.0), "slope": F.lit(0.0), "damping": F.lit(1.0), "done": F.lit(False)}
     fits = materialize(groups.withColumns(start)).withColumn("best", F.lit(None))
+    # A few groups hold all points, so the points must never be shuffled by the key alone.
+    is_small = fits.count() <= BROADCAST_GROUPS
+    salted = points.withColumn("_salt", F.pmod(F.hash("x", "y"), F.lit(SALTS)))
     for passes in range(HUBER_MAX_PASSES):
         unfinished = fits.where("NOT done").select(key, "intercept", "slope")
-        trials = points.join(unfinished, key).groupBy(key).agg(trial.alias("trial"))
+        copies = unfinished.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        paired = points.join(F.broadcast(unfinished), key) if is_small else salted.join(copies, [key, "_salt"])
+        trials = paired.groupBy(key).agg(trial.alias("trial"))
         improved = F.expr("trial.loss < best.loss") if passes else F.lit(True)
         fits = materialize(_next_trial(fits.join(trials, key, "left").withColumn("improved", improved)))
         if fits.where("NOT done").isEmpty():

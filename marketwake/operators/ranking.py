@@ -49,21 +49,22 @@ def number_rows(rows: DataFrame, identity: Sequence[str], name: str, start: int
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], position: Column, block_width: int, value: str, name: str
+    rows: DataFrame, keys: Sequence[str], position: Column, block_widths: Sequence[int], value: str, name: str
 ) -> DataFrame:
     """Like lag(value) by a unique integer `position`, for series that are too long for one task.
 
-    A series is cut into blocks of `block_width` positions, and only each block's last value crosses to the next.
+    A series is cut into blocks of the first of the `block_widths`, and only each block's last value crosses to the
+    next. Those last values are a shorter series, which is cut by the next width in turn.
     """
-    blocks = rows.withColumns({"_position": position, "_block": F.floor(position / block_width)})
-    carried = (
-        blocks.groupBy(*keys, "_block")
-        .agg(F.max_by(value, "_position").alias("_last"))
-        .select(*keys, "_block", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_block")).alias("_carried"))
-    )
-    in_block = Window.partitionBy(*keys, "_block").orderBy("_position")
-    previous = F.when(F.row_number().over(in_block) == 1, F.col("_carried")).otherwise(F.lag(value).over(in_block))
-    return blocks.join(carried, [*keys, "_block"]).select(*rows.columns, previous.alias(name))
+    if not block_widths:
+        return rows.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(position)))
+    block, last, carried = (f"_{part}{len(block_widths)}" for part in ("block", "last", "carried"))
+    blocks = rows.withColumn(block, F.floor(position / block_widths[0]))
+    ends = blocks.groupBy(*keys, block).agg(F.max_by(value, position).alias(last))
+    carries = with_previous(ends, keys, F.col(block), block_widths[1:], last, carried)
+    in_block = Window.partitionBy(*keys, block).orderBy(position)
+    previous = F.when(F.row_number().over(in_block) == 1, F.col(carried)).otherwise(F.lag(value).over(in_block))
+    return blocks.join(carries, [*keys, block]).select(*rows.columns, previous.alias(name))
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pick: Callable) -> DataFrame:

@@ -10,7 +10,9 @@ from marketwake.workspace import materialize
 ATTRIBUTES = ["company_name", "sector", "subsector", "country", "exchange", "is_benchmark"]
 VALIDITY = ["valid_from", "valid_to"]
 REQUIRED_IN_LISTING = ["ticker_sk", "ticker", "valid_from"]
-MICROS_PER_MINUTE = 60_000_000
+
+# Microseconds in a minute and minutes in a day, so that a ticker's longest sort has one row per day.
+TIME_BLOCKS = (60_000_000, 1_440)
 
 
 def split_listings(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -47,7 +49,7 @@ def apply_changes(dimension: DataFrame, changes: DataFrame, first_free_key: int)
         stored_states, allowMissingColumns=True
     )
     effective = materialize(
-        with_previous(materialize(timeline), ["ticker"], instant, MICROS_PER_MINUTE, "state", "state_before")
+        with_previous(materialize(timeline), ["ticker"], instant, TIME_BLOCKS, "state", "state_before")
         .where("change_id IS NOT NULL AND NOT state <=> state_before")
         .select("ticker", "changed_at", "state")
     )
@@ -57,7 +59,7 @@ def apply_changes(dimension: DataFrame, changes: DataFrame, first_free_key: int)
         "valid_to", F.coalesce("valid_to", "first_change")
     )
     added = (
-        with_previous(effective, ["ticker"], -instant, MICROS_PER_MINUTE, "changed_at", "valid_to")
+        with_previous(effective, ["ticker"], -instant, TIME_BLOCKS, "changed_at", "valid_to")
         .where(F.col("state").isNotNull())
         .select("ticker", "state.*", F.col("changed_at").alias("valid_from"), "valid_to")
     )

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketwake import config
@@ -64,8 +64,9 @@ def price_load_report(spark: SparkSession, input_dir: str) -> DataFrame:
     dates = F.when(F.col("mode") == "explicit-list", listed).otherwise(F.array("first_date"))
     targets = requests.select("request_id", "mode", F.explode_outer(dates).alias("target"))
     missing = F.when(F.col("dates").isNull(), F.col("target"))
+    is_stocked = F.expr("target <=> trade_date AND (target IS NOT NULL OR mode = 'backfill')")
     return (
-        targets.join(stock, F.expr("target <=> trade_date AND (target IS NOT NULL OR mode = 'backfill')"), "left")
+        targets.join(per_day(stock), is_stocked, "left")
         .groupBy("request_id", "mode")
         .agg(
             F.coalesce(F.sum("dates"), F.lit(0)).alias("partitions_loaded"),
@@ -86,7 +87,7 @@ def price_ingest_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each price ingest request, the symbols that were landed and those that came back empty."""
     requests = read_feed(spark, input_dir, "run_requests").where("stage = 'price_ingest'")
     requests = requests.select("request_id", F.col("run_date").alias("ingest_date"), "tickers")
-    run_days = per_day(requests.select("ingest_date").distinct())
+    run_days = requests.select("ingest_date").distinct()
     landed = (
         read_feed(spark, input_dir, "price_bars")
         .join(run_days, "ingest_date", "left_semi")
@@ -95,11 +96,10 @@ def price_ingest_report(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy(*SNAPSHOT)
         .agg(F.max_by("row_count", "fetch_id").alias("row_count"))
     )
-    outcomes = _requested_symbols(requests, read_feed(spark, input_dir, "dim_ticker")).join(landed, SNAPSHOT, "left")
-    totals = outcomes.groupBy("request_id").agg(
-        F.count("row_count").alias("written_count"), F.count_if(F.col("row_count").isNull()).alias("failed_count")
-    )
-    return outcomes.join(totals, "request_id").selectExpr(
+    has_list = F.coalesce(F.size("tickers") > 0, F.lit(False))
+    universe = read_feed(spark, input_dir, "dim_ticker").select(F.col("ticker").alias("symbol")).distinct()
+    of_universe = _universe_outcomes(requests.where(~has_list), universe, landed)
+    return _listed_outcomes(requests.where(has_list), landed).unionByName(of_universe).selectExpr(
         "request_id",
         "symbol",
         "if(row_count IS NULL, 'empty_response', 'ok') AS status",
@@ -174,14 +174,35 @@ def late_event_report(
     )
 
 
-def _requested_symbols(requests: DataFrame, dim_ticker: DataFrame) -> DataFrame:
-    """One row per request and symbol. A request without a list asks for the whole universe, shard by shard."""
-    has_list = F.coalesce(F.size("tickers") > 0, F.lit(False))
-    listed = requests.withColumn("symbol", F.explode(F.array_distinct(F.array_compact("tickers"))))
-    universe = dim_ticker.select(F.col("ticker").alias("symbol")).distinct()
-    everything = (
-        requests.where(~has_list)
+def _listed_outcomes(requests: DataFrame, landed: DataFrame) -> DataFrame:
+    """A request's rows are no more than the list that its own row holds."""
+    request = Window.partitionBy("request_id")
+    return (
+        requests.withColumn("symbol", F.explode(F.array_distinct(F.array_compact("tickers"))))
+        .join(landed, SNAPSHOT, "left")
+        .select(
+            *("request_id", "symbol", "row_count"),
+            F.count("row_count").over(request).alias("written_count"),
+            F.count_if(F.col("row_count").isNull()).over(request).alias("failed_count"),
+        )
+    )
+
+
+def _universe_outcomes(requests: DataFrame, universe: DataFrame, landed: DataFrame) -> DataFrame:
+    """Every symbol for every request, as the last step, so that those rows are made once and never shuffled.
+
+    Beforehand each request gets its day's totals, and each symbol its landings by day, which the calendar bounds.
+    """
+    known = universe.join(landed, "symbol", "left")
+    written = known.groupBy("ingest_date").agg(F.count("row_count").alias("written_count"))
+    landing = F.when(F.col("row_count").isNotNull(), F.struct("ingest_date", "row_count"))
+    symbols = known.groupBy("symbol").agg(F.map_from_entries(F.collect_list(landing)).alias("landings"))
+    return (
+        requests.join(written, "ingest_date", "left")
+        .fillna({"written_count": 0})
+        .withColumn("failed_count", universe.agg(F.count("*")).scalar() - F.col("written_count"))
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(UNIVERSE_SHARDS - 1))))
-        .join(universe.withColumn("shard", F.pmod(F.hash("symbol"), F.lit(UNIVERSE_SHARDS))), "shard")
+        .join(symbols.withColumn("shard", F.pmod(F.hash("symbol"), F.lit(UNIVERSE_SHARDS))), "shard")
+        .withColumn("row_count", F.try_element_at("landings", "ingest_date"))
+        .select("request_id", "symbol", "row_count", "written_count", "failed_count")
     )
-    return listed.drop("tickers").unionByName(everything.drop("tickers", "shard"))

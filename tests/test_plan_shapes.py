@@ -61,3 +61,14 @@ def test_top_lists_are_cut_before_the_shuffle(plan_at_scale, name):
 def test_no_filter_makes_a_document_be_parsed_again(plan_at_scale, name, documents):
     typed_and_fallback = 2
     assert plan_at_scale(name).count("from_json(") == documents * typed_and_fallback
+
+
+@pytest.mark.parametrize("name", ["scan_price_files", "scan_event_files", "parse_oil_responses"])
+def test_a_scan_serves_its_rows_from_the_parse_that_it_reported_on(plan_at_scale, name):
+    assert "from_json(" not in plan_at_scale(name)
+
+
+def test_the_universe_is_paired_with_the_requests_once_and_last(plan_at_scale):
+    plan = plan_at_scale("price_ingest_report")
+    [join] = re.findall(r"\((\d+)\) \w+Join\nLeft keys \[1\]: \[shard#", plan)
+    assert max(map(int, re.findall(r"\((\d+)\) Exchange", plan.partition("Subqueries")[0]))) < int(join)

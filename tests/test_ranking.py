@@ -23,7 +23,9 @@ def test_with_previous_is_lag_across_blocks_and_over_nulls(spark):
     values = [(position, position % 2, draw.choice([None, 1, 2])) for position in draw.sample(range(-400, 400), 300)]
     rows = frame(spark, "position bigint, team int, value int", values)
     expected = rows.withColumn("before", F.lag("value").over(Window.partitionBy("team").orderBy("position")))
-    assert tuples(ranking.with_previous(rows, ["team"], F.col("position"), 10, "value", "before")) == tuples(expected)
+    for widths in ([10], [4, 7]):
+        found = ranking.with_previous(rows, ["team"], F.col("position"), widths, "value", "before")
+        assert tuples(found) == tuples(expected)
 
 
 def test_numbers_have_no_gaps_and_do_not_depend_on_partitioning(spark):

@@ -94,7 +94,9 @@ def test_robust_oil_beta_reaches_the_least_loss(spark, market):
         assert [huber_loss(x, y, intercept, slope), least_huber_loss(x, y)] == pytest.approx([loss] * 2, rel=1e-9)
 
 
-def test_the_robust_fit_converges_when_every_point_starts_as_an_outlier(spark):
+@pytest.mark.parametrize("broadcast_groups", [3, 2])
+def test_the_robust_fit_converges_when_every_point_starts_as_an_outlier(spark, monkeypatch, broadcast_groups):
+    monkeypatch.setattr("marketwake.operators.least_squares.BROADCAST_GROUPS", broadcast_groups)
     draw = np.random.default_rng(6)
     x = draw.normal(0, 0.02, 80)
     lines = {"far": 3 - 40 * x + draw.standard_cauchy(80) * 0.05, "exact": 0.5 * x, "flat": 0 * x}
