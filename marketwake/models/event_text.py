@@ -1,5 +1,6 @@
 """Second opinions on the research model's labels, learned from the text of events."""
 
+import logging
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -17,7 +18,10 @@ from marketwake.sources.feeds import read_feed
 from marketwake.storage.lake import Lake
 from marketwake.workspace import cached, materialize
 
+log = logging.getLogger(__name__)
+
 HASHED_WORDS = 2**16
+MAX_ITERATIONS = 200
 
 
 def event_category_classifier(
@@ -68,26 +72,32 @@ def event_severity_model(
     *,
     holdout_start: date = DEFAULT_HOLDOUT_START,
     retrain: bool = True,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn severities from the earlier events and score the later ones, to find those rated too high or too low.
 
-    Without `retrain` the lake's saved model does the scoring.
+    Without `retrain` the lake's saved model does the scoring. The model's report says whether the fit `converged`.
     """
     lake = Lake(spark, output_dir)
     earlier, later = _split(spark, input_dir, holdout_start)
     if not retrain:
         return score_severities(load_model(lake, "event_severity"), later)
 
-    model = fit_severities(earlier)
+    model = fit_severities(earlier, max_iterations)
+    converged = model.stages[-1].summary.totalIterations < max_iterations
+    if not converged:
+        log.warning("the severity model did not converge in %d iterations", max_iterations)
     scored = materialize(score_severities(model, later))
     quality = scored.selectExpr("count(label) AS held_out", "avg(pow(label - predicted_severity, 2)) AS squared_error")
-    save_model(lake, "event_severity", model, **quality.first().asDict())
+    save_model(lake, "event_severity", model, converged=converged, **quality.first().asDict())
     return scored
 
 
-def fit_severities(events: DataFrame) -> PipelineModel:
+def fit_severities(events: DataFrame, max_iterations: int = MAX_ITERATIONS) -> PipelineModel:
     labelled = events.where(is_known_severity(F.col("severity"))).select("severity", _severity_cues().alias("words"))
-    ridge = LinearRegression(labelCol="severity", regParam=0.002, standardization=False, solver="l-bfgs", maxIter=25)
+    ridge = LinearRegression(
+        labelCol="severity", regParam=0.002, standardization=False, solver="l-bfgs", maxIter=max_iterations, tol=1e-4
+    )
     with cached(labelled.union(_priors(events.sparkSession, range(config.ROUTINE, config.EXTREME + 1)))) as training:
         return Pipeline(stages=[_word_presence(), ridge]).fit(training)
 

@@ -20,8 +20,8 @@ from marketwake.workspace import materialize
 
 LARGE_MOVE = 0.03
 MIN_HISTORY = 20
-# A return counts with at most this size, so that one bad bar does not pass for weeks of turmoil.
-SIZE_LIMIT = 0.15
+# Sizes grow only logarithmically beyond about this, so that one bad bar does not pass for weeks of turmoil.
+SIZE_SCALE = 0.03
 SIZE_FLOOR = 0.001
 FEATURES = ["week_size", "month_size", "usual_size", "recent_severity"]
 
@@ -52,7 +52,7 @@ def large_move_forecast(
 def move_examples(panel: DataFrame, conflict_days: DataFrame) -> DataFrame:
     """Each bar with enough history, whether it is a `large_move`, and features known before its day began."""
     series = by_ticker()
-    size = F.least(F.abs("log_return").cast("double"), F.lit(SIZE_LIMIT))
+    size = SIZE_SCALE * F.asinh(F.abs("log_return").cast("double") / SIZE_SCALE)
     total = F.sum(size).over(series.rowsBetween(Window.unboundedPreceding, -1))
     means = {
         "week_size": (F.col("total") - F.lag("total", 5).over(series)) / 5,

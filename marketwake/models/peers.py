@@ -11,52 +11,69 @@ from pyspark.sql import functions as F
 
 from marketwake.models.return_matrix import benchmark_dates, dense_block, series_on_grid
 from marketwake.warehouse import open_warehouse
-from marketwake.workspace import cached, materialize
+from marketwake.workspace import materialize
 
 TILE_SIZE = 2_048
-MIN_BITS = 4
-# How often a hyperplane fails to part two unrelated shares; above a half, since all shares follow the market a little.
-BACKGROUND_AGREEMENT = 0.62
-PAIR_SCHEMA = "ticker_a string, ticker_b string, correlation double"
+BAND_BITS = 20
+SKETCH_WORDS = 4
 
 
 def approx_correlated_tickers(
-    spark: SparkSession, input_dir: str, *, threshold: float = 0.9, miss_rate: float = 0.01
+    spark: SparkSession, input_dir: str, *, threshold: float = 0.9, miss_rate: float = 0.01, band_bits: int = BAND_BITS
 ) -> DataFrame:
     """Pairs whose daily returns correlate by at least `threshold`, each with its exact correlation.
 
-    A pair right at the threshold is missed with probability `miss_rate`, and a closer pair less often.
+    A pair right at the threshold is missed with probability `miss_rate`, and a closer pair less often. More
+    `band_bits` mean more bands but fewer unrelated candidates. Whether a pair is found never depends on other tickers.
     """
     panel = open_warehouse(spark, input_dir).panel()
     grid = benchmark_dates(panel)
-    return correlated_pairs(grid, series_on_grid(panel, grid), threshold, miss_rate)
+    return correlated_pairs(grid, series_on_grid(panel, grid), threshold, miss_rate, band_bits)
 
 
 def correlated_pairs(
-    grid: np.ndarray, series: DataFrame, threshold: float, miss_rate: float, tile_size: int = TILE_SIZE
+    grid: np.ndarray,
+    series: DataFrame,
+    threshold: float,
+    miss_rate: float,
+    band_bits: int = BAND_BITS,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """Compare only the series that share a bucket in some band of hash bits.
+    """Compare only the series that share a bucket in some band of hash bits and agree on most bits of a short sketch.
 
-    Bands get longer as the universe grows, to keep buckets near `tile_size`. A crowded bucket is cut into tiles that
-    meet two at a time, so that no task holds more than two tiles and no candidate is dropped.
+    Only names and sketches go through the buckets. The series are fetched once, for the pairs that are left.
     """
-    with cached(series):
-        crowding = max(series.count(), 1) / tile_size
-        bits = max(MIN_BITS, math.ceil(-math.log(crowding) / math.log(BACKGROUND_AGREEMENT)))
-        collision = min((1 - math.acos(threshold) / math.pi) ** bits, 1 - miss_rate)
-        bands = math.ceil(math.log(miss_rate) / math.log1p(-collision))
-        sign = partial(_hashed_directions, grid=grid, bands=bands, bits=bits)
-        hashed = materialize(series.mapInPandas(sign, "ticker string, direction binary, buckets array<bigint>"))
+    parting = math.acos(threshold) / math.pi
+    bands = math.ceil(math.log(miss_rate) / math.log1p(-min((1 - parting) ** band_bits, 1 - miss_rate)))
+    sign = partial(_hashed_directions, grid=grid, bands=bands, bits=band_bits)
+    schema = "ticker string, direction array<double>, buckets array<bigint>, sketch array<bigint>"
+    hashed = materialize(series.mapInPandas(sign, schema))
 
-    members = hashed.select("*", F.posexplode("buckets").alias("band", "bucket"))
-    tile_counts = members.groupBy("band", "bucket").agg(F.count("*").alias("size")).where("size > 1")
+    # Five standard deviations above what a pair at the threshold is expected to differ by.
+    differing = 64 * SKETCH_WORDS * parting
+    candidates = _candidates(hashed, differing + 5 * math.sqrt(differing * (1 - parting)), tile_size)
+    for side in "ab":
+        directions = hashed.selectExpr(f"ticker AS ticker_{side}", f"direction AS {side}")
+        candidates = candidates.join(directions, f"ticker_{side}")
+    product = "aggregate(zip_with(a, b, (x, y) -> x * y), 0d, (total, term) -> total + term)"
+    pairs = candidates.selectExpr("ticker_a", "ticker_b", f"least({product}, 1d) AS correlation")
+    return pairs.where(F.col("correlation") >= threshold)
+
+
+def _candidates(hashed: DataFrame, max_differing_bits: float, tile_size: int) -> DataFrame:
+    """One side of a crowded bucket is cut into tiles, which spreads it over tasks and drops no candidate."""
+    bucket = ["band", "bucket"]
+    members = hashed.select("ticker", "sketch", F.posexplode("buckets").alias(*bucket))
+    sizes = members.groupBy(*bucket).count().where("count > 1")
+    shared = members.join(sizes.withColumn("tiles", F.ceil(F.col("count") / tile_size)), bucket)
+    left = shared.selectExpr(*bucket, "pmod(xxhash64(ticker), tiles) AS tile", "ticker AS ticker_a", "sketch AS a")
+    right = shared.selectExpr(*bucket, "explode(sequence(0, tiles - 1)) AS tile", "ticker AS ticker_b", "sketch AS b")
+    differing_bits = sum(F.expr(f"bit_count(a[{word}] ^ b[{word}])") for word in range(SKETCH_WORDS))
     return (
-        members.join(tile_counts.withColumn("tiles", F.ceil(F.col("size") / tile_size)), ["band", "bucket"])
-        .withColumn("tile", F.pmod(F.xxhash64("ticker"), "tiles"))
-        .withColumn("partner", F.expr("explode(sequence(0, tiles - 1))"))
-        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .groupBy("band", "bucket", "low", "high")
-        .applyInPandas(lambda key, tiles: _close_pairs(key, tiles, threshold), PAIR_SCHEMA)
+        left.join(right, [*bucket, "tile"])
+        .where((F.col("ticker_a") < F.col("ticker_b")) & (differing_bits <= max_differing_bits))
+        .select("ticker_a", "ticker_b")
+        .distinct()
     )
 
 
@@ -64,7 +81,7 @@ def _hashed_directions(
     batches: Iterator[pd.DataFrame], grid: np.ndarray, bands: int, bits: int
 ) -> Iterator[pd.DataFrame]:
     """Centre and scale each varying series, so that a dot product is a correlation, and hash it once per band."""
-    planes = np.random.default_rng(0).standard_normal((len(grid), bands * bits))
+    planes = np.random.default_rng(0).standard_normal((len(grid), bands * bits + 64 * SKETCH_WORDS))
     for batch in batches:
         matrix = dense_block(batch, grid)
         varies = matrix.min(axis=1) < matrix.max(axis=1)
@@ -72,21 +89,10 @@ def _hashed_directions(
             continue
         centred = matrix[varies] - matrix[varies].mean(axis=1, keepdims=True)
         directions = centred / np.linalg.norm(centred, axis=1, keepdims=True)
-        buckets = (directions @ planes > 0).reshape(-1, bands, bits) @ (1 << np.arange(bits))
-        packed = [direction.tobytes() for direction in directions]
-        yield pd.DataFrame({"ticker": batch["ticker"][varies], "direction": packed, "buckets": list(buckets)})
-
-
-def _close_pairs(key: tuple, tiles: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """The close pairs between two tiles, leaving out those that an earlier band has reported."""
-    band, _, low, high = key
-    directions = np.frombuffer(b"".join(tiles["direction"])).reshape(len(tiles), -1)
-    left, right = (np.flatnonzero(tiles["tile"] == tile) for tile in (low, high))
-    correlations = directions[left] @ directions[right].T
-    close = correlations >= threshold
-    rows, columns = np.nonzero(np.triu(close, 1) if low == high else close)
-    for earlier in np.stack(tiles["buckets"]).T[:band]:
-        apart = earlier[left[rows]] != earlier[right[columns]]
-        rows, columns = rows[apart], columns[apart]
-    first, second = np.sort(tiles["ticker"].to_numpy()[np.stack([left[rows], right[columns]])], axis=0)
-    return pd.DataFrame({"ticker_a": first, "ticker_b": second, "correlation": correlations[rows, columns].clip(max=1)})
+        banded, sketched = np.split(directions @ planes > 0, [bands * bits], axis=1)
+        columns = {
+            "direction": directions,
+            "buckets": banded.reshape(-1, bands, bits) @ (1 << np.arange(bits)),
+            "sketch": np.packbits(sketched, axis=1).view(np.int64),
+        }
+        yield pd.DataFrame({"ticker": batch["ticker"][varies], **{name: list(rows) for name, rows in columns.items()}})

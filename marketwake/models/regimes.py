@@ -1,6 +1,7 @@
 """Calm and crisis regimes, as the states of a hidden Markov model."""
 
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -12,34 +13,34 @@ from marketwake.operators.conflict import on_trade_date
 from marketwake.warehouse import open_warehouse
 
 REGIME_SCHEMA = """
-    subsector string, trade_date date, tickers bigint, subsector_return double, mean_move double, brent_return double,
-    max_severity tinyint, crisis_probability double"""
+    subsector string, trade_date date, tickers bigint, subsector_return double, mean_move double, median_move double,
+    brent_return double, max_severity tinyint, crisis_probability double, converged boolean"""
 
-# A return counts with at most this size, so that one bad bar does not make a crisis.
-RETURN_LIMIT = 0.15
 MOVE_FLOOR = 0.002
 # A state leaves at least this share of a signal's variance, so that the few severity levels cannot define it alone.
 VARIANCE_FLOOR = 0.5
 # Imagined day-to-day transitions, added to the observed ones: regimes are expected to last.
 TRANSITION_PRIOR = np.array([[19.0, 1.0], [2.0, 8.0]])
-MAX_PASSES, TOLERANCE = 100, 1e-4
+MAX_PASSES, TOLERANCE = 500, 1e-4
 
 
 def market_regimes(spark: SparkSession, input_dir: str, *, today: date = config.DEFAULT_TODAY) -> DataFrame:
     """Label each subsector's days 'calm' or 'crisis' from the size of its moves, of oil's, and from event severity.
 
     Spark reduces the bars to one row per subsector and day. Each subsector's short series then gets its own model.
+    It is fitted on the median move, so that one bad bar does not make a crisis, and `converged` says if it settled.
     """
     warehouse = open_warehouse(spark, input_dir, today)
-    limited = F.greatest(F.least(F.col("log_return").cast("double"), F.lit(RETURN_LIMIT)), F.lit(-RETURN_LIMIT))
+    log_return = F.col("log_return").cast("double")
     return (
         warehouse.panel(brent=True)
         .dropna(subset="log_return")
         .groupBy("subsector", "trade_date")
         .agg(
             F.count("*").alias("tickers"),
-            F.avg(limited).alias("subsector_return"),
-            F.avg(F.abs(limited)).alias("mean_move"),
+            F.avg(log_return).alias("subsector_return"),
+            F.avg(F.abs(log_return)).alias("mean_move"),
+            F.percentile_approx(F.abs(log_return), 0.5).alias("median_move"),
             F.max("brent_return").cast("double").alias("brent_return"),
         )
         .join(on_trade_date(warehouse.conflict_days(), "max_severity"), "trade_date", "left")
@@ -51,7 +52,12 @@ def market_regimes(spark: SparkSession, input_dir: str, *, today: date = config.
     )
 
 
-def crisis_probabilities(stress: np.ndarray) -> np.ndarray:
+class RegimeFit(NamedTuple):
+    crisis_probability: np.ndarray
+    converged: bool
+
+
+def fit_regimes(stress: np.ndarray, max_passes: int = MAX_PASSES) -> RegimeFit:
     """Fit two Gaussian states to a matrix of days by stress signals with Baum-Welch; higher values mean crisis.
 
     Two states can split any series, so all days are calm unless the split beats one state by Schwarz's criterion.
@@ -59,12 +65,12 @@ def crisis_probabilities(stress: np.ndarray) -> np.ndarray:
     signals = stress[:, np.ptp(stress, axis=0) > 1e-9]
     days, dimensions = signals.shape
     if not dimensions:
-        return np.zeros(days)
+        return RegimeFit(np.zeros(days), True)
     signals = (signals - signals.mean(axis=0)) / signals.std(axis=0)
     level = signals.mean(axis=1)
     crisis = np.where(level > np.quantile(level, 0.8), 0.9, 0.1)
     weights, transitions = np.column_stack([1 - crisis, crisis]), np.zeros((2, 2))
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         means = weights.T @ signals / (weights.sum(axis=0)[:, None] + 1e-9)
         squares = (signals[:, None, :] - means) ** 2
         variances = np.maximum((weights[:, :, None] * squares).sum(axis=1).mean(axis=0), VARIANCE_FLOOR)
@@ -73,23 +79,23 @@ def crisis_probabilities(stress: np.ndarray) -> np.ndarray:
         weights, transitions, fit = _forward_backward(
             -0.5 * (squares / variances + np.log(variances)).sum(axis=2), counts / counts.sum(axis=1, keepdims=True)
         )
-        if np.abs(weights - before).max() < TOLERANCE:
+        if converged := bool(np.abs(weights - before).max() < TOLERANCE):
             break
     one_state_fit, extra_parameters = -0.5 * signals.size, dimensions + 2
     if fit - one_state_fit <= extra_parameters / 2 * np.log(days):
-        return np.zeros(days)
-    return weights[:, means.sum(axis=1).argmax()]
+        return RegimeFit(np.zeros(days), converged)
+    return RegimeFit(weights[:, means.sum(axis=1).argmax()], converged)
 
 
 def _label_days(days: pd.DataFrame) -> pd.DataFrame:
     days = days.sort_values("trade_date")
     oil_move = days["brent_return"].abs()
     stress = [
-        np.log(days["mean_move"] + MOVE_FLOOR),
+        np.log(days["median_move"] + MOVE_FLOOR),
         np.sqrt(oil_move.fillna(oil_move.mean()).fillna(0.0)),
         days["severity"],
     ]
-    return days.drop(columns="severity").assign(crisis_probability=crisis_probabilities(np.column_stack(stress)))
+    return days.drop(columns="severity").assign(**fit_regimes(np.column_stack(stress))._asdict())
 
 
 def _forward_backward(log_densities: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:

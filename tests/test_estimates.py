@@ -4,11 +4,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketwake.analysis.actors import approx_frequent_actors
 from marketwake.analysis.coverage import approx_distinct_events
 from marketwake.analysis.impact import QUANTILES, approx_return_quantiles
 from marketwake.models.bootstrap import bootstrap_category_impact
+from marketwake.sources.feeds import feed_path, read_feed
 from tests.builders import news, tuples
 
 
@@ -51,12 +53,15 @@ def test_frequent_actors_stand_out_from_more_actors_than_the_sketch_tracks(spark
         assert row.total_mentions == total
 
 
-def test_bootstrap_bounds_are_repeatable_and_lie_in_the_tails(spark, market):
+def test_bootstrap_bounds_are_repeatable_and_lie_in_the_tails(spark, market, tmp_path):
     led = market.returns[market.returns["top_event_category"].fillna("") != ""]
     groups = led.groupby(["top_event_category", "ticker"])["log_return"]
-    intervals = bootstrap_category_impact(spark, market.dir)
-    rows = tuples(intervals)
-    assert rows == tuples(intervals.repartition(3)) and len(rows) == (groups.size() >= 20).sum() > 0
+    for name in ("price_bars", "dim_ticker", "news_events"):
+        shuffled = read_feed(spark, market.dir, name).repartition(5).sortWithinPartitions(F.rand(1))
+        shuffled.write.parquet(feed_path(str(tmp_path), name))
+    rows = tuples(bootstrap_category_impact(spark, market.dir))
+    assert rows == tuples(bootstrap_category_impact(spark, str(tmp_path)))
+    assert len(rows) == (groups.size() >= 20).sum() > 0
 
     draw, misplaced = np.random.default_rng(4), 0
     for category, ticker, observations, mean, lower, upper in rows:

@@ -14,7 +14,7 @@ from marketwake import config
 from marketwake.models import anomalies, bootstrap, clusters, event_text, factors, garch, large_moves, peers, regimes
 from marketwake.models.registry import load_model
 from marketwake.models.return_matrix import benchmark_dates, series_on_grid
-from tests.builders import day, frame, news, tuples
+from tests.builders import day, fetch, frame, instrument, news, tuples
 
 WEEKDAYS = [moment.date() for moment in pd.bdate_range("2025-01-06", periods=80)]
 CONFLICT_DAYS = "event_date date, max_severity tinyint"
@@ -37,7 +37,7 @@ def return_matrix(market):
 
 
 def test_executor_code_loads_where_the_library_is_not_installed():
-    helpers = [bootstrap._interval, garch.fit_garch, peers._hashed_directions, peers._close_pairs, regimes._label_days]
+    helpers = [bootstrap._interval, garch.fit_garch, peers._hashed_directions, regimes._label_days]
     worker = "import pickle, sys; sys.modules['marketwake'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", worker], input=cloudpickle.dumps(helpers), check=True, timeout=120)
 
@@ -62,6 +62,7 @@ def test_severities_halve_the_error_of_the_mean(spark, market, lake):
     error = ((scored["label"] - scored["predicted_severity"]) ** 2).mean()
     assert scored["predicted_severity"].between(1, 5).all() and error <= scored["label"].var(ddof=0) / 2
     assert lake.last_report("models/event_severity")["squared_error"] == pytest.approx(error)
+    assert lake.last_report("models/event_severity")["converged"]
     again = event_text.event_severity_model(spark, market.dir, lake.root, retrain=False).toPandas()
     assert again.set_index("event_id").sort_index().equals(scored.set_index("event_id").sort_index())
 
@@ -138,10 +139,24 @@ def test_few_distinct_profiles_each_get_a_cluster(spark):
 def test_planted_crises_are_recovered_and_none_is_found_where_there_is_none():
     crisis = np.repeat([False, True, False, True, False], [100, 25, 120, 15, 60])
     stress = np.random.default_rng(8).normal(size=(len(crisis), 3)) + 1.5 * crisis[:, None]
-    assert ((regimes.crisis_probabilities(stress) > 0.5) == crisis).mean() >= 0.97
-    assert not regimes.crisis_probabilities(stress[~crisis]).any()
-    assert not regimes.crisis_probabilities(np.ones((5, 3))).any()
-    assert not regimes.crisis_probabilities(np.ones((1, 3))).any()
+    assert ((regimes.fit_regimes(stress).crisis_probability > 0.5) == crisis).mean() >= 0.97
+    for calm in (stress[~crisis], np.ones((5, 3)), np.ones((1, 3))):
+        assert not regimes.fit_regimes(calm).crisis_probability.any()
+    assert regimes.fit_regimes(stress).converged and not regimes.fit_regimes(stress, max_passes=1).converged
+
+
+def test_regimes_publish_the_true_mean_of_a_large_move(spark, feeds):
+    feeds.deliver("dim_ticker", [instrument(1, "AAA"), instrument(2, "BBB")])
+    for number, (symbol, move) in enumerate({"AAA": -0.2, "BBB": 0.1}.items()):
+        closes = {"2025-01-06": 1.0, "2025-01-07": np.exp(move)}
+        feeds.deliver("price_bars", fetch(number, symbol, "2025-01-08", closes))
+    [means] = tuples(regimes.market_regimes(spark, feeds.dir), "subsector_return", "mean_move")
+    assert means == pytest.approx((-0.05, 0.15))
+
+
+def test_an_unconverged_severity_model_says_so(spark, made_up, lake):
+    event_text.event_severity_model(spark, made_up.dir, lake.root, max_iterations=2)
+    assert lake.last_report("models/event_severity")["converged"] is False
 
 
 def test_crisis_days_are_the_rougher_and_more_severe_ones(spark, market):
@@ -151,7 +166,10 @@ def test_crisis_days_are_the_rougher_and_more_severe_ones(spark, market):
     peaks = days.groupby("subsector")[["mean_move", "max_severity"]].transform("max")
     saw_crisis, moves = peaks["max_severity"] >= config.SEVERE, peaks["mean_move"] > 0
     assert (days[~saw_crisis]["regime"] == "calm").all()
-    typical = days[saw_crisis & moves].groupby(["regime", "subsector"])[["mean_move", "max_severity"]].mean()
+    # A vendor error on a calm day stays in that day's true mean, so the typical day is the median one.
+    measures = {"mean_move": "median", "median_move": "mean", "max_severity": "mean"}
+    typical = days[saw_crisis & moves].groupby(["regime", "subsector"]).agg(measures)
+    assert days["converged"].all()
     assert (typical.loc["crisis"] > typical.loc["calm"]).all(axis=None)
 
 
@@ -169,3 +187,18 @@ def test_vendor_errors_are_told_from_event_moves(spark):
     flagged = tuples(scored.where("verdict != 'normal'"), "trade_date", "verdict", "anomaly_score >= 5")
     verdicts = {10: "vendor_error", 20: "vendor_error", 30: "event_move", 50: "unexplained", 60: "market_move"}
     assert flagged == [(WEEKDAYS[n], verdict, True) for n, verdict in verdicts.items()]
+
+
+def test_planted_vendor_errors_are_found_from_the_feeds(spark, feeds):
+    moves = np.random.default_rng(10).uniform(-0.01, 0.01, 80)
+    moves[50] = -0.15
+    bars = fetch(1, "AAA", "2025-05-01", dict(zip(map(str, WEEKDAYS), 100 * np.exp(moves.cumsum()))))
+    bars[10]["adj_close"] *= 3
+    bars[20] |= {name: bars[20][name] * 100 for name in ("open", "high", "low", "close", "adj_close")}
+    bars[30]["open"], bars[40]["volume"] = None, -5
+    feeds.deliver("dim_ticker", [instrument(1, "AAA")])
+    feeds.deliver("price_bars", bars)
+    feeds.deliver("news_events", [news(1, str(WEEKDAYS[50]), 5)])
+    flagged = anomalies.bar_anomaly_scores(spark, feeds.dir).where("verdict != 'normal'")
+    found = {10: "jump_not_in_close", 20: "jump_undone", 30: "missing_price", 40: "negative_volume", 50: "severe_event"}
+    assert tuples(flagged, "trade_date", "evidence") == [(WEEKDAYS[n], evidence) for n, evidence in found.items()]
