@@ -3,15 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketwake.functions.dates import days_between, iso_date, iso_or_compact_date, month_label, two_digit_month
+from marketwake.functions.dates import (
+    date_key,
+    days_between,
+    iso_date,
+    iso_or_compact_date,
+    month_label,
+    two_digit_month,
+)
 from marketwake.functions.documents import json_integer, json_strings
-from marketwake.functions.events import fingerprint, is_known_category, is_known_severity, is_significant
+from marketwake.functions.events import category_key, fingerprint, is_known_category, is_known_severity, is_significant
 from marketwake.operators.calendar import month_spine, per_day
 from marketwake.operators.ranking import last_per_key
-from marketwake.periods import DateRange
+from marketwake.periods import CALENDAR, DateRange
 
 ENVELOPE_KEY = ["desk", "event_date"]
 ENVELOPE_VERSION = ["fetched_micros", "reply_id"]
+LEADING_TEXTS = ["event_category", "date_confidence", "location"]
 TEXT_FIELDS = [
     "event_category",
     "event_summary",
@@ -95,6 +103,37 @@ def silver_events(events: DataFrame) -> DataFrame:
     return normalised.dropna(subset="event_date").fillna({"severity": 0, **dict.fromkeys(["actors", *TEXT_FIELDS], "")})
 
 
+def screen_reports(reports: DataFrame) -> DataFrame:
+    """Add each report's `day`, and the `problem` that keeps it from naming an event, if it has one."""
+    problem = (
+        F.when(F.coalesce("event_summary", F.lit("")) == "", "no_summary")
+        .when(F.col("day").isNull(), "invalid_date")
+        .when(~CALENDAR.covers("day"), "outside_calendar")
+    )
+    return reports.withColumn("day", iso_or_compact_date(F.col("event_date"))).withColumn("problem", problem)
+
+
+def distinct_events(reports: DataFrame) -> DataFrame:
+    """One row per day and summary of screened reports, described by its most severe report.
+
+    Ties go to the lowest `feed_rank`, `source_id` and `event_pos`. Reports are reduced by desk first, so an event that
+    is reported without end shrinks where it is read.
+    """
+    report = F.struct(-F.col("severity").cast("int"), "feed_rank", "source_id", "event_pos", "severity", *LEADING_TEXTS)
+    return (
+        reports.fillna({"severity": 0, **dict.fromkeys(LEADING_TEXTS, "")})
+        .groupBy(F.col("day").alias("event_date"), "event_summary", "desk")
+        .agg(F.count("*").alias("reports"), F.min(report).alias("leading"))
+        .groupBy("event_date", "event_summary")
+        .agg(
+            F.sum("reports").alias("report_count"), F.count("*").alias("desk_count"), F.min("leading").alias("leading")
+        )
+        .withColumns({name: F.col("leading")[name] for name in ["severity", *LEADING_TEXTS]})
+        .withColumns({"date_sk": date_key("event_date"), "category_sk": category_key(F.col("event_category"))})
+        .drop("leading")
+    )
+
+
 def monthly_layer_counts(events: DataFrame, days: DateRange) -> DataFrame:
     """For each `month` of the range, how many of its bronze events reach silver and gold.
 
