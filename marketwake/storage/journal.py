@@ -26,24 +26,37 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._file_system, self._folder = _resolve(spark, folder)
+        self._seen = 0
 
     def latest(self) -> dict[str, Any] | None:
-        """The newest record, with its number under 'entry'."""
-        entries = self._file_system.globStatus(self._folder.suffix("/[0-9]*.json"))
-        if not entries:
+        """The newest record, with its number under 'entry'.
+
+        Numbers have no gaps, so it is found by doubling and halving steps instead of listing an ever longer folder.
+        """
+        newest, step = self._seen, 1
+        while step:
+            if self._file_system.exists(self._path(newest + step)):
+                newest, step = newest + step, 2 * step
+            else:
+                step //= 2
+        if not newest:
             return None
-        with closing(self._file_system.open(entries[-1].getPath())) as stream:
+        self._seen = newest
+        with closing(self._file_system.open(self._path(newest))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
 
     def append(self, record: dict[str, Any], after: dict[str, Any] | None) -> None:
         """Add the record that follows `after`; fail if another writer has added one meanwhile."""
         entry = after["entry"] + 1 if after else 1
-        draft, final = self._folder.suffix(f"/_draft-{uuid.uuid4().hex}"), self._folder.suffix(f"/{entry:010d}.json")
+        draft, final = self._folder.suffix(f"/_draft-{uuid.uuid4().hex}"), self._path(entry)
         with closing(self._file_system.create(draft, False)) as stream:
             stream.write(json.dumps({**record, "entry": entry}, indent=1, default=str).encode())
         if self._file_system.exists(final) or not self._file_system.rename(draft, final):
             raise FileExistsError(f"another writer added {final.toString()}; run the job again")
 
+    def _path(self, entry: int) -> Any:
+        return self._folder.suffix(f"/{entry:010d}.json")
+
 
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

@@ -10,6 +10,7 @@ from marketwake.operators.quality import QualityError, require_count
 from marketwake.periods import DateList, DateRange
 from marketwake.plans.database import mirror_warehouse
 from marketwake.storage.jdbc import JdbcWarehouse
+from marketwake.storage.journal import Journal
 from marketwake.storage.lake import rejects
 from marketwake.storage.table import Layout
 from marketwake.workspace import cached, materialize, shared_folder
@@ -131,3 +132,10 @@ def test_jdbc_loads_are_all_or_nothing(spark, tmp_path):
     with pytest.raises(Py4JJavaError, match="check constraint"):
         warehouse.upsert(rows((1, 11, 4), (5, -1, 4)), "fact", ["id"])
     assert tuples(warehouse.read("fact", "id")) == [(1, 10, 1), (2, None, 1), (3, 30, 2), (4, 40, 3)]
+
+
+def test_a_journal_of_any_length_finds_its_newest_record(spark, tmp_path):
+    writer = Journal(spark, str(tmp_path))
+    for number in range(1, 20):
+        writer.append({"number": number}, after=writer.latest())
+        assert Journal(spark, str(tmp_path)).latest() == {"number": number, "entry": number}
