@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,11 +15,14 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (plans, streaming, analysis, models):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(entry.name)
-            found |= {name: member for name, member in vars(module).items() if _is_job(member, entry.name)}
+            found |= jobs_of(importlib.import_module(entry.name))
     return found
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {name: member for name, member in vars(module).items() if _is_job(member, module.__name__)}
+
+
 def _is_job(member: object, module: str) -> bool:
     if not inspect.isfunction(member) or member.__module__ != module or member.__name__.startswith("_"):
         return False

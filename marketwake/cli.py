@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from types import NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin
@@ -13,10 +13,11 @@ from marketwake.operators.quality import FailedSymbols, QualityError
 from marketwake.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
+    """Run one of the `offered` jobs, which by default are those of the warehouse."""
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("marketwake").setLevel(logging.INFO)
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(offered).parse_args(argv))
     job, master, save = (options.pop(name) for name in ("job", "master", "save"))
     try:
         result = job(build_session(master), **options)
@@ -28,10 +29,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="marketwake", description="Run one job of the market and event warehouse.")
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="marketwake", description="Run one job over a folder of input tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)
