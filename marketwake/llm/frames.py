@@ -3,15 +3,20 @@
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketwake.sources.feeds import feed_path
 from marketwake.workspace import materialize
 
 # The deviance that chance alone exceeds once in a thousand times.
 SIGNIFICANT_DEVIANCE = 10.83
 
 
+def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(feed_path(input_dir, name))
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which a key may be very common, to a `table` with one row per key.
 
@@ -49,7 +54,8 @@ def sample_per_class(rows: DataFrame, label: str, size: int) -> DataFrame:
         by_class = F.create_map(*(F.lit(part) for limit in limits for part in limit))
         return labelled.where(draw <= F.try_element_at(by_class, label)) if limits else labelled.limit(0)
 
-    plenty = within([(name, 2 * size / count) for name, count in labelled.groupBy(label).count().collect()])
+    ids = labelled.groupBy(label).agg(F.approx_count_distinct(draw)).collect()
+    plenty = within([(name, (2 * size + 20) / count) for name, count in ids])
     last_draw = F.array_max(F.slice(F.sort_array(F.collect_set(draw)), 1, size))
     return within(plenty.groupBy(label).agg(last_draw).collect())
 

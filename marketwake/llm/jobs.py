@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketwake.llm.bpe import BytePairCodec
 from marketwake.llm.chunks import ID_TYPE
 from marketwake.llm.embedding_dedup import embedding_classes
+from marketwake.llm.frames import read_table
 from marketwake.llm.language_id import LanguageIdentifier
 from marketwake.llm.line_dedup import deduplicate_lines
 from marketwake.llm.neighbours import nearest_neighbours
@@ -19,7 +20,6 @@ from marketwake.llm.quality import QualityClassifier, quality_posteriors
 from marketwake.llm.simhash import near_duplicate_classes
 from marketwake.llm.toxicity import ToxicityModel
 from marketwake.llm.url_filter import Rule, judge_urls
-from marketwake.sources.feeds import feed_path
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -41,10 +41,6 @@ URL_RULES = (
 SPAM_WORDS = ("adult", "bets", "casino", "pills", "poker", "porn", "spam", "viagra")
 
 
-def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(feed_path(input_dir, name))
-
-
 def fit_language_identifier(documents: DataFrame) -> LanguageIdentifier:
     return LanguageIdentifier.fit(documents.where(~_held_out_for_language()))
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketwake.llm import jobs
+from marketwake.llm.frames import read_table
 from marketwake.llm.language_id import LanguageIdentifier
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table
 
@@ -60,5 +61,5 @@ def test_held_out_documents_are_identified(spark, sample):
 
 def test_held_out_labels_are_never_learned(spark, sample):
     leak = F.expr("if(crc32(CAST(doc_id AS string)) % 4 = 2, 'leak', lang)")
-    marked = jobs.read_table(spark, sample.dir, "documents").withColumn("lang", leak)
+    marked = read_table(spark, sample.dir, "documents").withColumn("lang", leak)
     assert "leak" not in jobs.fit_language_identifier(marked).languages

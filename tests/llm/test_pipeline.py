@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marketwake.llm import jobs
+from marketwake.llm.frames import read_table
 from marketwake.workspace import materialize
 from tests.llm.corpora import ODD_TEXTS, sample_table
 
@@ -15,7 +15,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample):
     planted = [*enumerate(ODD_TEXTS, 10_000), (20_000, original.text), (20_000, original.text), (None, "the end of it")]
     planted += [(30_000 + n, (" " * (n + 2)).join(reversed(original.text.split()))) for n in range(3)]
     extra = spark.createDataFrame(planted, "doc_id long, text string")
-    docs = jobs.read_table(spark, sample.dir, "documents").unionByName(extra, allowMissingColumns=True)
+    docs = read_table(spark, sample.dir, "documents").unionByName(extra, allowMissingColumns=True)
     docs = docs.withColumns(dict.fromkeys(CLASHING, F.lit("own")))
 
     columns, kept = docs.dtypes, {}
@@ -37,5 +37,5 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample):
 
 def test_empty_tables_go_through_every_stage(spark, sample, tmp_path):
     for name in ("documents", "labels"):
-        jobs.read_table(spark, sample.dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        read_table(spark, sample.dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -4,6 +4,7 @@ import random
 import pytest
 
 from marketwake.llm import jobs
+from marketwake.llm.frames import read_table
 from marketwake.llm.quality import QualityClassifier, quality_posteriors
 from tests.llm.corpora import ODD_TEXTS, documents, sample_table
 
@@ -12,8 +13,8 @@ SCHEMA = "doc_id long, host string, path string, evidence double"
 
 @pytest.fixture(scope="module")
 def classifier(spark, sample):
-    labels = jobs.read_table(spark, sample.dir, "labels").where("doc_id % 3 > 0").selectExpr("doc_id", "quality label")
-    return QualityClassifier.fit(jobs.read_table(spark, sample.dir, "documents"), labels)
+    labels = read_table(spark, sample.dir, "labels").where("doc_id % 3 > 0").selectExpr("doc_id", "quality label")
+    return QualityClassifier.fit(read_table(spark, sample.dir, "documents"), labels)
 
 
 def undecided_scores(spark, sites):
@@ -26,7 +27,7 @@ def undecided_scores(spark, sites):
 
 
 def test_held_out_documents_are_classified(spark, sample, classifier):
-    scored = jobs.read_table(spark, sample.dir, "documents").select("doc_id", classifier.evidence("text").alias("e"))
+    scored = read_table(spark, sample.dir, "documents").select("doc_id", classifier.evidence("text").alias("e"))
     rows = scored.where("doc_id % 3 = 0").toPandas().merge(sample_table(sample, "labels"))
     assert ((rows.e > 0) == rows.quality).groupby(rows.quality).mean().min() >= 0.9
 

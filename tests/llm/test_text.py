@@ -50,6 +50,11 @@ def test_a_sample_is_bounded_per_class_and_independent_of_partitioning(spark):
     assert drawn[0] == drawn[1]
 
 
+def test_a_class_of_endlessly_repeated_rows_is_sampled_too(spark):
+    rows = spark.range(30_000).selectExpr("id % 3 AS doc_id", "'copies' AS lang")
+    assert sample_per_class(rows, "lang", 2).distinct().count() == 2
+
+
 def test_training_texts_ignore_copies_and_unusable_labels(spark):
     rows = [(1, "a"), (1, "a"), (2, "a"), (3, "b"), (4, "c"), (None, "d")]
     texts = spark.createDataFrame(rows, "doc_id long, text string")

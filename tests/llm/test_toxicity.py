@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketwake.llm import jobs
+from marketwake.llm.frames import read_table
 from marketwake.llm.toxicity import ToxicityModel
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table
 
@@ -55,7 +56,7 @@ def test_held_out_documents_are_scored(spark, sample):
 
 
 def test_held_out_labels_are_never_learned(spark, sample):
-    texts, labels = (jobs.read_table(spark, sample.dir, name) for name in ("documents", "labels"))
+    texts, labels = (read_table(spark, sample.dir, name) for name in ("documents", "labels"))
     flipped = labels.withColumn("toxic", F.expr("if(crc32(CAST(doc_id AS string)) % 3 = 1, 1 - toxic, toxic)"))
     first, second = (jobs.fit_toxicity_model(texts, it) for it in (labels, flipped))
     assert np.array_equal(first.embeddings, second.embeddings)
