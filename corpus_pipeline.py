@@ -7,6 +7,7 @@ which the two classifiers learn. All stages but the last return the columns they
 from pyspark.sql import DataFrame, SparkSession
 
 from marketwake.llm import jobs
+from marketwake.llm.frames import read_table
 from marketwake.llm.line_dedup import deduplicate_lines, rewritten_documents
 from marketwake.llm.simhash import drop_near_duplicates
 from marketwake.workspace import materialize
@@ -14,13 +15,13 @@ from marketwake.workspace import materialize
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or are in none of the corpus's languages."""
-    identifier = jobs.fit_language_identifier(jobs.read_table(spark, sf_dir, "documents"))
+    identifier = jobs.fit_language_identifier(read_table(spark, sf_dir, "documents"))
     return docs.where(identifier.accepts("text"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic. Without labels of both kinds, all stay."""
-    documents, labels = (jobs.read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    documents, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return docs.where(jobs.fit_toxicity_model(documents, labels).score("text") < jobs.TOXIC_FROM)
 
 
@@ -50,7 +51,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to all documents. Each result is written to the shared folder and read again from there."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
