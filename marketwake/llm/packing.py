@@ -4,13 +4,13 @@ This is best-fit packing (Ding and others, 2024) over the whole corpus at once.
 the plan is made from those counts alone, and each piece then looks up its place by its number within its length.
 """
 
-import os
 from functools import cached_property
-from itertools import batched, chain
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,7 +24,11 @@ from marketwake.llm.text import map_slices, whole_text
 from marketwake.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
-CHUNKS_PER_CALL = 200
+SLICE_BYTES = 8 << 20
+
+# How a byte-level vocabulary spells bytes: the visible Latin-1 characters as themselves, the others from U+0100 on.
+IS_VISIBLE = np.array([chr(byte).isprintable() and chr(byte) != " " for byte in range(256)])
+BYTE_SPELLING = np.where(IS_VISIBLE, np.arange(256), 255 + np.cumsum(~IS_VISIBLE)).astype("<u2")
 
 
 class ByteLevelTokenizer:
@@ -35,27 +39,33 @@ class ByteLevelTokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         splitter = tokenizer.pre_tokenizer
         splits_plainly = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-        if tokenizer.normalizer or not splits_plainly:
+        has_added_words = not all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        if tokenizer.normalizer or has_added_words or not splits_plainly:
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
 
     def encode(self, text: Column | str) -> Column:
         """The packed ids of a whole text; none for null. The spelling of a special token is ordinary text."""
-        return map_slices(ChunkEncoder(self._encode_chunks), "binary", whole_text(text))
+        return map_slices(ChunkEncoder(self._encode_chunks), "binary", whole_text(text), SLICE_BYTES)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        """Many chunks go into one call. Their tokens spell them byte for byte, which tells where each one's ids end."""
-        groups = batched(chunks.to_numpy(zero_copy_only=False), CHUNKS_PER_CALL)
-        encodings = (
-            self._tokenizer.encode_batch_fast([group], is_pretokenized=True, add_special_tokens=False)[0]
-            for group in groups
-        )
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
-        return pack_bytes(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), unpack_bytes(chunks)[1]))
+        """Most chunks are one word, which goes straight to the model at a third of the cost of a full encoding.
+
+        Tokens spell a chunk byte for byte, which tells where its ids end.
+        """
+        data, offsets = unpack_bytes(chunks)
+        spelled, merge = BYTE_SPELLING[data].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        are_words = pc.match_substring_regex(chunks, r"\A ?\pL+\z").to_numpy(zero_copy_only=False).tolist()
+        found = []
+        for is_word, (start, end) in zip(are_words, pairwise(offsets.tolist())):
+            if is_word:
+                found += [token.id for token in merge(spelled[start:end])]
+            else:
+                found += self._tokenizer.encode(data[start:end].tobytes().decode(), add_special_tokens=False).ids
+        ids = np.array(found, ID_TYPE)
+        return pack_bytes(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -112,14 +122,15 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     )
     counts = dict(runs.groupBy("length").agg(F.sum("size")).collect())
     steps = np.array(list(plan_best_fit(counts, capacity)), np.int64).reshape(-1, len(Placement._fields))
-    plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, steps.T))))
+    # The capacity bounds both the number of lengths and the size of the plan.
+    plan = F.broadcast(pieces.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, steps.T)))))
 
     before = F.sum("size").over(Window.partitionBy("length").orderBy("task")) - F.col("size")
     shifts = runs.select("length", "task", (before - F.col("first")).alias("shift"))
     nth = F.col("serial") + F.col("shift") - F.col("first_item")
     return (
         look_up(numbered, shifts, ["length", "task"], "inner")
-        .join(F.broadcast(plan), "length")
+        .join(plan, "length")
         .withColumn("nth", nth)
         .where("nth >= 0 AND nth < count")
         .selectExpr(

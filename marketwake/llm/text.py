@@ -28,12 +28,14 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def map_slices(function: Callable[[pa.Array], pa.Array], return_type: str, values: Column) -> Column:
-    """Apply `function` to a column of texts or binaries, a few megabytes of whole values at a time."""
+def map_slices(
+    function: Callable[[pa.Array], pa.Array], return_type: str, values: Column, size: int = SLICE_BYTES
+) -> Column:
+    """Apply `function` to a column of texts or binaries, about `size` bytes of whole values at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for rows in slices(batch):
+            for rows in slices(batch, size):
                 yield function(batch[rows])
 
     # Catalyst would otherwise repeat the call for each expression that uses its result.
