@@ -31,7 +31,8 @@ REMEMBERED_PAIRS = 250_000
 class BytePairCodec:
     """Encodes and decodes columns by a table of token ranks; a token's rank is its id.
 
-    Inside, a token is the Latin-1 string of its bytes, since the automaton matches strings.
+    Inside, a token is the Latin-1 string of its bytes, since the automaton matches strings. What counts as a letter
+    or a number follows the Unicode version of the installed regex package.
     """
 
     def __init__(self, ranks: Mapping[bytes, int]):
@@ -55,6 +56,16 @@ class BytePairCodec:
         """The bytes that packed ids stand for; none for null. An id outside the vocabulary fails the job."""
         return map_slices(self._decode, "binary", F.coalesce(ids, F.lit(b"")))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's `ids` and the bytes `decoded` from them, made by one Python worker instead of two."""
+        encoder = ChunkEncoder(self._encode_chunks)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder(texts)
+            return pa.StructArray.from_arrays([ids, self._decode(ids)], ["ids", "decoded"])
+
+        return map_slices(there_and_back, "ids binary, decoded binary", whole_text(text))
+
     def encode_piece(self, data: bytes) -> list[int]:
         """The ids of one match of the split pattern."""
         piece = data.decode("latin-1")

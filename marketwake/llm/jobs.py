@@ -60,12 +60,12 @@ def identify_languages(spark: SparkSession, input_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every text and decode it again, giving its number of tokens and digests of the ids and of the bytes."""
     codec = BytePairCodec.from_file(_tokenizer_file(tokenizer_dir, MULTILINGUAL_RANKS))
-    encoded = read_table(spark, input_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    encoded = read_table(spark, input_dir, "documents").select("doc_id", codec.round_trip("text").alias("trip"))
+    return encoded.select("doc_id", "trip.*").select(
         "doc_id",
         F.expr(f"length(ids) div {ID_TYPE.itemsize}").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
