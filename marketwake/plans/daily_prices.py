@@ -162,9 +162,8 @@ def _merge_newest_snapshots(lake: Lake, input_dir: str, symbols: DataFrame, toda
 
     envelopes = lake.bronze_prices.read(days_of(pending, "ingest_date")).join(pending, prices.SNAPSHOT, "left_semi")
     bars = materialize(prices.envelope_bars(envelopes))
-    stages.merge_snapshots(
-        lake, input_dir, pending, bars, lambda: prices.envelope_bars(lake.bronze_prices.read()), today
-    )
+    stages.refold_superseded(lake, input_dir, pending, lambda: prices.envelope_bars(lake.bronze_prices.read()), today)
+    stages.merge_bars(lake, bars, today)
     run_time = config.run_time(today, config.PRICE_RUN_HOUR)
     changed = lake.silver_prices.read().where(F.col("ingest_timestamp") == run_time)
     stages.publish_gold(lake, changed, stages.instruments(lake, input_dir), run_time)

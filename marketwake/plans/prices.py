@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketwake import config, schemas
@@ -128,11 +128,8 @@ def refresh_silver_prices(
     not depend on how deliveries fall into runs. A lake without silver first gets a backfill of the older snapshots.
     """
     lake = Lake(spark, output_dir)
-    bars = read_bars(spark, input_dir)
-    if not lake.silver_prices.exists():
-        history = bars.where(F.col("ingest_date") < today - timedelta(config.PRICE_LOOKBACK_DAYS))
-        store_snapshots(lake, input_dir, history, today, keep_boundary_return)
-    store_snapshots(lake, input_dir, bars, today, keep_boundary_return)
+    recent = F.col("ingest_date") >= today - timedelta(config.PRICE_LOOKBACK_DAYS)
+    store_snapshots(lake, input_dir, read_bars(spark, input_dir), today, keep_boundary_return, [~recent, recent])
     return lake.silver_prices.read().select(*SILVER_COLUMNS)
 
 
@@ -233,48 +230,74 @@ def bronze_rows(lake: Lake) -> DataFrame:
 
 
 def store_snapshots(
-    lake: Lake, input_dir: str, bars: DataFrame, today: date, keep_boundary_return: bool = True
+    lake: Lake,
+    input_dir: str,
+    bars: DataFrame,
+    today: date,
+    keep_boundary_return: bool = True,
+    first_loads: Sequence[Column | str] = ("true",),
 ) -> None:
-    """One silver run over those snapshots of `bars` that are not merged yet as they now stand."""
-    ledger = lake.ledger("silver_prices", MERGED_SNAPSHOTS)
-    delivered = prices.delivered_snapshots(bars)
-    changed = materialize(delivered.join(ledger.read(), delivered.columns, "left_anti"))
-    new_bars = bars
-    if ledger.exists():
-        new_bars = bars.where(days_of(changed, "ingest_date").covers("ingest_date"))
-        new_bars = new_bars.join(changed, prices.SNAPSHOT, "left_semi").select(*bars.columns)
-    merge_snapshots(lake, input_dir, changed, new_bars, lambda: bars, today, keep_boundary_return)
+    """Merge into silver those snapshots of `bars` that are not merged yet as they now stand.
+
+    If there is no silver yet, it is filled in one run for each of the `first_loads`, conditions that cover all bars.
+    """
+    ledger, delivered = lake.ledger("silver_prices", MERGED_SNAPSHOTS), prices.delivered_snapshots(bars)
+
+    def fill() -> None:
+        for part in first_loads:
+            merge_bars(lake, bars.where(part), today, keep_boundary_return)
+
+    if lake.silver_prices.exists():
+        changed = materialize(delivered.join(ledger.read(), delivered.columns, "left_anti"))
+        refold_superseded(lake, input_dir, changed, lambda: bars, today, keep_boundary_return)
+        on_their_days = bars.where(days_of(changed, "ingest_date").covers("ingest_date"))
+        new_bars = on_their_days.join(changed, prices.SNAPSHOT, "left_semi").select(*bars.columns)
+        merge_bars(lake, new_bars, today, keep_boundary_return)
+    else:
+        changed, _ = concurrently(lake.spark, lambda: materialize(delivered), fill)
     ledger.merge(changed, cache=False)
 
 
-def merge_snapshots(
+def merge_bars(lake: Lake, bars: DataFrame, today: date, keep_boundary_return: bool = True) -> None:
+    """One silver run over whole snapshots. It rewrites the months they touch and sets undated bars aside."""
+    run_time = config.run_time(today, config.PRICE_RUN_HOUR)
+    undated = bars.where(F.col("trade_date").isNull()).drop("date_text")
+    set_aside, _ = concurrently(
+        lake.spark,
+        lambda: lake.set_aside("silver_prices", rejects(undated, "invalid_date", "ingest_date")),
+        lambda: merge_into_silver(lake, prices.silver_history(bars, keep_boundary_return), run_time),
+    )
+    lake.report("silver_refresh", today=today, set_aside=set_aside)
+
+
+def refold_superseded(
     lake: Lake,
     input_dir: str,
     snapshots: DataFrame,
-    bars: DataFrame,
     all_bars: Callable[[], DataFrame],
     today: date,
     keep_boundary_return: bool = True,
 ) -> None:
-    """Merge the `bars` of some `snapshots` into the silver months they touch, and set the undated ones aside.
+    """Fold anew from `all_bars` what silver holds of fetches that `snapshots` replace, since a rerun replaces whole.
 
-    A rerun replaces the earlier fetch whole. So what silver holds from such a fetch is first folded anew from
-    `all_bars`, and a bar that only that fetch had is removed from every layer.
+    A bar that only such a fetch had is removed from every layer. Silver comes last, so that a run that is stopped
+    halfway finds the same work again.
     """
-    run_time = config.run_time(today, config.PRICE_RUN_HOUR)
-
-    def merge() -> None:
-        superseded = prices.superseded_bars(lake.silver_prices.read(), snapshots)
-        if not superseded.isEmpty():
-            keys = materialize(superseded)
-            of_symbols = all_bars().join(keys.select("symbol").distinct(), "symbol", "left_semi")
-            refolded = prices.silver_history(of_symbols, keep_boundary_return).join(keys, prices.BAR_KEY, "left_semi")
-            _replace_bars(lake, input_dir, keys, materialize(prices.stamp(refolded, run_time)))
-        merge_into_silver(lake, prices.silver_history(bars, keep_boundary_return), run_time)
-
-    undated = rejects(bars.where(F.col("trade_date").isNull()).drop("date_text"), "invalid_date", "ingest_date")
-    set_aside, _ = concurrently(lake.spark, lambda: lake.set_aside("silver_prices", undated), merge)
-    lake.report("silver_refresh", today=today, set_aside=set_aside)
+    superseded = prices.superseded_bars(lake.silver_prices.read(), snapshots)
+    if superseded.isEmpty():
+        return
+    keys = materialize(superseded)
+    of_symbols = all_bars().join(keys.select("symbol").distinct(), "symbol", "left_semi")
+    history = prices.silver_history(of_symbols, keep_boundary_return).join(keys, prices.BAR_KEY, "left_semi")
+    refolded = materialize(prices.stamp(history, config.run_time(today, config.PRICE_RUN_HOUR)))
+    if lake.gold_prices.exists():
+        vanished = keys.join(refolded, prices.BAR_KEY, "left_anti")
+        keyed = prices.with_price_keys(vanished, instruments(lake, input_dir).select("ticker", "ticker_sk"))
+        for table in filter(Table.exists, (lake.price_fact, lake.gold_prices)):
+            table.merge(keyed, lambda stored, gone: stored.join(gone, "price_sk", "left_anti"))
+    lake.silver_prices.merge(
+        keys, lambda stored, _: stored.join(keys, prices.BAR_KEY, "left_anti").unionByName(refolded), cache=False
+    )
 
 
 def store_documents(
@@ -357,18 +380,6 @@ def universe(lake: Lake, input_dir: str, tickers: Sequence[str] | None) -> DataF
     return instruments(lake, input_dir).select(F.col("ticker").alias("symbol")).distinct()
 
 
-def _replace_bars(lake: Lake, input_dir: str, keys: DataFrame, replacements: DataFrame) -> None:
-    """Silver comes last, so that a run that is stopped halfway finds the same work again."""
-    if lake.gold_prices.exists():
-        vanished = keys.join(replacements, prices.BAR_KEY, "left_anti")
-        keyed = prices.with_price_keys(vanished, instruments(lake, input_dir).select("ticker", "ticker_sk"))
-        for table in filter(Table.exists, (lake.price_fact, lake.gold_prices)):
-            table.merge(keyed, lambda stored, gone: stored.join(gone, "price_sk", "left_anti"))
-    lake.silver_prices.merge(
-        keys, lambda stored, _: stored.join(keys, prices.BAR_KEY, "left_anti").unionByName(replacements), cache=False
-    )
-
-
 def _file_rejects(documents: DataFrame) -> DataFrame:
     return rejects(files_without_bars(documents), F.col("problem"), "ingest_date")
 
