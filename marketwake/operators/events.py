@@ -64,18 +64,31 @@ def validate_replies(replies: DataFrame) -> DataFrame:
 
 def day_envelopes(validated: DataFrame) -> DataFrame:
     """One bronze document per desk and day asked about, quiet days included, from the newest reply that is 'ok'."""
-    days = F.when(F.col("status") == "ok", days_between(F.col("period_start"), F.col("period_end")))
-
-    def as_stored(event: Column) -> Column:
-        other_fields = F.get("other_fields", event["event_pos"])
+    days = days_between(F.col("period_start"), F.col("period_end"))
+    # One sort brings each day's events together, so a long period costs no more per event than a short one.
+    places = """sort_array(transform(
+        filter(events, it -> it.reject_reason IS NULL AND it.file_date IS NOT NULL),
+        it -> struct(it.file_date AS day, it.event_pos AS position)))"""
+    starts = "array_compact(transform(places, (it, n) -> if(it.day <=> get(places, n - 1).day, NULL, n)))"
+
+    def as_stored(place: Column) -> Column:
+        event, other_fields = (F.get(column, place["position"]) for column in ("events", "other_fields"))
         return event.withField("other_fields", other_fields).dropFields("reject_reason", "file_date")
 
-    def envelope(day: Column) -> Column:
-        filed = F.filter("events", lambda event: event["reject_reason"].isNull() & (event["file_date"] == day))
-        return F.struct(day.alias("event_date"), F.transform(filed, as_stored).alias("events"))
+    def envelope(day: Column, start: Column, end: Column) -> Column:
+        filed = F.transform(F.slice("places", start + 1, end - start), as_stored)
+        return F.struct(day.alias("event_date"), filed.alias("events"))
+
+    def eventful(start: Column, number: Column) -> Column:
+        return envelope(F.get("places", start)["day"], start, F.coalesce(F.get("starts", number + 1), F.size("places")))
 
-    offered = validated.select(
-        "desk", "reply_id", F.unix_micros("fetched_at").alias("fetched_micros"), F.inline(F.transform(days, envelope))
+    quiet = F.transform(F.array_except(days, "places.day"), lambda day: envelope(day, F.lit(0), F.lit(0)))
+    envelopes = F.when(F.col("status") == "ok", F.concat(F.transform("starts", eventful), quiet))
+    offered = (
+        validated.withColumn("places", F.expr(places))
+        .withColumn("starts", F.expr(starts))
+        .select("desk", "reply_id", F.unix_micros("fetched_at").alias("fetched_micros"), F.inline_outer(envelopes))
+        .dropna(subset="event_date")
     )
     return last_per_key(offered, ENVELOPE_KEY, ENVELOPE_VERSION).withColumn("event_count", F.size("events"))
 

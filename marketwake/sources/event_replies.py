@@ -13,6 +13,9 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # The model puts curly quotes inside strings, so a double one must be escaped once it is straight.
 STRAIGHT_QUOTES = {"“": '\\"', "”": '\\"', "‘": "'", "’": "'"}
 
+# The end of a JSON key that is not one of the known fields. Few answers have one, and only those are parsed again.
+OTHER_KEY = rf'"(?=\s*:)(?<![{{,\s]"(?:{"|".join(EVENT_FIELD_TYPES)})")'
+
 
 def parse_replies(replies: DataFrame) -> DataFrame:
     """One row per reply, with `body` replaced by a `status` and, if that is 'ok', the `events`.
@@ -22,6 +25,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     """
     candidates = parse_document(F.col("body"), REPLY_BODY)["candidates"]
     answer = json_string(F.get(F.get(candidates, 0)["content"]["parts"], 0)["text"])
+    all_fields = F.when(F.col("answer").rlike(OTHER_KEY), F.from_json("answer", "array<map<string, string>>"))
     status = (
         F.when(F.col("http_status").isNull(), "error")
         .when(F.col("http_status") != 200, "http_error")
@@ -37,7 +41,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         .withColumn("events", parse_document(F.col("answer"), f"array<struct<{EVENT_FIELDS}>>"))
         .withColumn("status", status)
         .withColumn("events", F.when(F.col("status") == "ok", F.col("events")).otherwise(F.array()))
-        .withColumn("other_fields", F.transform(F.from_json("answer", "array<map<string, string>>"), _unknown_fields))
+        .withColumn("other_fields", F.transform(all_fields, _unknown_fields))
         .drop("body", "answer")
     )
 
