@@ -24,6 +24,9 @@ from marketwake.workspace import materialize
 NGRAM_SIZES = (3, 4, 5, 6)
 BAG_TYPE = "array<struct<subword: int, weight: float>>"
 
+# In a large sample even the commonest subwords differ significantly between the classes, by too little to be of use.
+MIN_LOG_RATIO = 1.0
+
 # Averages count this many blank words on top of the text's own, so that one odd word cannot condemn a short text.
 BLANK_WORDS = 60
 
@@ -52,7 +55,7 @@ class Subwords:
             .groupBy("key")
             .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
             .withColumn("deviance", deviance(in_clean, F.lit(clean), rate) + deviance(in_toxic, F.lit(toxic), rate))
-            .where(F.col("deviance") >= SIGNIFICANT_DEVIANCE)
+            .where((F.col("deviance") >= SIGNIFICANT_DEVIANCE) & (F.abs(log_ratio) >= MIN_LOG_RATIO))
             .orderBy(F.desc("deviance"), "key")
             .limit(most)
             .select("key", (log_ratio**2).alias("weight"))
