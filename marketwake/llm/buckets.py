@@ -23,13 +23,22 @@ def tiles(entries: DataFrame, slice_size: int) -> DataFrame:
 
     A bucket is hashed into slices of about `slice_size` nodes, and there is a `tile` for each slice and for each two
     slices. Two nodes of a tile face each other if their `side`s add up to zero. Buckets of one node drop out.
+
+    Entries may also name a `clique`, whose nodes are known to be linked. Those of a bucket's largest clique get slices
+    of their own, which face only the others.
     """
-    shared = entries.groupBy("bucket").count().where("count > 1")
-    slices = shared.select("bucket", F.ceil(F.col("count") / slice_size).alias("slices"))
+    sizes = _bucket_sizes(entries).where("open > 0 AND open + settled > 1")
+    slices = sizes.selectExpr(
+        "bucket", "largest", *(f"ceil({kind} / {slice_size}) AS {kind}_slices" for kind in ("open", "settled"))
+    )
+    is_settled = F.col("clique") == F.col("largest") if "clique" in entries.columns else F.lit(False)
+    draw, open_slices = F.xxhash64("node"), F.col("open_slices")
+    own = F.when(is_settled, open_slices + F.pmod(draw, "settled_slices")).otherwise(F.pmod(draw, open_slices))
+    faced = F.when(is_settled, open_slices).otherwise(F.col("slices"))
     return (
         look_up(entries, slices, "bucket", "inner")
-        .withColumn("own", F.pmod(F.xxhash64("node"), "slices"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .withColumns({"own": own, "slices": open_slices + F.col("settled_slices")})
+        .withColumn("other", F.explode(F.sequence(F.lit(0), faced - 1)))
         .selectExpr(
             *entries.columns,
             "least(own, other) * slices + greatest(own, other) AS tile",
@@ -72,3 +81,17 @@ def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
     members = materialize(connected_components(links).join(nodes.select("node", "first_id"), "node"))
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return look_up(members, smallest, "component", "inner").select("node", "component_id")
+
+
+def _bucket_sizes(entries: DataFrame) -> DataFrame:
+    """Each bucket's `largest` clique, and the numbers of its nodes inside (`settled`) and outside it (`open`)."""
+    if "clique" not in entries.columns:
+        return entries.groupBy("bucket").count().selectExpr("bucket", "0L AS largest", "0L AS settled", "count AS open")
+    return (
+        entries.groupBy("bucket", "clique")
+        .count()
+        .withColumn("settled", F.expr("if(clique IS NULL, 0, count)"))
+        .groupBy("bucket")
+        .agg(F.max(F.struct("settled", "clique")).alias("top"), F.sum("count").alias("nodes"))
+        .selectExpr("bucket", "top.clique AS largest", "top.settled", "nodes - top.settled AS open")
+    )

@@ -7,6 +7,9 @@ unrelated ones almost never do.
 
 Each vector's threshold lies a fixed slack under its own best direction, so that none is left without filters. With the
 defaults a vector passes about 40, and a pair right at a cosine of 0.98 shares none less than once in a million times.
+
+A crowd of near copies would meet under every one of its filters. But vectors within half the linking angle of one
+centre are all linked with each other, so such a clique is counted and only compared with the vectors outside it.
 """
 
 import math
@@ -30,6 +33,7 @@ from marketwake.workspace import materialize
 SLACK_PER_DISTANCE = 1.5
 
 DECODED_AT_ONCE = 512
+ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -63,13 +67,13 @@ class ProductCodes:
 
 
 def embedding_classes(
-    embeddings: DataFrame, threshold: float = 0.98, codes: int = 4, slice_size: int = 512
+    embeddings: DataFrame, threshold: float = 0.98, codes: int = 4, crowd_size: int = 64, slice_size: int = 512
 ) -> DataFrame:
     """Link the rows of `embeddings` (vec_id, embedding, label) with equal labels and a cosine of `threshold` or more.
 
     Returns one row per id: `n_links` counts the other vectors linked directly, `component_id` is the smallest id within
     reach and `kept` says whether that is the row's own. Every link is verified in double precision. More `codes` make
-    a miss less likely still.
+    a miss less likely still. `crowd_size` and `slice_size` only shape the work and never change the result.
 
     A null label and a vector that is null, zero or not finite throughout link with nothing. A short vector is padded
     with zeros. Rows that share an id count once, and rows without an id are left out.
@@ -84,15 +88,16 @@ def embedding_classes(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")
     )
     nodes = materialize(_with_filters(distinct, ProductCodes.draw(width, threshold, codes)))
-    entries = nodes.select("node", "label", F.explode("filters").alias("filter"))
-    tiled = tiles(entries.select(F.xxhash64("label", "filter").alias("bucket"), "node", "filter"), slice_size)
-    links = materialize(
-        map_tiles(
-            tiled.join(nodes.select("node", "copies", "embedding", "filters"), "node"),
-            partial(_verify, width=width, threshold=threshold),
-            "node long, leader long, partners long",
-        )
+    cliques = materialize(_cliques(nodes, threshold, crowd_size, width))
+    tiled = tiles(_entries(nodes.join(cliques.select("node", "clique"), "node", "left"), "clique"), slice_size)
+    verified = map_tiles(
+        tiled.join(nodes.select("node", "copies", "embedding", "filters"), "node"),
+        partial(_verify, width=width, threshold=threshold),
+        "node long, leader long, partners long",
     )
+    totals = cliques.groupBy("clique").agg(F.min("node").alias("leader"), F.sum("copies").alias("vectors"))
+    counted = look_up(cliques, totals, "clique").selectExpr("node", "leader", "vectors - copies AS partners")
+    links = materialize(verified.unionByName(counted))
 
     edges = links.selectExpr("node AS source", "leader AS target")
     classes = (
@@ -118,29 +123,71 @@ def _with_filters(vectors: DataFrame, codes: ProductCodes) -> DataFrame:
     return vectors.withColumn("filters", F.arrow_udf(decode, "array<long>")("embedding"))
 
 
+def _entries(nodes: DataFrame, *carried: str) -> DataFrame:
+    passed = nodes.select("node", "label", *carried, F.explode("filters").alias("filter"))
+    return passed.select(F.xxhash64("label", "filter").alias("bucket"), "node", "filter", *carried)
+
+
+def _cliques(nodes: DataFrame, threshold: float, crowd_size: int, width: int) -> DataFrame:
+    """The nodes near the centre of their crowd, which is all nodes that have the same fullest bucket."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, crowds = np.unique(batch["clique"].to_numpy(), return_inverse=True)
+            sums = np.zeros((len(names), width))
+            np.add.at(sums, crowds, unit_rows(as_matrix(batch["embedding"], width)))
+            yield pa.record_batch({"clique": names, "sum": pa.array(list(sums))})
+
+    def is_central(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        units, centres = unit_rows(as_matrix(vectors, width)), as_matrix(centres, width)
+        least = (math.cos(math.acos(threshold) / 2) + ROUNDING) * np.linalg.norm(centres, axis=1)
+        return pa.array(np.sum(units * centres, axis=1) > least)
+
+    entries = _entries(nodes)
+    crowded = look_up(entries, entries.groupBy("bucket").count().where(F.col("count") >= crowd_size), "bucket", "inner")
+    homes = crowded.groupBy("node").agg(F.max(F.struct("count", "bucket"))["bucket"].alias("clique"))
+    members = materialize(homes.join(nodes.select("node", "copies", "embedding"), "node"))
+    centres = (
+        members.mapInArrow(partial_sums, "clique long, sum array<double>")
+        .select("clique", F.posexplode("sum"))
+        .groupBy("clique", "pos")
+        .agg(F.sum("col").alias("total"))
+        .groupBy("clique")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("centre"))
+    )
+    central = F.arrow_udf(is_central, "boolean")("embedding", "centre")
+    return look_up(members, centres, "clique").where(central).select("node", "copies", "clique")
+
+
 def _verify(rows: pa.RecordBatch, offsets: np.ndarray, width: int, threshold: float) -> pa.RecordBatch:
     """For each linked node of each tile, a leader that it reaches and the number of vectors it is linked with there."""
     nodes, sides, copies, shared = (rows[name].to_numpy() for name in ("node", "side", "copies", "filter"))
+    cliques, is_loose = rows["clique"].fill_null(0).to_numpy(), rows["clique"].is_null().to_numpy(zero_copy_only=False)
     units = unit_rows(as_matrix(rows["embedding"], width))
     leaders, partners = nodes.copy(), np.zeros(len(rows), np.int64)
     for start, end in pairwise(offsets):
-        tile = slice(start, end)
-        close = np.triu(units[tile] @ units[tile].T >= threshold, 1) & (sides[tile, None] == -sides[tile])
+        left, right = (start + np.flatnonzero(sides[start:end] != side) for side in (1, -1))
+        close = units[left] @ units[right].T >= threshold
+        close &= (sides[left, None] != 0) | (left[:, None] < right)
+        close &= is_loose[left, None] | is_loose[right] | (cliques[left, None] != cliques[right])
         if close.any():
-            left, right = np.nonzero(close & ~_share_an_earlier_filter(rows["filters"][tile], shared[start]))
-            np.add.at(partners[tile], left, copies[tile][right])
-            np.add.at(partners[tile], right, copies[tile][left])
-            forest = np.arange(end - start)
-            unite(forest, left, right)
-            leaders[tile] = nodes[tile][forest]
+            earlier = _earlier_filters(rows["filters"][start:end], shared[start])
+            firsts, seconds = np.nonzero(close & (earlier[left - start] @ earlier[right - start].T == 0))
+            left, right, forest = left[firsts], right[seconds], np.arange(end - start)
+            np.add.at(partners, left, copies[right])
+            np.add.at(partners, right, copies[left])
+            unite(forest, left - start, right - start)
+            leaders[start:end] = nodes[start + forest]
     return pa.record_batch({"node": nodes, "leader": leaders, "partners": partners}).filter(partners > 0)
 
 
-def _share_an_earlier_filter(filters: pa.ListArray, current: int) -> np.ndarray:
-    """Close vectors meet under many filters. A pair counts only under the first, so it is counted exactly once."""
+def _earlier_filters(filters: pa.ListArray, current: int) -> np.ndarray:
+    """Which of the filters before the `current` one each vector passes.
+
+    Close vectors meet under many filters. A pair counts only under the first, so it is counted exactly once.
+    """
     owners, passed = owners_of(filters.value_lengths().to_numpy()), filters.flatten().to_numpy()
     earlier, columns = np.unique(passed[passed < current], return_inverse=True)
     incidence = np.zeros((len(filters), len(earlier)), np.float32)
     incidence[owners[passed < current], columns] = 1
-    incidence = incidence[:, incidence.sum(axis=0) > 1]
-    return incidence @ incidence.T > 0
+    return incidence[:, incidence.sum(axis=0) > 1]

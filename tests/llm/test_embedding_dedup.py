@@ -1,6 +1,8 @@
 import numpy as np
+import pytest
 
-from marketwake.llm import jobs
+from marketwake.llm import embedding_dedup, jobs
+from marketwake.llm.buckets import tiles
 from marketwake.llm.embedding_dedup import ProductCodes, embedding_classes
 from marketwake.llm.vectors import unit_rows
 from tests.llm.corpora import embeddings, sample_table, smallest_reachable
@@ -32,9 +34,10 @@ def test_pairs_right_at_the_threshold_share_a_filter_and_strangers_do_not():
     assert len({passed for _, passed in own}) > 0.999 * len(own)
 
 
-def test_crowds_copies_and_a_chain_match_brute_force(spark):
+@pytest.mark.parametrize("crowd_size", [8, 1000])
+def test_crowds_copies_and_a_chain_match_brute_force(spark, crowd_size):
     random = np.random.default_rng(2)
-    crowd = random.standard_normal(24) + 0.14 * random.standard_normal((150, 24))
+    crowd = random.standard_normal(24) + random.choice([0.04, 0.14], (150, 1)) * random.normal(size=(150, 24))
     angles = 0.15 * np.arange(15)
     chain = np.column_stack([np.cos(angles), np.sin(angles), np.zeros((15, 22))])
     vectors = np.vstack([crowd, np.tile(crowd[0], (100, 1)), 1e-200 * crowd[:5], chain, random.normal(size=(50, 24))])
@@ -42,7 +45,18 @@ def test_crowds_copies_and_a_chain_match_brute_force(spark):
     order = random.permutation(320)
     vectors, labels = vectors[order], labels[order]
     rows = embeddings(spark, zip(range(320), vectors, labels.tolist()))
-    assert sorted(map(tuple, embedding_classes(rows, slice_size=16).collect())) == brute_force(vectors, labels)
+    found = embedding_classes(rows, crowd_size=crowd_size, slice_size=16)
+    assert sorted(map(tuple, found.collect())) == brute_force(vectors, labels)
+
+
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_members(spark, monkeypatch):
+    tiled = []
+    monkeypatch.setattr(embedding_dedup, "tiles", lambda *arguments: tiled.append(tiles(*arguments)) or tiled[0])
+    random = np.random.default_rng(3)
+    crowd = random.standard_normal(32) + 0.02 * random.standard_normal((2000, 32))
+    found = embedding_classes(embeddings(spark, [(name, vector, 1) for name, vector in enumerate(crowd)]))
+    assert {(row.n_links, row.component_id) for row in found.collect()} == {(1999, 0)}
+    assert tiled[0].isEmpty()
 
 
 def test_odd_rows_link_with_nothing(spark):
