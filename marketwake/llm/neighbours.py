@@ -78,6 +78,8 @@ def nearest_neighbours(
 
     leaves_per_cell = 1 << max(depth - math.ceil(math.log2(max(2 * count / block_size, 1))), 0)
     filed = _by_cell(rows, lambda batch: forest.leaves(space.lift_rows(batch)), leaves_per_cell)
+    # A search costs far more than a query's bytes suggest, so few files must not mean few tasks.
+    queries = queries.repartition(max(len(queries.inputFiles()), rows.sparkSession.sparkContext.defaultParallelism))
     asking = _by_cell(
         queries, lambda batch: [forest.probe(it, probes, k + 1) for it in space.lift_queries(batch)], leaves_per_cell
     )
