@@ -75,8 +75,8 @@ def embedding_classes(
     reach and `kept` says whether that is the row's own. Every link is verified in double precision. More `codes` make
     a miss less likely still. `crowd_size` and `slice_size` only shape the work and never change the result.
 
-    A null label and a vector that is null, zero or not finite throughout link with nothing. A short vector is padded
-    with zeros. Rows that share an id count once, and rows without an id are left out.
+    A row links with nothing if its label is null or its vector is null, zero or has a null or non-finite component.
+    A short vector is padded with zeros. Rows that share an id count once, and rows without an id are left out.
     """
     comparable = F.col("embedding").isNotNull() & F.col("label").isNotNull()
     digest = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low")))

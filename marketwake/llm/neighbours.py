@@ -55,7 +55,7 @@ def nearest_neighbours(
     The trees are grown on at most `sample_size` candidates, and `recall` is measured on at most `calibration_queries`
     queries. A task holds about `block_size` rows and as many queries at most.
 
-    A vector that is null, zero or not finite throughout takes no part, nor does a row without an id. Rows that share
+    A vector takes no part if it is null or zero, has a null or non-finite component, or has no id. Rows that share
     an id count once, and a short vector is padded with zeros.
     """
     queries = materialize(one_vector_per_id(queries).dropna())

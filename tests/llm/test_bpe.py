@@ -61,6 +61,12 @@ def test_odd_texts_encode_like_the_library_and_come_back(spark, codec, expected_
         assert (row.ids, row.decoded) == (expected_ids(row.text), (row.text or "").encode())
 
 
+def test_bytes_that_are_not_utf8_become_the_replacement_character(spark, codec):
+    # Deliberately corrupted for the test.
+    broken = spark.sql("SELECT CAST(X'61FF62' AS string) AS text")
+    assert broken.select(codec.round_trip("text")).first()[0].decoded == "a\ufffdb".encode()
+
+
 def test_time_grows_in_proportion_to_a_piece(codec):
     def seconds(repeats):
         start = time.thread_time()
