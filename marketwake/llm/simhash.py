@@ -64,10 +64,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each class, with all its columns: that of the smallest `doc_id`, null ids coming last."""
     classes = _classes(documents, shingle_words, max_distance)
-    keepers = classes.where(F.col("component_id") == _precedence()).select("key").hint("shuffle_hash")
+    keepers = classes.where(F.col("component_id") == _precedence()).select("key").distinct()
+    # Keys that differ even in nullability are cast for the join, and the texts would then be shuffled a second time.
+    keyed = keyed_documents(documents).withColumn("key", F.col("key").cast(keepers.schema["key"].dataType))
     any_fixed_order = F.xxhash64(F.col("document").dropFields("text").cast("string"))
-    distinct = top_per_group(keyed_documents(documents), ["key"], [any_fixed_order], 1, "copy")
-    return distinct.join(keepers, "key", "left_semi").select("document.*")
+    distinct = top_per_group(keyed, ["key"], [any_fixed_order], 1, "copy")
+    return distinct.join(keepers.hint("shuffle_hash"), "key").select("document.*")
 
 
 def fingerprint_classes(rows: DataFrame, max_distance: int = MAX_DISTANCE, slice_size: int = 512) -> DataFrame:

@@ -78,6 +78,9 @@ def test_exactly_one_row_of_each_class_stays_with_all_its_columns(spark):
     rows = spark.createDataFrame([(*row, "k", 1) for row in texts], "doc_id long, text string, key string, copy int")
     kept = simhash.drop_near_duplicates(rows)
     assert kept.columns == rows.columns
+    one_for_the_texts_and_one_for_the_keepers = 2
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == one_for_the_texts_and_one_for_the_keepers
     assert Counter(map(tuple, kept.collect())) == Counter((*texts[place], "k", 1) for place in (1, 3, 5, 8))
 
 
