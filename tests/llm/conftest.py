@@ -6,3 +6,11 @@ import pytest
 @pytest.fixture(scope="session")
 def tokenizer_dir():
     return os.environ.get("TOKENIZER_DIR") or pytest.fail("set TOKENIZER_DIR to the folder of the vocabulary files")
+
+
+@pytest.fixture
+def small_batches(spark):
+    """A session whose Arrow batches are so short that groups of rows span several."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "23")
+    return session

@@ -14,7 +14,7 @@ from pyspark.errors import PythonException
 from marketwake.llm import jobs
 from marketwake.llm.bpe import SPLIT_PATTERN, BytePairCodec
 from marketwake.llm.chunks import ID_TYPE, ChunkEncoder
-from tests.llm.corpora import ODD_TEXTS, documents, sample_table
+from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -55,6 +55,14 @@ def test_chunks_split_like_the_whole_text(texts):
         assert encoder(pa.array(batch)).to_pylist() == list(map(marked, batch))
 
 
+def test_full_memos_are_forgotten_without_changing_any_id(codec, expected_ids, monkeypatch):
+    monkeypatch.setattr("marketwake.llm.chunks.MEMO_BYTES", 2000)
+    monkeypatch.setattr("marketwake.llm.bpe.REMEMBERED_PAIRS", 10)
+    encoder = ChunkEncoder(codec._encode_chunks)
+    for text in (prose(seed, 40) for seed in range(12)):
+        assert encoder(pa.array([text])).to_pylist() == [expected_ids(text)]
+
+
 def test_odd_texts_encode_like_the_library_and_come_back(spark, codec, expected_ids):
     encoded = documents(spark, ODD_TEXTS * 2).withColumn("ids", codec.encode("text"))
     for row in encoded.withColumn("decoded", codec.decode("ids")).collect():

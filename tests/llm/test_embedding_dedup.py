@@ -35,7 +35,7 @@ def test_pairs_right_at_the_threshold_share_a_filter_and_strangers_do_not():
 
 
 @pytest.mark.parametrize("crowd_size", [8, 1000])
-def test_crowds_copies_and_a_chain_match_brute_force(spark, crowd_size):
+def test_crowds_copies_and_a_chain_match_brute_force(small_batches, crowd_size):
     random = np.random.default_rng(2)
     crowd = random.standard_normal(24) + random.choice([0.04, 0.14], (150, 1)) * random.normal(size=(150, 24))
     angles = 0.15 * np.arange(15)
@@ -44,7 +44,7 @@ def test_crowds_copies_and_a_chain_match_brute_force(spark, crowd_size):
     labels = np.where(np.arange(320) < 250, random.integers(2, size=320), 0)
     order = random.permutation(320)
     vectors, labels = vectors[order], labels[order]
-    rows = embeddings(spark, zip(range(320), vectors, labels.tolist()))
+    rows = embeddings(small_batches, zip(range(320), vectors, labels.tolist()))
     found = embedding_classes(rows, crowd_size=crowd_size, slice_size=16)
     assert sorted(map(tuple, found.collect())) == brute_force(vectors, labels)
 

@@ -43,11 +43,11 @@ def test_recall_on_the_sample(spark, sample):
     assert recall_of(found, vectors, range(0, len(vectors), 20)) >= 0.9
 
 
-def test_recall_with_unequal_lengths_a_third_of_copies_and_small_blocks(spark):
+def test_recall_with_unequal_lengths_a_third_of_copies_and_small_blocks(small_batches):
     random = np.random.default_rng(2)
     vectors = random.standard_normal((3000, 16)) * random.uniform(0.2, 3, (3000, 1))
     vectors[::3] = 3 * random.standard_normal(16)
-    rows = embeddings(spark, [(name, vector, 0) for name, vector in enumerate(vectors)])
+    rows = embeddings(small_batches, [(name, vector, 0) for name, vector in enumerate(vectors)])
     found = nearest_neighbours(rows.where("vec_id % 10 = 0"), rows, leaf_size=16, sample_size=500, block_size=100)
     found = found.toPandas()
     assert recall_of(found, vectors, range(0, 3000, 10)) >= 0.9

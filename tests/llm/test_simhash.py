@@ -56,12 +56,12 @@ def test_every_two_nodes_of_a_crowded_bucket_face_each_other_once(spark):
     assert max(map(len, members.values())) < 30
 
 
-def test_a_crowd_and_a_long_chain_match_brute_force(spark):
+def test_a_crowd_and_a_long_chain_match_brute_force(small_batches):
     draw = random.Random(3)
     crowd = [-12345 ^ sum(1 << bit for bit in draw.sample(range(0, 63, 2), draw.randint(0, 5))) for _ in range(400)]
     chain = [0x5555_3333_0F0F_00FF ^ (1 << 3 * step) - 1 for step in range(20)]
     prints = dict(enumerate(draw.sample(crowd + chain, 420)))
-    rows = spark.createDataFrame(list(prints.items()), "id long, fingerprint long")
+    rows = small_batches.createDataFrame(list(prints.items()), "id long, fingerprint long")
     found = simhash.fingerprint_classes(rows, slice_size=16).collect()
     assert {row.id: row.component_id for row in found} == plain_classes(prints)
 
