@@ -24,7 +24,7 @@ from marketwake.llm.text import map_slices, whole_text
 from marketwake.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 # How a byte-level vocabulary spells bytes: the visible Latin-1 characters as themselves, the others from U+0100 on.
 IS_VISIBLE = np.array([chr(byte).isprintable() and chr(byte) != " " for byte in range(256)])

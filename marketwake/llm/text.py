@@ -37,6 +37,7 @@ def map_slices(
         for batch in batches:
             for rows in slices(batch, size):
                 yield function(batch[rows])
+            _release_freed_memory()
 
     # Catalyst would otherwise repeat the call for each expression that uses its result.
     return F.arrow_udf(apply, return_type).asNondeterministic()(values)
@@ -126,6 +127,12 @@ class Words:
         return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
+def _release_freed_memory() -> None:
+    """Spark reuses Python workers, and both allocators would otherwise sit on their peak for all later stages."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ values >> 30) * MIXERS[0]
     values = (values ^ values >> 27) * MIXERS[1]
