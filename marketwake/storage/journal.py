@@ -14,6 +14,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute path with its scheme."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def file_version(spark: SparkSession, location: str) -> dict[str, int] | None:
     """The file's `size` in bytes and the time at which it was last `modified`; None for a folder."""
     file_system, path = _resolve(spark, location)
