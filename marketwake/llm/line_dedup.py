@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketwake.llm.frames import document_key, keyed_documents, lower_ascii
-from marketwake.storage.journal import Journal
+from marketwake.storage.journal import Journal, qualified
 from marketwake.workspace import materialize, new_folder
 
 MIN_LINE_LENGTH = 10
@@ -37,7 +37,8 @@ class LineIndex:
         if fanout < 2:
             raise ValueError("a compaction needs at least two runs")
         self._spark, self._fanout = spark, fanout
-        self._folder = folder or new_folder(spark, "line-index")
+        # The catalog would take a relative path as lying in its warehouse folder.
+        self._folder = qualified(spark, folder or new_folder(spark, "line-index"))
         self._journal = Journal(spark, f"{self._folder}/_published")
         self._published = self._journal.latest()
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,3 +1,4 @@
+import os
 import re
 from collections import Counter
 
@@ -54,7 +55,7 @@ def test_an_index_compacts_survives_reopening_and_replays_a_batch(spark, tmp_pat
     rows = [(n, f"a line of batch {n}\na line of batch {n // 2}\nin every single batch") for n in range(5)]
     found, shapes = Counter(), []
     for row in rows:
-        index = LineIndex(spark, str(tmp_path), buckets=2, fanout=2)
+        index = LineIndex(spark, os.path.relpath(tmp_path / "crawl's lines"), buckets=2, fanout=2)
         found += outcome(index.deduplicate(spark.createDataFrame([row], SCHEMA), f"batch {row[0]}"))
         shapes.append(list(map(len, index.levels)))
     assert found == Counter(brute_force(rows))
