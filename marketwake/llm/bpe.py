@@ -8,12 +8,15 @@ each place, and backs up to shorter ones only where two neighbours are not compa
 import base64
 import math
 import struct
+import sys
 from collections.abc import Mapping
 from functools import cached_property
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,11 +31,21 @@ SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^
 REMEMBERED_PAIRS = 250_000
 
 
+def _too_new_characters() -> frozenset[str]:
+    """The letters and numbers of the regex package that Arrow's Unicode has not assigned yet."""
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+    return frozenset(known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist())
+
+
+TOO_NEW = _too_new_characters()
+
+
 class BytePairCodec:
     """Encodes and decodes columns by a table of token ranks; a token's rank is its id.
 
     Inside, a token is the Latin-1 string of its bytes, since the automaton matches strings. What counts as a letter
-    or a number follows the Unicode version of the installed regex package.
+    or a number follows Arrow's Unicode version, which tiktoken shares; the regex package runs ahead of both.
     """
 
     def __init__(self, ranks: Mapping[bytes, int]):
@@ -66,6 +79,13 @@ class BytePairCodec:
 
         return map_slices(there_and_back, "ids binary, decoded binary", whole_text(text))
 
+    def split(self, text: str) -> list[str]:
+        """The matches of the split pattern. A character that is too new is a sign, like any unassigned one."""
+        if text.isascii() or TOO_NEW.isdisjoint(text):
+            return SPLIT_PATTERN.findall(text)
+        stand_in = "".join("\ufffd" if character in TOO_NEW else character for character in text)
+        return [text[slice(*match.span())] for match in SPLIT_PATTERN.finditer(stand_in)]
+
     def encode_piece(self, data: bytes) -> list[int]:
         """The ids of one match of the split pattern."""
         piece = data.decode("latin-1")
@@ -95,7 +115,7 @@ class BytePairCodec:
         return pa.array(map(self._encode_chunk, chunks.to_numpy(zero_copy_only=False)), pa.large_binary())
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        ids = [token for piece in SPLIT_PATTERN.findall(chunk) for token in self.encode_piece(piece.encode())]
+        ids = [token for piece in self.split(chunk) for token in self.encode_piece(piece.encode())]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _decode(self, packed: pa.Array) -> pa.Array:

@@ -1,11 +1,13 @@
 import base64
 import hashlib
+import sys
 import time
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -55,6 +57,14 @@ def test_chunks_split_like_the_whole_text(texts):
         assert encoder(pa.array(batch)).to_pylist() == list(map(marked, batch))
 
 
+def test_every_letter_and_number_splits_as_in_the_library(codec, expected_ids):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # The apostrophe starts a contraction after a letter or a number, and sticks to any other sign.
+    texts = [f"{character}'s" for character in characters]
+    found = ChunkEncoder(codec._encode_chunks)(pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, found) if ids != expected_ids(text)] == []
+
+
 def test_full_memos_are_forgotten_without_changing_any_id(codec, expected_ids, monkeypatch):
     monkeypatch.setattr("marketwake.llm.chunks.MEMO_BYTES", 2000)
     monkeypatch.setattr("marketwake.llm.bpe.REMEMBERED_PAIRS", 10)
