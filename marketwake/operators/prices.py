@@ -58,6 +58,13 @@ def delivered_snapshots(bars: DataFrame) -> DataFrame:
     return bars.groupBy(*SNAPSHOT).agg(F.max("fetch_id").alias("fetch_id"), F.count("*").alias("rows_delivered"))
 
 
+def unhandled_snapshots(delivered: DataFrame, handled: DataFrame) -> DataFrame:
+    """The `delivered` snapshots that were not `handled` as they now stand, nor replaced by a rerun that was."""
+    known = handled.selectExpr(*SNAPSHOT, "fetch_id AS handled_id", "rows_delivered AS rows_handled")
+    is_settled = "fetch_id < handled_id OR (fetch_id = handled_id AND rows_delivered = rows_handled)"
+    return delivered.join(known, SNAPSHOT, "left").where(f"({is_settled}) IS NOT TRUE").select(*delivered.columns)
+
+
 def superseded_bars(silver: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The keys of the silver rows that owe their values or their return to a fetch that `snapshots` replace."""
     origins = "array(struct(ingest_date, fetch_id), struct(return_ingest_date ingest_date, return_fetch_id fetch_id))"
@@ -132,26 +139,23 @@ def merge_silver(stored: DataFrame, incoming: DataFrame, last_write_wins: bool =
 
     Normally the newer snapshot wins, so arrival order does not matter. A replay sets `last_write_wins`. Stored bars
     without a rival pass by the outer join, so a small delivery is broadcast and the stored months are not shuffled.
+    A bar that takes anything from `incoming` takes its `ingest_timestamp` too.
     """
 
-    def chosen(*version: str) -> Column:
+    def new_wins(*version: str) -> Column:
         old, new = (F.struct(*(f"{side}.{name}" for name in version)) for side in ("old", "new"))
         displaces = F.lit(True) if last_write_wins else new >= old
-        wins = F.col("old").isNull() | (F.col(f"new.{version[0]}").isNotNull() & displaces)
-        return F.when(wins, F.col("new")).otherwise(F.col("old"))
-
-    def merged(name: str) -> Column:
-        if name == "ingest_timestamp":
-            return F.greatest(f"bar.{name}", f"ret.{name}").alias(name)
-        return F.col(f"ret.{name}" if name in RETURN_COLUMNS else f"bar.{name}")
+        return F.col("old").isNull() | (F.col(f"new.{version[0]}").isNotNull() & displaces)
 
+    deciders = dict.fromkeys(RETURN_COLUMNS, "new_return") | {"ingest_timestamp": "new_bar OR new_return"}
     values = [name for name in stored.columns if name not in BAR_KEY]
     rivals = stored.join(incoming, BAR_KEY, "left_semi").select(*BAR_KEY, F.struct(*values).alias("old"))
     return (
         incoming.select(*BAR_KEY, F.struct(*values).alias("new"))
         .join(rivals, BAR_KEY, "left")
-        .withColumns({"bar": chosen("ingest_date", "fetch_id"), "ret": chosen("return_ingest_date", "return_fetch_id")})
-        .select(*BAR_KEY, *map(merged, values))
+        .withColumn("new_bar", new_wins("ingest_date", "fetch_id"))
+        .withColumn("new_return", new_wins("return_ingest_date", "return_fetch_id"))
+        .selectExpr(*BAR_KEY, *(f"if({deciders.get(it, 'new_bar')}, new.{it}, old.{it}) AS {it}" for it in values))
         .unionByName(stored.join(incoming, BAR_KEY, "left_anti"))
     )
 

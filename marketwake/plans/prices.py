@@ -34,7 +34,7 @@ LAST_FULL_BACKFILL = date(2026, 5, 3)
 SILVER_COLUMNS = [*prices.BAR_KEY, *prices.SILVER_VALUES, "log_return", "ingest_date"]
 
 NEWEST_SNAPSHOTS = Layout("symbol string, ingest_date date, fetch_id bigint", ("symbol",))
-MERGED_SNAPSHOTS = Layout(
+HANDLED_SNAPSHOTS = Layout(
     "symbol string, ingest_date date, fetch_id bigint, rows_delivered bigint", ("ingest_date", "symbol"), "ingest_date"
 )
 
@@ -66,18 +66,27 @@ def ingest_price_snapshots(
 ) -> DataFrame:
     """Land the vendor's bars as one bronze JSON document per symbol and run date.
 
-    A routine run lands the fetches of the last seven days, a backfill all of them. Returns bronze, one row per bar.
+    A routine run lands every snapshot that is new or has changed since the last ingest, whatever its date. A backfill
+    lands all of them. Returns bronze, one row per bar.
+
     A `strict` run ends with an error, after landing the rest, if one of `tickers` or else of the dimension has no bars.
+    For that, a routine run looks at the fetches of the last seven days.
     """
     lake = Lake(spark, output_dir)
     bars = _of_symbols(read_bars(spark, input_dir), tickers)
+    ledger = lake.ledger("price_ingest", HANDLED_SNAPSHOTS)
+    answered = changed = delivered = materialize(prices.delivered_snapshots(bars))
     if not is_backfill(mode):
-        bars = bars.where(F.col("ingest_date") >= today - timedelta(config.PRICE_LOOKBACK_DAYS))
+        changed = materialize(prices.unhandled_snapshots(delivered, ledger.read()))
+        bars, answered = _of_snapshots(bars, changed), delivered.where(_is_recent(today))
     land_snapshots(lake, bars)
-    landed = {row.symbol for row in bars.select("symbol").distinct().collect()} if tickers else set()
+    ledger.merge(changed, cache=False)
+
+    symbols = answered.select("symbol").distinct()
+    landed = {row.symbol for row in symbols.collect()} if tickers else set()
     lake.report("bronze_prices", mode=mode, symbols_without_bars=sorted(set(tickers or ()) - landed))
     if strict:
-        fail_for_symbols(universe(lake, input_dir, tickers).subtract(bars.select("symbol").distinct()))
+        fail_for_symbols(universe(lake, input_dir, tickers).subtract(symbols))
     return bronze_rows(lake)
 
 
@@ -128,7 +137,7 @@ def refresh_silver_prices(
     not depend on how deliveries fall into runs. A lake without silver first gets a backfill of the older snapshots.
     """
     lake = Lake(spark, output_dir)
-    recent = F.col("ingest_date") >= today - timedelta(config.PRICE_LOOKBACK_DAYS)
+    recent = _is_recent(today)
     store_snapshots(lake, input_dir, read_bars(spark, input_dir), today, keep_boundary_return, [~recent, recent])
     return lake.silver_prices.read().select(*SILVER_COLUMNS)
 
@@ -173,8 +182,8 @@ def build_gold_prices(
     run_time = config.run_time(today, config.PRICE_RUN_HOUR)
     if lake.silver_prices.exists():
         silver = _of_symbols(lake.silver_prices.read(), tickers)
-        if not is_backfill(mode) and (previous := lake.last_report("gold_refresh")):
-            silver = silver.where(F.col("ingest_timestamp") >= datetime.fromisoformat(previous["run_time"]))
+        if not is_backfill(mode) and (watermark := _gold_watermark(lake)):
+            silver = silver.where(F.col("ingest_timestamp") >= watermark)
         publish_gold(lake, silver, instruments(lake, input_dir), run_time)
     else:
         with cached(prices.silver_history(_of_symbols(read_bars(spark, input_dir), tickers))) as silver:
@@ -241,18 +250,16 @@ def store_snapshots(
 
     If there is no silver yet, it is filled in one run for each of the `first_loads`, conditions that cover all bars.
     """
-    ledger, delivered = lake.ledger("silver_prices", MERGED_SNAPSHOTS), prices.delivered_snapshots(bars)
+    ledger, delivered = lake.ledger("silver_prices", HANDLED_SNAPSHOTS), prices.delivered_snapshots(bars)
 
     def fill() -> None:
         for part in first_loads:
             merge_bars(lake, bars.where(part), today, keep_boundary_return)
 
     if lake.silver_prices.exists():
-        changed = materialize(delivered.join(ledger.read(), delivered.columns, "left_anti"))
+        changed = materialize(prices.unhandled_snapshots(delivered, ledger.read()))
         refold_superseded(lake, input_dir, changed, lambda: bars, today, keep_boundary_return)
-        on_their_days = bars.where(days_of(changed, "ingest_date").covers("ingest_date"))
-        new_bars = on_their_days.join(changed, prices.SNAPSHOT, "left_semi").select(*bars.columns)
-        merge_bars(lake, new_bars, today, keep_boundary_return)
+        merge_bars(lake, _of_snapshots(bars, changed), today, keep_boundary_return)
     else:
         changed, _ = concurrently(lake.spark, lambda: materialize(delivered), fill)
     ledger.merge(changed, cache=False)
@@ -319,7 +326,12 @@ def store_documents(
 
 
 def merge_into_silver(lake: Lake, history: DataFrame, run_time: datetime, last_write_wins: bool = False) -> DataFrame:
-    """Merge folded bars into silver, and return the rewritten months."""
+    """Merge folded bars into silver, and return the rewritten months.
+
+    A run that is repeated under its original date writes behind gold's watermark, so that is moved back first.
+    """
+    if run_time < (_gold_watermark(lake) or run_time):
+        lake.report("gold_refresh", run_time=run_time)
     combine = partial(prices.merge_silver, last_write_wins=last_write_wins)
     return lake.silver_prices.merge(prices.stamp(history, run_time), combine)
 
@@ -380,6 +392,22 @@ def universe(lake: Lake, input_dir: str, tickers: Sequence[str] | None) -> DataF
     return instruments(lake, input_dir).select(F.col("ticker").alias("symbol")).distinct()
 
 
+def _gold_watermark(lake: Lake) -> datetime | None:
+    """Gold holds every silver row that is stamped before this time."""
+    previous = lake.last_report("gold_refresh")
+    return previous and datetime.fromisoformat(previous["run_time"])
+
+
+def _is_recent(today: date) -> Column:
+    return F.col("ingest_date") >= today - timedelta(config.PRICE_LOOKBACK_DAYS)
+
+
+def _of_snapshots(bars: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Naming the run dates lets the scan skip the files of all others."""
+    on_their_days = bars.where(days_of(snapshots, "ingest_date").covers("ingest_date"))
+    return on_their_days.join(snapshots, prices.SNAPSHOT, "left_semi").select(*bars.columns)
+
+
 def _file_rejects(documents: DataFrame) -> DataFrame:
     return rejects(files_without_bars(documents), F.col("problem"), "ingest_date")
 

@@ -7,7 +7,7 @@ from marketwake.operators import prices as operators
 from marketwake.operators.quality import FailedSymbols, QualityError
 from marketwake.plans import prices
 from marketwake.sources.vendor_bars import normalize_bars
-from tests.builders import at, day, fetch, frame, instrument, price_file, tuples
+from tests.builders import Feeds, at, day, fetch, frame, instrument, price_file, tuples
 
 OLDER = fetch(1, "AAA", "2025-01-16", {"2025-01-14": 102.0, "2025-01-15": 101.0, "2025-01-16": 104.0})
 NEWER = fetch(2, "AAA", "2025-01-17", {"2025-01-15": 50.0, "2025-01-16": 50.0, "2025-01-17": None})
@@ -42,15 +42,26 @@ def test_a_rerun_replaces_the_earlier_fetch_even_if_it_has_no_valid_date(spark):
 def test_ingest_replaces_only_its_own_envelopes_and_reports_empty_symbols(spark, feeds, lake):
     feeds.deliver("price_bars", OLDER + OLDER[:1] + fetch(3, "BBB", "2025-01-16", {"x": math.nan, "y": None}))
     prices.ingest_price_snapshots(spark, feeds.dir, lake.root)
-    feeds.deliver("price_bars", fetch(4, "AAA", "2025-01-16", {"z": 7.0}) + fetch(5, "AAA", "2025-01-02", {"z": 7.0}))
+    feeds.deliver("price_bars", fetch(4, "AAA", "2025-01-16", {"z": 7.0}) + fetch(5, "AAA", "2025-01-02", {"z": 8.0}))
     bronze = prices.ingest_price_snapshots(
         spark, feeds.dir, lake.root, mode="routine", tickers=["AAA", "CCC"], today=day("2025-01-17")
     )
     found = tuples(bronze, "symbol", "bar_pos", "row_count", "string(close)")
-    assert found == [("AAA", 0, 1, "7.0"), ("BBB", 0, 2, "NaN"), ("BBB", 1, 2, None)]
+    assert found == [("AAA", 0, 1, "7.0"), ("AAA", 0, 1, "8.0"), ("BBB", 0, 2, "NaN"), ("BBB", 1, 2, None)]
     assert lake.last_report("bronze_prices")["symbols_without_bars"] == ["CCC"]
 
 
+def test_a_routine_ingest_lands_a_snapshot_that_comes_weeks_late_and_only_once(spark, feeds, lake):
+    def days_after(bars):
+        feeds.deliver("price_bars", bars)
+        prices.ingest_price_snapshots(spark, feeds.dir, lake.root, mode="routine", today=day("2025-03-01"))
+        return lake.bronze_prices.partitions()
+
+    first, second = days_after(NEWER), days_after(OLDER)
+    assert first and second.items() - first.items() == {("ingest_date=2025-01-16", second["ingest_date=2025-01-16"])}
+    assert days_after([]) == second
+
+
 def test_landed_bronze_reads_back_as_the_bars_that_were_fetched(spark, feeds, lake):
     feeds.deliver("price_bars", OLDER + NEWER)
     prices.ingest_price_snapshots(spark, feeds.dir, lake.root)
@@ -168,3 +179,21 @@ def test_a_late_snapshot_that_brings_only_a_return_reaches_a_routine_gold_run(sp
         today = day(f"2025-01-{run_date + 1}")
         gold = prices.build_gold_prices(spark, feeds.dir, lake.root, mode="routine", today=today)
     assert closes_and_returns(gold)[1] == (15, 50, RETURN_ON_15TH)
+
+
+def test_a_silver_run_under_an_earlier_date_reaches_a_routine_gold_run(spark, feeds, lake):
+    feeds.deliver("dim_ticker", [instrument(1, "AAA")])
+    for bars, run_date in ((NEWER, 20), (OLDER, 16)):
+        prices.merge_into_silver(lake, history(spark, bars), at(f"2025-01-{run_date} 12:00"))
+        gold = prices.build_gold_prices(spark, feeds.dir, lake.root, mode="routine", today=day("2025-01-21"))
+    assert closes_and_returns(gold)[:2] == [(14, 102, None), (15, 50, RETURN_ON_15TH)]
+    written_on = tuples(lake.silver_prices.read(), "day(trade_date)", "day(ingest_timestamp)")
+    assert written_on == [(14, 16), (15, 16), (16, 20), (17, 20)]
+
+
+def test_a_fetch_that_arrives_alone_after_its_rerun_counts_for_nothing(spark, lake, tmp_path):
+    for name, bars in {"rerun": fetch(2, "AAA", "2025-01-16", {"2025-01-15": 7.0}), "replaced": OLDER}.items():
+        delivery = Feeds(tmp_path / name)
+        delivery.deliver("price_bars", bars)
+        silver = prices.refresh_silver_prices(spark, delivery.dir, lake.root)
+    assert closes_and_returns(silver) == [(15, 7, None)]
