@@ -130,14 +130,15 @@ def land_responses(lake: Lake, responses: DataFrame) -> None:
 
 
 def update_fact_from_bronze(lake: Lake) -> None:
-    """Apply the bronze days that were rewritten since the last update.
+    """Apply the bronze days that were rewritten since the last update, or all if another job has written the fact.
 
     The other days are read only if a replaced snapshot leaves a price that no later record takes over.
     """
     folders = lake.bronze_oil.partitions()
     progress = Journal(lake.spark, f"{lake.root}/ledgers/oil_fact")
     previous = progress.latest()
-    rewritten = folders.items() - (previous["bronze_folders"] if previous else {}).items()
+    is_own = previous and previous.get("fact_folders") == lake.oil_fact.partitions()
+    rewritten = folders.items() - (previous["bronze_folders"] if is_own else {}).items()
     days = DateList(date.fromisoformat(name.partition("=")[2]) for name, _ in rewritten)
     stored, snapshots = lake.oil_fact.read(), lake.bronze_oil.read(days)
 
@@ -154,7 +155,7 @@ def update_fact_from_bronze(lake: Lake) -> None:
     if not prices.where("NOT is_current").isEmpty():
         prices = best(offers_of(lake.bronze_oil.read()))
     _publish_fact(lake, prices)
-    progress.append({"bronze_folders": folders}, after=previous)
+    progress.append({"bronze_folders": folders, "fact_folders": lake.oil_fact.partitions()}, after=previous)
     lake.report("oil_refresh", days_applied=len(days))
 
 

@@ -62,3 +62,11 @@ def test_the_fact_follows_bronze_through_reruns_and_late_responses(spark, feeds,
     late = [oil_response(2, "2025-01-07 06:00", brent((6, 1))), oil_response(0, "2025-01-02", brent((1, 69), (2, 1)))]
     assert fact_after(morning, *late) == [(1, 69, 2), (2, 70, 4), (3, None, 7)]
     assert lake.last_report("bronze_oil")["records_saved"] == 3
+
+
+def test_a_refresh_withdraws_what_a_rebuild_took_from_a_replaced_response(spark, feeds, lake):
+    morning = oil_response(1, "2025-01-07 08:00", brent((2, 70)))
+    feeds.deliver("oil_responses", [morning, oil_response(2, "2025-01-07 20:00", brent((3, 71)))])
+    for job in (oil.refresh_oil_fact, oil.build_oil_fact, oil.refresh_oil_fact):
+        fact = job(spark, feeds.dir, lake.root)
+    assert tuples(fact, "date_sk", "price") == [(20250103, 71)]
