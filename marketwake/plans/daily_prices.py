@@ -14,7 +14,7 @@ from marketwake.operators.merge import insert_if_absent
 from marketwake.operators.quality import FailedSymbols, QualityError, fail_for_symbols
 from marketwake.periods import CALENDAR, DateList, DateRange, days_of
 from marketwake.plans import prices as stages
-from marketwake.plans.dimensions import publish_ticker_changes
+from marketwake.plans.dimensions import dimension_with_feed_changes, publish_ticker_changes
 from marketwake.sources.feeds import read_feed
 from marketwake.sources.vendor_bars import read_bars
 from marketwake.storage.lake import Lake
@@ -109,7 +109,7 @@ def admit_new_tickers(
     today: date = config.DEFAULT_TODAY,
     strict: bool = False,
 ) -> DataFrame:
-    """Apply the corporate actions, then load the bars that were set aside for symbols that now have a key.
+    """Take in the landed dimension and corporate actions, then load the bars set aside for symbols that gained a key.
 
     A dimension that repeats a key or a version is refused: nothing changes, the report names the keys, and a `strict`
     run raises. Stored rows never change. Returns the fact, with `is_released` on tickers that the feed does not list.
@@ -118,7 +118,8 @@ def admit_new_tickers(
     if not lake.price_fact.exists():
         stages.load_price_fact(spark, input_dir, lake.root, today=today)
     try:
-        publish_ticker_changes(lake, input_dir, schemas.VERSIONED_TICKER_CONSTRAINTS)
+        with dimension_with_feed_changes(lake, input_dir) as dimension:
+            publish_ticker_changes(lake, input_dir, dimension, schemas.VERSIONED_TICKER_CONSTRAINTS)
     except QualityError as refusal:
         lake.report("ticker_admission", refused=str(refusal))
         if strict:

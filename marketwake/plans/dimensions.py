@@ -1,6 +1,8 @@
 """The jobs that keep the date and instrument dimensions."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -26,7 +28,7 @@ from marketwake.plans.prices import instruments
 from marketwake.sources.feeds import read_feed
 from marketwake.storage.lake import Lake, rejects
 from marketwake.storage.table import Table
-from marketwake.workspace import cached
+from marketwake.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -108,7 +110,8 @@ def upsert_dim_ticker(
 
 def apply_ticker_changes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply corporate actions as type 2 history: close the current version and add one. `is_new` marks the added."""
-    return publish_ticker_changes(Lake(spark, output_dir), input_dir, schemas.DIM_TICKER_CONSTRAINTS)
+    lake = Lake(spark, output_dir)
+    return publish_ticker_changes(lake, input_dir, instruments(lake, input_dir), schemas.DIM_TICKER_CONSTRAINTS)
 
 
 def export_dim_ticker(
@@ -135,9 +138,8 @@ def export_dim_ticker(
     )
 
 
-def publish_ticker_changes(lake: Lake, input_dir: str, constraints: Constraints) -> DataFrame:
-    """Extend the lake's dimension by the corporate actions, unless the result breaks `constraints`."""
-    dimension = instruments(lake, input_dir)
+def publish_ticker_changes(lake: Lake, input_dir: str, dimension: DataFrame, constraints: Constraints) -> DataFrame:
+    """Store `dimension` extended by the corporate actions, unless the result breaks `constraints`."""
     changes = tickers.screen_changes(dimension, read_feed(lake.spark, input_dir, "ticker_changes"))
     refused = changes.dropna(subset="problem").withColumn("received_on", utc_date("received_at"))
     set_aside = lake.set_aside("ticker_changes", rejects(refused, F.col("problem"), "received_on"))
@@ -150,24 +152,28 @@ def publish_ticker_changes(lake: Lake, input_dir: str, constraints: Constraints)
 
 
 def follow_ticker_feed(lake: Lake, input_dir: str) -> None:
-    """Carry into the lake's dimension what is new or changed in the landed one since this last ran.
+    """Carry the changes of the landed dimension into the lake's, unless that would then repeat a version."""
+    with dimension_with_feed_changes(lake, input_dir) as merged:
+        enforce(merged, schemas.VERSIONED_TICKER_CONSTRAINTS)
+        lake.dim_ticker.overwrite(merged, count_gate(merged.count()))
 
-    Versions and edits made in the lake stay. A new key of the feed that the lake has given to another version is
-    refused, and so is a dimension that repeats a version.
+
+@contextmanager
+def dimension_with_feed_changes(lake: Lake, input_dir: str) -> Iterator[DataFrame]:
+    """The lake's dimension with what is new or changed in the landed one, for the block to publish.
+
+    The changes count as followed when the block has ended well. Versions and edits made in the lake stay. A new key of
+    the feed that the lake has given to another version is refused.
     """
     feed, stored = read_feed(lake.spark, input_dir, "dim_ticker"), lake.dim_ticker.read()
     followed = lake.ledger("dim_ticker", lake.dim_ticker.layout)
-    if followed.exists():
-        changed, identity = feed.exceptAll(followed.read()), schemas.TICKER_VERSION
-    else:
-        # Any difference may then be an edit in the lake, a renaming included.
-        changed, identity = feed.join(stored, "ticker_sk", "left_anti"), ["valid_from"]
+    # Until the feed has been followed once, any difference may be an edit in the lake, a renaming included.
+    identity = schemas.TICKER_VERSION if followed.exists() else ["valid_from"]
     taken = feed.join(followed.read(), "ticker_sk", "left_anti").join(stored, "ticker_sk", "left_semi")
     if keys := name_some(taken.join(stored, ["ticker_sk", *identity], "left_anti").select("ticker_sk")):
         raise QualityError(f"the lake has other versions under these keys of the feed: {keys}")
-    with cached(upsert(stored, changed, ["ticker_sk"])) as merged:
-        enforce(merged, schemas.VERSIONED_TICKER_CONSTRAINTS)
-        lake.dim_ticker.overwrite(merged, count_gate(merged.count()))
+    changed = feed.exceptAll(followed.read()).join(taken, "ticker_sk", "left_anti")
+    yield materialize(upsert(stored, changed, ["ticker_sk"]))
     followed.overwrite(feed)
 
 

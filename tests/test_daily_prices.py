@@ -42,6 +42,19 @@ def test_only_symbols_that_gained_a_key_are_released_and_only_once(spark, feeds,
         assert (report["rows_released"], report["rows_set_aside"]) == (released, 4)
 
 
+def test_a_ticker_that_the_landed_dimension_gains_is_admitted_unless_its_key_is_taken(spark, feeds, lake):
+    def admitted(key, ticker):
+        feeds.deliver("dim_ticker", [instrument(key, ticker)])
+        return tuples(admit_new_tickers(spark, feeds.dir, lake.root), "ticker_sk", "ticker")
+
+    for number, symbol in enumerate(["AAA", "NEW", "BBB", "CCC"]):
+        feeds.deliver("price_bars", fetch(number, symbol, "2025-01-16", {"2025-01-15": 2.0}))
+    feeds.deliver("ticker_changes", [listing(1, "NEW")])
+    assert admitted(1, "AAA") == [(1, "AAA"), (2, "NEW")]
+    assert admitted(9, "BBB") == admitted(2, "CCC") == [(1, "AAA"), (2, "NEW"), (9, "BBB")]
+    assert lake.last_report("ticker_admission")["refused"].endswith(": 2")
+
+
 def test_a_dimension_that_repeats_a_version_is_refused(spark, feeds, lake):
     feeds.deliver("dim_ticker", [instrument(1, "AAA"), instrument(2, "AAA")])
     feeds.deliver("price_bars", fetch(1, "NEW", "2025-01-16", {"2025-01-15": 2.0}))
