@@ -18,17 +18,34 @@ from marketwake.workspace import materialize
 TILE = ["bucket", "tile"]
 
 
-def tiles(entries: DataFrame, slice_size: int) -> DataFrame:
-    """Place `entries` (bucket, node) in tiles, so that every two nodes of a bucket face each other in exactly one.
+def shared_buckets(entries: DataFrame) -> DataFrame:
+    """The buckets of `entries` (bucket, node) that hold a pair to compare.
 
-    A bucket is hashed into slices of about `slice_size` nodes, and there is a `tile` for each slice and for each two
-    slices. Two nodes of a tile face each other if their `side`s add up to zero. Buckets of one node drop out.
+    Entries may also name a `clique`, whose nodes are known to be linked. A bucket comes with its `largest` clique, and
+    with the numbers of its nodes inside (`settled`) and outside it (`open`).
+    """
+    if "clique" not in entries.columns:
+        sizes = entries.groupBy("bucket").count().where("count > 1")
+        return sizes.selectExpr("bucket", "0L AS largest", "0L AS settled", "count AS open")
+    return (
+        entries.groupBy("bucket", "clique")
+        .count()
+        .withColumn("settled", F.expr("if(clique IS NULL, 0, count)"))
+        .groupBy("bucket")
+        .agg(F.max(F.struct("settled", "clique")).alias("top"), F.sum("count").alias("nodes"))
+        .selectExpr("bucket", "top.clique AS largest", "top.settled", "nodes - top.settled AS open")
+        .where("open > 0 AND open + settled > 1")
+    )
+
+
+def tiles(entries: DataFrame, buckets: DataFrame, slice_size: int) -> DataFrame:
+    """Place the `entries` of some `shared_buckets` in tiles, so that every two nodes of one face each other just once.
 
-    Entries may also name a `clique`, whose nodes are known to be linked. Those of a bucket's largest clique get slices
-    of their own, which face only the others.
+    A bucket is hashed into slices of about `slice_size` nodes, and there is a `tile` for each slice and for each two
+    slices. Two nodes of a tile face each other if their `side`s add up to zero. The nodes of a bucket's largest clique
+    get slices of their own, which face only the others.
     """
-    sizes = _bucket_sizes(entries).where("open > 0 AND open + settled > 1")
-    slices = sizes.selectExpr(
+    slices = buckets.selectExpr(
         "bucket", "largest", *(f"ceil({kind} / {slice_size}) AS {kind}_slices" for kind in ("open", "settled"))
     )
     is_settled = F.col("clique") == F.col("largest") if "clique" in entries.columns else F.lit(False)
@@ -81,17 +98,3 @@ def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
     members = materialize(connected_components(links).join(nodes.select("node", "first_id"), "node"))
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return look_up(members, smallest, "component", "inner").select("node", "component_id")
-
-
-def _bucket_sizes(entries: DataFrame) -> DataFrame:
-    """Each bucket's `largest` clique, and the numbers of its nodes inside (`settled`) and outside it (`open`)."""
-    if "clique" not in entries.columns:
-        return entries.groupBy("bucket").count().selectExpr("bucket", "0L AS largest", "0L AS settled", "count AS open")
-    return (
-        entries.groupBy("bucket", "clique")
-        .count()
-        .withColumn("settled", F.expr("if(clique IS NULL, 0, count)"))
-        .groupBy("bucket")
-        .agg(F.max(F.struct("settled", "clique")).alias("top"), F.sum("count").alias("nodes"))
-        .selectExpr("bucket", "top.clique AS largest", "top.settled", "nodes - top.settled AS open")
-    )

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketwake.llm.arrays import offsets_of, owners_of
-from marketwake.llm.buckets import map_tiles, smallest_reachable, tiles, unite
+from marketwake.llm.buckets import map_tiles, shared_buckets, smallest_reachable, tiles, unite
 from marketwake.llm.frames import look_up
 from marketwake.llm.vectors import as_matrix, one_vector_per_id, unit_rows
 from marketwake.workspace import materialize
@@ -89,7 +89,8 @@ def embedding_classes(
     )
     nodes = materialize(_with_filters(distinct, ProductCodes.draw(width, threshold, codes)))
     cliques = materialize(_cliques(nodes, threshold, crowd_size, width))
-    tiled = tiles(_entries(nodes.join(cliques.select("node", "clique"), "node", "left"), "clique"), slice_size)
+    entries = _entries(nodes.join(cliques.select("node", "clique"), "node", "left"), "clique")
+    tiled = tiles(entries, shared_buckets(entries), slice_size)
     verified = map_tiles(
         tiled.join(nodes.select("node", "copies", "embedding", "filters"), "node"),
         partial(_verify, width=width, threshold=threshold),

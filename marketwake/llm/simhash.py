@@ -7,11 +7,17 @@ bits fall in one of two ways, and each way has its keys:
 - Every segment has one, so the second and third each have a clean half. Key: those halves and an index of the first.
 
 So linked fingerprints always share one of about 35 keys, each of at least 32 bits, and no link is lost.
+
+A large crowd of near copies agrees on whole segments, and comparing all that share such a key would take quadratic
+time. The members of a crowded bucket meet under finer keys instead. Each leaves out four of the 16 hex digits, and any
+three digits are left out together by one, so these lose no link either. No more than 65,536 fingerprints can share a
+fine key, however large the crowd.
 """
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import product, repeat
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import combinations, product, repeat
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketwake.llm import golay
-from marketwake.llm.buckets import map_tiles, smallest_reachable, tiles, unite
+from marketwake.llm.buckets import map_tiles, shared_buckets, smallest_reachable, tiles, unite
 from marketwake.llm.frames import document_key, keyed_documents, look_up
 from marketwake.llm.text import map_slices, whole_text
 from marketwake.operators.ranking import top_per_group
@@ -33,6 +39,11 @@ HASH_SEED = 42
 # The lowest bit and the width of each segment.
 SEGMENTS = ((0, 21), (21, 21), (42, 22))
 
+# The digits that each fine key leaves out. Any three lie in the set that their exclusive or completes.
+FREE_DIGITS = [digits for digits in combinations(range(16), 4) if not reduce(xor, digits)]
+
+Keys = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The bits that are set in over half of the XXH64 hashes of a whole text's word shingles, repeats included.
@@ -72,24 +83,41 @@ def drop_near_duplicates(
     return distinct.join(keepers.hint("shuffle_hash"), "key").select("document.*")
 
 
-def fingerprint_classes(rows: DataFrame, max_distance: int = MAX_DISTANCE, slice_size: int = 512) -> DataFrame:
+def fingerprint_classes(
+    rows: DataFrame, max_distance: int = MAX_DISTANCE, slice_size: int = 512, crowd_size: int = 16_384
+) -> DataFrame:
     """Add to `rows` (id, fingerprint) the smallest id within reach, as `component_id`. The rows are read twice.
 
-    Equal fingerprints are one node, so a group of copies costs no more than a single text.
+    Equal fingerprints are one node, so a group of copies costs no more than a single text. A bucket is crowded if it
+    has over `crowd_size` nodes. That and `slice_size` only shape the work and never change the result.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys find all links only up to a distance of {MAX_DISTANCE}")
     nodes = materialize(rows.groupBy(F.col("fingerprint").alias("node")).agg(F.min("id").alias("first_id")))
-    entries = nodes.select("node").mapInArrow(_entries, "bucket long, node long")
     verify = partial(_spanning_links, max_distance=max_distance)
-    links = map_tiles(tiles(entries, slice_size), verify, "source long, target long")
+    links = map_tiles(candidate_tiles(nodes, slice_size, crowd_size), verify, "source long, target long")
     classes = nodes.join(smallest_reachable(nodes, links), "node", "left").select(
         F.col("node").alias("fingerprint"), F.coalesce("component_id", "first_id").alias("component_id")
     )
     return look_up(rows, classes, "fingerprint")
 
 
-def fuzzy_keys(fingerprints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def candidate_tiles(nodes: DataFrame, slice_size: int, crowd_size: int) -> DataFrame:
+    """Tiles in which every two fingerprints (`node`) that are at most three bits apart face each other."""
+    entries = _entries(nodes, fuzzy_keys)
+    buckets, is_crowded = materialize(shared_buckets(entries)), F.col("open") > crowd_size
+    tiled = tiles(entries, buckets.where(~is_crowded), slice_size)
+    crowded = buckets.where(is_crowded).select("bucket")
+    if crowded.isEmpty():
+        return tiled
+    crowd = materialize(look_up(entries, crowded, "bucket", "left_semi").select("node").distinct())
+    # Eight bytes stand for 140 keys, so few files must not mean few tasks.
+    tasks = max(len(crowd.inputFiles()), nodes.sparkSession.sparkContext.defaultParallelism)
+    finer = _entries(crowd.repartition(tasks, "node"), fine_keys)
+    return tiled.unionByName(tiles(finer, shared_buckets(finer), slice_size))
+
+
+def fuzzy_keys(fingerprints: np.ndarray) -> Keys:
     """For each of the seven tables, places in `fingerprints` and their keys."""
 
     def bits(lowest: int, width: int) -> np.ndarray:
@@ -106,6 +134,14 @@ def fuzzy_keys(fingerprints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarra
         yield places, number << 48 | exact[places] << golay.INDEX_BITS | indices
 
 
+def fine_keys(fingerprints: np.ndarray) -> Keys:
+    """The same for each set of `FREE_DIGITS`. These keys are negative, which keeps them apart from the fuzzy ones."""
+    digits, places = [fingerprints >> 4 * digit & 15 for digit in range(16)], np.arange(len(fingerprints))
+    for number, free in enumerate(FREE_DIGITS):
+        fixed = (values for digit, values in enumerate(digits) if digit not in free)
+        yield places, ~reduce(lambda key, values: key << 4 | values, fixed, number)
+
+
 def _classes(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     prints = documents.select(document_key().alias("key"), fingerprint("text", shingle_words).alias("fingerprint"))
     classes = fingerprint_classes(materialize(prints).withColumn("id", _precedence()), max_distance)
@@ -123,11 +159,14 @@ def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:
     return np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32) > len(hashes) // 2
 
 
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        nodes = batch["node"].to_numpy()
-        for places, keys in fuzzy_keys(nodes):
-            yield pa.record_batch({"bucket": keys, "node": nodes[places]})
+def _entries(nodes: DataFrame, keys_of: Callable[[np.ndarray], Keys]) -> DataFrame:
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fingerprints = batch["node"].to_numpy()
+            for places, keys in keys_of(fingerprints):
+                yield pa.record_batch({"bucket": keys, "node": fingerprints[places]})
+
+    return nodes.select("node").mapInArrow(file, "bucket long, node long")
 
 
 def _spanning_links(rows: pa.RecordBatch, offsets: np.ndarray, max_distance: int) -> pa.RecordBatch:

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from marketwake.llm import golay, jobs, simhash
-from marketwake.llm.buckets import tiles
+from marketwake.llm.buckets import shared_buckets, tiles
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table, smallest_reachable
 
 
@@ -32,10 +32,11 @@ def test_words_two_bits_apart_share_a_codeword():
         assert len(set(places[np.isin(indices, indices[places == 0])])) == len(errors)
 
 
-def test_every_error_of_up_to_three_bits_leaves_a_shared_key():
+@pytest.mark.parametrize("keys_of", [simhash.fuzzy_keys, simhash.fine_keys])
+def test_every_error_of_up_to_three_bits_leaves_a_shared_key(keys_of):
     flips = [sum(1 << bit for bit in bits) for weight in range(4) for bits in combinations(range(64), weight)]
     for centre in np.random.default_rng(1).integers(2**64, size=12, dtype=np.uint64):
-        places, keys = map(np.concatenate, zip(*simhash.fuzzy_keys((np.array(flips, "u8") ^ centre).view("i8"))))
+        places, keys = map(np.concatenate, zip(*keys_of((np.array(flips, "u8") ^ centre).view("i8"))))
         assert len(np.unique(places[np.isin(keys, keys[places == 0])])) == len(flips)
 
 
@@ -48,7 +49,7 @@ def test_fingerprints_of_odd_texts(spark):
 def test_every_two_nodes_of_a_crowded_bucket_face_each_other_once(spark):
     entries = spark.range(61).selectExpr("id div 60 AS bucket", "id AS node")
     members = defaultdict(list)
-    for row in tiles(entries, slice_size=8).collect():
+    for row in tiles(entries, shared_buckets(entries), slice_size=8).collect():
         members[row.bucket, row.tile].append(row)
     pairs = (pair for rows in members.values() for pair in combinations(rows, 2))
     facing = [tuple(sorted([a.node, b.node])) for a, b in pairs if a.side + b.side == 0]
@@ -56,13 +57,20 @@ def test_every_two_nodes_of_a_crowded_bucket_face_each_other_once(spark):
     assert max(map(len, members.values())) < 30
 
 
-def test_a_crowd_and_a_long_chain_match_brute_force(small_batches):
+def test_a_crowd_is_not_compared_in_all_its_pairs(spark):
+    alike_in_two_segments = spark.range(2000).selectExpr("shiftleft(xxhash64(id), 42) AS node").distinct()
+    tiled = simhash.candidate_tiles(alike_in_two_segments, slice_size=2000, crowd_size=100)
+    assert tiled.groupBy("bucket").count().selectExpr("max(count)").first()[0] <= 100
+
+
+@pytest.mark.parametrize("crowd_size", [25, 1000])
+def test_a_crowd_and_a_long_chain_match_brute_force(small_batches, crowd_size):
     draw = random.Random(3)
     crowd = [-12345 ^ sum(1 << bit for bit in draw.sample(range(0, 63, 2), draw.randint(0, 5))) for _ in range(400)]
     chain = [0x5555_3333_0F0F_00FF ^ (1 << 3 * step) - 1 for step in range(20)]
     prints = dict(enumerate(draw.sample(crowd + chain, 420)))
     rows = small_batches.createDataFrame(list(prints.items()), "id long, fingerprint long")
-    found = simhash.fingerprint_classes(rows, slice_size=16).collect()
+    found = simhash.fingerprint_classes(rows, slice_size=16, crowd_size=crowd_size).collect()
     assert {row.id: row.component_id for row in found} == plain_classes(prints)
 
 
