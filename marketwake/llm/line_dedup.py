@@ -139,11 +139,11 @@ def rewritten_documents(deduplicated: DataFrame) -> DataFrame:
 
 def hashed_lines(documents: DataFrame, min_length: int = MIN_LINE_LENGTH) -> DataFrame:
     """The document's `key`, the `place` and the hash of every line that is long enough to count."""
-    lines = documents.where("doc_id IS NOT NULL").select(
-        document_key().alias("key"), F.posexplode(F.split("text", "\n")).alias("place", "line")
-    )
+    # Beside the explode, the key would hash the whole text once for each of its lines.
+    keyed = documents.where("doc_id IS NOT NULL").select(document_key().alias("key"), "text")
     return (
-        lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
+        keyed.select("key", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+        .withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
         .where(F.length("line") >= min_length)
         .withColumn("line", lower_ascii(F.col("line")))
         .select("key", "place", *(F.xxhash64(F.lit(half), "line").alias(half) for half in LINE_HASH))

@@ -90,3 +90,9 @@ def test_the_sample_matches_its_sql(spark, sample):
     database.read_parquet(f"{sample.dir}/documents.parquet").create_view("documents")
     expected = database.sql(SqlTwins().statement("repeated_lines")).to_arrow_table()
     assert not differences(jobs.repeated_lines(spark, sample.dir).toArrow(), expected)
+
+
+def test_a_text_is_hashed_before_it_is_split_and_not_for_each_line(spark):
+    plan = hashed_lines(documents(spark, ["one\ntwo"]))._jdf.queryExecution().optimizedPlan().toString()
+    for_each_line, for_each_text = plan.split("Generate")
+    assert "xxhash64(text" in for_each_text and "xxhash64(text" not in for_each_line
