@@ -4,7 +4,9 @@ A snapshot is what one fetch returned for a symbol on a run date. The vendor adj
 returns are computed inside a snapshot and never across two.
 """
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from marketwake.functions.dates import date_key, iso_date
 from marketwake.functions.numbers import fixed_point, log_ratio
 from marketwake.operators.ranking import last_per_key, top_per_group
 from marketwake.operators.series import so_far
+from marketwake.operators.sizing import tasks_for
 from marketwake.sources.unnest import unnest
 
 SNAPSHOT = ["symbol", "ingest_date"]
@@ -23,11 +26,16 @@ SILVER_VALUES = ["open", "high", "low", "close", "adj_close", "volume", "dividen
 RETURN_COLUMNS = {"log_return": "log_return", "return_ingest_date": "ingest_date", "return_fetch_id": "fetch_id"}
 DATE_KEYS_PER_TICKER = 10**9
 
+# A symbol with more delivered rows is crowded, as the benchmark is, which every watchlist fetches.
+CROWDED_SYMBOL_ROWS = 50_000
+MAX_LISTED_SYMBOLS = 1_000
+
 
 def snapshot_envelopes(bars: DataFrame, source: str = config.PRICE_SOURCE) -> DataFrame:
     """Nest the last fetch of each symbol and run date as a bronze document of `meta` and `rows`.
 
-    Reruns and redeliveries collapse first, so a list is never longer than one answer of the vendor.
+    Reruns and redeliveries collapse first, so a list is never longer than one answer of the vendor. Each task
+    gets a range of run dates and symbols, so the documents can be filed by date without another shuffle.
     """
     row = F.struct(F.col("date_text").alias("date"), *VENDOR_VALUES).alias("row")
     positions = bars.select(*SNAPSHOT, "row_pos", "fetch_id", "start_date", row)
@@ -38,8 +46,10 @@ def snapshot_envelopes(bars: DataFrame, source: str = config.PRICE_SOURCE) -> Da
         F.lit(source).alias("source"),
         F.size("entries").cast("bigint").alias("row_count"),
     )
+    last_fetched = partial(last_per_key, keys=[*SNAPSHOT, "row_pos"], order=["fetch_id"])
+    thinned, tasks = _thin_crowded_symbols(positions, last_fetched)
     return (
-        last_per_key(positions, [*SNAPSHOT, "row_pos"], ["fetch_id"])
+        last_fetched(thinned.repartitionByRange(tasks, "ingest_date", "symbol"))
         .groupBy(*SNAPSHOT)
         .agg(F.max("fetch_id").alias("fetch_id"), F.sort_array(F.collect_list(entry)).alias("entries"))
         .withColumn("entries", F.filter("entries", lambda it: it["fetch_id"] == F.col("fetch_id")))
@@ -85,16 +95,21 @@ def latest_snapshot(files: DataFrame) -> DataFrame:
 def snapshot_returns(bars: DataFrame, last_fetch_only: bool = True) -> DataFrame:
     """One bar per snapshot and valid `trade_date`, with its unrounded `log_return` and `is_first`.
 
-    Refetches and copies are cut down in the map tasks, which leaves a symbol one row per run date and trade date
-    however often it was fetched. Only then are rows grouped by symbol, and all later work on a symbol reuses that.
+    Rows are shuffled once, by symbol, into as many tasks as their number needs. All later work on a symbol reuses
+    that, so its sorts and windows take no more memory on a larger feed.
     """
     snapshot = SNAPSHOT if last_fetch_only else [*SNAPSHOT, "fetch_id"]
     last_fetch_first = F.desc("fetch_id")
     # Undated bars stay until the end, since a rerun that holds nothing else still replaces the earlier fetch.
     in_order = Window.partitionBy(*snapshot).orderBy(last_fetch_first, F.asc_nulls_last("trade_date"))
+
+    def last_fetched(rows: DataFrame) -> DataFrame:
+        order = [last_fetch_first, F.desc("row_pos")]
+        return top_per_group(rows, [*snapshot, "trade_date"], order, 1, "place").drop("place")
+
+    thinned, tasks = _thin_crowded_symbols(bars, last_fetched)
     return (
-        top_per_group(bars, [*snapshot, "trade_date"], [last_fetch_first, F.desc("row_pos")], 1, "place")
-        .repartition("symbol")
+        last_fetched(thinned.repartition(tasks, "symbol"))
         .withColumns(
             {
                 "last_fetch": F.first("fetch_id").over(so_far(in_order)),
@@ -179,3 +194,20 @@ def with_price_keys(silver: DataFrame, dim_ticker: DataFrame) -> DataFrame:
 def key_problem() -> Column:
     """Why a row of `with_price_keys` has no `price_sk`."""
     return F.when(F.col("ticker_sk").isNull(), "unknown_symbol").otherwise("key_overflow")
+
+
+def _thin_crowded_symbols(bars: DataFrame, thin: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
+    """The bars, fit to be shuffled by symbol, and the number of tasks for that.
+
+    `thin` drops refetches and copies, which would swamp the task of a crowded symbol. It costs a shuffle of its own,
+    so other symbols are left for the caller to thin once they are grouped. If very many are crowded, all are thinned.
+    """
+    rows, crowded = bars.count(), []
+    if rows > CROWDED_SYMBOL_ROWS:
+        sizes = bars.dropna(subset="symbol").groupBy("symbol").count()
+        crowded = [it.symbol for it in sizes.where(F.col("count") > CROWDED_SYMBOL_ROWS).take(MAX_LISTED_SYMBOLS + 1)]
+    tasks = tasks_for(bars.sparkSession, rows)
+    if len(crowded) > MAX_LISTED_SYMBOLS:
+        return thin(bars), tasks
+    is_crowded = F.col("symbol").isNull() | F.col("symbol").isin(crowded)
+    return bars.where(~is_crowded).unionByName(thin(bars.where(is_crowded))), tasks

@@ -12,6 +12,7 @@ from marketwake import config, schemas
 from marketwake.operators import prices
 from marketwake.operators.merge import insert_if_absent
 from marketwake.operators.quality import FailedSymbols, QualityError, fail_for_symbols
+from marketwake.operators.sizing import broadcast_if_few
 from marketwake.periods import CALENDAR, DateList, DateRange, days_of
 from marketwake.plans import prices as stages
 from marketwake.plans.dimensions import dimension_with_feed_changes, publish_ticker_changes
@@ -48,7 +49,7 @@ def run_price_day(
     lake = Lake(spark, output_dir)
     symbols, dimension = stages.universe(lake, input_dir, tickers), stages.instruments(lake, input_dir)
     fetched = read_bars(spark, input_dir).where(F.col("ingest_date") == today)
-    stages.land_snapshots(lake, fetched.join(symbols, "symbol", "left_semi"))
+    stages.land_snapshots(lake, materialize(fetched.join(symbols, "symbol", "left_semi")))
     snapshots = _merge_newest_snapshots(lake, input_dir, symbols, today)
 
     yesterday = DateList([today - timedelta(1)])
@@ -161,12 +162,12 @@ def _merge_newest_snapshots(lake: Lake, input_dir: str, symbols: DataFrame, toda
     settled = reported.withColumnRenamed("snapshot_date", "ingest_date").join(newest, identity, "left_semi")
     pending = materialize(newest.join(settled, identity, "left_anti"))
 
-    envelopes = lake.bronze_prices.read(days_of(pending, "ingest_date")).join(pending, prices.SNAPSHOT, "left_semi")
-    bars = materialize(prices.envelope_bars(envelopes))
+    envelopes = lake.bronze_prices.read(days_of(pending, "ingest_date"))
+    bars = materialize(prices.envelope_bars(envelopes.join(broadcast_if_few(pending), prices.SNAPSHOT, "left_semi")))
     stages.refold_superseded(lake, input_dir, pending, lambda: prices.envelope_bars(lake.bronze_prices.read()), today)
     stages.merge_bars(lake, bars, today)
     run_time = config.run_time(today, config.PRICE_RUN_HOUR)
-    changed = lake.silver_prices.read().where(F.col("ingest_timestamp") == run_time)
+    changed = materialize(lake.silver_prices.read().where(F.col("ingest_timestamp") == run_time))
     stages.publish_gold(lake, changed, stages.instruments(lake, input_dir), run_time)
 
     counts = bars.groupBy(*identity).agg(F.count_distinct("trade_date").alias("bars_merged"))

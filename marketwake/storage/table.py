@@ -3,10 +3,12 @@
 Overwriting partitions in place is not atomic, loses the stored rows if a merge dies while committing, and cannot
 empty a partition. So Spark writes the changed partitions to a new folder, and one small journal record then says
 which folder holds each partition. Until that record exists, readers see the table as it was.
+
+A few changed rows need not cost a partition's rewrite. They can lie beside it as amendments, which readers prefer.
 """
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
@@ -21,6 +23,7 @@ from marketwake.functions.dates import two_digit_month
 from marketwake.operators.merge import upsert
 from marketwake.operators.quality import conform
 from marketwake.operators.ranking import in_order
+from marketwake.operators.sizing import MAX_BROADCAST_KEYS
 from marketwake.periods import Days
 from marketwake.storage.journal import Journal, glob
 from marketwake.workspace import cached
@@ -29,6 +32,11 @@ Grain = Literal["year", "month", "day"]
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 Audit = Callable[[DataFrame], None]
 
+COMPRESSION = {"parquet": "zstd", "json": "gzip"}
+
+# A partition is rewritten once its amendments would pass this share of its rows.
+MAX_AMENDED_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -62,9 +70,15 @@ class Table:
         return self._journal.latest() is not None
 
     def partitions(self) -> dict[str, str]:
-        """Each stored partition, in ascending order, with the folder that holds its files."""
+        """Each stored partition, in ascending order, with the folder that holds its files, amendments aside."""
         return {name: self._folder(write, name) for name, write in sorted(_writes(self._journal.latest()).items())}
 
+    def folders(self) -> list[str]:
+        """Every folder that the published rows lie in, those of amendments included."""
+        version = self._journal.latest()
+        in_use = [*_writes(version).items(), *_amendments(version).items()]
+        return sorted(self._folder(write, name) for name, write in in_use)
+
     def read(self, days: Days | None = None) -> DataFrame:
         """The published rows, or those of `days` only. Absent days and an absent table read as empty."""
         version = self._journal.latest()
@@ -86,53 +100,118 @@ class Table:
         return self._publish(version, kept.unionByName(conform(rows, self.schema).where(covered)), touched, audit)
 
     def merge(
-        self, source: DataFrame, combine: Combine | None = None, audit: Audit | None = None, cache: bool = True
+        self,
+        source: DataFrame,
+        combine: Combine | None = None,
+        audit: Audit | None = None,
+        cache: bool = True,
+        *,
+        amend: bool = False,
+        arranged: bool = False,
     ) -> DataFrame:
         """Rewrite the partitions that `source` touches as `combine(stored, source)`, by default an upsert.
 
         That reads `source` several times. Turn `cache` off if it comes straight from files.
+
+        With `amend`, a partition that barely changes gets amendments instead. `combine` must then treat each key on
+        its own and remove none. `arranged` says that each task of `source` holds few partitions, so that a first load
+        needs no shuffle.
         """
         combine = combine or self._upsert
         version = self._journal.latest()
         if not _writes(version):
-            return self._publish(version, combine(self._load(version, ()), source), (), audit)
+            return self._publish(version, combine(self._load(version, ()), source), (), audit, arranged=arranged)
         with cached(source) if cache else nullcontext():
-            touched = self._partitions_of_rows(version, source)
+            touched = self._rows_by_partition(version, source) if self.layout.date_column else {"": 0}
+            if amend and self.layout.date_column and (amended := self._barely_changed(version, touched)):
+                return self._amend(version, source, combine, amended, touched.keys() - amended, audit)
             return self._publish(version, combine(self._load(version, touched), source), touched, audit)
 
+    def _barely_changed(self, version: dict[str, Any], changes: Mapping[str, int]) -> set[str]:
+        """The partitions to amend. Readers broadcast the keys of all amendments, so their total is bounded too."""
+        amendments = _amendments(version)
+        stored = self._rows_by_partition(version, self._files(_writes(version), changes))
+        earlier = self._rows_by_partition(version, self._files(amendments, amendments)) if amendments else {}
+        chosen, room = set(), MAX_BROADCAST_KEYS - sum(earlier.values())
+        for rows, name in sorted((rows, name) for name, rows in changes.items()):
+            if rows <= room and rows + earlier.get(name, 0) <= MAX_AMENDED_SHARE * stored.get(name, 0):
+                chosen.add(name)
+                room -= rows
+        return chosen
+
+    def _amend(
+        self,
+        version: dict[str, Any],
+        source: DataFrame,
+        combine: Combine,
+        amended: Collection[str],
+        rewritten: Collection[str],
+        audit: Audit | None,
+    ) -> DataFrame:
+        keys, is_amended = list(self.layout.keys), self._partition_name(version).isin(sorted(amended))
+        few = source.where(is_amended)
+        rivals = self._load(version, amended).join(F.broadcast(few.select(keys)), keys, "left_semi")
+        amendments = self._upsert(self._files(_amendments(version), amended), combine(rivals, few))
+        rows = combine(self._load(version, rewritten), source.where(~is_amended))
+        return self._publish(version, rows, rewritten, audit, amendments)
+
     def _upsert(self, stored: DataFrame, source: DataFrame) -> DataFrame:
         return upsert(stored, conform(source, self.schema), self.layout.keys)
 
     def _publish(
-        self, version: dict[str, Any] | None, rows: DataFrame, replaced: Collection[str], audit: Audit | None
+        self,
+        version: dict[str, Any] | None,
+        rows: DataFrame,
+        replaced: Collection[str],
+        audit: Audit | None,
+        amendments: DataFrame | None = None,
+        arranged: bool = False,
     ) -> DataFrame:
         grain = self._grain(version)
-        write = f"w{uuid.uuid4().hex}"
-        fresh = dict.fromkeys(self._write(conform(rows, self.schema), write, grain), write)
-        written = self._load({"grain": grain, "partitions": fresh}, fresh)
+        fresh = self._write(rows, grain, arranged)
+        amended = {} if amendments is None else self._write(amendments, grain)
+
+        def untouched(writes: Mapping[str, str]) -> dict[str, str]:
+            return {name: older for name, older in writes.items() if name not in replaced and name not in fresh}
+
+        record = {
+            "grain": grain,
+            "partitions": untouched(_writes(version)) | fresh,
+            "amendments": untouched(_amendments(version)) | amended,
+        }
+        written = self._load(record, fresh | amended)
         if audit:
             audit(written)
-        untouched = {name: older for name, older in _writes(version).items() if name not in replaced}
-        self._journal.append({"grain": grain, "partitions": untouched | fresh}, after=version)
+        self._journal.append(record, after=version)
         return written
 
-    def _write(self, rows: DataFrame, write: str, grain: Grain) -> list[str]:
-        """Write `rows` to a new folder and name the partitions in it."""
+    def _write(self, rows: DataFrame, grain: Grain, arranged: bool = False) -> dict[str, str]:
+        """Write `rows` to a new folder, and return each partition in it with the name of that write."""
+        rows, write = conform(rows, self.schema), f"w{uuid.uuid4().hex}"
         folders = self._folder_columns(grain)
         order = self.layout.order_by or self.layout.keys
         if folders:
+            rows = rows.withColumns(folders)
             # A rebalance gathers small partitions into few files and spreads a large one over many tasks.
-            rows = rows.withColumns(folders).hint("rebalance", *folders).sortWithinPartitions(*folders, *order)
+            rows = (rows if arranged else rows.hint("rebalance", *folders)).sortWithinPartitions(*folders, *order)
         else:
             rows = in_order(rows, *order)
-        rows.write.format(self.layout.file_format).partitionBy(*folders).save(self._folder(write, ""))
+        writer = rows.write.format(self.layout.file_format).option("compression", COMPRESSION[self.layout.file_format])
+        writer.partitionBy(*folders).save(self._folder(write, ""))
         if not folders:
-            return [""]
+            return {"": write}
         found = glob(self.spark, self._folder(write, "/".join(f"{name}=*" for name in folders)))
-        return ["/".join(path.split("/")[-len(folders) :]) for path in found]
+        return {"/".join(path.split("/")[-len(folders) :]): write for path in found}
 
     def _load(self, version: dict[str, Any] | None, names: Collection[str]) -> DataFrame:
-        paths = [self._folder(write, name) for name, write in _writes(version).items() if name in names]
+        rows = self._files(_writes(version), names)
+        if _amendments(version).keys().isdisjoint(names):
+            return rows
+        keys, newer = list(self.layout.keys), self._files(_amendments(version), names)
+        return newer.unionByName(rows.join(F.broadcast(newer.select(keys)), keys, "left_anti"))
+
+    def _files(self, writes: Mapping[str, str], names: Collection[str]) -> DataFrame:
+        paths = [self._folder(write, name) for name, write in writes.items() if name in names]
         if not paths:
             return self.spark.sql(f"SELECT it.* FROM (SELECT CAST(NULL AS struct<{self.layout.schema}>) AS it) LIMIT 0")
         reader = self.spark.read.format(self.layout.file_format).schema(self.layout.schema)
@@ -153,12 +232,13 @@ class Table:
             return {day: F.col(day)}
         return {"year": F.year(day)} if grain == "year" else {"year": F.year(day), "month": two_digit_month(day)}
 
-    def _partitions_of_rows(self, version: dict[str, Any] | None, rows: DataFrame) -> set[str]:
+    def _partition_name(self, version: dict[str, Any] | None) -> Column:
         folders = self._folder_columns(self._grain(version))
-        if not folders:
-            return {""}
-        found = rows.withColumns(folders).select(*folders).distinct().collect()
-        return {"/".join(f"{name}={row[name]}" for name in folders) for row in found}
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), it.cast("string")) for name, it in folders.items()))
+
+    def _rows_by_partition(self, version: dict[str, Any] | None, rows: DataFrame) -> dict[str, int]:
+        days = rows.groupBy(self.layout.date_column).count()
+        return dict(days.groupBy(self._partition_name(version)).sum("count").collect())
 
     def _partitions_of_days(self, version: dict[str, Any] | None, days: Days) -> set[str]:
         grain = self._grain(version)
@@ -174,3 +254,8 @@ class Table:
 def _writes(version: dict[str, Any] | None) -> dict[str, str]:
     """Which write holds each partition. An unpartitioned table has the one partition ''."""
     return version["partitions"] if version else {}
+
+
+def _amendments(version: dict[str, Any] | None) -> dict[str, str]:
+    """Which write holds the amendments of each partition that has any."""
+    return version.get("amendments", {}) if version else {}

@@ -45,6 +45,37 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
     assert tuples(table.read(), "id", "value") == [(1, None), (2, "b"), (3, "c"), (4, "d")]
 
 
+def test_amendments_read_as_a_rewrite_would_and_are_folded_in_once_they_are_many(spark, table):
+    expected = {key: (key, JANUARY, "old") for key in range(30)}
+    table.overwrite(frame(spark, LAYOUT.schema, list(expected.values())))
+    [(january, folder)] = table.partitions().items()
+
+    def is_amended_after(*rows):
+        table.merge(frame(spark, LAYOUT.schema, rows), amend=True)
+        expected.update({row[0]: row for row in rows})
+        assert tuples(table.read()) == sorted(expected.values())
+        opened = {path.removeprefix("file://").rpartition("/")[0] for path in table.read().inputFiles()}
+        assert sorted(opened) == table.folders()
+        return table.partitions()[january] == folder
+
+    assert is_amended_after((1, JANUARY, "new"), (40, JANUARY, "added"), (41, FEBRUARY, "added"))
+    assert is_amended_after((1, JANUARY, None))
+    assert not is_amended_after((1, JANUARY, "newest"), (2, JANUARY, "new"))
+
+
+def test_amendments_can_be_vetoed_are_bounded_and_go_with_their_days(spark, table, monkeypatch):
+    monkeypatch.setattr("marketwake.storage.table.MAX_BROADCAST_KEYS", 1)
+    table.overwrite(frame(spark, LAYOUT.schema, [(key, (JANUARY, FEBRUARY)[key % 2], "old") for key in range(40)]))
+    before, changes = table.partitions(), frame(spark, LAYOUT.schema, [(0, JANUARY, "new"), (1, FEBRUARY, "new")])
+    with pytest.raises(QualityError, match="found 40 rows"):
+        table.merge(changes, audit=lambda written: require_count("rows", written.count(), 0, 1), amend=True)
+    assert table.read().where("value = 'new'").isEmpty()
+    table.merge(changes, amend=True)
+    assert len(table.partitions().items() & before.items()) == 1
+    table.replace_days(frame(spark, LAYOUT.schema, []), DateList([JANUARY]))
+    assert tuples(table.read().where("id < 2")) == [(1, FEBRUARY, "new")]
+
+
 @pytest.mark.parametrize("grain", ["year", "month", "day"])
 def test_replacing_days_empties_those_without_rows(spark, lake, grain):
     lake.table("sample", replace(LAYOUT, grain=grain)).overwrite(frame(spark, LAYOUT.schema, STORED))
