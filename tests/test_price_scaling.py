@@ -8,6 +8,7 @@ from marketwake.operators import prices as operators
 from marketwake.periods import DateRange
 from marketwake.plans import prices
 from marketwake.plans.daily_prices import run_price_day
+from marketwake.plans.data_catalog import catalog_lake_tables
 from marketwake.sources.vendor_bars import read_bars
 from tests.builders import day, fetch, instrument, tuples
 from tests.stage_figures import recorded_stages, rows_shuffled, rows_written
@@ -41,6 +42,10 @@ def revise_every_month(feeds):
     feeds.deliver("price_bars", fetch(99, "S00", str(TODAY), closes))
 
 
+def shuffles_of_all_bars(stages):
+    return sum(stage.rows_shuffled >= BARS for stage in stages)
+
+
 def test_a_day_that_revises_a_bar_in_every_month_leaves_the_history_where_it_is(session, feeds, lake):
     for job in (prices.refresh_silver_prices, prices.build_gold_prices):
         job(session, feeds.dir, lake.root, today=day("2025-03-20"))
@@ -66,3 +71,10 @@ def test_thinning_crowded_symbols_first_changes_no_row(spark, feeds, monkeypatch
     monkeypatch.setattr(operators, "CROWDED_SYMBOL_ROWS", len(DAYS))
     monkeypatch.setattr(operators, "MAX_LISTED_SYMBOLS", listed)
     assert results() == expected
+
+
+def test_cataloguing_an_empty_lake_shuffles_bars_once_for_bronze_and_twice_for_silver(session, feeds, lake):
+    with recorded_stages(session) as stages:
+        catalog = catalog_lake_tables(session, feeds.dir, lake.root)
+    assert shuffles_of_all_bars(stages) == 3
+    assert tuples(catalog.where("column_name = 'close'"), "row_count", "max_value") == [(BARS, 131)] * 3
