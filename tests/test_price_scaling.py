@@ -4,7 +4,9 @@ from datetime import timedelta
 
 import pytest
 
+from marketwake.analysis import price_history
 from marketwake.operators import prices as operators
+from marketwake.operators import sizing
 from marketwake.periods import DateRange
 from marketwake.plans import prices
 from marketwake.plans.daily_prices import run_price_day
@@ -37,6 +39,20 @@ def backfill(feeds):
     feeds.deliver("price_bars", [bar for number, symbol in enumerate(SYMBOLS) for bar in history(number, symbol)])
 
 
+@pytest.fixture
+def in_small_tasks(session, feeds, monkeypatch):
+    """Run a job, check that its bars were dealt to enough tasks, and return chosen columns."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", BARS // 10)
+
+    def run(job, *columns, **options):
+        with recorded_stages(session) as stages:
+            found = tuples(job(session, feeds.dir, **options), *columns)
+        assert {stage.tasks for stage in stages if stage.rows_received > BARS / 2} == {10}
+        return found
+
+    return run
+
+
 def revise_every_month(feeds):
     closes = {"2025-01-15": 1.0, "2025-02-15": 2.0, str(TODAY - timedelta(1)): 4.0}
     feeds.deliver("price_bars", fetch(99, "S00", str(TODAY), closes))
@@ -78,3 +94,7 @@ def test_cataloguing_an_empty_lake_shuffles_bars_once_for_bronze_and_twice_for_s
         catalog = catalog_lake_tables(session, feeds.dir, lake.root)
     assert shuffles_of_all_bars(stages) == 3
     assert tuples(catalog.where("column_name = 'close'"), "row_count", "max_value") == [(BARS, 131)] * 3
+
+
+def test_splits_are_restated_in_tasks_of_bounded_size(in_small_tasks):
+    assert in_small_tasks(price_history.restate_for_splits, "split_factor") == [(1,)] * BARS
