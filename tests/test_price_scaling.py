@@ -98,3 +98,10 @@ def test_cataloguing_an_empty_lake_shuffles_bars_once_for_bronze_and_twice_for_s
 
 def test_splits_are_restated_in_tasks_of_bounded_size(in_small_tasks):
     assert in_small_tasks(price_history.restate_for_splits, "split_factor") == [(1,)] * BARS
+
+
+def test_the_tasks_that_gather_the_bars_write_the_compressed_documents(session, feeds, lake):
+    with recorded_stages(session) as stages:
+        bronze = prices.ingest_price_snapshots(session, feeds.dir, lake.root)
+    assert [stage.rows_written for stage in stages if stage.rows_received >= BARS] == [len(SYMBOLS)]
+    assert bronze.count() == BARS and all(path.endswith(".json.gz") for path in bronze.inputFiles())
