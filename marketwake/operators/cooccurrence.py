@@ -1,6 +1,6 @@
-"""The network of actors who appear in the same events, analysed without ever listing its pairs.
+"""The network of actors who appear in the same events, analysed without listing the pairs of large casts.
 
-A cast is the set of actors of an event. An event with k actors links k*(k-1) pairs, so everything here works on the
+A cast is the set of actors of an event. An event with k actors links k*(k-1) pairs, so the work here follows the
 k memberships of the cast instead.
 """
 
@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from marketwake.functions.events import distinct_actors
 from marketwake.operators.graph import connected_components
-from marketwake.workspace import cached, checkpoint, materialize
+from marketwake.operators.sizing import tasks_for
+from marketwake.workspace import cached, materialize
 
 BITS_PER_WORD = 64
 MEMBERSHIPS_PER_SHARD = 200_000
-# A rank is five numbers, so this many take about 50 MB.
+# Every broadcast is first gathered on one machine, so this bounds the ranks of all steps together.
 MAX_BROADCAST_RANKS = 1_000_000
-STEPS_PER_CHECKPOINT = 4
+MAX_PAIRED_CAST = 8
+STEPS_PER_CHECK = 4
 
 
 def cast_memberships(events: DataFrame) -> DataFrame:
@@ -71,8 +73,8 @@ def partner_counts(memberships: DataFrame) -> DataFrame:
 def page_rank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """The `strength` and the weighted PageRank, as `influence` with mean 1, of every actor who has a partner.
 
-    What flows to an actor through a cast is the cast's total less the actor's own share. Memberships stay partitioned
-    by cast, and the ranks are sent to them: by broadcast if they were counted to be few, otherwise by a shuffle.
+    Small casts are summed into weighted pairs. What flows to an actor through a large one is the cast's total less the
+    actor's own share. Both kinds of link stay partitioned by actor, and each step sends the ranks to them.
     """
     linked = memberships.where("size > 1")
     actors = materialize(
@@ -83,42 +85,59 @@ def page_rank(memberships: DataFrame, damping: float = 0.85, tolerance: float =
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    attach = _broadcast_ranks if actors.count() <= MAX_BROADCAST_RANKS else _shuffle_ranks
-    shard = F.pmod(F.xxhash64("cast_id"), "shards").alias("shard")
-    links = linked.join(actors, "actor").select("node", shard, "cast_id", "events")
+    links = materialize(linked.join(actors, "actor").select("node", "shards", "cast_id", "size", "events"))
+    small, large = links.where(F.col("size") <= MAX_PAIRED_CAST), links.where(F.col("size") > MAX_PAIRED_CAST)
+    paired = (
+        small.join(small.selectExpr("cast_id", "node AS partner"), "cast_id")
+        .where("node != partner")
+        .groupBy("node", "shards", "partner")
+        .agg(F.sum("events").alias("events"))
+    )
+    tasks, nodes, sent = tasks_for(links.sparkSession, links.count()), actors.count(), 0
     ranks = actors.selectExpr("node", "strength", "shards", "1d AS influence", "1d AS previous")
     weights = _chebyshev_weights(damping)
-    with cached(links.repartition("cast_id").sortWithinPartitions("cast_id")) as links:
-        # Once the cache is filled, the planner knows how it is partitioned.
-        links.count()
+    with cached(_by_node(paired, "partner", tasks)) as pairs, cached(_by_node(large, "cast_id", tasks)) as seats:
+        # Once a cache is filled, the planner knows how it is partitioned.
+        pairs.count()
+        seats.count()
         while True:
-            for weight in islice(weights, STEPS_PER_CHECKPOINT):
-                ranks = _spread(attach(links, ranks), damping, weight)
-            ranks = checkpoint(ranks)
+            for weight in islice(weights, STEPS_PER_CHECK):
+                sent += nodes
+                attach = _broadcast_ranks if sent <= MAX_BROADCAST_RANKS else _shuffle_ranks
+                shares = ranks.selectExpr("node", "shards", "influence / strength AS share")
+                ranks = materialize(_spread(ranks, attach(pairs, shares), attach(seats, shares), damping, weight))
             # The error is about half of the last step.
             if ranks.where(f"abs(influence - previous) > {2 * tolerance} * influence").isEmpty():
                 return actors.join(ranks.drop("strength"), "node").select("actor", "strength", "influence")
 
 
+def _by_node(links: DataFrame, other_end: str, tasks: int) -> DataFrame:
+    sharded = links.select("node", F.pmod(F.xxhash64(other_end), "shards").alias("shard"), other_end, "events")
+    return sharded.repartition(tasks, "node", "shard").sortWithinPartitions("node", "shard")
+
+
 def _broadcast_ranks(links: DataFrame, ranks: DataFrame) -> DataFrame:
     return links.join(F.broadcast(ranks), "node")
 
 
 def _shuffle_ranks(links: DataFrame, ranks: DataFrame) -> DataFrame:
-    """The memberships of an actor who is everywhere lie in several shards, and each gets a copy of the rank."""
-    return links.join(ranks.withColumn("shard", F.expr("explode(sequence(0, shards - 1))")), ["node", "shard"])
-
+    """The links of an actor who is everywhere lie in several shards, and each gets a copy of the rank.
 
-def _spread(ranked_links: DataFrame, damping: float, weight: float) -> DataFrame:
-    inflow = "events * (sum(influence / strength) OVER (PARTITION BY cast_id) - influence / strength)"
-    updated = f"1 - {damping}d + {damping}d * sum(inflow)"
-    return (
-        ranked_links.withColumn("inflow", F.expr(inflow))
-        .groupBy("node", "strength", "shards")
-        .agg(
-            F.expr(f"{weight}d * ({updated}) + (1 - {weight}d) * max(previous) AS influence"),
-            F.expr("max(influence) AS previous"),
-        )
+    The hint keeps Spark from broadcasting ranks that look small one step at a time.
+    """
+    copies = ranks.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+    return links.join(copies.hint("merge"), ["node", "shard"])
+
+
+def _spread(ranks: DataFrame, pairs: DataFrame, seats: DataFrame, damping: float, weight: float) -> DataFrame:
+    """The next ranks, from `pairs` and `seats` in large casts that carry the `share` of their `node`."""
+    direct = pairs.selectExpr("partner AS node", "events * share AS inflow")
+    pooled = seats.selectExpr("node", "events * (sum(share) OVER (PARTITION BY cast_id) - share) AS inflow")
+    inflows = direct.unionByName(pooled).groupBy("node").agg(F.sum("inflow").alias("inflow"))
+    return ranks.join(inflows.hint("merge"), "node").selectExpr(
+        *("node", "strength", "shards"),
+        f"{weight}d * (1 - {damping}d + {damping}d * inflow) + (1 - {weight}d) * previous AS influence",
+        "influence AS previous",
     )
 
 

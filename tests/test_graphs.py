@@ -57,6 +57,21 @@ def test_page_rank_solves_its_equations(memberships, weights, monkeypatch, broad
     np.testing.assert_allclose(influences, exact, rtol=2e-7)
 
 
+def test_page_rank_bounds_the_ranks_that_all_its_steps_broadcast(spark, monkeypatch):
+    sent, broadcast = {}, cooccurrence.F.broadcast
+
+    def counted(ranks):
+        sent[ranks] = ranks.count()
+        return broadcast(ranks)
+
+    monkeypatch.setattr(cooccurrence.F, "broadcast", counted)
+    monkeypatch.setattr(cooccurrence, "MAX_BROADCAST_RANKS", 7)
+    events = frame(spark, "event_id bigint, actors array<string>", [(1, ["a", "b", "c"])])
+    ranks = tuples(cooccurrence.page_rank(cooccurrence.cast_memberships(events)))
+    assert ranks == [(actor, 2, pytest.approx(1)) for actor in "abc"]
+    assert sum(sent.values()) <= 7
+
+
 def test_links_are_followed_to_their_end_or_found_to_circle(spark):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(11)]
     others = [("gone", None), ("merged", "gone"), ("self", "self"), ("a", "b"), ("b", "a"), ("tail", "a")]
