@@ -105,3 +105,7 @@ def test_the_tasks_that_gather_the_bars_write_the_compressed_documents(session,
         bronze = prices.ingest_price_snapshots(session, feeds.dir, lake.root)
     assert [stage.rows_written for stage in stages if stage.rows_received >= BARS] == [len(SYMBOLS)]
     assert bronze.count() == BARS and all(path.endswith(".json.gz") for path in bronze.inputFiles())
+
+
+def test_versions_are_attached_in_tasks_of_bounded_size(in_small_tasks):
+    assert in_small_tasks(price_history.prices_point_in_time, "match_count") == [(1,)] * BARS
