@@ -180,14 +180,18 @@ def _release_known_symbols(lake: Lake, today: date) -> None:
     rejected = quarantine.read().select("day", "record", F.from_json("record", schemas.SILVER_PRICES).alias("bar"))
     keyed = prices.with_price_keys(rejected.select("day", "record", "bar.*"), dimension.select("ticker", "ticker_sk"))
     released = bars = materialize(keyed.dropna(subset="price_sk"))
+    admitted = broadcast_if_few(released.select("symbol", "ticker_sk").distinct())
     if lake.silver_prices.exists():
         # Silver knows of revisions and withdrawals since the rejection.
-        silver = lake.silver_prices.read().join(released, prices.BAR_KEY, "left_semi")
+        of_admitted = lake.silver_prices.read().join(admitted, "symbol", "left_semi")
+        silver = of_admitted.join(released, prices.BAR_KEY, "left_semi")
         bars = prices.with_price_keys(silver, dimension.select("ticker", "ticker_sk"))
 
     add_newest = partial(insert_if_absent, keys=["price_sk"], order=[-F.unix_date("ingest_date")])
-    gold = lake.gold_prices.merge(prices.stamp(bars, config.run_time(today, config.ADMISSION_HOUR)), add_newest)
-    unloaded = gold.join(released, "price_sk", "left_semi").join(lake.price_fact.read(), "price_sk", "left_anti")
+    stamped = prices.stamp(bars, config.run_time(today, config.ADMISSION_HOUR))
+    gold = lake.gold_prices.merge(stamped, add_newest, amend=True).join(admitted, "ticker_sk", "left_semi")
+    loaded = lake.price_fact.read().join(admitted, "ticker_sk", "left_semi")
+    unloaded = gold.join(released, "price_sk", "left_semi").join(loaded, "price_sk", "left_anti")
     stages.load_fact(lake, materialize(unloaded), dimension)
     quarantine.merge(released, lambda stored, gone: stored.join(gone, ["day", "record"], "left_anti"), cache=False)
     lake.report(

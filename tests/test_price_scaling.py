@@ -9,7 +9,7 @@ from marketwake.operators import prices as operators
 from marketwake.operators import sizing
 from marketwake.periods import DateRange
 from marketwake.plans import prices
-from marketwake.plans.daily_prices import run_price_day
+from marketwake.plans.daily_prices import admit_new_tickers, run_price_day
 from marketwake.plans.data_catalog import catalog_lake_tables
 from marketwake.sources.vendor_bars import read_bars
 from tests.builders import day, fetch, instrument, tuples
@@ -109,3 +109,13 @@ def test_the_tasks_that_gather_the_bars_write_the_compressed_documents(session,
 
 def test_versions_are_attached_in_tasks_of_bounded_size(in_small_tasks):
     assert in_small_tasks(price_history.prices_point_in_time, "match_count") == [(1,)] * BARS
+
+
+def test_admitting_a_ticker_leaves_the_rows_of_the_others_where_they_are(session, feeds, lake):
+    feeds.deliver("price_bars", history(99, "NEW"))
+    prices.load_price_fact(session, feeds.dir, lake.root)
+    feeds.deliver("dim_ticker", [instrument(99, "NEW")])
+    with recorded_stages(session) as stages:
+        fact = admit_new_tickers(session, feeds.dir, lake.root)
+    assert shuffles_of_all_bars(stages) == 0 and rows_written(stages) < BARS / 2
+    assert (fact.count(), fact.where("ticker = 'NEW'").count()) == (BARS + len(DAYS), len(DAYS))
