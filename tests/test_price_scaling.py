@@ -119,3 +119,12 @@ def test_admitting_a_ticker_leaves_the_rows_of_the_others_where_they_are(session
         fact = admit_new_tickers(session, feeds.dir, lake.root)
     assert shuffles_of_all_bars(stages) == 0 and rows_written(stages) < BARS / 2
     assert (fact.count(), fact.where("ticker = 'NEW'").count()) == (BARS + len(DAYS), len(DAYS))
+
+
+def test_a_small_refresh_moves_no_stored_month_and_gives_the_silver_of_one_run(session, feeds, lake):
+    prices.refresh_silver_prices(session, feeds.dir, lake.root)
+    revise_every_month(feeds)
+    with recorded_stages(session) as stages:
+        silver = prices.refresh_silver_prices(session, feeds.dir, lake.root)
+    assert shuffles_of_all_bars(stages) == 0 and 0 < rows_written(stages) < BARS / 10
+    assert tuples(silver) == tuples(operators.silver_history(read_bars(session, feeds.dir)), *silver.columns)
