@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from marketwake.analysis import price_history
+from marketwake.analysis import oil_links, price_history
 from marketwake.operators import prices as operators
 from marketwake.operators import sizing
 from marketwake.periods import DateRange
@@ -12,7 +12,7 @@ from marketwake.plans import prices
 from marketwake.plans.daily_prices import admit_new_tickers, run_price_day
 from marketwake.plans.data_catalog import catalog_lake_tables
 from marketwake.sources.vendor_bars import read_bars
-from tests.builders import day, fetch, instrument, tuples
+from tests.builders import day, fetch, instrument, oil_response, tuples
 from tests.stage_figures import recorded_stages, rows_shuffled, rows_written
 
 DAYS = list(DateRange(day("2025-01-01"), day("2025-02-28")))
@@ -128,3 +128,10 @@ def test_a_small_refresh_moves_no_stored_month_and_gives_the_silver_of_one_run(s
         silver = prices.refresh_silver_prices(session, feeds.dir, lake.root)
     assert shuffles_of_all_bars(stages) == 0 and 0 < rows_written(stages) < BARS / 10
     assert tuples(silver) == tuples(operators.silver_history(read_bars(session, feeds.dir)), *silver.columns)
+
+
+def test_oil_betas_roll_in_tasks_of_bounded_size(feeds, in_small_tasks):
+    quotes = [("EPCBRENT", str(it), 100 + it.day) for it in DAYS]
+    feeds.deliver("oil_responses", [oil_response(1, str(BACKFILLED), quotes)])
+    betas = in_small_tasks(oil_links.rolling_oil_beta, "round(oil_beta, 4)", bars=len(DAYS) - 1)
+    assert betas == [(1,)] * len(SYMBOLS)
