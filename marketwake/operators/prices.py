@@ -152,9 +152,8 @@ def file_history(file_bars: DataFrame, keep_boundary_return: bool = True) -> Dat
 def merge_silver(stored: DataFrame, incoming: DataFrame, last_write_wins: bool = False) -> DataFrame:
     """Merge folded bars into stored ones, choosing a bar's values and its return separately.
 
-    Normally the newer snapshot wins, so arrival order does not matter. A replay sets `last_write_wins`. Stored bars
-    without a rival pass by the outer join, so a small delivery is broadcast and the stored months are not shuffled.
-    A bar that takes anything from `incoming` takes its `ingest_timestamp` too.
+    Normally the newer snapshot wins, so arrival order does not matter. A replay sets `last_write_wins`. A bar that
+    takes anything from `incoming` takes its `ingest_timestamp` too. It is one join, so each side is shuffled once.
     """
 
     def new_wins(*version: str) -> Column:
@@ -164,14 +163,12 @@ def merge_silver(stored: DataFrame, incoming: DataFrame, last_write_wins: bool =
 
     deciders = dict.fromkeys(RETURN_COLUMNS, "new_return") | {"ingest_timestamp": "new_bar OR new_return"}
     values = [name for name in stored.columns if name not in BAR_KEY]
-    rivals = stored.join(incoming, BAR_KEY, "left_semi").select(*BAR_KEY, F.struct(*values).alias("old"))
     return (
         incoming.select(*BAR_KEY, F.struct(*values).alias("new"))
-        .join(rivals, BAR_KEY, "left")
+        .join(stored.select(*BAR_KEY, F.struct(*values).alias("old")), BAR_KEY, "full")
         .withColumn("new_bar", new_wins("ingest_date", "fetch_id"))
         .withColumn("new_return", new_wins("return_ingest_date", "return_fetch_id"))
         .selectExpr(*BAR_KEY, *(f"if({deciders.get(it, 'new_bar')}, new.{it}, old.{it}) AS {it}" for it in values))
-        .unionByName(stored.join(incoming, BAR_KEY, "left_anti"))
     )
 
 

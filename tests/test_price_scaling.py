@@ -135,3 +135,13 @@ def test_oil_betas_roll_in_tasks_of_bounded_size(feeds, in_small_tasks):
     feeds.deliver("oil_responses", [oil_response(1, str(BACKFILLED), quotes)])
     betas = in_small_tasks(oil_links.rolling_oil_beta, "round(oil_beta, 4)", bars=len(DAYS) - 1)
     assert betas == [(1,)] * len(SYMBOLS)
+
+
+def test_a_replay_shuffles_the_stored_months_once_to_merge_and_once_to_file_them(session, feeds, lake):
+    stored = tuples(prices.refresh_silver_prices(session, feeds.dir, lake.root))
+    with recorded_stages(session) as stages:
+        silver = prices.replay_pinned_snapshot(
+            session, feeds.dir, lake.root, ingest_date=BACKFILLED, tickers=SYMBOLS[::2]
+        )
+    assert shuffles_of_all_bars(stages) == 2
+    assert tuples(silver) == stored
