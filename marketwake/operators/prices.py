@@ -26,8 +26,9 @@ SILVER_VALUES = ["open", "high", "low", "close", "adj_close", "volume", "dividen
 RETURN_COLUMNS = {"log_return": "log_return", "return_ingest_date": "ingest_date", "return_fetch_id": "fetch_id"}
 DATE_KEYS_PER_TICKER = 10**9
 
-# A symbol with more delivered rows is crowded, as the benchmark is, which every watchlist fetches.
+# A symbol with more rows, or a larger share of them, is crowded, as the benchmark is, which every watchlist fetches.
 CROWDED_SYMBOL_ROWS = 50_000
+CROWDED_SYMBOL_SHARE = 0.01
 MAX_LISTED_SYMBOLS = 1_000
 
 
@@ -202,7 +203,8 @@ def _thin_crowded_symbols(bars: DataFrame, thin: Callable[[DataFrame], DataFrame
     rows, crowded = bars.count(), []
     if rows > CROWDED_SYMBOL_ROWS:
         sizes = bars.dropna(subset="symbol").groupBy("symbol").count()
-        crowded = [it.symbol for it in sizes.where(F.col("count") > CROWDED_SYMBOL_ROWS).take(MAX_LISTED_SYMBOLS + 1)]
+        large = sizes.where(F.col("count") > min(CROWDED_SYMBOL_ROWS, CROWDED_SYMBOL_SHARE * rows))
+        crowded = [it.symbol for it in large.take(MAX_LISTED_SYMBOLS + 1)]
     tasks = tasks_for(bars.sparkSession, rows)
     if len(crowded) > MAX_LISTED_SYMBOLS:
         return thin(bars), tasks

@@ -85,10 +85,20 @@ def test_thinning_crowded_symbols_first_changes_no_row(spark, feeds, monkeypatch
 
     expected = results()
     monkeypatch.setattr(operators, "CROWDED_SYMBOL_ROWS", len(DAYS))
+    monkeypatch.setattr(operators, "CROWDED_SYMBOL_SHARE", 1)
     monkeypatch.setattr(operators, "MAX_LISTED_SYMBOLS", listed)
     assert results() == expected
 
 
+def test_refetches_of_a_symbol_with_a_large_share_never_reach_its_task(session, feeds, monkeypatch):
+    feeds.deliver("price_bars", [bar for number in range(100, 200) for bar in history(number, "S00")])
+    bars = read_bars(session, feeds.dir)
+    monkeypatch.setattr(operators, "CROWDED_SYMBOL_ROWS", bars.count() - 1)
+    with recorded_stages(session) as stages:
+        assert len(tuples(operators.snapshot_returns(bars))) == BARS
+    assert max(stage.rows_received for stage in stages) == BARS
+
+
 def test_cataloguing_an_empty_lake_shuffles_bars_once_for_bronze_and_twice_for_silver(session, feeds, lake):
     with recorded_stages(session) as stages:
         catalog = catalog_lake_tables(session, feeds.dir, lake.root)
