@@ -150,8 +150,10 @@ class Table:
     ) -> DataFrame:
         keys, is_amended = list(self.layout.keys), self._partition_name(version).isin(sorted(amended))
         few = source.where(is_amended)
-        rivals = self._load(version, amended).join(F.broadcast(few.select(keys)), keys, "left_semi")
-        amendments = self._upsert(self._files(_amendments(version), amended), combine(rivals, few))
+        # An upsert takes nothing from the rows that it replaces, so only other policies look them up.
+        if combine != self._upsert:
+            few = combine(self._load(version, amended).join(F.broadcast(few.select(keys)), keys, "left_semi"), few)
+        amendments = self._upsert(self._files(_amendments(version), amended), few)
         rows = combine(self._load(version, rewritten), source.where(~is_amended))
         return self._publish(version, rows, rewritten, audit, amendments)
 
