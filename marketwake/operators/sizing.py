@@ -1,6 +1,7 @@
 """Choices that follow from counted rows. Spark goes by compressed bytes, which say little about a task's memory."""
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,19 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(math.ceil(rows / ROWS_PER_TASK), busy_cores, 1)
 
 
+def scans_for(spark: SparkSession, rows_by_part: Mapping[str, int]) -> list[list[str]]:
+    """Consecutive parts in groups whose rows fill one task for each core at most. A larger part stands alone."""
+    room = ROWS_PER_TASK * spark.sparkContext.defaultParallelism
+    scans, taken = [[]], 0
+    for part, rows in rows_by_part.items():
+        if taken and taken + rows > room:
+            scans.append([])
+            taken = 0
+        scans[-1].append(part)
+        taken += rows
+    return scans
+
+
 def are_few(keys: DataFrame) -> bool:
     return keys.count() <= MAX_BROADCAST_KEYS
 

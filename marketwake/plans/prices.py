@@ -182,7 +182,9 @@ def build_gold_prices(
     lake = Lake(spark, output_dir)
     run_time = config.run_time(today, config.PRICE_RUN_HOUR)
     if lake.silver_prices.exists():
-        silver = _of_symbols(lake.silver_prices.read(), tickers)
+        # A first load is sorted in the tasks that read it, which would spill if each took several large months.
+        stored = lake.silver_prices.read() if lake.gold_prices.exists() else lake.silver_prices.read_in_small_tasks()
+        silver = _of_symbols(stored, tickers)
         if not is_backfill(mode) and (watermark := _gold_watermark(lake)):
             silver = silver.where(F.col("ingest_timestamp") >= watermark)
         dimension = instruments(lake, input_dir)

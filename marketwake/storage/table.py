@@ -21,9 +21,9 @@ from pyspark.sql.types import StructType
 
 from marketwake.functions.dates import two_digit_month
 from marketwake.operators.merge import upsert
-from marketwake.operators.quality import conform
+from marketwake.operators.quality import conform, union_all
 from marketwake.operators.ranking import in_order
-from marketwake.operators.sizing import MAX_BROADCAST_KEYS
+from marketwake.operators.sizing import MAX_BROADCAST_KEYS, scans_for
 from marketwake.periods import Days
 from marketwake.storage.journal import Journal, glob
 from marketwake.workspace import cached
@@ -86,6 +86,18 @@ class Table:
             return self._load(version, _writes(version))
         return self._load(version, self._partitions_of_days(version, days)).where(days.covers(self.layout.date_column))
 
+    def read_in_small_tasks(self) -> DataFrame:
+        """All rows of a partitioned table, for work that sorts them where they are read.
+
+        Spark packs the files of one scan into tasks by compressed bytes, which can come to millions of rows a task.
+        So the partitions are counted, and only a few share a scan.
+        """
+        version = self._journal.latest()
+        writes = _writes(version)
+        counted = self._rows_by_partition(version, self._files(writes, writes))
+        scans = scans_for(self.spark, {name: counted.get(name, 0) for name in sorted(writes)})
+        return union_all([self._load(version, names) for names in scans])
+
     def overwrite(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
         """Replace the whole table. As with every write, `audit` may veto the written rows, which are returned."""
         version = self._journal.latest()

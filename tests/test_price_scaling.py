@@ -106,6 +106,26 @@ def test_cataloguing_an_empty_lake_shuffles_bars_once_for_bronze_and_twice_for_s
     assert tuples(catalog.where("column_name = 'close'"), "row_count", "max_value") == [(BARS, 131)] * 3
 
 
+def test_a_first_gold_load_sorts_large_months_in_separate_tasks(session, feeds, lake, monkeypatch):
+    silver = tuples(prices.refresh_silver_prices(session, feeds.dir, lake.root), "trade_date", "close")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", BARS // 10)
+    with recorded_stages(session) as stages:
+        gold = prices.build_gold_prices(session, feeds.dir, lake.root)
+    assert [stage.tasks for stage in stages if stage.rows_written == BARS] == [2]
+    assert shuffles_of_all_bars(stages) == 0 and tuples(gold, "trade_date", "close") == silver
+
+
+def test_reading_in_small_tasks_gives_the_published_rows_with_their_amendments(spark, feeds, lake, monkeypatch):
+    assert lake.silver_prices.read_in_small_tasks().isEmpty()
+    prices.refresh_silver_prices(spark, feeds.dir, lake.root)
+    revise_every_month(feeds)
+    prices.refresh_silver_prices(spark, feeds.dir, lake.root)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1)
+    assert len(lake.silver_prices.folders()) > len(lake.silver_prices.partitions())
+    assert tuples(lake.silver_prices.read_in_small_tasks()) == tuples(lake.silver_prices.read())
+
+
 def test_splits_are_restated_in_tasks_of_bounded_size(in_small_tasks):
     assert in_small_tasks(price_history.restate_for_splits, "split_factor") == [(1,)] * BARS
 
